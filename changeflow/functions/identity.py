@@ -29,6 +29,11 @@ def audit_path(contract: Contract, event: Column, commit_time: Column) -> Column
     return F.concat(F.lit(contract.audit_prefix), day, F.lit("/"), event, F.lit(RECORD_SUFFIX))
 
 
+def path_owner(contract: Contract, path: Column) -> Column:
+    """The event id from which `audit_path` makes this path. Unlike a `record_id`, it may contain `/`."""
+    return F.regexp_extract(path, rf"(?s)\A{contract.audit_prefix}(?:[^/]*+/){{3}}(.*)\{RECORD_SUFFIX}\z", 1)
+
+
 def is_record(contract: Contract, path: Column) -> Column:
     """Whether a stored object is one of the table's records rather than a foreign file."""
     return path.startswith(contract.audit_prefix) & path.endswith(RECORD_SUFFIX)

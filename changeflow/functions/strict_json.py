@@ -8,6 +8,7 @@ that is exactly one value leaves that end mark in second place.
 from __future__ import annotations
 
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,16 +37,19 @@ def has_value(member: Column) -> Column:
     return member.isNotNull() & ~F.is_variant_null(member)
 
 
-def is_json_string(member: Column) -> Column:
-    """Whether the member is a string.
+def non_text_names(members: Column, names: Sequence[str]) -> Column:
+    """Those of the named members that are neither a string nor null."""
 
-    The quote test keeps objects away from `schema_of_variant`, which raises on some escaped names.
-    """
-    return F.when(F.to_json(member).startswith('"'), F.schema_of_variant(member) == "STRING").otherwise(False)
+    def is_text(member: Column) -> Column:
+        # Objects and arrays are kept from `schema_of_variant`, which raises on some escaped member names.
+        scalar = member.try_cast("struct<>").isNull() & member.try_cast("array<variant>").isNull()
+        return F.when(scalar, F.schema_of_variant(member).isin("STRING", "VOID")).otherwise(False)
+
+    return F.map_keys(F.map_filter(members, lambda name, member: name.isin(*names) & ~is_text(member)))
 
 
 def first_member_text(text: Column, name: str) -> Column:
-    """The first top-level member called `name` in any ASCII case, if it is a string or an integer.
+    """The first top-level member called `name` in any ASCII case; null or empty unless a string or an integer.
 
     Names may repeat here, which rules out the variant parser. Parsing to a map of text keeps every member
     in order but forgets the types, so all strings are first given a leading `s`.
@@ -60,4 +64,4 @@ def first_member_text(text: Column, name: str) -> Column:
         return F.get(named, 0)["value"]
 
     value = F.transform(F.array(parsed), wanted)[0]
-    return F.regexp_substr(value, F.lit(r"(?s)(?<=\As).+|\A-?[0-9]+\z"))
+    return F.regexp_extract(value, r"(?s)(?<=\As).+|\A-?[0-9]+\z", 0)

@@ -37,7 +37,7 @@ def wire_json(value: Column, doubles: Mapping[str, Column]) -> Column:
         member = F.lit(f'"{name}":')
         extreme = is_finite(number) & (number != 0) & ~F.abs(number).between(1e-3, 1e15)
         printed = F.when(extreme, F.concat(member, number.cast("string"))).otherwise("")
-        wanted = F.when(extreme, F.concat(member, _shortest_scientific(number))).otherwise("")
+        wanted = F.when(extreme, F.concat(member, _shortest_spelling(number))).otherwise("")
         text = F.replace(text, printed, wanted)
     return text
 
@@ -47,12 +47,6 @@ def _json_text(time: Column | str, options: Mapping[str, str]) -> Column:
     return F.when(~F.isnull(time), F.btrim(F.to_json(F.array(time), options), F.lit('["]')))
 
 
-def _shortest_scientific(number: Column) -> Column:
-    """The first of the spellings with 15, 16 and 17 digits that reads back, without its padding."""
-    short, middle, full = (F.format_string(f"%.{decimals}E", number) for decimals in (14, 15, 16))
-    padded = (
-        F.when(short.cast("double") == number, short)
-        .when(middle.cast("double") == number, middle)
-        .otherwise(full)
-    )
-    return F.regexp_replace(padded, r"(?<=[0-9])0*E\+?(-?)0*", "E$1")
+def _shortest_spelling(number: Column) -> Column:
+    """The spelling of newer Java versions, from the JSON library that Spark ships with."""
+    return F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))

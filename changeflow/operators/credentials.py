@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.checks import list_true
+from changeflow.plans.reuse import computed_once
 
 # Fragments of connection strings and secret settings. Reports name them by their place here, from 1.
 SECRET_PATTERNS = (
@@ -23,15 +26,23 @@ SECRET_PATTERNS = (
 def matched_patterns(content: Column) -> Column:
     """The list of `SECRET_PATTERNS` found anywhere in text or bytes, in any ASCII letter case."""
     text = content.cast("string")
-    return list_true(
-        {str(number): text.rlike(f"(?i){pattern}") for number, pattern in enumerate(SECRET_PATTERNS, start=1)}
-    )
+
+    def found(pattern: str) -> Column:
+        # A plain search for the pattern's first word rules out most texts ten times faster than the pattern.
+        first_word = re.match("[A-Za-z]*", pattern)[0]
+        return F.lower(text).contains(first_word.lower()) & text.rlike(f"(?i){pattern}")
+
+    return list_true({str(number): found(pattern) for number, pattern in enumerate(SECRET_PATTERNS, start=1)})
 
 
 def scan_secrets(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` holds credential material, with `matched_patterns` in place of that column."""
-    scanned = rows.withColumn("matched_patterns", matched_patterns(F.col(column)))
-    return scanned.where(F.col("matched_patterns") != "").drop(column)
+    return (
+        rows.withColumn(column, matched_patterns(F.col(column)))
+        .select("*", computed_once({"matched_patterns": F.col(column)}))
+        .where(F.col("matched_patterns") != "")
+        .drop(column)
+    )
 
 
 def all_bodies(deliveries: DataFrame, audit: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.contract import FEED_TIME, Contract
 from changeflow.functions.checks import holds
-from changeflow.functions.identity import audit_path
+from changeflow.functions.identity import audit_path, path_owner
 from changeflow.functions.times import add_seconds, instant
 from changeflow.operators.audit import table_records
 from changeflow.operators.feed import filter_publishable, with_event_id
@@ -33,7 +33,9 @@ def deadline_facts(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, cont
         "event_id", F.explode(paths).alias("path"), F.col(FEED_TIME).alias("commit_timestamp")
     )
     stored = table_records(audit, contract).select(
-        "event_id", F.col("audit_path").alias("path"), F.col("created_at").alias("seen_at")
+        path_owner(contract, F.col("audit_path")).alias("event_id"),
+        F.col("audit_path").alias("path"),
+        F.col("created_at").alias("seen_at"),
     )
     logged = processings(telemetry).select("event_id", F.col("time_generated").alias("seen_at"))
     return expected.unionByName(stored, allowMissingColumns=True).unionByName(logged, allowMissingColumns=True)

@@ -8,6 +8,7 @@ others are parsed a second time, as variants, to find out what is different abou
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
 from changeflow.contract import Contract
-from changeflow.functions.checks import any_true, first_true, holds, list_true
+from changeflow.functions.checks import any_true, first_true, holds
 from changeflow.functions.strict_json import (
     MEMBERS,
     STRICT_OPTIONS,
     framed_members,
     has_value,
-    is_json_string,
+    non_text_names,
     parse_framed,
 )
 from changeflow.functions.times import read_time
@@ -30,14 +31,14 @@ from changeflow.plans.reuse import computed_once
 
 
 def envelope_schema(contract: Contract) -> StructType:
-    """The envelope's members, in the order in which they are written."""
+    """The envelope's members, in the order in which they are written. Nullable ones decode when null."""
     texts = ("event_id", "source", "catalog", "schema", "table", "primary_key", "change_type")
     return StructType(
         [
-            *(StructField(name, StringType(), False) for name in texts),
+            *(StructField(name, StringType()) for name in texts),
             StructField("commit_version", LongType(), False),
             StructField("commit_timestamp", TimestampType(), False),
-            StructField("payload", contract.payload, False),
+            StructField("payload", contract.payload),
         ]
     )
 
@@ -51,35 +52,87 @@ def parse_envelopes(messages: DataFrame, contract: Contract) -> DataFrame:
 
     Null text and a null payload decode; the envelope rules refuse them.
     """
-    return _with_members(messages, contract).select(*messages.columns, _decoded(contract))
+    fault = F.col("_fault")
+    decoded = computed_once({"decode_error": fault, "envelope": F.when(fault.isNull(), F.col("_typed"))})
+    return _with_members(messages, contract).withColumn("_fault", _fault(contract)).select(*messages.columns, decoded)
 
 
 def field_drift(messages: DataFrame, contract: Contract) -> DataFrame:
     """Add `drift_level`, `missing_fields` and `extra_fields`, for each level whose member names are wrong."""
-    drift = F.array(*(F.struct(F.lit(level).alias("drift_level"), *names) for level, names in _drift(contract).items()))
+    levels = [
+        F.struct(F.lit(level.name).alias("drift_level"), level.missing.alias("missing"), level.extra.alias("extra"))
+        for level in _levels(contract)
+    ]
+    lists = (F.array_join(f"_drift.{name}", ",").alias(f"{name}_fields") for name in ("missing", "extra"))
     return (
         _with_members(messages, contract)
-        .select(*messages.columns, F.inline(drift))
-        .where(F.array_size("missing_fields") + F.array_size("extra_fields") > 0)
-        .withColumns({name: F.array_join(name, ",") for name in ("missing_fields", "extra_fields")})
+        .withColumn("_drift", F.explode(F.array(*levels)))
+        .where(F.array_size("_drift.missing") + F.array_size("_drift.extra") > 0)
+        .select(*messages.columns, "_drift.drift_level", *lists)
     )
 
 
 def with_decode_details(messages: DataFrame, contract: Contract) -> DataFrame:
     """Add lists of the members at fault: `missing_members`, `extra_members` and `mistyped_members`."""
-    drift = _drift(contract)
-    missing, extra = (
-        F.concat_ws(",", top, F.transform(nested, lambda name: F.concat(F.lit("payload."), name)))
-        for top, nested in zip(drift["envelope"], drift["payload"])
-    )
+    levels = _levels(contract)
     details = {
-        "missing_members": missing,
-        "extra_members": extra,
-        "mistyped_members": list_true(_type_faults(contract)),
+        "missing_members": F.concat_ws(",", *(level.paths(level.missing) for level in levels)),
+        "extra_members": F.concat_ws(",", *(level.paths(level.extra) for level in levels)),
+        "mistyped_members": F.btrim(F.concat_ws(",", *(level.mistyped for level in levels)), F.lit(",")),
     }
     return _with_members(messages, contract).select(*messages.columns, computed_once(details))
 
 
+@dataclass(frozen=True)
+class _Level:
+    """The checks of one JSON object, the envelope or its payload, over the columns of `_with_members`."""
+
+    name: str
+    prefix: str
+    schema: StructType
+    members: Column
+    is_object: Column
+
+    @property
+    def missing(self) -> Column:
+        return F.sort_array(F.array_except(F.lit(self.schema.fieldNames()), F.map_keys(self.members)))
+
+    @property
+    def extra(self) -> Column:
+        return F.sort_array(F.array_except(F.map_keys(self.members), F.lit(self.schema.fieldNames())))
+
+    @property
+    def has_wrong_names(self) -> Column:
+        return F.sort_array(F.map_keys(self.members)) != F.lit(sorted(self.schema.fieldNames()))
+
+    @property
+    def mistyped(self) -> Column:
+        """`from_json` turns anything into text, but leaves a value of any other type null if it does not fit."""
+        texts = [field.name for field in self.schema if field.dataType == StringType()]
+        unread = {self.prefix + field.name: self._is_unread(field) for field in self.schema if field.name not in texts}
+        found = (F.when(condition, path) for path, condition in unread.items())
+        return F.concat_ws(",", self.paths(non_text_names(self.members, texts)), *found)
+
+    def paths(self, names: Column) -> Column:
+        return F.transform(names, lambda name: F.concat(F.lit(self.prefix), name))
+
+    def _is_unread(self, field: StructField) -> Column:
+        path = self.prefix + field.name
+        unread = F.col(f"_typed.{path}").isNull() & self.is_object
+        if not field.nullable:
+            return unread
+        return unread & (F.col(f"_raw.{path}").isNotNull() | has_value(self.members[field.name]))
+
+
+def _levels(contract: Contract) -> tuple[_Level, _Level]:
+    payload_members = F.col("_payload_members")
+    has_payload = F.col("_typed.payload").isNotNull() | payload_members.isNotNull()
+    return (
+        _Level("envelope", "", envelope_schema(contract), F.col("_members"), F.lit(True)),
+        _Level("payload", "payload.", contract.payload, payload_members, has_payload),
+    )
+
+
 def _with_members(messages: DataFrame, contract: Contract) -> DataFrame:
     return reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(contract), messages)
 
@@ -91,73 +144,23 @@ def _parsing_steps(contract: Contract) -> list[dict[str, Column]]:
     text, raw = F.col("body").cast("string"), F.col("_raw")
     return [
         {"_raw": F.from_json(text, _as_written(schema), STRICT_OPTIONS)},
-        {"_verbatim": holds(F.to_json(raw, WIRE_OPTIONS) == text)},
+        {"_verbatim": holds(F.to_json(raw, WIRE_OPTIONS) == text), "_typed": _with_times(raw, schema)},
         {"_framed": F.when(~F.col("_verbatim"), parse_framed(text))},
         {"_members": framed_members(F.col("_framed"))},
-        {"_payload_members": F.col("_members.payload").try_cast(MEMBERS), "_typed": _with_times(raw, schema)},
+        {"_payload_members": F.col("_members.payload").try_cast(MEMBERS)},
     ]
 
 
 @cache
-def _decoded(contract: Contract) -> Column:
-    wrong_names = [
-        F.sort_array(F.map_keys(members)) != F.lit(sorted(schema.fieldNames()))
-        for members, schema in _levels(contract).values()
-    ]
-    fault = first_true(
+def _fault(contract: Contract) -> Column:
+    levels = _levels(contract)
+    return first_true(
         {
             "malformed": ~F.col("_verbatim") & F.col("_members").isNull(),
-            "fields": any_true(wrong_names),
-            "types": any_true(_type_faults(contract).values()),
+            "fields": any_true(level.has_wrong_names for level in levels),
+            "types": any_true(level.mistyped != "" for level in levels),
         }
     )
-    return computed_once({"decode_error": fault, "envelope": F.when(fault.isNull(), F.col("_typed"))})
-
-
-def _levels(contract: Contract) -> dict[str, tuple[Column, StructType]]:
-    return {
-        "envelope": (F.col("_members"), envelope_schema(contract)),
-        "payload": (F.col("_payload_members"), contract.payload),
-    }
-
-
-def _drift(contract: Contract) -> dict[str, tuple[Column, Column]]:
-    """Per level, the sorted arrays of missing and of unknown names."""
-    drift = {}
-    for level, (members, schema) in _levels(contract).items():
-        expected, found = F.lit(schema.fieldNames()), F.map_keys(members)
-        drift[level] = (
-            F.sort_array(F.array_except(expected, found)).alias("missing_fields"),
-            F.sort_array(F.array_except(found, expected)).alias("extra_fields"),
-        )
-    return drift
-
-
-@cache
-def _type_faults(contract: Contract) -> dict[str, Column]:
-    """For each member, whether it has the wrong type. Only meaningful once the names are right."""
-    members, payload_members = F.col("_members"), F.col("_payload_members")
-    faults = {
-        field.name: _is_mistyped(field, field.name, members[field.name])
-        for field in envelope_schema(contract)
-        if field.name != "payload"
-    }
-    faults["payload"] = has_value(members["payload"]) & payload_members.isNull()
-    is_object = F.col("_raw.payload").isNotNull() | payload_members.isNotNull()
-    for field in contract.payload:
-        path = f"payload.{field.name}"
-        faults[path] = is_object & _is_mistyped(field, path, payload_members[field.name])
-    return faults
-
-
-def _is_mistyped(field: StructField, path: str, member: Column) -> Column:
-    """`from_json` turns anything into text, but leaves a value of any other type null if it does not fit."""
-    if field.dataType == StringType():
-        return has_value(member) & ~is_json_string(member)
-    unread = F.col(f"_typed.{path}").isNull()
-    if not field.nullable:
-        return unread
-    return unread & (F.col(f"_raw.{path}").isNotNull() | has_value(member))
 
 
 def _as_written(data_type: DataType) -> DataType:
