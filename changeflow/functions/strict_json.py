@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 MEMBERS = "map<string,variant>"
 
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = secrets.token_hex(8)
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
 
@@ -37,14 +37,15 @@ def has_value(member: Column) -> Column:
     return member.isNotNull() & ~F.is_variant_null(member)
 
 
-def non_text_names(members: Column, names: Sequence[str]) -> Column:
-    """Those of the named members that are neither a string nor null."""
+def is_text(member: Column) -> Column:
+    """Whether the member is a string or JSON null."""
+    # Objects and arrays are kept from `schema_of_variant`, which raises on some escaped member names.
+    scalar = member.try_cast("struct<>").isNull() & member.try_cast("array<variant>").isNull()
+    return F.when(scalar, F.schema_of_variant(member).isin("STRING", "VOID")).otherwise(False)
 
-    def is_text(member: Column) -> Column:
-        # Objects and arrays are kept from `schema_of_variant`, which raises on some escaped member names.
-        scalar = member.try_cast("struct<>").isNull() & member.try_cast("array<variant>").isNull()
-        return F.when(scalar, F.schema_of_variant(member).isin("STRING", "VOID")).otherwise(False)
 
+def non_text_names(members: Column, names: Sequence[str]) -> Column:
+    """Those of the named members that are neither a string nor null."""
     return F.map_keys(F.map_filter(members, lambda name, member: name.isin(*names) & ~is_text(member)))
 
 
@@ -56,7 +57,7 @@ def first_member_text(text: Column, name: str) -> Column:
     """
     tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(framed, "array<map<string,string>>", STRICT_OPTIONS)
+    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_OPTIONS)
 
     def wanted(objects: Column) -> Column:
         members = F.when(F.map_contains_key(F.get(objects, 1), _END_MARK), F.map_entries(F.get(objects, 0)))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 from changeflow.contract import Contract
 from changeflow.operators.credentials import all_bodies, scan_secrets
 from changeflow.operators.proofs import check_replay, check_restart, evidence_summary, verify_changes
-from changeflow.sources.folders import Folder, write_once
+from changeflow.session import run_together
+from changeflow.sources.folders import Folder, write_json_once, write_once
 
 
 @dataclass(frozen=True)
@@ -26,9 +28,9 @@ class Deployment:
     replays: DataFrame
 
 
-def prove_changes(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract, folder: str) -> DataFrame:
-    """Write, and return, the verdict on every event."""
-    return _kept(feed.sparkSession, f"{folder}/changes", lambda: verify_changes(feed, audit, telemetry, contract))
+def prove_changes(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract, path: str) -> DataFrame:
+    """Write the verdict on every event to `path` unless an earlier run has, and return the written verdicts."""
+    return _kept(feed.sparkSession, path, lambda: verify_changes(feed, audit, telemetry, contract))
 
 
 def collect_evidence(deployment: Deployment, contract: Contract, folder: str) -> DataFrame:
@@ -36,19 +38,17 @@ def collect_evidence(deployment: Deployment, contract: Contract, folder: str) ->
     spark = deployment.feed.sparkSession
     feed, audit, telemetry = deployment.feed, deployment.audit, deployment.telemetry
     bodies = all_bodies(deployment.deliveries, audit)
-
-    changes = prove_changes(feed, audit, telemetry, contract, folder)
-    restarts = _kept(
-        spark, f"{folder}/restarts", lambda: check_restart(deployment.restarts, feed, audit, telemetry, contract)
-    )
-    replays = _kept(spark, f"{folder}/replays", lambda: check_replay(deployment.replays, audit, telemetry, contract))
-    secrets = _kept(spark, f"{folder}/secrets", lambda: scan_secrets(bodies, "body"))
-
-    scanned = bodies.select(F.lit(1).alias("checked"), F.lit(0).alias("failed"))
-    scan = scanned.union(secrets.select(F.lit(0), F.lit(1)))
-    summary = _kept(spark, f"{folder}/summary", lambda: evidence_summary(changes, restarts, replays, scan, contract))
-    write_once(summary.coalesce(1), f"{folder}/summary.json", "json")
-    return summary
+    proofs = {
+        "changes": lambda: verify_changes(feed, audit, telemetry, contract),
+        "restarts": lambda: check_restart(deployment.restarts, feed, audit, telemetry, contract),
+        "replays": lambda: check_replay(deployment.replays, audit, telemetry, contract),
+        "scanned": lambda: bodies.groupBy("source_table").agg(F.count("*").alias("body_count")),
+        "secrets": lambda: scan_secrets(bodies, "body"),
+    }
+    results = run_together(spark, *(partial(_kept, spark, f"{folder}/{name}", proof) for name, proof in proofs.items()))
+    summary = evidence_summary(*results, contract)
+    write_json_once(summary, f"{folder}/summary.json")
+    return spark.read.schema(summary.schema).json(f"{folder}/summary.json")
 
 
 def _kept(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:

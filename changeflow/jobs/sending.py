@@ -18,9 +18,9 @@ from changeflow.operators.ordering import assign_sink_positions
 from changeflow.operators.routing import route_subscriptions
 from changeflow.plans.reuse import materialize
 from changeflow.sources.endpoints import Endpoint, publish_batch
-from changeflow.sources.folders import write_filed, write_once
+from changeflow.sources.folders import write_filed, write_json_once
 
-SEGMENT_MESSAGES = 1_000_000
+SEGMENT_MESSAGES = 100_000
 
 
 def send_probe(spark: SparkSession, contract: Contract, values: Mapping[str, object], sink: Endpoint) -> None:
@@ -36,7 +36,7 @@ def send_probe(spark: SparkSession, contract: Contract, values: Mapping[str, obj
 def publish_snapshot(table: DataFrame, contract: Contract, commit: Commit, sink: Endpoint, handover: str) -> None:
     """Start a new subscriber by sending every row as an insert of the table's current commit.
 
-    Once all rows are sent, a JSON note at `handover` names the version after which the change stream takes over.
+    Once all rows are sent, a JSON note in `handover` names the version after which the change stream takes over.
     """
     publish_batch(change_messages(as_changes(table, INSERT, contract, commit), contract), sink)
     note = table.sparkSession.range(1, numPartitions=1).select(
@@ -44,7 +44,7 @@ def publish_snapshot(table: DataFrame, contract: Contract, commit: Commit, sink:
         F.lit(commit.version).alias("snapshot_version"),
         wire_time(instant(commit.at)).alias("snapshot_time"),
     )
-    write_once(note, f"{handover}/version={commit.version}", "json")
+    write_json_once(note, f"{handover}/version-{commit.version}.json")
 
 
 def republish_versions(archive: DataFrame, contract: Contract, versions: range, sink: Endpoint) -> None:

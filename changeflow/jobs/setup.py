@@ -57,7 +57,7 @@ def prepare_source(
         "invalid_key": invalid_keys > 0,
         "duplicate_key": rows != distinct_keys,
         "table_not_empty": require_empty and rows > 0,
-        "checkpoint_not_empty": require_empty and progress.count() > 0,
+        "checkpoint_not_empty": require_empty and progress.last_name() is not None,
     }
     status = next((name for name, applies in refusals.items() if applies), "ready")
     report = SetupReport(rows, invalid_keys, distinct_keys, status)

@@ -7,10 +7,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.functions.checks import differs, first_true, holds
+from changeflow.functions.checks import any_true, differs, first_true, holds
 from changeflow.functions.times import add_seconds, elapsed_ms, instant, utc_date
 from changeflow.operators.deliveries import ARRIVAL_ORDER, BROKER_POSITION, positioned_deliveries
-from changeflow.operators.telemetry import positioned_events
+from changeflow.operators.telemetry import REJECTED, positioned_events
 from changeflow.plans.ordered import highest, with_preceding
 from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import falling, first_per_key, lookup, salted_join
@@ -48,7 +48,7 @@ def find_sequence_gaps(deliveries: DataFrame, telemetry: DataFrame) -> DataFrame
     sequence, landed = F.col("sequence_number"), F.col("landed")
     sightings = positioned_deliveries(deliveries).select(*BROKER_POSITION, F.lit(True).alias("landed"))
     logged = positioned_events(telemetry).select(*BROKER_POSITION, F.lit(False).alias("landed"))
-    positions = sightings.union(logged).groupBy(*BROKER_POSITION).agg(F.max("landed").alias("landed"))
+    positions = materialize(sightings.union(logged).groupBy(*BROKER_POSITION).agg(F.max("landed").alias("landed")))
     last_missing = F.max(F.when(landed, sequence)) - 1
     return (
         with_preceding(positions, ["partition_id"], ["sequence_number"], {"before": highest(F.when(landed, sequence))})
@@ -64,6 +64,34 @@ def find_sequence_gaps(deliveries: DataFrame, telemetry: DataFrame) -> DataFrame
     )
 
 
+def check_receiver_decisions(screened: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """For each delivery, whether a receiver's log treats it as this library's rules do.
+
+    Run it before replacing a receiver. The `finding` is `not_logged`, `processed_invalid`, `rejected_valid`,
+    `other_event` (the log names a different event at the delivery's position) or `agreed`.
+    """
+    name, invalid = F.col("event_name"), F.col("reason").isNotNull()
+    decisions = (
+        positioned_events(telemetry)
+        .groupBy(*BROKER_POSITION)
+        .agg(
+            F.bool_or(name == REJECTED).alias("rejected"),
+            F.bool_or(name != REJECTED).alias("passed"),
+            F.min("event_id").alias("least_id"),
+            F.max("event_id").alias("greatest_id"),
+        )
+    )
+    findings = {
+        "not_logged": F.col("passed").isNull(),
+        "processed_invalid": invalid & F.col("passed"),
+        "rejected_valid": ~invalid & F.col("rejected"),
+        "other_event": ~invalid & any_true(F.col(end) != F.col("event_id") for end in ("least_id", "greatest_id")),
+    }
+    judged = materialize(screened.select("delivery_id", *BROKER_POSITION, "event_id", "reason"))
+    compared = salted_join(judged, decisions, BROKER_POSITION, ["delivery_id"], "left")
+    return compared.select(*judged.columns, first_true(findings, "agreed").alias("finding"))
+
+
 def check_key_affinity(accepted: DataFrame) -> DataFrame:
     """The keys whose order is at risk: spread over partitions, or sent under another message key."""
     key = F.col("envelope.primary_key")

@@ -16,15 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StringType, StructField, StructType, TimestampType
 
 from changeflow.contract import Contract
-from changeflow.functions.checks import any_true, first_true, holds
-from changeflow.functions.strict_json import (
-    MEMBERS,
-    STRICT_OPTIONS,
-    framed_members,
-    has_value,
-    non_text_names,
-    parse_framed,
-)
+from changeflow.functions.checks import any_true, first_true, holds, is_finite
+from changeflow.functions.strict_json import MEMBERS, framed_members, has_value, is_text, non_text_names, parse_framed
 from changeflow.functions.times import read_time
 from changeflow.functions.wire import WIRE_OPTIONS
 from changeflow.plans.reuse import computed_once
@@ -118,10 +111,15 @@ class _Level:
 
     def _is_unread(self, field: StructField) -> Column:
         path = self.prefix + field.name
-        unread = F.col(f"_typed.{path}").isNull() & self.is_object
-        if not field.nullable:
+        value, member = F.col(f"_typed.{path}"), self.members[field.name]
+        unread = value.isNull() & self.is_object
+        if field.nullable:
+            unread &= F.col(f"_raw.{path}").isNotNull() | has_value(member)
+        if field.dataType != DoubleType():
             return unread
-        return unread & (F.col(f"_raw.{path}").isNotNull() | has_value(self.members[field.name]))
+        # NaN and the infinities travel in quotes, which only an optional column may use.
+        quoted = value.isNotNull() & ~is_finite(value) & (F.col("_verbatim") | is_text(member))
+        return unread | (quoted & (member.cast("string") != value.cast("string")) if field.nullable else quoted)
 
 
 def _levels(contract: Contract) -> tuple[_Level, _Level]:
@@ -143,7 +141,7 @@ def _parsing_steps(contract: Contract) -> list[dict[str, Column]]:
     schema = envelope_schema(contract)
     text, raw = F.col("body").cast("string"), F.col("_raw")
     return [
-        {"_raw": F.from_json(text, _as_written(schema), STRICT_OPTIONS)},
+        {"_raw": F.from_json(text, _as_written(schema), WIRE_OPTIONS)},
         {"_verbatim": holds(F.to_json(raw, WIRE_OPTIONS) == text), "_typed": _with_times(raw, schema)},
         {"_framed": F.when(~F.col("_verbatim"), parse_framed(text))},
         {"_members": framed_members(F.col("_framed"))},

@@ -19,6 +19,7 @@ from changeflow.contract import (
     Commit,
     Contract,
 )
+from changeflow.functions.checks import first_true
 from changeflow.functions.identity import audit_path, event_id
 from changeflow.functions.times import instant
 from changeflow.functions.wire import wire_time
@@ -105,6 +106,26 @@ def latest_commit(feed: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def commit_history(feed: DataFrame, contract: Contract) -> DataFrame:
+    """The table's log as far as the feed shows it: each commit's time, `operation` and rows by kind.
+
+    The operation is `insert`, `update` or `delete`, or `merge` for a mixture. A lone image counts as an update.
+    """
+    kinds = {"insert": "inserted_count", "update": "updated_count", "delete": "deleted_count"}
+    kind = F.col("_kind")
+    return (
+        feed.where(F.col(FEED_TYPE).isin(*CHANGE_TYPES))
+        .groupBy(FEED_VERSION, contract.key, F.substring_index(FEED_TYPE, "_", 1).alias("_kind"))
+        .agg(F.max(FEED_TIME).alias(FEED_TIME))
+        .groupBy(F.col(FEED_VERSION).alias("commit_version"))
+        .agg(
+            F.max(FEED_TIME).alias("commit_timestamp"),
+            *(F.count_if(kind == name).alias(count) for name, count in kinds.items()),
+            first_true({name: F.bool_and(kind == name) for name in kinds}, "merge").alias("operation"),
+        )
+    )
+
+
 def commit_digest(changes: DataFrame, contract: Contract, earlier: DataFrame | None = None) -> DataFrame:
     """One something-changed notice per commit of `distinct_changes`; an update counts as one changed row.
 

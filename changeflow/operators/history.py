@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.contract import DELETE, FEED_TYPE, FEED_VERSION, INSERT, POSTIMAGE, PREIMAGE, Contract
+from changeflow.contract import DELETE, FEED_TIME, FEED_TYPE, FEED_VERSION, INSERT, POSTIMAGE, PREIMAGE, Contract
 from changeflow.functions.checks import any_true, differs, first_true, holds, list_true
-from changeflow.functions.times import utc_date
-from changeflow.operators.feed import STATE_CHANGES, distinct_changes, distinct_events, feed_rank
+from changeflow.functions.times import instant, utc_date
+from changeflow.operators.feed import STATE_CHANGES, distinct_changes, distinct_events, feed_rank, with_plain_names
 from changeflow.plans.ordered import POSITION, highest, lowest, with_position, with_preceding
+from changeflow.plans.skew import falling, first_per_key
 
 _FEED_ORDER = ("commit_version", "_rank")
 
@@ -117,6 +120,25 @@ def build_history(feed: DataFrame, contract: Contract) -> DataFrame:
     )
 
 
+def rows_at_time(feed: DataFrame, contract: Contract, moment: datetime) -> DataFrame:
+    """The row of each key in the feed as of the highest version committed by that moment.
+
+    It comes from the key's last change up to that version. A key that only changes later is read from the
+    pre-image or delete that comes first, and has no `commit_version`, as its last write lies before the feed.
+    """
+    kind, version = F.col("change_type"), F.col("commit_version")
+    reached = feed.where(F.col(FEED_TIME) <= instant(moment)).select(F.max(FEED_VERSION)).scalar()
+    past = F.col("_past")
+    nearest = [~past, *(F.when(past, falling(step)).otherwise(step) for step in (version, feed_rank()))]
+    changes = with_plain_names(feed).withColumn("_past", holds(version <= reached))
+    witnesses = changes.where(kind.isin(*STATE_CHANGES) | ((kind == PREIMAGE) & ~past))
+    return (
+        first_per_key(witnesses, [contract.key], nearest)
+        .where(kind.isin(INSERT, POSTIMAGE) == past)
+        .select(*contract.columns, F.when(past, version).alias("commit_version"))
+    )
+
+
 def net_changes_by_day(feed: DataFrame, contract: Contract) -> DataFrame:
     """Each key's changes of a day as one `insert`, `update` or `delete`; none if it came and went."""
     order = F.struct("commit_version", feed_rank())

@@ -131,11 +131,16 @@ def check_replay(requests: DataFrame, audit: DataFrame, telemetry: DataFrame, co
 
 
 def evidence_summary(
-    changes: DataFrame, restarts: DataFrame, replays: DataFrame, secret_scan: DataFrame, contract: Contract
+    changes: DataFrame,
+    restarts: DataFrame,
+    replays: DataFrame,
+    scanned: DataFrame,
+    secrets: DataFrame,
+    contract: Contract,
 ) -> DataFrame:
     """Roll the proofs up into one row per change type, `restart`, `replay`, `secrets` and `overall`.
 
-    `secret_scan` has the `checked` and `failed` numbers of bodies. A check that had nothing to do passes.
+    `scanned` has the `body_count` in which the `secrets` were found. A check that had nothing to do passes.
     """
     name = F.col("check_name")
     verdict = (F.lit(1).alias("checked"), (F.col("verdict") != PASSED).cast("int").alias("failed"))
@@ -145,7 +150,8 @@ def evidence_summary(
         changes.select(F.col("change_type").alias("check_name"), *verdict, "latency_ms"),
         restarts.select(F.lit("restart").alias("check_name"), *verdict, "duplicate_count"),
         replays.select(F.lit("replay").alias("check_name"), *verdict, "duplicate_count"),
-        secret_scan.select(F.lit("secrets").alias("check_name"), "checked", "failed"),
+        scanned.select(F.lit("secrets").alias("check_name"), F.col("body_count").alias("checked")),
+        secrets.select(F.lit("secrets").alias("check_name"), F.lit(1).alias("failed")),
     ]
     failed, is_change = or_zero(F.sum("failed")), name.isin(*contract.publishable)
     return (

@@ -14,6 +14,7 @@ from changeflow.functions.identity import audit_path
 from changeflow.functions.times import HOUR, cut_to_millis, instant, period_number
 from changeflow.operators.audit import table_records
 from changeflow.operators.decoding import parse_envelopes
+from changeflow.operators.deliveries import accepted_deliveries
 from changeflow.operators.feed import distinct_events, drop_copies, with_event_id, with_plain_names
 from changeflow.operators.telemetry import FAILED, PROCESSED, processings, receiver_events
 from changeflow.operators.validation import content_faults
@@ -160,9 +161,11 @@ def explain_missing_events(
     )
 
 
-def trace_probe(accepted: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract) -> DataFrame:
+def trace_probe(deliveries: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract) -> DataFrame:
     """One row on all connectivity probes so far, which must share a single record at the probe's own path."""
-    probe, trace = F.lit(contract.probe_id), F.col("trace")
+    probe, trace, text = F.lit(contract.probe_id), F.col("trace"), F.col("body").cast("string")
+    # Only a body that spells out the probe's id, or that could hide it in escapes, needs decoding.
+    accepted = accepted_deliveries(deliveries.where(text.contains(probe) | text.contains("\\u")), contract)
     records = F.count_if(trace == "record")
     well_placed = F.count_if(F.col("audit_path") == audit_path(contract, probe, instant(PROBE_COMMIT.at)))
     no_trace = audit.sparkSession.range(1, numPartitions=1).select(probe.alias("event_id"))

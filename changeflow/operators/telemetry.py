@@ -17,7 +17,7 @@ from changeflow.functions.text import is_blank, read_flag, read_integer, read_nu
 from changeflow.functions.times import elapsed_ms, instant, read_time
 from changeflow.functions.wire import precise_time
 from changeflow.operators.deliveries import BROKER_POSITION
-from changeflow.plans.skew import lookup
+from changeflow.plans.skew import lookup, sort_with_copies
 
 # Event names and the failure type of an invalid body, as existing dashboards and log queries know them.
 PROCESSED = "DeltaChangeProcessed"
@@ -104,8 +104,8 @@ def query_telemetry(telemetry: DataFrame, event_ids: DataFrame, not_before: date
         "change_type",
         "commit_version",
     )
-    wanted = lookup(recent, event_ids.select("event_id").distinct(), ["event_id"], ["time_generated"], "left_semi")
-    return wanted.select(*recent.columns).orderBy("time_generated", "event_id")
+    wanted = lookup(recent, event_ids.select("event_id").distinct(), ["event_id"], recent.columns, "left_semi")
+    return sort_with_copies(wanted.select(*recent.columns), ["time_generated"])
 
 
 def first_processing(telemetry: DataFrame) -> DataFrame:

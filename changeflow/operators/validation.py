@@ -104,4 +104,6 @@ def _envelope_faults(contract: Contract) -> dict[str, Column]:
 
 @cache
 def _reason(contract: Contract) -> Column:
-    return computed_once({"reason": F.coalesce("decode_error", first_true(_envelope_faults(contract)))})
+    # An id that keeps all other rules also fits the pattern, so that costly rule can never be the first to fail.
+    faults = {rule: broken for rule, broken in _envelope_faults(contract).items() if rule != "id_pattern"}
+    return computed_once({"reason": F.coalesce("decode_error", first_true(faults))})

@@ -1,4 +1,4 @@
-"""Per-key picks and joins in which no task receives all rows of a hot key."""
+"""Per-key picks, joins and sorts in which no task receives all rows of a hot key."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ BROADCAST_SETTING = "spark.changeflow.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's least row by `order`. It is an aggregate, so a task sends on one row per key."""
@@ -28,8 +30,7 @@ def falling(number: Column | str) -> Column:
 
 def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
     """A number with a few values per shuffle partition. It is a hash, so a retried task computes the same."""
-    values = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*spread_by), F.lit(values))
+    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * _shuffle_partitions(rows)))
 
 
 def salted_join(
@@ -59,3 +60,24 @@ def lookup(
     if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
+
+
+def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sort rows of which very many may be identical. A plain sort would put all of those in one task.
+
+    Copies are counted, handed out in chunks and restored with a number each, which then breaks the tie.
+    """
+    first, copies = F.col("_first"), F.col("_copies")
+    return (
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(_shuffle_partitions(rows), "_first", *rows.columns)
+        .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))))
+        .orderBy(*order, F.xxhash64("_copy", *rows.columns))
+        .select(*rows.columns)
+    )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

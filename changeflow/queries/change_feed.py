@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changeflow.operators import feed, history, validation
 from changeflow.queries.fleet import SIGNALS, Fleet
 from changeflow.sources.folders import scratch_folder, write_table
 
+RESTORE_POINT = datetime(2026, 3, 3, tzinfo=UTC)
+
 
 def validate_changes(spark: SparkSession, folder: str) -> DataFrame:
     """For each change row, every reason for which the receiver would refuse it."""
@@ -24,6 +28,11 @@ def latest_commit(spark: SparkSession, folder: str) -> DataFrame:
     return feed.latest_commit(Fleet(spark, folder).feed, SIGNALS)
 
 
+def commit_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each commit's time, operation and numbers of inserted, updated and deleted rows."""
+    return feed.commit_history(Fleet(spark, folder).feed, SIGNALS)
+
+
 def check_version_order(spark: SparkSession, folder: str) -> DataFrame:
     """For each event, whether its key's versions rise strictly with commit time."""
     return history.check_version_order(Fleet(spark, folder).feed, SIGNALS)
@@ -44,6 +53,11 @@ def build_signal_history(spark: SparkSession, folder: str) -> DataFrame:
     return write_table(history.build_history(Fleet(spark, folder).feed, SIGNALS), f"{scratch_folder(spark)}/history")
 
 
+def signals_at_time(spark: SparkSession, folder: str, moment: datetime = RESTORE_POINT) -> DataFrame:
+    """The signals that the feed knows, as they stood at a past moment, for undoing later writes."""
+    return history.rows_at_time(Fleet(spark, folder).feed, SIGNALS, moment)
+
+
 def net_changes_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Each signal's changes of a day as one net change, for consumers that synchronise daily."""
     return history.net_changes_by_day(Fleet(spark, folder).feed, SIGNALS)

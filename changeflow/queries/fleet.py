@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from changeflow.contract import Commit, Contract
-from changeflow.operators.deliveries import accepted_deliveries
+from changeflow.operators.deliveries import accepted_deliveries, screen_deliveries
 from changeflow.operators.routing import equals, starts_with, within
 from changeflow.sources import schemas
 from changeflow.sources.endpoints import Endpoint
@@ -99,6 +99,11 @@ class Fleet:
         """The receiver's log."""
         return self.read("receiver_telemetry")
 
+    @property
+    def screened(self) -> DataFrame:
+        """All deliveries, each with the reason, if any, for rejecting it."""
+        return screen_deliveries(self.read("deliveries", costly=True), SIGNALS)
+
     @property
     def accepted(self) -> DataFrame:
         """The deliveries that have a partition and a valid body."""

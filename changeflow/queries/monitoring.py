@@ -62,6 +62,12 @@ def find_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return broker.find_sequence_gaps(fleet.read("deliveries"), fleet.telemetry)
 
 
+def check_receiver_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each delivery, whether the logged receiver accepted, rejected and identified it as the rules say."""
+    fleet = Fleet(spark, folder)
+    return broker.check_receiver_decisions(fleet.screened, fleet.telemetry)
+
+
 def check_key_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """The keys whose messages were spread over partitions or sent under another message key."""
     return broker.check_key_affinity(Fleet(spark, folder).accepted)

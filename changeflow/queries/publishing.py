@@ -81,7 +81,7 @@ def send_probe_message(spark: SparkSession, folder: str) -> DataFrame:
     fleet, sink = Fleet(spark, folder), Endpoint(f"{scratch_folder(spark)}/messages")
     sending.send_probe(spark, SIGNALS, PROBE_VALUES, sink)
     sent = describe_messages(read_messages(spark, sink)).drop("commit_version")
-    return sent.join(trace_probe(fleet.accepted, fleet.audit, fleet.telemetry, SIGNALS), "event_id")
+    return sent.join(trace_probe(fleet.read("deliveries"), fleet.audit, fleet.telemetry, SIGNALS), "event_id")
 
 
 def replay_requested_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,8 +84,7 @@ def quarantine_rejects_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_rejected_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Families of rejected messages with a likely common cause, each with its size and an example."""
-    screened = deliveries.screen_deliveries(Fleet(spark, folder).read("deliveries", costly=True), SIGNALS)
-    return triage.cluster_rejects(screened, SIGNALS)
+    return triage.cluster_rejects(Fleet(spark, folder).screened, SIGNALS)
 
 
 def _bodies(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,6 +67,16 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return checked.select("import_id", "signal_id", "errors", "is_valid")
 
 
+def key_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """For the source table, the replica and the raw extract, the numbers of rows, unusable keys and distinct keys."""
+    fleet = Fleet(spark, folder)
+    profiles = (
+        extracts.key_profile(fleet.read(name), SIGNALS).select(F.lit(name).alias("table_name"), "*")
+        for name in ("vehicle_signals", "signal_replica", "signal_imports")
+    )
+    return reduce(DataFrame.union, profiles)
+
+
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The null, empty and repeated keys that keep the raw extract from being a keyed table."""
     return extracts.duplicate_keys(Fleet(spark, folder).read("signal_imports"), SIGNALS, "import_id")

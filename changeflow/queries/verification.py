@@ -62,7 +62,7 @@ def verify_change_proofs(spark: SparkSession, folder: str) -> DataFrame:
     """For each event: one right record, no pre-image, complete telemetry and a plausible latency?"""
     fleet = Fleet(spark, folder)
     audit = fleet.read("audit_records", costly=True)
-    return prove_changes(fleet.feed, audit, fleet.telemetry, SIGNALS, scratch_folder(spark))
+    return prove_changes(fleet.feed, audit, fleet.telemetry, SIGNALS, f"{scratch_folder(spark)}/verdicts")
 
 
 def verify_publisher_restarts(spark: SparkSession, folder: str) -> DataFrame:

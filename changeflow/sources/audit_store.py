@@ -10,6 +10,7 @@ from changeflow.contract import Contract
 from changeflow.functions.identity import record_date, record_version
 from changeflow.sources import schemas
 from changeflow.sources.first_write_table import FirstWriteTable
+from changeflow.sources.folders import read_appended
 
 _SCHEMA = f"{schemas.AUDIT_OBJECTS}, delivery_id bigint, commit_version bigint, commit_date date"
 
@@ -19,6 +20,8 @@ class AuditStore:
 
     def __init__(self, spark: SparkSession, path: str, contract: Contract) -> None:
         self._table = FirstWriteTable(spark, path, StructType.fromDDL(_SCHEMA), ["audit_path"], "commit_date")
+        self._spark = spark
+        self._path = path
         self._filing: dict[str, Column] = {
             "commit_version": record_version(F.col("audit_path")),
             "commit_date": record_date(contract, F.col("audit_path")),
@@ -28,6 +31,10 @@ class AuditStore:
         """Path, body, creation time and delivery id of all objects. A filter on `commit_date` skips folders."""
         return self._table.read()
 
+    def follow(self) -> DataFrame:
+        """A stream of the store's objects, each as it is created."""
+        return read_appended(self._spark, self._path, schemas.AUDIT_OBJECTS, streaming=True)
+
     def add(self, objects: DataFrame, write_id: str, paths: DataFrame | None = None) -> DataFrame:
         """Store objects at the paths that are still free, and return those that `write_id` created.
 

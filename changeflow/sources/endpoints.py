@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -27,7 +26,7 @@ _SPLIT_BY_SCAN = 4 << 20
 
 @dataclass(frozen=True)
 class Endpoint:
-    """A place to read from or write to: a format, its options and, unless the options say where, a path.
+    """A place to read from or write to: a path, a catalog `table`, or whatever a format's options name.
 
     `read_tasks` spreads what is read over that many tasks. It pays when a source has fewer files or
     broker partitions than the cluster has cores and its rows are costly to process.
@@ -36,14 +35,15 @@ class Endpoint:
     path: str | None = None
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table: str | None = None
     read_tasks: int | None = None
 
     def __post_init__(self) -> None:
-        if not self.path and (self.format in FILE_FORMATS or not self.options):
-            raise ValueError(f"this {self.format} endpoint needs a path")
+        if not (self.path or self.table) and (self.format in FILE_FORMATS or not self.options):
+            raise ValueError(f"this {self.format} endpoint needs a path or a table")
 
     def using_all_cores(self, spark: SparkSession) -> Endpoint:
-        """This file endpoint with `read_tasks` set, if it holds too little for a scan to occupy every core."""
+        """This endpoint with `read_tasks` set, if its path holds too little for a scan to occupy every core."""
         size, cores = Folder(spark, self.path).size(), spark.sparkContext.defaultParallelism
         tasks = min(cores, size // _WORTH_A_TASK)
         return replace(self, read_tasks=tasks) if tasks > 1 and size < cores * _SPLIT_BY_SCAN else self
@@ -55,11 +55,14 @@ class Endpoint:
     def scan(self, spark: SparkSession, schema: StructType | str, streaming: bool = False) -> DataFrame:
         """Like `read`, but partitioned as the source is and with its metadata columns within reach."""
         reader = (spark.readStream if streaming else spark.read).format(self.format).options(**self.options)
+        if self.table:
+            return reader.table(self.table)
         if self.format not in FILE_FORMATS:
             return reader.load(self.path)
-        # A file stream takes a plain path for a folder. As a pattern, the path may also name one file.
-        path = re.sub(rf"\.({self.format})\Z", r".{\1}", self.path) if streaming else self.path
-        return reader.schema(schema).load(path)
+        if streaming and Folder(spark, self.path).is_file():
+            # A file stream takes a plain path for a folder, so a single file has to be given as a pattern.
+            return reader.schema(schema).load(f"{self.path[:-1]}[{self.path[-1]}]")
+        return reader.schema(schema).load(self.path)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Apply `read_tasks` to rows that came from `scan`."""
@@ -76,14 +79,20 @@ def read_changes(
 ) -> DataFrame:
     """A table's change rows with their type, commit version and commit time.
 
-    For a Delta table, pass `Endpoint(path, "delta", {"readChangeFeed": "true"})`.
+    For a Delta table, pass `Endpoint(table=name, format="delta", options={"readChangeFeed": "true"})`.
     """
     return source.read(spark, contract.feed_schema, streaming).select(*contract.feed_schema.fieldNames())
 
 
 def publish_batch(messages: DataFrame, sink: Endpoint) -> None:
     """Send the `key` and `value` of each row to the sink."""
-    messages.select("key", "value").write.format(sink.format).options(**sink.write_options).save(mode="append")
+    writer = messages.select("key", "value").write.mode("append").format(sink.format).options(**sink.write_options)
+    if sink.table:
+        writer.saveAsTable(sink.table)
+    elif sink.path and (Folder(messages.sparkSession, sink.path) / "_spark_metadata").exists():
+        raise ValueError(f"{sink.path} belongs to a stream; its readers would never see files added from outside")
+    else:
+        writer.save()
 
 
 def read_messages(spark: SparkSession, sink: Endpoint) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from changeflow.sources.folders import Folder, drafting, no_rows
+from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
 WRITE_ID = "write_id"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -35,7 +35,7 @@ class FirstWriteTable:
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
-        self._claims = self._root / "_claims"
+        self._claims = FolderSeries(self._root / "_claims", "batch")
         self._schema = StructType([*schema, StructField(WRITE_ID, StringType())])
         self._keys = list(keys)
         self._filed_by = filed_by
@@ -63,23 +63,23 @@ class FirstWriteTable:
 
     def _try_add(self, rows: DataFrame, ranges: Sequence[Row]) -> bool:
         """Store the absent rows; false if another writer got in between."""
-        batch = self._claims.count("[0-9]*")
+        batch = self._claims.next_number()
         self._move_into_place(batch - 1)
         absent = rows.join(self._within(ranges).select(*self._keys), self._keys, "left_anti")
-        with drafting(self._claims) as draft:
+        with drafting(self._root) as draft:
             (
                 absent.hint("rebalance", self._filed_by)
                 .sortWithinPartitions(self._filed_by, "commit_version")
                 .write.partitionBy(self._filed_by)
                 .parquet(draft.path)
             )
-            if not draft.publish(self._claims / str(batch)):
+            if not draft.publish(self._claims[batch]):
                 return False
         self._move_into_place(batch)
         return True
 
     def _move_into_place(self, batch: int) -> None:
-        claim = self._claims / str(batch)
+        claim = self._claims[batch]
         for name in claim.names(f"{self._filed_by}=*"):
             (claim / name).move_to(self._root / f"{name}/batch={batch}")
 

@@ -9,12 +9,13 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeflow.session import shared_folder
+from changeflow.session import run_together, shared_folder
 
 
 class Folder:
@@ -43,13 +44,18 @@ class Folder:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether the path names a single file."""
+        return self.exists() and self._files.getFileStatus(self._path).isFile()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names of the entries that fit a glob pattern; none if the folder is absent."""
         return [entry.getPath().getName() for entry in self._entries(pattern)]
 
-    def count(self, pattern: str = "*") -> int:
-        """How many entries fit a glob pattern."""
-        return len(self._entries(pattern))
+    def last_name(self, pattern: str = "*") -> str | None:
+        """The last of `names` in text order, without fetching the others; None if there are none."""
+        entries = self._entries(pattern)
+        return entries[len(entries) - 1].getPath().getName() if entries else None
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""
@@ -86,6 +92,27 @@ class Folder:
         return self._files.globStatus((self / pattern)._path) or []
 
 
+class FolderSeries:
+    """Folders numbered 0, 1, 2, ... Only the first look lists them, so a long series stays cheap to extend."""
+
+    def __init__(self, parent: Folder, label: str) -> None:
+        self._parent = parent
+        self._label = label
+        self._length: int | None = None
+
+    def __getitem__(self, number: int) -> Folder:
+        return self._parent / f"{self._label}={number:012d}"
+
+    def next_number(self) -> int:
+        """The number after that of the newest folder, whoever wrote it."""
+        if self._length is None:
+            newest = self._parent.last_name(f"{self._label}=*")
+            self._length = int(newest.partition("=")[2]) + 1 if newest else 0
+        while self[self._length].exists():
+            self._length += 1
+        return self._length
+
+
 class Draft(Folder):
     """A new hidden folder, which is either published under its final name or discarded."""
 
@@ -148,32 +175,43 @@ def write_together(tables: Mapping[str, DataFrame], path: str) -> dict[str, Data
     if target.exists():
         raise FileExistsError(path)
     with drafting(target.parent) as draft:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{draft.path}/{name}")
+        run_together(spark, *(partial(rows.write.parquet, f"{draft.path}/{name}") for name, rows in tables.items()))
         if not draft.publish(target):
             raise FileExistsError(path)
     return {name: spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}
 
 
-def write_once(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_once(rows: DataFrame, path: str) -> None:
     """Write a table unless an earlier attempt finished it."""
     target = Folder(rows.sparkSession, path)
     if not target.exists():
         with drafting(target.parent) as draft:
-            rows.write.format(file_format).option("ignoreNullFields", False).save(draft.path)
+            rows.write.parquet(draft.path)
             draft.publish(target)
 
 
+def write_json_once(report: DataFrame, path: str) -> None:
+    """Write a report of a few rows as a single file of JSON lines, unless an earlier attempt finished it."""
+    target = Folder(report.sparkSession, path)
+    if not target.exists():
+        with drafting(target.parent) as draft:
+            report.repartition(1).write.json(draft.path, ignoreNullFields=False)
+            (draft / draft.last_name("part-*")).move_to(target)
+
+
 def append_once(rows: DataFrame, path: str, write_id: str) -> None:
     """Add rows to a log-like table. Repeating a write id adds nothing."""
     write_once(rows, f"{path}/write_id={write_id}")
 
 
-def read_appended(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a table made by `append_once`; no rows if nothing has been written yet."""
-    if not Folder(spark, path).exists():
+def read_appended(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
+    """Read or follow a table that only ever gains folders. It need not have been written to yet."""
+    folder = Folder(spark, path)
+    if streaming:
+        folder.create()
+    elif not folder.exists():
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).drop("write_id")
+    return (spark.readStream if streaming else spark.read).schema(schema).parquet(path, recursiveFileLookup=True)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from changeflow.plans.skew import falling, first_per_key
-from changeflow.sources.folders import Folder, drafting, no_rows
+from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
 _REVISION = "table_revision"
 _REMOVED = "_removed"
@@ -34,6 +34,7 @@ class UpsertTable:
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
+        self._revisions = FolderSeries(self._root, _REVISION)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
@@ -45,7 +46,7 @@ class UpsertTable:
             return no_rows(self._spark, self._schema)
         stored = [*self._schema, StructField(_REMOVED, BooleanType()), StructField(_REVISION, LongType())]
         reader = self._spark.read.schema(StructType(stored)).option("basePath", self._root.path)
-        rows = reader.parquet(*(self._folder(revision).path for revision in revisions))
+        rows = reader.parquet(*(self._revisions[revision].path for revision in revisions))
         if matching is not None:
             shared = [key for key in self._keys if key in matching.columns]
             rows = rows.join(matching.select(*shared).distinct(), shared, "left_semi")
@@ -64,7 +65,7 @@ class UpsertTable:
         """
         revisions = self._live_revisions()
         mark = f"_write-{write_id}"
-        if revisions and (self._folder(revisions[-1]) / mark).exists():
+        if revisions and (self._revisions[revisions[-1]] / mark).exists():
             return
         changed = rows.select(*self._schema.fieldNames(), F.lit(False).alias(_REMOVED))
         if replacing is not None:
@@ -79,16 +80,13 @@ class UpsertTable:
             draft.touch(mark)
             if snapshot:
                 draft.touch(_SNAPSHOT_MARK)
-            if not draft.publish(self._folder(revisions.stop)):
+            if not draft.publish(self._revisions[revisions.stop]):
                 raise RuntimeError(f"{self._root.path} has a second writer")
 
-    def _folder(self, revision: int) -> Folder:
-        return self._root / f"{_REVISION}={revision}"
-
     def _live_revisions(self) -> range:
         """The latest snapshot and all writes after it."""
-        numbers = [int(name.partition("=")[2]) for name in self._root.names(f"{_REVISION}=*")]
-        for start in sorted(numbers, reverse=True):
-            if (self._folder(start) / _SNAPSHOT_MARK).exists():
-                return range(start, max(numbers) + 1)
-        return range(0)
+        end = self._revisions.next_number()
+        for start in reversed(range(end)):
+            if (self._revisions[start] / _SNAPSHOT_MARK).exists():
+                return range(start, end)
+        return range(end)

@@ -58,9 +58,11 @@ class EventLedger:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
+        self._table: FirstWriteTable | None = None
 
     def admit(self, events: DataFrame, write_id: str) -> DataFrame:
         """Record rows with a unique `event_id` and its `commit_version`; return those that this write added."""
         filed = events.withColumn("version_folder", F.shiftright("commit_version", _FOLDER_BITS))
-        table = FirstWriteTable(self._spark, self._path, filed.schema, ["event_id"], "version_folder")
-        return table.add(filed, write_id).select(*events.columns)
+        if self._table is None:
+            self._table = FirstWriteTable(self._spark, self._path, filed.schema, ["event_id"], "version_folder")
+        return self._table.add(filed, write_id).select(*events.columns)

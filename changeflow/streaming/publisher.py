@@ -10,7 +10,7 @@ from changeflow.contract import FEED_TIME, Contract
 from changeflow.functions.times import utc_date
 from changeflow.operators.envelopes import change_messages
 from changeflow.sources.endpoints import Endpoint, read_changes
-from changeflow.streaming.runner import DEFAULT_TRIGGER, start, start_appending
+from changeflow.streaming.runner import DEFAULT_TRIGGER, resumable, start_appending
 
 
 def publish_stream(
@@ -25,8 +25,8 @@ def publish_stream(
 
     A restart on the same checkpoint catches up on what landed meanwhile; an idle restart sends nothing.
     """
-    paths = [path.rstrip("/") for path in (source.path, sink.path, checkpoint) if path]
-    if len(set(paths)) < len(paths):
+    places = [place.rstrip("/") for place in (source.path, source.table, sink.path, sink.table, checkpoint) if place]
+    if len(set(places)) < len(places):
         raise ValueError("source, sink and checkpoint must be different places")
     feed = read_changes(spark, source, contract, streaming=True)
     return start_appending(change_messages(feed, contract), sink, checkpoint, trigger)
@@ -42,8 +42,7 @@ def archive_changes(
 ) -> StreamingQuery:
     """Copy every feed row exactly once to an archive filed by commit date, which outlasts broker retention."""
     feed = read_changes(spark, source, contract, streaming=True).withColumn("commit_date", utc_date(FEED_TIME))
-    writer = feed.writeStream.format("parquet").partitionBy("commit_date").option("path", archive)
-    return start(writer, checkpoint, trigger)
+    return resumable(feed.writeStream.format("parquet").partitionBy("commit_date"), checkpoint, trigger).start(archive)
 
 
 def read_archive(spark: SparkSession, contract: Contract, archive: str) -> DataFrame:

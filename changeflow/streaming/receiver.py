@@ -16,6 +16,7 @@ from changeflow.operators.audit import table_records
 from changeflow.operators.deliveries import first_arrivals, flag_duplicates, quarantine, screen_deliveries
 from changeflow.operators.telemetry import build_telemetry, delivery_outcomes
 from changeflow.plans.reuse import cached
+from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.endpoints import Endpoint, read_deliveries
@@ -67,22 +68,26 @@ class Receiver(Consumer):
         self._locations = locations
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        with cached(screen_deliveries(batch, self._contract)) as screened:
+        header = F.col("envelope").dropFields("payload")
+        with cached(screen_deliveries(batch, self._contract).withColumn("envelope", header)) as screened:
             try:
                 outcomes = capture_audit(screened, self.store, write_id)
             except Exception as error:
                 self._report_storage_error(screened, write_id, error)
                 raise
-            self.report(outcomes, write_id)
-            append_once(quarantine(screened), self._locations.quarantine, write_id)
+            run_together(
+                self._spark,
+                lambda: self.report(outcomes, write_id),
+                lambda: append_once(quarantine(screened), self._locations.quarantine, write_id),
+            )
 
     def report(self, outcomes: DataFrame, write_id: str) -> None:
         """Write one telemetry row for each delivery that has a partition."""
         append_once(build_telemetry(outcomes, F.current_timestamp()), self._locations.telemetry, write_id)
 
-    def telemetry(self) -> DataFrame:
-        """The telemetry written so far."""
-        return read_appended(self._spark, self._locations.telemetry, schemas.TRACED_TELEMETRY)
+    def telemetry(self, streaming: bool = False) -> DataFrame:
+        """The telemetry written so far, or as a stream for monitors to follow."""
+        return read_appended(self._spark, self._locations.telemetry, schemas.TRACED_TELEMETRY, streaming)
 
     def dead_letters(self) -> DataFrame:
         """The deliveries rejected so far."""
@@ -136,9 +141,9 @@ class DeadLetterSplitter(Consumer):
         """The deliveries rejected so far."""
         return read_appended(self._spark, self._dead_letters, schemas.QUARANTINE)
 
-    def accepted(self) -> DataFrame:
-        """The deliveries passed on so far, with their partitions resolved."""
-        return read_appended(self._spark, self._accepted, schemas.DELIVERIES)
+    def accepted(self, streaming: bool = False) -> DataFrame:
+        """The deliveries passed on, with their partitions resolved, so far or as a stream."""
+        return read_appended(self._spark, self._accepted, schemas.DELIVERIES, streaming)
 
 
 def receive_stream(

@@ -19,8 +19,8 @@ DEFAULT_TRIGGER = f"{TRIGGER_SECONDS} seconds"
 AVAILABLE_NOW = "available-now"
 
 
-def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQuery:
-    """Start a stream that keeps its progress in `checkpoint`. `trigger` is an interval or `AVAILABLE_NOW`."""
+def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str) -> DataStreamWriter:
+    """Have a stream keep its progress in `checkpoint`. `trigger` is an interval or `AVAILABLE_NOW`."""
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder to resume from")
     if trigger == AVAILABLE_NOW:
@@ -29,13 +29,13 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str) -> StreamingQ
         writer = writer.trigger(processingTime=trigger)
     else:
         raise ValueError(f"the trigger must be an interval such as {DEFAULT_TRIGGER!r}, or {AVAILABLE_NOW!r}")
-    return writer.option("checkpointLocation", checkpoint).start()
+    return writer.option("checkpointLocation", checkpoint)
 
 
 def start_appending(rows: DataFrame, sink: Endpoint, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start a stream that appends its rows to a sink."""
-    writer = rows.writeStream.outputMode("append").format(sink.format).options(**sink.write_options)
-    return start(writer, checkpoint, trigger)
+    writer = resumable(rows.writeStream.format(sink.format).options(**sink.write_options), checkpoint, trigger)
+    return writer.toTable(sink.table) if sink.table else writer.start()
 
 
 class Consumer(ABC):
@@ -63,7 +63,7 @@ class Consumer(ABC):
             self.apply(batch, f"{stream_id}-{batch_id}")
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
-        return start(writer, checkpoint, trigger)
+        return resumable(writer, checkpoint, trigger).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
         """Consume all that has landed since the checkpoint, and wait until that is done."""

@@ -154,14 +154,15 @@ def test_randomly_edited_bodies_agree_with_a_plain_parser(spark):
 
 
 def test_optional_columns_may_be_null_but_not_mistyped(spark):
-    types = {"id": "bigint", "count": "int", "open": "boolean", "due": "timestamp", "source": "string"}
+    types = {"id": "bigint", "count": "int", "open": "boolean", "due": "timestamp", "fee": "double", "source": "string"}
     columns = [{"name": name, "type": kind, "nullable": name not in ("id", "source")} for name, kind in types.items()]
     names = {name: MEMBERS[name] for name in ("source", "catalog", "schema", "table")}
     contract = Contract.from_dict(names | {"key": "id", "payload": columns})
     empty = dict.fromkeys(types) | {"id": 7, "source": "web"}
     edits = [{}, {"open": True}, {"count": 2**31}, {"open": "true"}, {"due": "soon"}, {"id": "7"}, {"source": " "}]
+    edits += [{"fee": fee} for fee in ("NaN", "-Infinity", "+INF", "1.5")]
     contents = [body(change("7"), payload=empty | edit) + tail for tail in ("", " ") for edit in edits]
-    expected = [None, None, "types", "types", "types", "types", "payload_source"]
+    expected = [None, None, "types", "types", "types", "types", "payload_source", None, None, "types", "types"]
     assert column(judge_bodies(bodies(spark, contents), contract), "reason", "delivery_id") == 2 * expected
 
 

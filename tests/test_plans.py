@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.plans.ordered import POSITION, highest, lowest, total, with_position, with_preceding
 from changeflow.plans.percentiles import exact_percentiles, sorted_histogram
 from changeflow.plans.reuse import materialize
-from changeflow.plans.skew import BROADCAST_SETTING, falling, first_per_key, lookup, salted_join
+from changeflow.plans.skew import BROADCAST_SETTING, falling, first_per_key, lookup, salted_join, sort_with_copies
 from tests.comparison import assert_same_rows
 from tests.rows import collect, column, frame
 
@@ -93,6 +93,13 @@ def test_lookup_broadcasts_only_what_measures_small(rows, table, fixed_shuffles,
     assert_same_rows(joined, rows.join(table, "key", "left"))
 
 
+def test_sort_spreads_identical_rows(spark, fixed_shuffles):
+    rows = spark.range(60_000).select(F.greatest(F.col("id") % 1000, F.lit(900)).alias("step"))
+    ordered = materialize(sort_with_copies(rows, ["step"]))
+    assert column(ordered, "step") == column(rows, "step", "step")
+    assert largest_share(ordered) < 0.45
+
+
 def test_percentiles_are_exact(rows, tiny_blocks, fixed_shuffles):
     percents = {f"p{percent}": percent for percent in (1, 50, 95, 99, 100)}
     histogram = sorted_histogram(rows.dropna(), ["key"], F.col("value"), F.lit(1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -65,6 +66,19 @@ def test_publisher_checks_its_parameters_before_starting(spark, source, sink, tm
     assert [path.name for path in tmp_path.iterdir()] == ["feed"]
 
 
+def test_feed_and_sink_may_be_catalog_tables(spark, tmp_path):
+    source, sink = (Endpoint(table=f"{name}_{uuid.uuid4().hex}") for name in ("feed", "sink"))
+    frame(spark, "signal_changes", [change()]).write.saveAsTable(source.table)
+    publish_stream(spark, SIGNALS, source, sink, f"{tmp_path}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    assert column(read_messages(spark, sink), "value") == [body()]
+
+
+def test_batch_is_not_sent_where_no_reader_would_see_it(spark, source, sink, tmp_path):
+    publish_stream(spark, SIGNALS, source, sink, f"{tmp_path}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    with pytest.raises(ValueError, match="belongs to a stream"):
+        sending.send_probe(spark, SIGNALS, PROBE_VALUES, sink)
+
+
 def test_archive_keeps_every_row_once_across_restarts(spark, source, sink, tmp_path):
     archive = f"{tmp_path}/archive"
     for rows in LANDINGS:

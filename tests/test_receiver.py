@@ -9,16 +9,18 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeflow import Endpoint
+from changeflow.operators.deadlines import deadline_facts
 from changeflow.operators.deliveries import classify_duplicates, screen_deliveries
 from changeflow.operators.telemetry import FAILED, PROCESSED, REJECTED, build_telemetry, check_telemetry
 from changeflow.queries.catalog import with_shared_terms
-from changeflow.queries.fleet import SIGNALS
+from changeflow.queries.fleet import SIGNALS, Fleet
 from changeflow.queries.receiving import capture_concurrent_receivers
 from changeflow.sources.endpoints import read_deliveries
 from changeflow.streaming.receiver import DeadLetterSplitter, Receiver, ReceiverLocations
+from changeflow.streaming.runner import AVAILABLE_NOW, start_appending
 from tests.comparison import run_sql
 from tests.faults import failing_write
-from tests.rows import at, body, change, collect, column, delivery, frame, land, record
+from tests.rows import at, body, change, collect, column, delivery, frame, land, path_of, record
 
 FIRST = [delivery(1, body()), delivery(2, body(change(value=99.0))), delivery(3, "{")]
 SECOND = [
@@ -67,6 +69,16 @@ def test_lost_checkpoint_makes_only_duplicates(receiver, stream, tmp_path):
     assert check_telemetry(receiver.telemetry()).isEmpty()
 
 
+def test_monitors_can_follow_a_receiver_from_its_start(spark, receiver, stream, tmp_path):
+    land(tmp_path / "signal_changes.parquet", "signal_changes", [change()])
+    feed = Fleet(spark, str(tmp_path)).stream("signal_changes")
+    facts = deadline_facts(feed, receiver.store.follow(), receiver.telemetry(streaming=True), SIGNALS)
+    receiver.catch_up(stream, f"{tmp_path}/checkpoint")
+    start_appending(facts, Endpoint(f"{tmp_path}/facts"), f"{tmp_path}/follower", AVAILABLE_NOW).awaitTermination()
+    evidence = spark.read.parquet(f"{tmp_path}/facts").where(F.col("seen_at").isNotNull())
+    assert Counter(column(evidence, "path")) == {path_of(change()): 1, None: 2}
+
+
 def test_stopping_a_stream_is_not_reported_as_a_storage_failure(spark, receiver, tmp_path):
     with failing_write(f"{tmp_path}/audit", "[SPARK_JOB_CANCELLED]"), pytest.raises(OSError):
         receiver.apply(frame(spark, "deliveries", FIRST), "write")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 import pytest
@@ -95,4 +96,5 @@ def test_stopped_evidence_run_keeps_its_finished_proofs(spark, tmp_path):
     finished = set(tmp_path.glob("changes/*"))
     summary = collect(collect_evidence(deployment, SIGNALS, str(tmp_path)), "check_name")
     assert finished and set(tmp_path.glob("changes/*")) == finished
-    assert collect(spark.read.json(f"{tmp_path}/summary.json"), "check_name") == summary
+    lines = (tmp_path / "summary.json").read_text().splitlines()
+    assert len(summary) == 6 and [json.loads(line) for line in sorted(lines)] == summary

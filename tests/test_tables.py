@@ -110,7 +110,7 @@ def test_upserts_and_removals_match_a_dictionary_across_snapshots(spark, tmp_pat
         table.upsert(rows.withColumn("count", F.lit(99)), f"write-{step}")
         expected = {key: count for key, count in expected.items() if key not in removed} | written
         assert dict(table.read().collect()) == expected
-    assert all("table_revision=6" in file for file in table.read().inputFiles())
+    assert all("table_revision=000000000006" in file for file in table.read().inputFiles())
     assert dict(table.read(matching=rows).collect()) == written
 
 
