@@ -46,11 +46,13 @@ PAYLOAD_TYPES: dict[str, DataType] = {
 RESERVED_COLUMNS = frozenset(
     {
         "audit_path",
+        "body",
         "change_type",
         "commit_date",
         "commit_timestamp",
         "commit_version",
         "delivery_id",
+        "envelope",
         "errors",
         "event_id",
         "merge_action",

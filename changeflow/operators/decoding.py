@@ -73,7 +73,7 @@ def with_decode_details(messages: DataFrame, contract: Contract) -> DataFrame:
         "extra_members": F.concat_ws(",", *(level.paths(level.extra) for level in levels)),
         "mistyped_members": F.btrim(F.concat_ws(",", *(level.mistyped for level in levels)), F.lit(",")),
     }
-    return _with_members(messages, contract).select(*messages.columns, computed_once(details))
+    return _with_members(messages, contract).withColumns(details).select(*messages.columns, *details)
 
 
 @dataclass(frozen=True)

@@ -75,9 +75,9 @@ def check_restart(
     flagged duplicate, `records_changed` if records appeared although the source was idle, else `passed`.
     """
     watches = restarts.withColumn("watch_end", add_seconds("restarted_at", watch_seconds))
-    records = table_records(audit, contract).select("event_id", "created_at")
-    ticks = records.select(F.col("created_at").alias("time"), F.lit(True).alias("is_record")).union(
-        distinct_events(feed, contract).select("commit_timestamp", F.lit(False))
+    records = table_records(audit, contract).select("event_id", "audit_path", "created_at")
+    ticks = records.select("audit_path", F.col("created_at").alias("time"), F.lit(True).alias("is_record")).union(
+        distinct_events(feed, contract).select("expected_path", "commit_timestamp", F.lit(False))
     )
     verdicts = {
         "reprocessed": F.col("unflagged_count") > 0,
@@ -200,7 +200,7 @@ def _counts_at_stop_and_end(watches: DataFrame, ticks: DataFrame) -> DataFrame:
     earlier = {"earlier_records": total("records"), "earlier_events": total("events")}
     whole_hours = ends.join(with_preceding(hourly, [], ["hour"], earlier), "hour")
     own_hour = (
-        lookup(ticks, ends, ["hour"], ["time"])
+        lookup(ticks, ends, ["hour"], ["audit_path"])
         .where(F.col("time") <= F.col("until"))
         .groupBy("restart_id", "end")
         .agg(*counts)
@@ -226,7 +226,7 @@ def _reprocessings(watches: DataFrame, records: DataFrame, telemetry: DataFrame,
     logged = processings(telemetry).withColumn("slot", period_number("time_generated", watch_seconds))
     flagged = holds(F.col("duplicate"))
     watched = (
-        lookup(logged, watches.withColumn("slot", F.explode(slots)), ["slot"], ["time_generated"])
+        lookup(logged, watches.withColumn("slot", F.explode(slots)), ["slot"], ["time_generated", "event_id"])
         .where(F.col("time_generated").between(F.col("restarted_at"), F.col("watch_end")))
         .groupBy("restart_id", "stopped_at", "event_id")
         .agg(F.count_if(flagged).alias("flagged"), F.count_if(~flagged).alias("unflagged"))

@@ -20,6 +20,7 @@ from changeflow.operators.telemetry import FAILED, PROCESSED, processings, recei
 from changeflow.operators.validation import content_faults
 from changeflow.plans.ordered import total, with_preceding
 from changeflow.plans.reuse import materialize
+from changeflow.plans.skew import salted_join
 
 
 def reconcile_capture(feed: DataFrame, audit: DataFrame, contract: Contract) -> DataFrame:
@@ -57,10 +58,10 @@ def placement_faults() -> dict[str, Column]:
 
 def reconcile_content(feed: DataFrame, audit: DataFrame, contract: Contract) -> DataFrame:
     """For each record of an event, every comparison in which its body differs from the change."""
+    records = table_records(audit, contract).select("audit_path", "event_id", "body")
+    matched = salted_join(records, distinct_events(feed, contract), ["event_id"], ["audit_path"])
     return (
-        parse_envelopes(table_records(audit, contract), contract)
-        .select("audit_path", "event_id", "decode_error", "envelope")
-        .join(distinct_events(feed, contract), "event_id")
+        parse_envelopes(matched, contract)
         .select("audit_path", "event_id", content_differences(contract).alias("failed_checks"))
         .withColumn("content_ok", F.col("failed_checks") == "")
     )
@@ -93,12 +94,9 @@ def find_leaked_changes(feed: DataFrame, audit: DataFrame, contract: Contract) -
     withheld = drop_copies(feed.where(~F.col(FEED_TYPE).isin(*contract.publishable)), contract)
     changes = with_plain_names(with_event_id(withheld, contract))
     identity = ["event_id", contract.key, "commit_version", "change_type"]
-    return (
-        table_records(audit, contract)
-        .select("audit_path", "event_id", "created_at")
-        .join(changes.select(*identity), "event_id")
-        .select("audit_path", *identity, "created_at")
-    )
+    records = table_records(audit, contract).select("audit_path", "event_id", "created_at")
+    leaked = salted_join(records, changes.select(*identity), ["event_id"], ["audit_path"])
+    return leaked.select("audit_path", *identity, "created_at")
 
 
 def reconcile_audit_telemetry(audit: DataFrame, telemetry: DataFrame, contract: Contract) -> DataFrame:

@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.checks import or_zero
 from changeflow.plans.reuse import materialize
+from changeflow.plans.settings import BLOCK_BITS
 
 POSITION = "_position"
 BLOCK = "_block"
 
-# A block spans 2 ** bits consecutive values of the leading order column.
-BLOCK_BITS_SETTING = "spark.changeflow.blockBits"
-BLOCK_BITS = 13
-
 
 class Running(NamedTuple):
     """An aggregate that can be applied to its own results, and how to combine two of those."""
@@ -49,8 +46,7 @@ def lowest(value: Column | str) -> Running:
 
 def with_block(rows: DataFrame, counter: str) -> DataFrame:
     """Add `BLOCK`, which rises with the integer column `counter` and spans a fixed number of its values."""
-    bits = int(rows.sparkSession.conf.get(BLOCK_BITS_SETTING, str(BLOCK_BITS)))
-    return rows.withColumn(BLOCK, F.shiftright(counter, bits))
+    return rows.withColumn(BLOCK, F.shiftright(counter, BLOCK_BITS.value(rows.sparkSession)))
 
 
 def with_position(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

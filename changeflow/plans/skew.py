@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.plans.reuse import materialize
+from changeflow.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS, salt_count
 
-BROADCAST_SETTING = "spark.changeflow.broadcastBytes"
-BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 64
-
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -28,23 +28,28 @@ def falling(number: Column | str) -> Column:
     return F.bitwise_not(number)
 
 
-def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
-    """A number with a few values per shuffle partition. It is a hash, so a retried task computes the same."""
-    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * _shuffle_partitions(rows)))
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join many rows per key with a few per key, spreading each key's rows over all shuffle partitions.
+    """Join many rows per key with a few per key, splitting each hot key in proportion to its rows.
 
-    A table row is copied only for the salts that its key really has: rare keys cost no extra copies.
-    `how` is `inner`, `left`, `left_semi` or `left_anti`.
+    The keys of `rows` are counted at once; if none is hot, this is a plain join. Otherwise a hot key's rows
+    get a salt from their `spread_by` columns and their input partition, which tells exact copies apart and
+    is the same when a task is retried. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
-    salted = rows.withColumn("_salt", salt(rows, spread_by))
-    salts = salted.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(salts, list(keys)).withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = _hot_keys(rows.select(key_hash.alias("_key_hash")))
+    if hot is None:
+        return rows.join(table, list(keys), how)
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key_hash", key_hash).join(F.broadcast(hot), "_key_hash", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    salts = F.coalesce("_salts", F.lit(1))
+    spread = salted(rows, F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(
@@ -52,12 +57,11 @@ def lookup(
 ) -> DataFrame:
     """Join rows with a table that is usually small: broadcast if it measures small, else `salted_join`.
 
-    The table is computed and measured at once. The limit is the session's `BROADCAST_SETTING`.
+    The table is computed and measured at once, against the session's `BROADCAST_BYTES`.
     """
     table = materialize(table)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit:
+    if (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.value(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     return salted_join(rows, table, keys, spread_by, how)
 
@@ -72,12 +76,25 @@ def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK))))
-        .repartition(_shuffle_partitions(rows), "_first", *rows.columns)
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
         .withColumn("_copy", F.explode(F.sequence(first, F.least(first + (_COPIES_PER_CHUNK - 1), copies))))
         .orderBy(*order, F.xxhash64("_copy", *rows.columns))
         .select(*rows.columns)
     )
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
+    """The number of `_salts` for the hash of each hot key; None if no key is hot.
+
+    There are at most `salt_count` of them, which bounds the broadcast. Any key beyond those has less than a
+    quarter of an average partition and needs no splitting.
+    """
+    spark = key_hashes.sparkSession
+    salts = salt_count(spark)
+    counts = key_hashes.groupBy("_key_hash").count().where(F.col("count") > HOT_KEY_ROWS.value(spark))
+    heaviest = dict(counts.orderBy(F.desc("count")).take(salts))
+    if not heaviest:
+        return None
+    rows_per_salt = sum(heaviest.values()) / salts
+    shares = [math.ceil(count / rows_per_salt) for count in heaviest.values()]
+    return spark.createDataFrame(pa.table({"_key_hash": list(heaviest), "_salts": shares}))

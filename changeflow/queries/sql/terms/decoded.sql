@@ -4,7 +4,8 @@ WITH timed AS (
            [CASE WHEN regexp_full_match(written, '\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,9})?'
                                                  || '(Z|[+-]((0\d|1[0-3]):[0-5]\d|14:00))')
                       AND written >= '0001' THEN TRY_CAST(written AS TIMESTAMPTZ) END
-            FOR written IN text ->> ['$.commit_timestamp', '$.payload.event_timestamp', '$.payload.updated_at']] AS times
+            FOR written IN text ->> ['$.commit_timestamp', '$.payload.event_timestamp', '$.payload.updated_at']
+           ] AS times
     FROM json_objects
 )
 SELECT text, payload_names IS NOT NULL AS has_payload,

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.contract import Contract
 from changeflow.operators.deliveries import accepted_deliveries, as_message
-from changeflow.plans.skew import salt
+from changeflow.plans.settings import salt_count
 from changeflow.sources.endpoints import Endpoint, read_deliveries
 from changeflow.sources.first_write_table import FirstWriteTable
 from changeflow.streaming.runner import DEFAULT_TRIGGER, start_appending
@@ -25,9 +25,10 @@ def drop_repeats(accepted: DataFrame, horizon: str = HORIZON) -> DataFrame:
     A first, salted pass thins out the copies of each id, so that a flood of one message is not left to one
     task. A delivery that is enqueued more than the horizon before those already read counts as too late.
     """
-    salted = accepted.select("event_id", "enqueued_time", *as_message(), salt(accepted, ["delivery_id"]).alias("salt"))
+    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(salt_count(accepted.sparkSession)))
     return (
-        salted.withWatermark("enqueued_time", horizon)
+        accepted.select("event_id", "enqueued_time", *as_message(), salt.alias("salt"))
+        .withWatermark("enqueued_time", horizon)
         .dropDuplicatesWithinWatermark(["event_id", "salt"])
         .dropDuplicatesWithinWatermark(["event_id"])
         .select("key", "value")

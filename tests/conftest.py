@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from changeflow import build_session
-from changeflow.plans.ordered import BLOCK_BITS_SETTING
+from changeflow.plans.settings import BLOCK_BITS, HOT_KEY_ROWS
 from tests.odd_fleet import odd_fleet
 from tests.rows import write_tables
 
@@ -52,6 +52,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 
 @pytest.fixture
-def tiny_blocks(configure: Callable[[str, object], None]) -> None:
-    """Cut ordered rows into blocks of four, so that small inputs cross many block boundaries."""
-    configure(BLOCK_BITS_SETTING, 2)
+def fine_splits(configure: Callable[[str, object], None]) -> None:
+    """Split work as finely as for huge inputs: blocks of four ordered rows, and keys hot from three rows on."""
+    configure(BLOCK_BITS.name, 2)
+    configure(HOT_KEY_ROWS.name, 2)

@@ -43,6 +43,7 @@ PLACEMENTS = [("0", None), ("1", None), ("1", '{"PartitionId":"7"}')] * 5 + [
     (None, '["1"]'),
     (None, None),
 ]
+WRONG_FOLDERS = ["", "2026/03/05/", "2026/02/30/", "ältere =%/"]
 PROBE = change(PROBE_KEY, 0, time=PROBE_COMMIT.at)
 
 
@@ -89,6 +90,7 @@ def damage(random: Random, row: dict) -> bytes | None:
     """The row's body, respelled or corrupted in one of many ways."""
     text, members = body(row), envelope(row)
     payload, commit = members["payload"], row["_commit_timestamp"]
+    wrong_values = [None, 1, "1", " ", True, [], {}]
     variants = [
         json.dumps(members, indent=2, sort_keys=True),
         body(row, commit_timestamp=commit.astimezone(timezone(timedelta(hours=-9))).isoformat(timespec="milliseconds")),
@@ -96,7 +98,7 @@ def damage(random: Random, row: dict) -> bytes | None:
         body(row, commit_timestamp=random.choice(TIME_TEXTS[-8:])),
         body(row, payload=payload | {"signal_value": 7}),
         body(row, payload=payload | {"updated_at": random.choice(TIME_TEXTS)}),
-        body(row, payload=payload | {random.choice([*payload, "unit"]): random.choice([None, 1, "1", " ", True, [], {}])}),
+        body(row, payload=payload | {random.choice([*payload, "unit"]): random.choice(wrong_values)}),
         body(row, **{random.choice([*members, "Event_Id"]): random.choice([None, 1, -1, 4.0, "x", "", False, [], {}])}),
         body(row, payload=None),
         text.replace('"schema":"main",', random.choice(["", '"schema":"m\\u0061in",', '"schema":"main",' * 2])),
@@ -175,7 +177,7 @@ def _records(random: Random, feed: list[dict]) -> list[dict]:
     stored = {f"{day}{name}.json": record(feed[0], body=random.choice(["", "a\nb"])) for name in odd_names}
     for row in [*random.sample(feed, 300), PROBE]:
         path, name = path_of(row), f"{event_id(row)}.json"
-        elsewhere = [SIGNALS.audit_prefix + folder + name for folder in ("", "2026/03/05/", "2026/02/30/", "ältere =%/")]
+        elsewhere = [SIGNALS.audit_prefix + folder + name for folder in WRONG_FOLDERS]
         foreign = [f"{path}.tmp", path.replace("/main/", "/staging/")]
         text = (damage(random, row) or b"").decode(errors="ignore") if random.random() < 0.25 else body(row)
         created = _after(random, row["_commit_timestamp"])

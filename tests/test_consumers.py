@@ -81,7 +81,7 @@ def test_search_index(spark, out, consume_in_parts, assert_result):
     assert_result(index.read(), "vehicle_index_stream")
 
 
-def test_key_order(spark, out, tiny_blocks, consume_in_parts, assert_result):
+def test_key_order(spark, out, fine_splits, consume_in_parts, assert_result):
     tracker = consume_in_parts(KeyOrderTracker(spark, SIGNALS, out), ["deliveries"], "highest")
     assert_result(tracker.read(), "track_key_order_stream")
 
@@ -164,7 +164,11 @@ def test_alert_waits_for_its_deadline_and_is_withdrawn_by_timely_evidence(spark,
 
 def test_deduplicator_remembers_across_restarts_and_forgets_after_the_horizon(spark, tmp_path):
     source, sink = Endpoint(f"{tmp_path}/in"), Endpoint(f"{tmp_path}/out")
-    runs = [([("a", 0), ("a", 1)], {"a": 1}), ([("a", 23), ("b", 72)], {"a": 1, "b": 1}), ([("a", 73)], {"a": 2, "b": 1})]
+    runs = [
+        ([("a", 0), ("a", 1)], {"a": 1}),
+        ([("a", 23), ("b", 72)], {"a": 1, "b": 1}),
+        ([("a", 73)], {"a": 2, "b": 1}),
+    ]
     for arrivals, passed in runs:
         land(tmp_path / "in", "deliveries", [delivery(hour * 3600, body(change(key))) for key, hour in arrivals])
         dedupe_stream(spark, SIGNALS, source, sink, f"{tmp_path}/checkpoint", AVAILABLE_NOW).awaitTermination()

@@ -51,7 +51,8 @@ REASONS = {
     ],
     "malformed": [
         *(None, "", " ", "null", "42", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], GOOD[:-1] + ",}"),
-        *(GOOD + tail for tail in (" ok", ",", "]", "}", "\0", GOOD, f",{GOOD}", ',"x"]', "/**/", "\N{NO-BREAK SPACE}")),
+        *(GOOD + tail for tail in (" ok", ",", "]", "}", "\0", GOOD, f",{GOOD}", ',"x"]', "/**/")),
+        GOOD + "\N{NO-BREAK SPACE}",
         "\N{BYTE ORDER MARK}" + GOOD,
         GOOD.replace('"', "'"),
         GOOD.replace('"schema"', "schema"),
@@ -168,7 +169,8 @@ def test_optional_columns_may_be_null_but_not_mistyped(spark):
 
 def test_drift_lists_names_by_code_point(spark):
     drifted = body(payload={"unit": None}, **{"\N{DELIVERY TRUCK}": 1, "\N{FULLWIDTH TILDE}": 1, "Z": 1})
-    found = collect(field_drift(bodies(spark, [GOOD, "{", drifted, body(**{"": 1})]), SIGNALS), "delivery_id", "drift_level")
+    messages = bodies(spark, [GOOD, "{", drifted, body(**{"": 1})])
+    found = collect(field_drift(messages, SIGNALS), "delivery_id", "drift_level")
     assert [(row["drift_level"], row["missing_fields"], row["extra_fields"]) for row in found] == [
         ("envelope", "", "Z,\N{FULLWIDTH TILDE},\N{DELIVERY TRUCK}"),
         ("payload", ",".join(sorted(PAYLOAD)), "unit"),

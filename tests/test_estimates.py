@@ -64,7 +64,8 @@ def test_active_keys_are_within_five_percent(spark, tables):
 
 
 def test_hot_keys_are_found_and_cold_ones_are_not(spark, tables):
-    counts = dict(exact("SELECT partition_key, count(*) FROM deliveries WHERE partition_key NOTNULL GROUP BY 1", tables))
+    statement = "SELECT partition_key, count(*) FROM deliveries WHERE partition_key IS NOT NULL GROUP BY 1"
+    counts = dict(exact(statement, tables))
     total = sum(counts.values())
     found = collect(monitoring.approx_hot_keys(spark, tables))
     assert {key for key, count in counts.items() if count >= 0.01 * total} <= {row["partition_key"] for row in found}
@@ -76,7 +77,8 @@ def test_hot_keys_are_found_and_cold_ones_are_not(spark, tables):
 def test_hot_key_survives_a_flood_of_distinct_keys(spark):
     number = F.col("id")
     key = F.when(number < 3000, "").when(number < 4400, "warm").otherwise(number.cast("string"))
-    (found,) = estimates.approx_hot_keys(spark.range(300_000, numPartitions=3).select(key.alias("partition_key"))).collect()
+    deliveries = spark.range(300_000, numPartitions=3).select(key.alias("partition_key"))
+    (found,) = estimates.approx_hot_keys(deliveries).collect()
     assert (found.partition_key, found.estimated_count) == ("", pytest.approx(3000, abs=600))
 
 

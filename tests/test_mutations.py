@@ -66,13 +66,14 @@ def one_at_a_time(rows: list[dict], requests: list[dict], version: int) -> tuple
     return list(table.values()), feed, receipts
 
 
-def test_requests_apply_as_if_one_at_a_time(spark, tiny_blocks, tmp_path):
+def test_requests_apply_as_if_one_at_a_time(spark, fine_splits, tmp_path):
     rows, requests = [signal("a", 1.0), signal("d", math.nan), signal("idle")], odd_requests(Random(4), 600)
     table, feed, receipts = one_at_a_time(rows, requests, 7)
     found = drive_requests(
         frame(spark, "vehicle_signals", rows), frame(spark, "change_requests", requests), SIGNALS, 7, f"{tmp_path}/out"
     )
-    assert_same_rows(found.withColumnRenamed("previous_signal_value", "previous_value"), frame(spark, RECEIPTS, receipts))
+    found = found.withColumnRenamed("previous_signal_value", "previous_value")
+    assert_same_rows(found, frame(spark, RECEIPTS, receipts))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/table"), frame(spark, "vehicle_signals", table))
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/changes"), frame(spark, "signal_changes", feed))
     refused = Counter(receipt["outcome"] for receipt in receipts if "commit_version" not in receipt)
@@ -115,7 +116,8 @@ def test_every_line_of_an_extract_is_loaded_or_quarantined(spark, odd_tables, tm
     extract = Fleet(spark, odd_tables).read("signal_imports")
     table, quarantine = load_table(extract, SIGNALS, "import_id", f"{tmp_path}/out")
     assert_same_rows(table.select("import_id").union(quarantine.select("import_id")), extract.select("import_id"))
-    assert {"repeated_row", "conflicting_key", "unsafe_key", "unreadable_updated_at"} <= set(column(quarantine, "reason"))
+    reasons = set(column(quarantine, "reason"))
+    assert {"repeated_row", "conflicting_key", "unsafe_key", "unreadable_updated_at"} <= reasons
 
 
 def test_setup_creates_what_is_absent_and_refuses_leftovers(spark, tmp_path):

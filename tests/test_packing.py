@@ -32,7 +32,7 @@ def pack_in_a_loop(messages: list[dict], limit: int) -> list[dict]:
 
 
 @pytest.mark.parametrize("limit, fan_in", [(10, 256), (10, 6), (150, 6)])
-def test_odd_sizes_across_many_runs(spark, tiny_blocks, limit, fan_in):
+def test_odd_sizes_across_many_runs(spark, fine_splits, limit, fan_in):
     random = Random(limit)
     messages = [
         delivery(

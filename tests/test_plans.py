@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from changeflow.plans.ordered import POSITION, highest, lowest, total, with_position, with_preceding
 from changeflow.plans.percentiles import exact_percentiles, sorted_histogram
 from changeflow.plans.reuse import materialize
-from changeflow.plans.skew import BROADCAST_SETTING, falling, first_per_key, lookup, salted_join, sort_with_copies
+from changeflow.plans.settings import BROADCAST_BYTES
+from changeflow.plans.skew import falling, first_per_key, lookup, salted_join, sort_with_copies
 from tests.comparison import assert_same_rows
 from tests.rows import collect, column, frame
 
@@ -46,7 +47,7 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("keys, descending", [(["key"], False), (["key"], True), ([], False)])
-def test_preceding_equals_a_plain_window(rows, tiny_blocks, keys, descending):
+def test_preceding_equals_a_plain_window(rows, fine_splits, keys, descending):
     order = F.desc("step") if descending else F.asc("step")
     window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     plain = {
@@ -58,7 +59,7 @@ def test_preceding_equals_a_plain_window(rows, tiny_blocks, keys, descending):
     assert_same_rows(with_preceding(rows, keys, ["step"], measures, descending=descending), rows.withColumns(plain))
 
 
-def test_preceding_spreads_a_hot_key(rows, tiny_blocks, fixed_shuffles):
+def test_preceding_spreads_a_hot_key(rows, fine_splits, fixed_shuffles):
     assert largest_share(materialize(with_preceding(rows, ["key"], ["step"], {"sum": total("value")}))) < 0.4
 
 
@@ -74,19 +75,19 @@ def test_first_per_key_takes_whole_rows(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(rows, table, how):
+def test_salted_join_equals_a_plain_join(rows, table, fine_splits, how):
     rows = rows.withColumn("key", F.nullif("key", F.lit("b")))
     assert_same_rows(salted_join(rows, table, ["key"], ["step"], how), rows.join(table, "key", how))
 
 
-def test_salted_join_spreads_a_hot_key(rows, table, fixed_shuffles):
+def test_salted_join_spreads_a_hot_key(rows, table, fine_splits, fixed_shuffles):
     assert largest_share(rows.join(table, "key", "left")) > 0.55
     assert largest_share(salted_join(rows, table, ["key"], ["step"], "left")) < 0.45
 
 
 @pytest.mark.parametrize("limit, broadcast", [(10_000, True), (100, False)])
 def test_lookup_broadcasts_only_what_measures_small(rows, table, fixed_shuffles, configure, capsys, limit, broadcast):
-    configure(BROADCAST_SETTING, limit)
+    configure(BROADCAST_BYTES.name, limit)
     joined = lookup(rows, table, ["key"], ["step"], "left")
     joined.explain()
     assert ("BroadcastExchange" in capsys.readouterr().out) == broadcast
@@ -100,7 +101,7 @@ def test_sort_spreads_identical_rows(spark, fixed_shuffles):
     assert largest_share(ordered) < 0.45
 
 
-def test_percentiles_are_exact(rows, tiny_blocks, fixed_shuffles):
+def test_percentiles_are_exact(rows, fine_splits, fixed_shuffles):
     percents = {f"p{percent}": percent for percent in (1, 50, 95, 99, 100)}
     histogram = sorted_histogram(rows.dropna(), ["key"], F.col("value"), F.lit(1))
     found = collect(exact_percentiles(histogram, ["key"], percents))

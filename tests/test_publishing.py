@@ -130,7 +130,7 @@ def test_each_subscriber_has_a_folder_of_its_own(spark, odd_tables, tmp_path):
     assert all(json.loads(row["value"])["event_id"] == row["event_id"] for row in collect(routed))
 
 
-def test_keys_keep_to_one_partition_and_to_feed_order(spark, odd_tables, tiny_blocks):
+def test_keys_keep_to_one_partition_and_to_feed_order(spark, odd_tables, fine_splits):
     statement = """
         SELECT event_id, message_key, message_value, commit_version,
                row_number() OVER (PARTITION BY signal_id ORDER BY feed_order) AS key_position
@@ -144,7 +144,7 @@ def test_keys_keep_to_one_partition_and_to_feed_order(spark, odd_tables, tiny_bl
     assert set(map(frozenset, homes.values())) == {frozenset([0]), frozenset([1])}
 
 
-def test_ordered_sink_files_hold_their_positions_in_order(spark, odd_tables, tiny_blocks, tmp_path):
+def test_ordered_sink_files_hold_their_positions_in_order(spark, odd_tables, fine_splits, tmp_path):
     sending.publish_ordered(Fleet(spark, odd_tables).feed, SIGNALS, f"{tmp_path}/out", 2, segment_messages=16)
     for partition in (0, 1):
         files = tmp_path.glob(f"out/sink_partition={partition}/*/*.parquet")

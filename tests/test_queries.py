@@ -12,7 +12,7 @@ STATEMENTS = sql_statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, tiny_blocks, name):
+def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, name):
     expected = run_sql(STATEMENTS[name], odd_tables)
     assert expected.num_rows > 0
     assert_same_rows(QUERIES[name](spark, odd_tables), expected)

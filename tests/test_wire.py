@@ -78,8 +78,8 @@ def test_time_text_becomes_utc_milliseconds(spark):
     unreadable = ["2026-08-05T00:30:00", "2026-08-05 00:30:00Z", "2026-08-05t00:30:00z", " 2026-08-05T00:30:00Z"]
     unreadable += ["0000-01-01T00:00:00Z", "2026-02-29T00:00:00Z", "2026-08-05T23:59:60Z", "2026-08-05T00:30:00.Z"]
     unreadable += ["2026-08-05T00:30:00+14:01", "2026-08-05T00:30:00.1234567890Z", "1772625302", "2026", "", None]
-    rows = frame(spark, "given string, time string", [{"given": text, "time": text} for text in [*expected, *unreadable]])
-    for row in collect(normalize_timestamps(rows, ["time"])):
+    rows = [{"given": text, "time": text} for text in [*expected, *unreadable]]
+    for row in collect(normalize_timestamps(frame(spark, "given string, time string", rows), ["time"])):
         assert (row["time"], row["errors"]) == (expected.get(row["given"]), "" if row["given"] in expected else "time")
 
 
