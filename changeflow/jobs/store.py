@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from changeflow.operators.validation import judge_bodies
 from changeflow.plans.reuse import materialize
 from changeflow.sources.endpoints import Endpoint, publish_batch, subscribe
 from changeflow.sources.event_files import read_event_files, write_event_files
-from changeflow.sources.folders import write_filed, write_table
+from changeflow.sources.folders import write_filed, write_once, write_table
 from changeflow.streaming.receiver import Receiver
 
 _OBJECT_COLUMNS = ("audit_path", "body", "created_at")
@@ -28,13 +29,17 @@ _OBJECT_COLUMNS = ("audit_path", "body", "created_at")
 def compact_store(audit: DataFrame, contract: Contract, output: str) -> DataFrame:
     """Rewrite a store's records as a few large files per folder, and return a manifest of what was written.
 
-    `output` gets the `records` and a list of the `foreign` files. Raises if any record did not survive.
+    `output` gets the `records` and a list of the `foreign` files; what an earlier run finished is kept.
+    Raises unless the written records are exactly those of the store.
     """
     path = F.col("audit_path")
     records = table_records(audit, contract).select(*_OBJECT_COLUMNS)
     filed = records.withColumn("folder", record_folder(contract, path))
-    written = write_filed(filed.withColumn("shelf", folder_name(F.col("folder"))), f"{output}/records", "shelf")
-    write_table(audit.where(~is_record(contract, path)).select("audit_path", "created_at"), f"{output}/foreign")
+    shelved = filed.withColumn("shelf", folder_name(F.col("folder")))
+    with suppress(FileExistsError):
+        write_filed(shelved, f"{output}/records", "shelf")
+    write_once(audit.where(~is_record(contract, path)).select("audit_path", "created_at"), f"{output}/foreign")
+    written = audit.sparkSession.read.schema(shelved.schema).parquet(f"{output}/records")
     if _content_sum(records) != _content_sum(written):
         raise RuntimeError(f"the records in {output} differ from those of the store")
     return written.groupBy("folder").agg(

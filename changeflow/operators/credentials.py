@@ -28,9 +28,8 @@ def matched_patterns(content: Column) -> Column:
     text = content.cast("string")
 
     def found(pattern: str) -> Column:
-        # A plain search for the pattern's first word rules out most texts ten times faster than the pattern.
-        first_word = re.match("[A-Za-z]*", pattern)[0]
-        return F.lower(text).contains(first_word.lower()) & text.rlike(f"(?i){pattern}")
+        # The plain search rules out nearly all texts, and does so far faster than the pattern.
+        return F.lower(text).contains(_telltale(pattern)) & text.rlike(f"(?i){pattern}")
 
     return list_true({str(number): found(pattern) for number, pattern in enumerate(SECRET_PATTERNS, start=1)})
 
@@ -56,3 +55,9 @@ def all_bodies(deliveries: DataFrame, audit: DataFrame) -> DataFrame:
         )
 
     return bodies(deliveries, "deliveries", "delivery_id").union(bodies(audit, "audit_records", "audit_path"))
+
+
+def _telltale(pattern: str) -> str:
+    """The longest run of literal letters in a pattern, without any `i`, whose lower case depends on the locale."""
+    literal = re.sub(r"\\p\{.*?\}|\[.*?\]", " ", pattern)
+    return max(re.findall("[a-hj-z]+", literal.lower()), key=len)

@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
@@ -26,8 +26,8 @@ class FirstWriteTable:
     only with the folders and the version ranges that it touches, however old the table is.
 
     A writer drafts its new rows and claims the next batch number by renaming the draft. If another writer
-    took that number, it compares again. Every writer first moves the last claimed batch into place, so one
-    that dies after its claim blocks nobody and loses nothing.
+    took that number, it tries the next, and drafts anew only if the other stored some of the same keys. Every
+    writer first moves the last claimed batch into place, so one that dies after its claim blocks nobody.
     """
 
     def __init__(
@@ -36,12 +36,13 @@ class FirstWriteTable:
         self._spark = spark
         self._root = Folder(spark, path)
         self._claims = FolderSeries(self._root / "_claims", "batch")
-        self._schema = StructType([*schema, StructField(WRITE_ID, StringType())])
+        self._schema = StructType([*schema, StructField(WRITE_ID, StringType()), StructField("batch", LongType())])
+        self._columns = schema.fieldNames()
         self._keys = list(keys)
         self._filed_by = filed_by
 
     def read(self) -> DataFrame:
-        """All rows, each with the id of the write that stored it."""
+        """All rows, each with the id and the `batch` number of the write that stored it."""
         return self._scan([self._root])
 
     def add(self, rows: DataFrame, write_id: str, extent: DataFrame | None = None) -> DataFrame:
@@ -56,15 +57,14 @@ class FirstWriteTable:
             .agg(F.min("commit_version").alias("low"), F.max("commit_version").alias("high"))
             .collect()
         )
-        stamped = rows.withColumn(WRITE_ID, F.lit(write_id)).select(*self._schema.fieldNames())
+        stamped = rows.select(*self._columns, F.lit(write_id).alias(WRITE_ID))
         while not self._try_add(stamped, ranges):
             continue
         return self._within(ranges).where(F.col(WRITE_ID) == write_id)
 
     def _try_add(self, rows: DataFrame, ranges: Sequence[Row]) -> bool:
-        """Store the absent rows; false if another writer got in between."""
-        batch = self._claims.next_number()
-        self._move_into_place(batch - 1)
+        """Store the absent rows; false if another writer got in between with some of their keys."""
+        batch = self._next_batch()
         absent = rows.join(self._within(ranges).select(*self._keys), self._keys, "left_anti")
         with drafting(self._root) as draft:
             (
@@ -73,11 +73,21 @@ class FirstWriteTable:
                 .write.partitionBy(self._filed_by)
                 .parquet(draft.path)
             )
-            if not draft.publish(self._claims[batch]):
-                return False
+            while not draft.publish(self._claims[batch]):
+                lost, batch = batch, self._next_batch()
+                meanwhile = self._within(ranges).where(F.col("batch") >= lost)
+                drafted = self._spark.read.schema(absent.schema).parquet(draft.path)
+                if not drafted.join(meanwhile, self._keys, "left_semi").isEmpty():
+                    return False
         self._move_into_place(batch)
         return True
 
+    def _next_batch(self) -> int:
+        """The first unclaimed number, with all batches before it in place."""
+        batch = self._claims.next_number()
+        self._move_into_place(batch - 1)
+        return batch
+
     def _move_into_place(self, batch: int) -> None:
         claim = self._claims[batch]
         for name in claim.names(f"{self._filed_by}=*"):

@@ -121,7 +121,7 @@ class Draft(Folder):
         super().__init__(parent.spark, f"{parent.path}/{self._name}")
 
     def publish(self, target: Folder) -> bool:
-        """Become `target`, unless that exists. Of several drafts that race for a name, exactly one wins."""
+        """Become `target` unless that exists. Of drafts that race for a name one wins; the others stay drafts."""
         if target.exists():
             return False
         signature = f"{self._name}.owner"
@@ -130,7 +130,8 @@ class Draft(Folder):
         if (target / signature).exists():
             return True
         # Renaming onto an existing folder moves the draft into it, where readers ignore its hidden name.
-        self._files.delete((target / self._name)._path, True)
+        if not self.exists():
+            (target / self._name).move_to(self)
         return False
 
     def discard(self) -> None:
@@ -157,27 +158,24 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing path is an error."""
-    rows.write.parquet(path)
+    """Write a new Parquet table, whole or not at all, and return it as read back. An existing path is an error."""
+    with _new_folder(rows.sparkSession, path) as draft:
+        rows.write.parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_filed(rows: DataFrame, path: str, by: str) -> DataFrame:
     """Like `write_table`, with a folder of well-sized files per value of `by`. Large values are split."""
-    rows.hint("rebalance", by).write.partitionBy(by).parquet(path)
+    with _new_folder(rows.sparkSession, path) as draft:
+        rows.hint("rebalance", by).write.partitionBy(by).parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_together(tables: Mapping[str, DataFrame], path: str) -> dict[str, DataFrame]:
     """Write tables into the new folder `path`, which appears with all of them or not at all."""
     spark = next(iter(tables.values())).sparkSession
-    target = Folder(spark, path)
-    if target.exists():
-        raise FileExistsError(path)
-    with drafting(target.parent) as draft:
+    with _new_folder(spark, path) as draft:
         run_together(spark, *(partial(rows.write.parquet, f"{draft.path}/{name}") for name, rows in tables.items()))
-        if not draft.publish(target):
-            raise FileExistsError(path)
     return {name: spark.read.schema(rows.schema).parquet(f"{path}/{name}") for name, rows in tables.items()}
 
 
@@ -217,3 +215,15 @@ def read_appended(spark: SparkSession, path: str, schema: StructType | str, stre
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+@contextmanager
+def _new_folder(spark: SparkSession, path: str) -> Iterator[Draft]:
+    """A draft that becomes `path` when the block ends."""
+    target = Folder(spark, path)
+    if target.exists():
+        raise FileExistsError(path)
+    with drafting(target.parent) as draft:
+        yield draft
+        if not draft.publish(target):
+            raise FileExistsError(path)

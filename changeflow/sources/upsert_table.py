@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from changeflow.plans.skew import falling, first_per_key
+from changeflow.plans.skew import falling, first_per_key, lookup
 from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
 _REVISION = "table_revision"
@@ -39,20 +39,29 @@ class UpsertTable:
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; with `matching`, only those that agree with one of its rows on shared keys."""
+    def read(self) -> DataFrame:
+        """All current rows."""
+        revisions = self._live_revisions()
+        return self._current(self._scan(revisions), revisions) if revisions else no_rows(self._spark, self._schema)
+
+    def find(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+        """The current rows that agree with a row of `wanted` on some columns, by default on the keys.
+
+        Stored rows are filtered before they are resolved, so a small batch never shuffles the whole table.
+        """
         revisions = self._live_revisions()
         if not revisions:
             return no_rows(self._spark, self._schema)
-        stored = [*self._schema, StructField(_REMOVED, BooleanType()), StructField(_REVISION, LongType())]
-        reader = self._spark.read.schema(StructType(stored)).option("basePath", self._root.path)
-        rows = reader.parquet(*(self._revisions[revision].path for revision in revisions))
-        if matching is not None:
-            shared = [key for key in self._keys if key in matching.columns]
-            rows = rows.join(matching.select(*shared).distinct(), shared, "left_semi")
-        if len(revisions) > 1:
-            rows = first_per_key(rows, self._keys, [falling(_REVISION)])
-        return rows.where(~F.col(_REMOVED)).select(*self._schema.fieldNames())
+
+        def among(rows: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:
+            return lookup(rows, values.select(*columns).distinct(), columns, self._keys, "left_semi")
+
+        stored = self._scan(revisions)
+        if on is None:
+            return self._current(among(stored, wanted, self._keys), revisions)
+        # A key that once had a wanted value may have another by now.
+        candidates = self._current(among(stored, among(stored, wanted, on), self._keys), revisions)
+        return among(candidates, wanted, on).select(*self._schema.fieldNames())
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -83,6 +92,15 @@ class UpsertTable:
             if not draft.publish(self._revisions[revisions.stop]):
                 raise RuntimeError(f"{self._root.path} has a second writer")
 
+    def _scan(self, revisions: range) -> DataFrame:
+        stored = [*self._schema, StructField(_REMOVED, BooleanType()), StructField(_REVISION, LongType())]
+        reader = self._spark.read.schema(StructType(stored)).option("basePath", self._root.path)
+        return reader.parquet(*(self._revisions[revision].path for revision in revisions))
+
+    def _current(self, stored: DataFrame, revisions: range) -> DataFrame:
+        newest = first_per_key(stored, self._keys, [falling(_REVISION)]) if len(revisions) > 1 else stored
+        return newest.where(~F.col(_REMOVED)).select(*self._schema.fieldNames())
+
     def _live_revisions(self) -> range:
         """The latest snapshot and all writes after it."""
         end = self._revisions.next_number()

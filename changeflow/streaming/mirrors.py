@@ -14,7 +14,6 @@ from changeflow.operators.feed import last_changes
 from changeflow.operators.ordering import track_key_order
 from changeflow.operators.replicas import latest_state
 from changeflow.plans.reuse import cached
-from changeflow.plans.skew import salted_join
 from changeflow.sources.folders import append_once, no_rows, read_appended
 from changeflow.sources.upsert_table import UpsertTable
 from changeflow.streaming.runner import Consumer
@@ -42,7 +41,7 @@ class Replica(Consumer):
         key = self._contract.key
         accepted = accepted_deliveries(batch, self._contract)
         with cached(latest_state(accepted, self._contract, ARRIVAL_ORDER)) as offered:
-            held = self._rows.read(matching=offered).select(key, F.col("commit_version").alias("_held"))
+            held = self._rows.find(offered).select(key, F.col("commit_version").alias("_held"))
             newer = offered.join(held, key, "left").where(~holds(F.col("_held") >= F.col("commit_version")))
             self._rows.upsert(newer, write_id)
 
@@ -69,11 +68,10 @@ class SearchIndex(Consumer):
     def apply(self, batch: DataFrame, write_id: str) -> None:
         key, owner = self._contract.key, self._owner
         with cached(last_changes(batch, self._contract).select(*self._state_columns)) as offered:
-            candidates = offered.union(self._states.read(matching=offered))
+            candidates = offered.union(self._states.find(offered))
             winners = last_changes(candidates, self._contract)
             owners = candidates.select(owner).distinct()
-            unchanged = self._states.read().join(offered, key, "left_anti")
-            siblings = salted_join(unchanged, owners, [owner], [key], "left_semi")
+            siblings = self._states.find(owners, on=[owner]).join(offered, key, "left_anti")
             # The states go last: a repeated batch must still see which owners its keys had before.
             self._index.upsert(self._documents(winners.unionByName(siblings)), write_id, replacing=owners)
             self._states.upsert(winners, write_id)
@@ -105,7 +103,7 @@ class KeyOrderTracker(Consumer):
         accepted = accepted_deliveries(batch, self._contract)
         versions = accepted.select(*ARRIVAL_ORDER, "event_id", "envelope.primary_key", "envelope.commit_version")
         with cached(versions) as messages:
-            known = self._highest.read(matching=messages)
+            known = self._highest.find(messages)
             # The memory goes last: a repeated batch must not be compared with itself.
             append_once(track_key_order(messages, known), self._labelled, write_id)
             seen = messages.select(*known.columns).union(known)

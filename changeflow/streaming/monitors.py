@@ -48,7 +48,7 @@ class TimeoutMonitor(Consumer):
     """Keeps a table of the events whose record or telemetry is overdue, from a stream of `deadline_facts`.
 
     Only the times in the rows decide. Evidence that was in time but lands late withdraws its alert, so the
-    state cannot expire; keep it in RocksDB, as `build_session` does.
+    state, two small rows per event on the executors' disks, cannot expire.
     """
 
     output_mode = "update"

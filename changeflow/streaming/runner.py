@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 import re
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeflow.sources.endpoints import Endpoint
@@ -18,6 +20,25 @@ DEFAULT_TRIGGER = f"{TRIGGER_SECONDS} seconds"
 # In place of an interval: process what has landed so far, then stop.
 AVAILABLE_NOW = "available-now"
 
+_ROCKSDB = {
+    "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
+    settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _ROCKSDB.items()}
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
 
 def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str) -> DataStreamWriter:
     """Have a stream keep its progress in `checkpoint`. `trigger` is an interval or `AVAILABLE_NOW`."""
@@ -35,7 +56,8 @@ def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str) -> DataSt
 def start_appending(rows: DataFrame, sink: Endpoint, checkpoint: str, trigger: str) -> StreamingQuery:
     """Start a stream that appends its rows to a sink."""
     writer = resumable(rows.writeStream.format(sink.format).options(**sink.write_options), checkpoint, trigger)
-    return writer.toTable(sink.table) if sink.table else writer.start()
+    with state_on_disk(rows.sparkSession):
+        return writer.toTable(sink.table) if sink.table else writer.start()
 
 
 class Consumer(ABC):
@@ -63,7 +85,8 @@ class Consumer(ABC):
             self.apply(batch, f"{stream_id}-{batch_id}")
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
-        return resumable(writer, checkpoint, trigger).start()
+        with state_on_disk(stream.sparkSession):
+            return resumable(writer, checkpoint, trigger).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
         """Consume all that has landed since the checkpoint, and wait until that is done."""

@@ -47,7 +47,7 @@ class Tally(Consumer):
     def apply(self, batch: DataFrame, write_id: str) -> None:
         with cached(self.events(batch)) as events:
             new = self.with_keys(self._ledger.admit(events, write_id))
-        self._results.upsert(self.summarise(new, self._results.read(matching=new)), write_id)
+        self._results.upsert(self.summarise(new, self._results.find(new)), write_id)
 
     def read(self) -> DataFrame:
         """The current results."""

@@ -27,7 +27,8 @@ DAY = date(2026, 3, 5)
 
 def test_compaction_lists_foreign_files_and_notices_a_changed_body(spark, tmp_path, monkeypatch):
     audit = frame(spark, "audit_records", [record(change()), record(change(), audit_path="notes.txt")])
-    store.compact_store(audit, SIGNALS, f"{tmp_path}/good")
+    for _ in range(2):
+        assert column(store.compact_store(audit, SIGNALS, f"{tmp_path}/good"), "record_count") == [1]
     assert column(spark.read.parquet(f"{tmp_path}/good/foreign"), "audit_path") == ["notes.txt"]
     assert len(list(tmp_path.glob("good/records/*/*.parquet"))) == 1
 

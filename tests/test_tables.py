@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from changeflow.queries.fleet import SIGNALS
 from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.endpoints import kafka_deliveries
-from changeflow.sources.folders import Folder, append_once, drafting, read_appended, write_together
+from changeflow.sources.folders import Draft, Folder, append_once, drafting, read_appended, write_together
 from changeflow.sources.upsert_table import UpsertTable
 from tests.rows import NOON, at, change, collect, column, frame, record
 
@@ -48,7 +48,9 @@ def test_one_of_many_racing_drafts_wins(spark, tmp_path):
     def race(number: int) -> bool:
         with drafting(root) as draft:
             draft.touch(f"from-{number}")
-            return draft.publish(root / f"prize-{number // 8}")
+            won = draft.publish(root / f"prize-{number // 8}")
+            assert won != (draft / f"from-{number}").exists()
+            return won
 
     with ThreadPoolExecutor(8) as pool:
         winners = [number for number, won in enumerate(pool.map(race, range(160))) if won]
@@ -84,6 +86,24 @@ def test_concurrent_writers_create_each_path_once(spark, tmp_path):
     assert sorted(stored) == sorted((version, name) for name, versions in created.items() for version in versions)
 
 
+@pytest.mark.parametrize("rival, created, drafts", [([3], [1, 2], 1), ([2, 3], [1], 2)])
+def test_lost_race_costs_a_new_draft_only_if_keys_overlap(spark, tmp_path, monkeypatch, rival, created, drafts):
+    publish, attempts = Draft.publish, []
+
+    def let_the_rival_go_first(draft: Draft, target: Folder) -> bool:
+        attempts.append(draft.path)
+        if len(attempts) == 1:
+            AuditStore(spark, str(tmp_path), SIGNALS).add(objects(spark, rival, "rival"), "rival")
+            attempts.pop()
+        return publish(draft, target)
+
+    monkeypatch.setattr(Draft, "publish", let_the_rival_go_first)
+    store = AuditStore(spark, str(tmp_path), SIGNALS)
+    assert column(store.add(objects(spark, [1, 2], "own"), "own"), "commit_version", "commit_version") == created
+    assert column(store.read(), "commit_version", "commit_version") == [1, 2, 3]
+    assert len(set(attempts)) == drafts
+
+
 def test_next_writer_finishes_a_write_that_died_after_its_claim(spark, tmp_path, monkeypatch):
     store, move = AuditStore(spark, str(tmp_path), SIGNALS), Folder.move_to
 
@@ -111,7 +131,15 @@ def test_upserts_and_removals_match_a_dictionary_across_snapshots(spark, tmp_pat
         expected = {key: count for key, count in expected.items() if key not in removed} | written
         assert dict(table.read().collect()) == expected
     assert all("table_revision=000000000006" in file for file in table.read().inputFiles())
-    assert dict(table.read(matching=rows).collect()) == written
+
+
+def test_find_sees_only_current_values(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["key"])
+    ones = frame(spark, COUNTS, [{"key": key, "count": 1} for key in "abc"])
+    table.upsert(ones, "first")
+    table.upsert(frame(spark, COUNTS, [{"key": "a", "count": 2}]), "second", replacing=ones.where("key = 'b'"))
+    assert dict(table.find(ones.where("key < 'c'")).collect()) == {"a": 2}
+    assert dict(table.find(ones, on=["count"]).collect()) == {"c": 1}
 
 
 def test_kafka_records_become_deliveries(spark):
