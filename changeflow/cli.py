@@ -28,6 +28,7 @@ from changeflow.streaming.receiver import Receiver, ReceiverLocations
 from changeflow.streaming.runner import AVAILABLE_NOW, DEFAULT_TRIGGER
 
 _SHOWN_ROWS = 40
+_SHOWN_CHARACTERS = 70
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -47,7 +48,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show(_SHOWN_ROWS)
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
 
 
 def _setup(spark: SparkSession, options: Namespace) -> None:

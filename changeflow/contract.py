@@ -44,20 +44,8 @@ PAYLOAD_TYPES: dict[str, DataType] = {
 
 # Columns that operators put next to a table's own, which therefore cannot have these names.
 RESERVED_COLUMNS = frozenset(
-    {
-        "audit_path",
-        "body",
-        "change_type",
-        "commit_date",
-        "commit_timestamp",
-        "commit_version",
-        "delivery_id",
-        "envelope",
-        "errors",
-        "event_id",
-        "merge_action",
-        "reason",
-    }
+    "audit_path body change_type commit_date commit_timestamp commit_version delivery_id envelope errors event_id "
+    "expected_path is_valid merge_action outcome reason sink_partition sink_position sink_segment".split()
 )
 
 
@@ -156,6 +144,11 @@ class Contract:
         """The columns that may not be null."""
         return [field.name for field in self.payload if not field.nullable]
 
+    def ensure_required(self, *names: str) -> None:
+        """Refuse columns that may be null, for jobs that file or count rows by them."""
+        if optional := sorted(set(names) - set(self.required_columns)):
+            raise ValueError(f"{optional} must be required columns of {self.table}")
+
     @property
     def feed_schema(self) -> StructType:
         """The schema of the table's change feed."""

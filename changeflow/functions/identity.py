@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,15 +25,20 @@ def event_id(contract: Contract, key: Column, version: Column, change_type: Colu
     )
 
 
+def day_folder(commit_time: Column) -> Column:
+    """`yyyy/MM/dd` of the commit in UTC."""
+    return F.replace(utc_date(commit_time).cast("string"), F.lit("-"), F.lit("/"))
+
+
 def audit_path(contract: Contract, event: Column, commit_time: Column) -> Column:
-    """`events/{catalog}/{schema}/{table}/{yyyy/MM/dd}/{event id}.json`, dated by the commit in UTC."""
-    day = F.replace(utc_date(commit_time).cast("string"), F.lit("-"), F.lit("/"))
-    return F.concat(F.lit(contract.audit_prefix), day, F.lit("/"), event, F.lit(RECORD_SUFFIX))
+    """`events/{catalog}/{schema}/{table}/{day folder}/{event id}.json`."""
+    return F.concat(F.lit(contract.audit_prefix), day_folder(commit_time), F.lit("/"), event, F.lit(RECORD_SUFFIX))
 
 
-def path_owner(contract: Contract, path: Column) -> Column:
-    """The event id from which `audit_path` makes this path. Unlike a `record_id`, it may contain `/`."""
-    return F.regexp_extract(path, rf"(?s)\A{contract.audit_prefix}(?:[^/]*+/){{3}}(.*)\{RECORD_SUFFIX}\z", 1)
+def split_audit_path(contract: Contract, path: Column) -> tuple[Column, Column]:
+    """The day folder and the event id that make this `audit_path`. Unlike a `record_id`, that id may hold a `/`."""
+    pattern = rf"(?s)\A{contract.audit_prefix}([^/]*/[^/]*/[^/]*)/(.*){re.escape(RECORD_SUFFIX)}\z"
+    return F.regexp_extract(path, pattern, 1), F.regexp_extract(path, pattern, 2)
 
 
 def is_record(contract: Contract, path: Column) -> Column:

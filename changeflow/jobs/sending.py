@@ -76,15 +76,15 @@ def publish_ordered(
 
     A partition is a row of segment files, each written by its own task in the order of `sink_position`.
     """
-    place = ["sink_partition", "segment", "sink_position"]
+    place = ["sink_partition", "sink_segment", "sink_position"]
     ordered = (
         assign_sink_positions(feed, contract, partitions)
-        .withColumn("segment", F.expr(f"sink_position div {segment_messages:d}"))
-        .repartition("sink_partition", "segment")
+        .withColumn("sink_segment", F.expr(f"sink_position div {segment_messages:d}"))
+        .repartition("sink_partition", "sink_segment")
         .sortWithinPartitions(*place)
     )
     messages = change_messages(ordered, contract, keep=place)
-    messages.write.partitionBy("sink_partition", "segment").parquet(path)
+    messages.write.partitionBy("sink_partition", "sink_segment").parquet(path)
     return feed.sparkSession.read.schema(messages.schema).parquet(path)
 
 

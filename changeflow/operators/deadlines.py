@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from changeflow.contract import FEED_TIME, Contract
 from changeflow.functions.checks import holds
-from changeflow.functions.identity import audit_path, path_owner
+from changeflow.functions.identity import day_folder, split_audit_path
 from changeflow.functions.times import add_seconds, instant
 from changeflow.operators.audit import table_records
 from changeflow.operators.feed import filter_publishable, with_event_id
@@ -26,16 +26,15 @@ ALERTS = "event_id string, commit_timestamp timestamp, record_overdue boolean, t
 def deadline_facts(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract) -> DataFrame:
     """Expectations, which have a `commit_timestamp`, and evidence, which was `seen_at` some time, as one table.
 
-    Facts about a record have its `path`; facts about telemetry have none.
+    Facts about a record have the `day` folder of its path; facts about telemetry have none.
     """
-    paths = F.array(audit_path(contract, F.col("event_id"), F.col(FEED_TIME)), F.lit(None))
+    days = F.array(day_folder(F.col(FEED_TIME)), F.lit(None))
     expected = with_event_id(filter_publishable(feed, contract), contract).select(
-        "event_id", F.explode(paths).alias("path"), F.col(FEED_TIME).alias("commit_timestamp")
+        "event_id", F.explode(days).alias("day"), F.col(FEED_TIME).alias("commit_timestamp")
     )
+    day, event = split_audit_path(contract, F.col("audit_path"))
     stored = table_records(audit, contract).select(
-        path_owner(contract, F.col("audit_path")).alias("event_id"),
-        F.col("audit_path").alias("path"),
-        F.col("created_at").alias("seen_at"),
+        event.alias("event_id"), day.alias("day"), F.col("created_at").alias("seen_at")
     )
     logged = processings(telemetry).select("event_id", F.col("time_generated").alias("seen_at"))
     return expected.unionByName(stored, allowMissingColumns=True).unionByName(logged, allowMissingColumns=True)
@@ -46,12 +45,12 @@ def match_evidence(facts: DataFrame) -> DataFrame:
 
     An aggregate instead of a join keeps one row of state per wait, whichever side lands first or how often.
     """
-    for_record = F.col("path").isNotNull()
+    for_record = F.col("day").isNotNull()
     deadline = F.when(for_record, add_seconds("commit_timestamp", RECORD_SECONDS)).otherwise(
         add_seconds("commit_timestamp", TELEMETRY_SECONDS)
     )
     return (
-        facts.groupBy("event_id", "path")
+        facts.groupBy("event_id", "day")
         .agg(F.min("commit_timestamp").alias("commit_timestamp"), F.min("seen_at").alias("seen_at"))
         .where(F.col("commit_timestamp").isNotNull())
         .select(

@@ -8,38 +8,49 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-SESSION_DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Long-running streams would otherwise pile up the checkpoints of finished batches.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column expression slows the planning of each batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split an oversized join partition even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default encoding, this one lets Parquet skip row groups on time filters.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Long-running streams would otherwise pile up the checkpoints of finished batches.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A small cached batch then takes a few tasks and files instead of one per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # Recording the Python call site of every column expression costs more than planning most of these queries.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `SESSION_DEFAULTS`, overridden by `settings`.
+    """Start a session with `STARTUP_SETTINGS`, then `settings`, and `SQL_DEFAULTS` for whatever is still unset.
 
-    Results never depend on these defaults, so every function also works in a session built elsewhere.
+    Results never depend on any of these, so every function also works in a session built elsewhere.
     """
-    conf = SparkConf().setAppName("changeflow").setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
-    if master:
-        conf.setMaster(master)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    builder = SparkSession.builder.appName("changeflow").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, SQL_DEFAULTS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings that neither the session nor its cluster has chosen, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:

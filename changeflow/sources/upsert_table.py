@@ -21,7 +21,7 @@ class UpsertTable:
 
     A write therefore costs what it changes, and a failed one leaves the table as it was. Every
     `snapshot_every`-th write stores the whole table instead, and readers never look behind the latest such
-    snapshot, so older folders may be expired. A table has one writer at a time.
+    snapshot, so older folders may be expired. A table has one writer at a time, and no key is null.
     """
 
     def __init__(

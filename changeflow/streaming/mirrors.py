@@ -58,6 +58,7 @@ class SearchIndex(Consumer):
     """
 
     def __init__(self, spark: SparkSession, contract: Contract, path: str, owner: str, label: str, value: str) -> None:
+        contract.ensure_required(owner)
         self._contract = contract
         self._owner, self._label, self._value = owner, label, value
         states = contract.row_schema(change_type=StringType(), commit_version=LongType())

@@ -64,7 +64,7 @@ class TimeoutMonitor(Consumer):
         with cached(batch) as waits:
             # The stream's state advances only when the batch is computed, which a repeated write would skip.
             waits.count()
-            self._waits.upsert(waits.where(~F.col("met")), write_id, replacing=waits)
+            self._waits.upsert(waits.where(~F.col("met")), write_id, replacing=self._waits.find(waits))
         self._raise_alerts(datetime.now(UTC), write_id)
 
     def settle(self, as_of: datetime | None = None) -> None:

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from changeflow.session import set_defaults
 from changeflow.sources.endpoints import Endpoint
 from changeflow.sources.folders import Folder
 
@@ -29,14 +30,11 @@ _ROCKSDB = {
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Streams started in the block keep their state in RocksDB, not on the heap, unless the session says otherwise."""
-    settings = {f"spark.sql.streaming.stateStore.{name}": value for name, value in _ROCKSDB.items()}
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    added = set_defaults(spark, {f"spark.sql.streaming.stateStore.{name}": value for name, value in _ROCKSDB.items()})
     try:
         yield
     finally:
-        for name in unset:
+        for name in added:
             spark.conf.unset(name)
 
 

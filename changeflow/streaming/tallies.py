@@ -71,6 +71,7 @@ class NetTotals(Tally):
     """Keeps each `group`'s net number of rows and net sum of `value`, from the change feed alone."""
 
     def __init__(self, spark: SparkSession, contract: Contract, path: str, group: str, value: str) -> None:
+        contract.ensure_required(group)
         self._group, self._value = group, value
         super().__init__(spark, contract, path, [group])
 
@@ -95,6 +96,7 @@ class WindowDashboard(Tally):
         length: str = "60 minutes",
         slide: str = "15 minutes",
     ) -> None:
+        contract.ensure_required(group, value)
         self._group, self._value = group, value
         self._length, self._slide = length, slide
         super().__init__(spark, contract, path, ["window_start", group])

@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from changeflow import Commit, Contract, Endpoint
 from changeflow.queries.fleet import SIGNALS
-from changeflow.session import shared_folder
+from changeflow.session import set_defaults, shared_folder
+from changeflow.streaming.runner import state_on_disk
 from tests.rows import NOON
 
 
@@ -49,6 +50,8 @@ def test_contract_from_settings():
     names = {"source": "shop", "catalog": "main", "schema": "sales", "table": "carts", "key": "id"}
     contract = Contract.from_dict(names | {"payload": columns, "updatable": ["note"]})
     assert (contract.columns, contract.required_columns, contract.updatable) == (["id", "note"], ["id"], ("note",))
+    with pytest.raises(ValueError, match="note"):
+        contract.ensure_required("id", "note")
 
 
 @pytest.mark.parametrize("version, time", [(-1, NOON), (1, datetime(2026, 3, 5))])
@@ -70,6 +73,14 @@ def test_cluster_must_name_a_shared_folder(master):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_defaults_give_way_to_the_sessions_own_settings(spark):
+    assert set_defaults(spark, {"spark.sql.session.timeZone": "UTC"}) == []
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    with state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(provider)
+    assert spark.conf.get(provider, None) is None
+
+
 def test_configured_shared_folder_is_used():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: "hdfs:///shared/some-application")
     session = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)

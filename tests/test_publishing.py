@@ -148,6 +148,6 @@ def test_ordered_sink_files_hold_their_positions_in_order(spark, odd_tables, fin
     sending.publish_ordered(Fleet(spark, odd_tables).feed, SIGNALS, f"{tmp_path}/out", 2, segment_messages=16)
     for partition in (0, 1):
         files = tmp_path.glob(f"out/sink_partition={partition}/*/*.parquet")
-        in_order = sorted(files, key=lambda file: int(file.parent.name.removeprefix("segment=")))
+        in_order = sorted(files, key=lambda file: int(file.parent.name.removeprefix("sink_segment=")))
         positions = [place for file in in_order for place in pq.ParquetFile(file).read()["sink_position"].to_pylist()]
         assert len(in_order) > 1 and positions == list(range(len(positions)))

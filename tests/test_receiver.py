@@ -20,7 +20,7 @@ from changeflow.streaming.receiver import DeadLetterSplitter, Receiver, Receiver
 from changeflow.streaming.runner import AVAILABLE_NOW, start_appending
 from tests.comparison import run_sql
 from tests.faults import failing_write
-from tests.rows import at, body, change, collect, column, delivery, frame, land, path_of, record
+from tests.rows import at, body, change, collect, column, delivery, event_id, frame, land, record
 
 FIRST = [delivery(1, body()), delivery(2, body(change(value=99.0))), delivery(3, "{")]
 SECOND = [
@@ -76,7 +76,8 @@ def test_monitors_can_follow_a_receiver_from_its_start(spark, receiver, stream,
     receiver.catch_up(stream, f"{tmp_path}/checkpoint")
     start_appending(facts, Endpoint(f"{tmp_path}/facts"), f"{tmp_path}/follower", AVAILABLE_NOW).awaitTermination()
     evidence = spark.read.parquet(f"{tmp_path}/facts").where(F.col("seen_at").isNotNull())
-    assert Counter(column(evidence, "path")) == {path_of(change()): 1, None: 2}
+    assert Counter(column(evidence, "day")) == {"2026/03/05": 1, None: 2}
+    assert set(column(evidence, "event_id")) == {event_id(change())}
 
 
 def test_stopping_a_stream_is_not_reported_as_a_storage_failure(spark, receiver, tmp_path):
