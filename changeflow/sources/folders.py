@@ -33,7 +33,7 @@ class Folder:
     @property
     def uri(self) -> str:
         """The absolute path with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toString()
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     @property
     def parent(self) -> Folder:

@@ -15,7 +15,8 @@ from changeflow.operators.telemetry import FAILED, PROCESSED, REJECTED
 from changeflow.queries.fleet import SIGNALS
 from tests.rows import body, change, delivery, envelope, event_id, logged, path_of, record, signal
 
-KEYS = ["hot"] * 8 + ["a", "A", "b.1", "c_2", "d", "e", "x-v12-insert", "line\n", "two words", "é", "", "x/y", 'q"\\']
+SAFE_KEYS = ["hot"] * 8 + ["a", "A", "b.1", "c_2", "d", "e", "x-v12-insert"]
+KEYS = [*SAFE_KEYS, "line\n", "two words", "é", "", "x/y", 'q"\\']
 VEHICLES = ["VAN-1", "VAN_2", "TRK-3", "van-1"] * 4 + ["Kühl-4", "\N{DELIVERY TRUCK}", "", "\N{NO-BREAK SPACE}", "\x1f"]
 TYPES = ["coolant_temp", "speed", "level"] * 5 + ["SPEED", "\t", "a,b", "\N{FULLWIDTH TILDE}"]
 VALUES = [0.0, 1.0, 2.5, -14.0, 95.0, 60.0] * 5 + [5e-4, 1e7, 2e23, 1.0000005, -2.5e-6, math.nan, math.inf, -math.inf]
@@ -153,10 +154,14 @@ def _imports(random: Random) -> list[dict]:
     ]
 
 
+def _is_plain_event(row: dict) -> bool:
+    return row["_change_type"] in SIGNALS.publishable and row["signal_id"] in SAFE_KEYS
+
+
 def _deliveries(random: Random, feed: list[dict]) -> list[dict]:
-    rows = []
-    for number in random.sample(range(10_000), 700):
-        row = random.choice(feed + [PROBE] * 8)
+    rows, sent = [], feed + [row for row in feed if _is_plain_event(row)] * 10 + [PROBE] * 20
+    for number in random.sample(range(10_000), 900):
+        row = random.choice(sent)
         partition, context = random.choice(PLACEMENTS)
         fresh = delivery(
             number,

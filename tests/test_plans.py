@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from random import Random
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import Window
@@ -13,6 +14,8 @@ from changeflow.plans.percentiles import exact_percentiles, sorted_histogram
 from changeflow.plans.reuse import materialize
 from changeflow.plans.settings import BROADCAST_BYTES
 from changeflow.plans.skew import falling, first_per_key, lookup, salted_join, sort_with_copies
+from changeflow.session import shared_folder
+from changeflow.sources.folders import Folder
 from tests.comparison import assert_same_rows
 from tests.rows import collect, column, frame
 
@@ -69,6 +72,16 @@ def test_positions_follow_the_order_across_balanced_tasks(rows, fixed_shuffles):
     assert column(placed, "step", POSITION) == column(rows, "step", "key", "step")
 
 
+def test_materialized_rows_lie_in_the_shared_folder(spark, rows):
+    folder = Folder(spark, shared_folder(spark))
+    checkpoints = Folder(spark, spark.sparkContext.getCheckpointDir())
+    before = set(checkpoints.names())
+    kept = materialize(rows)
+    assert urlparse(checkpoints.uri).path.startswith(urlparse(folder.uri).path)
+    assert set(checkpoints.names()) - before
+    assert_same_rows(kept, rows)
+
+
 def test_first_per_key_takes_whole_rows(rows):
     last = {row["key"]: row for row in sorted(ROWS, key=lambda row: row["step"])}
     assert collect(first_per_key(rows, ["key"], [falling("step")]), "key") == [last[key] for key in sorted(last)]

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from changeflow.queries.catalog import all_queries, sql_statements
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, run_sql, sample_tables
+from tests.rows import write_tables
 
 QUERIES = all_queries()
 STATEMENTS = sql_statements()
@@ -18,6 +19,44 @@ def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, name)
     assert_same_rows(QUERIES[name](spark, odd_tables), expected)
 
 
+@pytest.mark.parametrize(
+    "name, verdict, rare",
+    [
+        ("commit_history", "operation", "insert"),
+        ("explain_missing_events", "cause", "storage_failed"),
+        ("pair_update_images", "status", "same_value"),
+        ("retry_outcomes", "outcome", "exhausted"),
+        ("verify_change_proofs", "verdict", "preimage_captured"),
+    ],
+)
+def test_rare_verdicts_match_their_sql_on_the_sample_tables(spark, name, verdict, rare):
+    expected = run_sql(STATEMENTS[name], sample_tables("sf0.01"))
+    assert rare in expected[verdict].to_pylist()
+    assert_same_rows(QUERIES[name](spark, sample_tables("sf0.01")), expected)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "archive_and_republish_changes",
+        "capture_backlog_by_hour",
+        "evidence_summary",
+        "latest_commit",
+        "receive_delivery_stream",
+        "send_probe_message",
+    ],
+)
+def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):
+    tables = write_tables(tmp_path, {})
+    assert_same_rows(QUERIES[name](spark, tables), run_sql(STATEMENTS[name], tables))
+
+
+@pytest.mark.parametrize("name", ["reconcile_capture", "reconcile_audit_telemetry", "diff_audit_sets", "consumer_lag"])
+def test_bodies_are_not_read_where_they_play_no_part(spark, odd_tables, capsys, name):
+    QUERIES[name](spark, odd_tables).explain("formatted")
+    assert "body" not in capsys.readouterr().out
+
+
 def test_every_statement_belongs_to_a_documented_query():
     assert set(STATEMENTS) <= set(QUERIES)
     assert all(query.__doc__ for query in QUERIES.values())

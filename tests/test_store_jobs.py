@@ -39,12 +39,13 @@ def test_compaction_lists_foreign_files_and_notices_a_changed_body(spark, tmp_pa
 
 def test_export_writes_exact_bytes_and_never_overwrites(spark, tmp_path):
     kept, new = change("kept"), change("new", vehicle_id="Kühl")
-    (tmp_path / path_of(kept)).parent.mkdir(parents=True)
-    (tmp_path / path_of(kept)).write_text("already here")
+    root = tmp_path / "hand over"
+    (root / path_of(kept)).parent.mkdir(parents=True)
+    (root / path_of(kept)).write_text("already here")
     audit = frame(spark, "audit_records", [record(kept), record(new), record(change("later", time=at(86_400)))])
     for _ in range(2):
-        assert column(store.export_day(audit, SIGNALS, DAY, str(tmp_path)), "reason", "event_id") == ["malformed", None]
-    files = {str(file.relative_to(tmp_path)): file.read_bytes() for file in tmp_path.rglob("*") if file.is_file()}
+        assert column(store.export_day(audit, SIGNALS, DAY, str(root)), "reason", "event_id") == ["malformed", None]
+    files = {str(file.relative_to(root)): file.read_bytes() for file in root.rglob("*") if file.is_file()}
     assert files == {path_of(kept): b"already here", path_of(new): body(new).encode()}
 
 
