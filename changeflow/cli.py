@@ -15,7 +15,7 @@ from changeflow.jobs.chain import run_chain
 from changeflow.jobs.evidence import Deployment, collect_evidence
 from changeflow.jobs.sending import replay_requested, send_probe
 from changeflow.jobs.setup import SetupRefused, prepare_source
-from changeflow.jobs.tables import drive_requests
+from changeflow.jobs.tables import drive_table, history_feed
 from changeflow.queries.catalog import all_queries
 from changeflow.queries.fleet import PROBE_VALUES, SIGNALS
 from changeflow.session import build_session
@@ -63,9 +63,10 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
 
 
 def _drive(spark: SparkSession, options: Namespace) -> None:
-    """Apply insert and update requests in order, writing the new table, its changes and receipts."""
-    table, requests = spark.read.parquet(options.table), spark.read.parquet(options.requests)
-    _show_counts(drive_requests(table, requests, options.contract, options.first_version, options.output), "outcome")
+    """Apply insert and update requests to the source table in order, keeping their changes and receipts."""
+    receipts = drive_table(options.table, spark.read.parquet(options.requests), options.contract, options.history)
+    _show_counts(receipts, "outcome")
+    print(f"change feed: {history_feed(options.history).path}")
 
 
 def _probe(spark: SparkSession, options: Namespace) -> None:
@@ -159,7 +160,7 @@ def _parser() -> ArgumentParser:
     setup.add_argument("--format", default="parquet")
     setup.add_argument("--in-use", dest="empty", action="store_false", help="accept existing rows and progress")
 
-    command(_drive, "table", "requests", "output").add_argument("--first-version", type=int, required=True)
+    command(_drive, "table", "requests", "history")
     command(_probe, "sink").add_argument("--values", type=json.loads, default=PROBE_VALUES, help="its columns, as JSON")
 
     publish = command(_publish, "source", "sink", "checkpoint")

@@ -37,7 +37,8 @@ def compact_store(audit: DataFrame, contract: Contract, output: str) -> DataFram
     filed = records.withColumn("folder", record_folder(contract, path))
     shelved = filed.withColumn("shelf", folder_name(F.col("folder")))
     with suppress(FileExistsError):
-        write_filed(shelved, f"{output}/records", "shelf")
+        # Rebalancing gathers a small folder in one file and splits a large one over many tasks.
+        write_filed(shelved.hint("rebalance", "shelf"), f"{output}/records", "shelf")
     write_once(audit.where(~is_record(contract, path)).select("audit_path", "created_at"), f"{output}/foreign")
     written = audit.sparkSession.read.schema(shelved.schema).parquet(f"{output}/records")
     if _content_sum(records) != _content_sum(written):

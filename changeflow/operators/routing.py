@@ -25,12 +25,14 @@ def route_subscriptions(
     types = F.when(F.col("change_type").isNull(), F.lit(list(STATE_CHANGES))).otherwise(F.array("change_type"))
     by_type = rules.select(F.explode(types).alias(FEED_TYPE), F.struct(*rules.columns).alias("_rule"))
     changes = drop_copies(feed.where(F.col(FEED_TYPE).isin(*STATE_CHANGES)), contract)
+    # Text columns go into the grouping key, since aggregating them would force a sort.
+    grouped = [name for name, kind in changes.dtypes if name in identity or kind == "string"]
     return (
         lookup(changes, by_type, [FEED_TYPE], identity)
         .where(accepts(F.col("_rule")))
-        .groupBy(*identity, "_rule.subscriber")
+        .groupBy(*grouped, "_rule.subscriber")
         .agg(
-            *(F.first(name).alias(name) for name in changes.columns if name not in identity),
+            *(F.first(name).alias(name) for name in changes.columns if name not in grouped),
             F.count("*").alias("rule_count"),
             F.min("_rule.rule_id").alias("first_rule_id"),
         )

@@ -31,8 +31,13 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The absolute path with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
+    @property
+    def uri(self) -> str:
+        """The `qualified` path, escaped for libraries that expect a URI."""
         return self._files.makeQualified(self._path).toUri().toASCIIString()
 
     @property
@@ -165,9 +170,9 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def write_filed(rows: DataFrame, path: str, by: str) -> DataFrame:
-    """Like `write_table`, with a folder of well-sized files per value of `by`. Large values are split."""
+    """Like `write_table`, with a folder for each value of the column `by`."""
     with _new_folder(rows.sparkSession, path) as draft:
-        rows.hint("rebalance", by).write.partitionBy(by).parquet(draft.path)
+        rows.write.partitionBy(by).parquet(draft.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from changeflow.cli import main
 from tests.comparison import sample_tables
-from tests.rows import at, land
+from tests.rows import at, collect, land
 
 CARTS = {
     "source": "shop",
@@ -26,7 +26,7 @@ CARTS = {
     "updatable": ["status", "value"],
     "updated_column": "touched_at",
 }
-COLUMNS = "cart string, status string, value double"
+REQUESTS = "request_id bigint, requested_at timestamp, change_mode string, cart string, status string, value double"
 
 
 @pytest.fixture
@@ -36,20 +36,22 @@ def run(spark, tmp_path):
     return lambda line: main(f"--contract @carts.json {line}".replace("@", f"{tmp_path}/").split())
 
 
-def test_insert_update_restart_and_replay_are_proven(run, tmp_path):
+def test_insert_update_restart_and_replay_are_proven(spark, run, tmp_path):
     request = {"request_id": 1, "requested_at": at(1), "change_mode": "insert", "cart": "c-1", "status": "open"}
-    requests = [request, request | {"request_id": 2, "change_mode": "update", "value": 60.0}]
-    land(tmp_path / "carts", f"{COLUMNS}, touched_at timestamp", [])
-    land(tmp_path / "requests", f"request_id bigint, requested_at timestamp, change_mode string, {COLUMNS}", requests)
-    replay = {"replay_id": 1, "started_at": at(2), "event_id": "carts-c-1-v42-update_postimage"}
+    land(tmp_path / "inserts", REQUESTS, [request])
+    land(tmp_path / "updates", REQUESTS, [request | {"request_id": 2, "change_mode": "update", "value": 60.0}])
+    replay = {"replay_id": 1, "started_at": at(2), "event_id": "carts-c-1-v2-update_postimage"}
     land(tmp_path / "replays", "replay_requests", [replay])
     tables = "--audit @audit --telemetry @telemetry"
     receive = f"receive --from-sink {tables} --quarantine @quarantine --trigger available-now"
-    verify = f"verify --source @written/changes {tables} --replays @replays"
+    verify = f"verify --source @history/write=*/changes {tables} --replays @replays"
 
-    run("drive --table @carts --requests @requests --first-version 41 --output @written")
-    for _ in range(2):
-        run("publish --source @written/changes --sink @live --checkpoint @publisher --trigger available-now")
+    table = f"carts_{uuid.uuid4().hex}"
+    run(f"setup --table {table} --checkpoint @publisher")
+    for requests in ("inserts", "updates", "inserts"):
+        run(f"drive --table {table} --requests @{requests} --history @history")
+        run("publish --source @history/write=*/changes --sink @live --checkpoint @publisher --trigger available-now")
+    assert collect(spark.table(table)) == [{"cart": "c-1", "status": "open", "value": 60.0, "touched_at": at(1)}]
     run(f"{receive} --source @live --checkpoint @live-receiver")
     with pytest.raises(SystemExit, match="some proofs failed"):
         run(f"{verify} --output @too-early")
