@@ -43,6 +43,9 @@ PROBE_VALUES = {"vehicle_id": "connectivity-probe", "signal_type": "connectivity
 CURRENT_COMMIT = Commit(10_000_000, datetime(2026, 3, 16, tzinfo=UTC))
 NEXT_COMMIT = Commit(10_000_001, datetime(2026, 3, 17, tzinfo=UTC))
 
+# A stream works off a large backlog in batches of about this size, so that a failure repeats little.
+BATCH_BYTES = 256 << 30
+
 _READING = "signal_id string, vehicle_id string, signal_type string, signal_value double"
 
 TABLES: dict[str, StructType | str] = {
@@ -73,7 +76,9 @@ class Fleet:
 
     def source(self, name: str, costly: bool = False) -> Endpoint:
         """Where a table lies. `costly` says that each row will be parsed or encoded, so all cores should help."""
-        endpoint = Endpoint(f"{self._folder}/{name}.parquet")
+        # Deliveries must be read in arrival order, which their files do not follow, so they are never split up.
+        options = {} if name == "deliveries" else {"maxBytesPerTrigger": str(BATCH_BYTES)}
+        endpoint = Endpoint(f"{self._folder}/{name}.parquet", options=options)
         return endpoint.using_all_cores(self._spark) if costly else endpoint
 
     def read(self, name: str, costly: bool = False) -> DataFrame:
@@ -81,7 +86,7 @@ class Fleet:
         return self.source(name, costly).read(self._spark, TABLES[name])
 
     def stream(self, name: str, costly: bool = False) -> DataFrame:
-        """A table as a stream. Files that land together form one batch, so their order does not matter."""
+        """A table as a stream with its declared schema."""
         return self.source(name, costly).read(self._spark, TABLES[name], streaming=True)
 
     @property
