@@ -17,7 +17,9 @@ MEMBERS = "map<string,variant>"
 
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = secrets.token_hex(8)
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+
+# The closing quote is optional: an unfinished string would otherwise be searched again from each quote inside it.
+_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 
 def parse_framed(text: Column) -> Column:
@@ -55,7 +57,7 @@ def first_member_text(text: Column, name: str) -> Column:
     Names may repeat here, which rules out the variant parser. Parsing to a map of text keeps every member
     in order but forgets the types, so all strings are first given a leading `s`.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1"')
+    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
     framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":""}}]'))
     parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_OPTIONS)
 
@@ -64,5 +66,6 @@ def first_member_text(text: Column, name: str) -> Column:
         named = F.filter(members, lambda member: member["key"].rlike(rf"(?i)\As\Q{name}\E\z"))
         return F.get(named, 0)["value"]
 
+    # As the only element of an array, the parsed text is computed once however often `wanted` mentions it.
     value = F.transform(F.array(parsed), wanted)[0]
     return F.regexp_extract(value, r"(?s)(?<=\As).+|\A-?[0-9]+\z", 0)

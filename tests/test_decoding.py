@@ -9,7 +9,8 @@ from random import Random
 
 from changeflow import Contract
 from changeflow.operators.decoding import field_drift, parse_envelopes
-from changeflow.operators.deliveries import accepted_deliveries, with_delivery_metadata
+from changeflow.operators.deliveries import accepted_deliveries, screen_deliveries, with_delivery_metadata
+from changeflow.operators.triage import cluster_rejects
 from changeflow.operators.validation import judge_bodies, validate_envelopes
 from changeflow.queries.fleet import SIGNALS, Fleet
 from tests.rows import body, change, collect, column, delivery, envelope, frame
@@ -198,6 +199,28 @@ def test_partition_comes_from_the_first_matching_context_member(spark):
     assert all(row["found_in"] == ("context" if row["partition_id"] else "none") for row in found)
 
 
+def test_huge_hostile_bodies_neither_fail_nor_stall(spark):
+    contents = [
+        body(event_id="vehicle_signals-" + "-v1" * 100_000),
+        body(event_id="vehicle_signals-a-v" + "1" * 300_000),
+        '{"a":' + ", " * 100_000 + " " * 300_000,
+        '{"' + " " * 300_000,
+    ]
+    families = cluster_rejects(screen_deliveries(bodies(spark, contents), SIGNALS), SIGNALS)
+    assert [(row["reason"], row["message_count"]) for row in collect(families, "reason")] == [
+        ("id_match", 2),
+        ("malformed", 2),
+    ]
+
+
+def test_huge_partition_contexts_neither_fail_nor_stall(spark):
+    whole = json.dumps({"note": 'a"' * 100_000, "PartitionId": "3"})
+    contexts = [whole, whole[:-40], "[" * 100_000]
+    rows = [delivery(n, GOOD, partition_id=None, partition_context=context) for n, context in enumerate(contexts)]
+    resolved = with_delivery_metadata(frame(spark, "deliveries", rows))
+    assert column(resolved, "partition_id", "delivery_id") == ["3", None, None]
+
+
 def test_filters_do_not_make_a_body_be_parsed_again(spark, odd_tables, capsys):
     accepted = accepted_deliveries(Fleet(spark, odd_tables).read("deliveries"), SIGNALS)
     accepted.where("envelope.commit_version > 3 AND sequence_number > 5").select("audit_path").explain("formatted")

@@ -80,6 +80,14 @@ def test_monitors_can_follow_a_receiver_from_its_start(spark, receiver, stream,
     assert set(column(evidence, "event_id")) == {event_id(change())}
 
 
+def test_duplicates_are_recognised_at_the_ends_of_the_calendar(spark, receiver):
+    times = ["0001-01-01T00:00:00+14:00", "1582-10-10T00:00:00Z", "1969-12-31T23:59:59Z", "9999-12-31T23:59:59-14:00"]
+    batch = frame(spark, "deliveries", [delivery(n, body(commit_timestamp=time)) for n, time in enumerate(times)])
+    for write_id in ("first", "second"):
+        receiver.apply(batch, write_id)
+    assert Counter(column(receiver.outcomes(), "outcome")) == {"created": 4, "duplicate": 4}
+
+
 def test_stopping_a_stream_is_not_reported_as_a_storage_failure(spark, receiver, tmp_path):
     with failing_write(f"{tmp_path}/audit", "[SPARK_JOB_CANCELLED]"), pytest.raises(OSError):
         receiver.apply(frame(spark, "deliveries", FIRST), "write")
