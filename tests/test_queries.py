@@ -10,13 +10,17 @@ from tests.rows import write_tables
 
 QUERIES = all_queries()
 STATEMENTS = sql_statements()
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, name):
-    expected = run_sql(STATEMENTS[name], odd_tables)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, capsys, name):
+    result, expected = QUERIES[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables)
     assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, odd_tables), expected)
+    assert_same_rows(result, expected)
+    result.explain()
+    plan = capsys.readouterr().out
+    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
 
 
 @pytest.mark.parametrize(
