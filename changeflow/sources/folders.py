@@ -82,6 +82,14 @@ class Folder:
         finally:
             stream.close()
 
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Put a small new file in the folder. An existing one is an error."""
+        stream = self._files.create((self / name)._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Folder) -> None:
         """Rename the folder. It is no error if somebody else has just filled the target."""
         target.parent.create()
