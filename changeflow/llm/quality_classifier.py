@@ -24,25 +24,25 @@ from changeflow.plans.skew import lookup
 
 FEATURE_BITS = 20
 
-# Two features that no n-gram hashes to: one that every text has, and one for any word that repeats the last.
-_BIAS, _ECHO, _FEATURES = range(1 << FEATURE_BITS, (1 << FEATURE_BITS) + 3)
+# Two features that no n-gram hashes to: one that every text has, and one in place of any word that is said twice.
+_BIAS, _ECHO, FEATURES = range(1 << FEATURE_BITS, (1 << FEATURE_BITS) + 3)
 
 
 @dataclass(frozen=True)
 class Training:
     """How the model is fitted. `max_examples` bounds the sample, which is drawn by a hash of the labelled keys.
 
-    The sample is passed over `min_epochs` times, and more often until each shard has made `min_updates` updates.
+    The sample is passed over `epochs` times, and more often until each shard has made `min_updates` updates.
     `alpha` and `beta` set each feature's learning rate, and `l1` and `l2` the regularisation.
     """
 
     max_examples: int = 16_000
     examples_per_shard: int = 1_000
-    min_epochs: int = 2
+    epochs: int = 2
     min_updates: int = 4_000
-    alpha: float = 1.0
-    beta: float = 0.1
-    l1: float = 0.01
+    alpha: float = 10.0
+    beta: float = 1.0
+    l1: float = 0.1
     l2: float = 0.01
 
     def weights(self, z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -72,8 +72,8 @@ def train_quality_model(
     spark, count = docs.sparkSession, examples.count()
     ship_library(spark)
     shards = math.ceil(count / training.examples_per_shard)
-    accumulators = np.zeros((2, _FEATURES))
-    for _ in range(training.min_epochs if count else 0):
+    accumulators = np.zeros((2, FEATURES))
+    for _ in range(training.epochs if count else 0):
         start = spark.sparkContext.broadcast(accumulators)
         changes = (
             examples.groupBy(F.pmod("order", F.lit(shards)))
@@ -113,7 +113,8 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, starts = ngram_hashes(tokens.hashes, tokens.offsets, 2)
     owner = owners(tokens.offsets) << 32
     singles, pairs = ((hashes >> 64 - FEATURE_BITS).view(np.int64) for hashes in (tokens.hashes, pairs))
-    pairs[tokens.hashes[starts] == tokens.hashes[starts + 1]] = _ECHO
+    echoes = tokens.hashes[starts] == tokens.hashes[starts + 1]
+    pairs[echoes] = singles[starts[echoes]] = _ECHO
     entries = np.concatenate([owner | singles, owner[starts] | pairs, np.arange(len(texts)) << 32 | _BIAS])
     entries, counts = np.unique(entries, return_counts=True)
 
@@ -134,7 +135,7 @@ def _shard_trainer(start: Broadcast[np.ndarray], training: Training) -> Callable
             examples += zip(np.split(features, cuts), np.split(values, cuts), shard["label"][part].to_pylist())
 
         all_z, all_n = accumulators = start.value.copy()
-        passes = math.ceil(training.min_updates / training.min_epochs / len(examples))
+        passes = math.ceil(training.min_updates / training.epochs / len(examples))
         for features, values, label in examples * passes:
             z, n = all_z[features], all_n[features]
             weights = training.weights(z, n)
