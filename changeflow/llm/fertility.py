@@ -22,10 +22,10 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.arrays import as_lists, from_lists, offsets_of, owners, row_sums
+from changeflow.llm.arrays import as_lists, from_lists, offsets_of, owners
 from changeflow.llm.tasks import Columns, annotate, text_or_empty
 from changeflow.llm.text_statistics import Words, text_statistics
-from changeflow.llm.vocabularies import read_vocabulary
+from changeflow.llm.vocabularies import RecentSpellings, read_vocabulary
 
 VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 
@@ -77,7 +77,8 @@ def measure_fertility(docs: DataFrame, text: str = "text", vocabularies: Sequenc
     - `n_dup_lines`: lines with a word that equal an earlier line.
     - `n_repeat_words`: words inside a five-word window that the text has more than once.
     - `chars_per_token`, `byte_fallback_share` (tokens that are raw bytes) and `token_entropy` (in bits), each
-      the mean over the `vocabularies`, which are SentencePiece `.model` or `.tiktoken` files.
+      the mean over the `vocabularies`, which are SentencePiece `.model` or `.tiktoken` files. Every word is
+      tokenised as it would be after a space, so the layout of a text does not count.
 
     A null text is empty, and a text without words measures 0 throughout. Repeated rows stay. Columns with the
     names above are replaced and all others are kept.
@@ -146,11 +147,12 @@ class _PieceVocabulary:
         self._model = sentencepiece.SentencePieceProcessor(model_proto=content)
         pieces = range(self._model.get_piece_size())
         self.is_fallback = np.array([self._model.is_byte(piece) or self._model.is_unknown(piece) for piece in pieces])
+        self.spellings = RecentSpellings(self._encode)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, words: pa.Array) -> pa.ListArray:
         encoded = self._model.encode(words.to_numpy(zero_copy_only=False).tolist(), num_threads=1)
         lengths = np.fromiter(map(len, encoded), np.int64)
-        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(lengths)
+        return as_lists(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(lengths))
 
 
 class _RankVocabulary:
@@ -164,12 +166,13 @@ class _RankVocabulary:
         for token, rank in ranks.items():
             self._lengths[rank] = len(token)
             self.is_fallback[rank] = token.decode(errors="ignore").encode() != token
+        self.spellings = RecentSpellings(self._encode)
 
-    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _encode(self, words: pa.Array) -> pa.ListArray:
         spaced = " ".join(["", *words.to_numpy(zero_copy_only=False)])
         tokens = self._encoding.encode_to_numpy(spaced, disallowed_special=()).astype(np.int32)
         word_starts = offsets_of(pc.binary_length(words).to_numpy() + 1)
-        return tokens, np.searchsorted(offsets_of(self._lengths[tokens]), word_starts)
+        return as_lists(tokens, np.searchsorted(offsets_of(self._lengths[tokens]), word_starts))
 
 
 _READERS = {".model": _PieceVocabulary, ".tiktoken": _RankVocabulary}
@@ -182,13 +185,12 @@ def _opened(reader: type, content: bytes) -> _PieceVocabulary | _RankVocabulary:
 
 def _fertility(words: Words, characters: np.ndarray, vocabulary: _PieceVocabulary | _RankVocabulary) -> np.ndarray:
     """Characters per token, byte-fallback share and token entropy of each text under one vocabulary."""
-    spelled, spellings = vocabulary.encode(words.distinct)
-    fallbacks = words.total(row_sums(vocabulary.is_fallback[spelled], spellings))
-    tokens, by_word = from_lists(as_lists(spelled, spellings).take(words.ids))
+    tokens, by_word = from_lists(vocabulary.spellings.of(words.distinct).take(words.ids))
     by_text = by_word[words.offsets]
     totals = np.maximum(np.diff(by_text), 1)
 
     used, uses = np.unique(owners(by_text) << 32 | tokens, return_counts=True)
-    shares = uses / totals[used >> 32]
-    entropy = np.bincount(used >> 32, -shares * np.log2(shares), len(totals))
-    return np.array([characters / totals, fallbacks / totals, entropy])
+    owner, token = used >> 32, used.astype(np.int32)
+    shares = uses / totals[owner]
+    fallback_share = np.bincount(owner, shares * vocabulary.is_fallback[token], len(totals))
+    return np.array([characters / totals, fallback_share, np.bincount(owner, -shares * np.log2(shares), len(totals))])

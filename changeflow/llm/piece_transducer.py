@@ -34,6 +34,7 @@ from changeflow.llm.arrays import (
     utf8_bytes,
 )
 from changeflow.llm.piece_model import BYTE, NORMAL, UNKNOWN, Piece, PieceModel
+from changeflow.llm.vocabularies import RecentSpellings
 
 SPACE_MARK = "▁"
 UNKNOWN_SURFACE = " ⁇ "
@@ -48,7 +49,7 @@ _BYTES_PER_SEARCH = 1 << 18
 
 
 class PieceTransducer:
-    """The compiled model. Its arrays take a few megabytes, whatever is encoded with it."""
+    """The compiled model. Its size is bounded, whatever is encoded with it."""
 
     def __init__(self, model: PieceModel) -> None:
         self._adds_prefix, self._squeezes_spaces = model.adds_prefix, model.squeezes_spaces
@@ -71,16 +72,13 @@ class PieceTransducer:
         self._grammar = _MergeGrammar(ids, self._weights) if model.merges else None
         self._trie, self._outputs = _build_trie(self._grammar.reachable if self._grammar else ids)
         self._joined = IntMap({_label(ord(left), ord(right)): 0 for text in ids for left, right in pairwise(text)})
+        self._spellings = RecentSpellings(self._spell)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The piece ids of the texts, and the offsets that group them. Each distinct word is searched once."""
         words, by_text = _split_words(self._normalize(texts))
-        if not len(words):
-            return np.zeros(0, np.int32), by_text
         words = words.dictionary_encode()
-        parts = slices(pc.binary_length(words.dictionary).to_numpy(), _BYTES_PER_SEARCH)
-        spelled = pa.concat_arrays([self._spell(words.dictionary[part]) for part in parts])
-        ids, by_word = from_lists(spelled.take(words.indices))
+        ids, by_word = from_lists(self._spellings.of(words.dictionary).take(words.indices))
         return ids, by_word[by_text]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -103,6 +101,10 @@ class PieceTransducer:
         return pc.replace_substring_regex(texts, SPACE_MARK, " ")
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
+        parts = slices(pc.binary_length(words).to_numpy(), _BYTES_PER_SEARCH)
+        return pa.concat_arrays([self._transduce(words[part]) for part in parts])
+
+    def _transduce(self, words: pa.Array) -> pa.ListArray:
         """The output labels along the shortest path of each word."""
         points, by_word = code_points(words)
         arriving = self._shortest_paths(points, by_word)

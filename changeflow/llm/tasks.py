@@ -23,7 +23,8 @@ from changeflow.sources.folders import Folder, scratch_folder, write_table
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 
-SLICE_SIZE = 1 << 20
+# Small enough for the arrays of a slice to stay in the processor's cache.
+SLICE_SIZE = 1 << 18
 
 _PACKAGE = __name__.partition(".")[0]
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
@@ -59,7 +60,7 @@ def annotate(
                 yield _record_batch(compute(batch[part]), layout).to_struct_array()
 
     # The generator of one row keeps Catalyst from copying the call into later filters.
-    call = F.explode(F.array(F.arrow_udf(computed, result, F.ArrowUDFType.SCALAR_ITER)(source)))
+    call = F.explode(F.array(F.arrow_udf(computed, result)(source)))
     holder = unused_name(rows, "computed")
     added = {name: F.col(holder)[name] for name in result.names}
     return rows.withColumn(holder, call).withColumns(added).drop(holder)
@@ -81,7 +82,7 @@ def map_slices(
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder and read them back. Unlike a checkpoint, this computes them only once."""
+    """Write rows to the shared folder as Parquet, which is smaller than a checkpoint, and read them back."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # Far above any published vocabulary; this bounds what the operators broadcast.
@@ -17,3 +22,25 @@ def read_vocabulary(path: str) -> bytes:
     if file.stat().st_size > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{file} is too large for a vocabulary")
     return file.read_bytes()
+
+
+class RecentSpellings:
+    """The token ids of the words that a worker met last. Most words of a slice of text were in earlier ones too."""
+
+    def __init__(self, spell: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 19) -> None:
+        self._spell, self._capacity = spell, capacity
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only the unknown ones are spelled."""
+        words = words.cast(pa.string())
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        source = np.full(len(words), -1)
+        source[places[places >= 0]] = np.flatnonzero(places >= 0)
+        unknown = np.flatnonzero(source < 0)
+        source[unknown] = len(self._words) + np.arange(len(unknown))
+        ids = pa.concat_arrays([self._ids, self._spell(words.take(unknown))] if len(unknown) else [self._ids]).take(source)
+
+        self._words = pa.concat_arrays([words, self._words.filter(places < 0)])[: self._capacity]
+        self._ids = pa.concat_arrays([ids, self._ids.filter(places < 0)])[: self._capacity]
+        return ids
