@@ -3,7 +3,8 @@
 `from_json` yields the values but is too forgiving to judge a body: it skips unknown members, reads numbers
 as text and ignores what follows the object. Most bodies need no judging, though. If writing the parsed
 values back gives the very same text, the body is strict JSON with exactly the right members. Only the
-others are parsed a second time, as variants, to find out what is different about them.
+others are parsed a second time, as variants, to find out what is different about them. The few that
+are too long or too deep for Spark's parser get a reading of their own, so no size decides a body's fate.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import DataType, DoubleType, LongType, StringType, Struct
 
 from changeflow.contract import Contract
 from changeflow.functions.checks import any_true, first_true, holds, is_finite
+from changeflow.functions.oversized_json import SAFE_BYTES, read_oversized
 from changeflow.functions.strict_json import MEMBERS, framed_members, has_value, is_text, non_text_names, parse_framed
 from changeflow.functions.times import read_time
 from changeflow.functions.wire import WIRE_OPTIONS
@@ -132,7 +134,11 @@ def _levels(contract: Contract) -> tuple[_Level, _Level]:
 
 
 def _with_members(messages: DataFrame, contract: Contract) -> DataFrame:
-    return reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(contract), messages)
+    text = F.col("body").cast("string")
+    refused = (F.octet_length(text) > SAFE_BYTES) & F.is_valid_utf8(text) & parse_framed(text).isNull()
+    reread = read_oversized(F.when(refused, text), _as_written(envelope_schema(contract)), "payload")
+    steps = [{"_oversized": reread}, *_parsing_steps(contract)]
+    return reduce(lambda rows, step: rows.withColumns(step), steps, messages)
 
 
 @cache
@@ -140,12 +146,16 @@ def _parsing_steps(contract: Contract) -> list[dict[str, Column]]:
     """Projections that add the parsed values and, unless the body is as we would write it, its members."""
     schema = envelope_schema(contract)
     text, raw = F.col("body").cast("string"), F.col("_raw")
+
+    def or_oversized(members: Column, name: str) -> Column:
+        return F.coalesce(F.transform_values(f"_oversized.{name}", lambda _, value: F.parse_json(value)), members)
+
     return [
-        {"_raw": F.from_json(text, _as_written(schema), WIRE_OPTIONS)},
+        {"_raw": F.coalesce("_oversized.values", F.from_json(text, _as_written(schema), WIRE_OPTIONS))},
         {"_verbatim": holds(F.to_json(raw, WIRE_OPTIONS) == text), "_typed": _with_times(raw, schema)},
         {"_framed": F.when(~F.col("_verbatim"), parse_framed(text))},
-        {"_members": framed_members(F.col("_framed"))},
-        {"_payload_members": F.col("_members.payload").try_cast(MEMBERS)},
+        {"_members": or_oversized(framed_members(F.col("_framed")), "members")},
+        {"_payload_members": or_oversized(F.col("_members.payload").try_cast(MEMBERS), "nested_members")},
     ]
 
 

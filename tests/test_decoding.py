@@ -7,7 +7,11 @@ import re
 from datetime import datetime
 from random import Random
 
+import pytest
+
 from changeflow import Contract
+from changeflow.functions.oversized_json import read_oversized
+from changeflow.operators import decoding
 from changeflow.operators.decoding import field_drift, parse_envelopes
 from changeflow.operators.deliveries import accepted_deliveries, screen_deliveries, with_delivery_metadata
 from changeflow.operators.triage import cluster_rejects
@@ -49,6 +53,7 @@ REASONS = {
         body(change("x-v12-insert")),
         *map(with_value, ["50", "-0", "1e2", "1E-999", "1" + "0" * 40]),
         *map(with_vehicle, ['"Kühl \N{DELIVERY TRUCK}"', r'"\u001C"', r'"\u200B"', f'"{"long" * 50_000}"']),
+        with_value("12.5" + "0" * 1100),
     ],
     "malformed": [
         *(None, "", " ", "null", "42", '"text"', "[]", f"[{GOOD}]", GOOD[:-1], GOOD[:-1] + ",}"),
@@ -62,6 +67,8 @@ REASONS = {
         GOOD.encode().replace(b"VAN", b"\xed\xa0\x80"),
         GOOD.encode("utf-16"),
         "[" * 5000,
+        with_vehicle("[" * 2000 + '{"a":1,"a":1}' + "]" * 2000),
+        with_vehicle("[" * 2000 + "]" * 1999 + "}"),
         *map(with_value, ["NaN", "-Infinity", "012", "+1", ".5", "1.", "0x10"]),
         *map(with_vehicle, ['"a\tb"', r'"\x"', '[{"a":1,"a":1}]']),
     ],
@@ -69,6 +76,8 @@ REASONS = {
         "{}",
         r'{"\ud800":1,"\ud801":2,"a":3}',
         body(trace="t"),
+        body(trace="t").replace('"t"', "[" * 50_000 + "]" * 50_000),
+        body(**{"long" * 20_000: 1}),
         body(payload=PAYLOAD | {"unit": "bar"}),
         body(payload={}),
         GOOD.replace("event_id", "Event_Id"),
@@ -76,7 +85,8 @@ REASONS = {
         with_version('"42"').replace('"schema":"main",', ""),
     ],
     "types": [
-        *map(with_version, ['"42"', "42.0", "4e1", "true", "null", '""', str(2**63)]),
+        *map(with_version, ['"42"', "42.0", "4e1", "true", "null", '""', str(2**63), "4" * 5000]),
+        with_vehicle('{"a":' * 1100 + "1" + "}" * 1100),
         *map(with_value, ['"NaN"', '"Infinity"', '"12.5"', '""', "null", "false", "[1]"]),
         *map(with_vehicle, ["7", "1e999", "true", "[]", "{}", r'{"\ud800":1,"a":2}', r'[{"\ud800":1,"a":2}]']),
         *(body(commit_timestamp=time) for time in ("2026-03-05T12:00:00", "2026", "2026-02-30T00:00:00Z", None, 0)),
@@ -94,7 +104,7 @@ REASONS = {
     "signal_id": [body(payload=PAYLOAD | {"signal_id": None})],
     "vehicle_id": list(map(with_vehicle, ["null", '""', r'"\u0085\u00a0"'])),
     "signal_type": [body(change(signal_type="\t"))],
-    "signal_value": list(map(with_value, ["1e999", "-1" + "0" * 400])),
+    "signal_value": list(map(with_value, ["1e999", "-1" + "0" * 400, "1" * 5000])),
     "key_match": [body(primary_key="other")],
     "id_match": [body(event_id="wrong"), body(commit_version=43)],
 }
@@ -140,13 +150,21 @@ def plain_fault(content: bytes) -> str | None:
         return "types"
 
 
-def test_randomly_edited_bodies_agree_with_a_plain_parser(spark):
+def test_values_beyond_the_limits_of_the_jvm_parser_are_read_whole(spark):
+    contents = [with_value("12.5" + "0" * 1100), with_vehicle('"' + "x" * 20_000_001 + r'\u00e9"')]
+    parsed = parse_envelopes(bodies(spark, contents), SIGNALS).select("delivery_id", "envelope.payload.*")
+    found = parsed.orderBy("delivery_id").selectExpr("signal_value", "length(vehicle_id)", "right(vehicle_id, 2)")
+    assert found.collect() == [(12.5, 5, "-1"), (12.5, 20_000_002, "xé")]
+
+
+@pytest.mark.parametrize("original", [GOOD, with_value("12.5" + "0" * 1100)], ids=["plain", "oversized"])
+def test_randomly_edited_bodies_agree_with_a_plain_parser(spark, original):
     random = Random(3)
-    tokens = re.findall(rb'"[^"]*"|[0-9.]+|.', GOOD.encode())
+    tokens = re.findall(rb'"[^"]*"|[0-9.]+|.', original.encode())
     spare = [*tokens, b"", b" ", b"null", b"NaN", b"[", b"]", b"{}", b"[]", b"\\", b"'", b"-", b"e", b"\xff", b"\n"]
     contents = []
     for _ in range(8000):
-        parts = list(tokens) if random.random() < 0.6 else [bytes([byte]) for byte in GOOD.encode()]
+        parts = list(tokens) if random.random() < 0.6 else [bytes([byte]) for byte in original.encode()]
         for _ in range(random.choice([1, 1, 2])):
             parts[random.randrange(len(parts))] = random.choice(random.choice([spare, parts]))
         contents.append(b"".join(parts))
@@ -227,4 +245,13 @@ def test_filters_do_not_make_a_body_be_parsed_again(spark, odd_tables, capsys):
     plan = capsys.readouterr().out
     assert plan.count("from_json(StructField(event_id") == 1
     assert "GreaterThan(sequence_number,5)" in plan
-    assert "Exchange" not in plan and "Python" not in plan
+    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+
+
+def test_only_long_bodies_that_the_jvm_refuses_reach_python(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(decoding, "read_oversized", lambda text, *rest: sent.append(text) or read_oversized(text, *rest))
+    oversized = with_value("1" * 1100)
+    messages = bodies(spark, [GOOD, "{", GOOD + " " * 5000, with_vehicle(f'"{"long" * 50_000}"'), oversized])
+    parse_envelopes(messages, SIGNALS)
+    assert column(messages.withColumn("sent", sent[0]), "sent", "delivery_id") == [None, None, None, None, oversized]
