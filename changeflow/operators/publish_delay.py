@@ -7,6 +7,7 @@ therefore taken to follow a Cauchy distribution and fitted by reweighting (Lange
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from itertools import combinations_with_replacement
 
@@ -18,9 +19,11 @@ from changeflow.contract import Contract
 from changeflow.functions.times import elapsed_ms
 from changeflow.operators.feed import distinct_events
 
+logger = logging.getLogger(__name__)
+
 MODEL_COLUMNS = ("trigger_ms", "base_ms", "wait_factor", "ms_per_event")
 
-_MAX_PASSES = 20
+MAX_PASSES = 20
 _MIN_SCALE_MS = 1.0
 
 # The fit ends when a pass changes the typical error by less than this share.
@@ -43,11 +46,14 @@ def commit_delays(feed: DataFrame, accepted: DataFrame, contract: Contract) -> D
     )
 
 
-def fit_delay_model(commits: DataFrame, trigger_ms: float) -> DataFrame:
-    """The model as one row of `MODEL_COLUMNS`, which predicts 0 without commits. Each pass reads them once."""
+def fit_delay_model(commits: DataFrame, trigger_ms: float, max_passes: int = MAX_PASSES) -> DataFrame:
+    """The model as one row of `MODEL_COLUMNS`, which predicts 0 without commits. Each pass reads them once.
+
+    A fit that is still moving after `max_passes` is logged as a warning and has `settled` false.
+    """
     features = _features(trigger_ms)
-    weights, scale = np.zeros(len(features)), float(trigger_ms)
-    for _ in range(_MAX_PASSES):
+    weights, scale, settled = np.zeros(len(features)), float(trigger_ms), True
+    for _ in range(max_passes):
         error = F.col("actual_ms") - _linear(weights, features)
         moments = _weighted_moments(commits, [*features, error], scale)
         mass, covariance, pull = moments[0, 0], moments[:-1, :-1], moments[:-1, -1]
@@ -59,8 +65,11 @@ def fit_delay_model(commits: DataFrame, trigger_ms: float) -> DataFrame:
         previous, scale = scale, max(float(np.sqrt(remaining / mass)), _MIN_SCALE_MS)
         if abs(scale - previous) <= _SETTLED * previous:
             break
+    else:
+        settled = False
+        logger.warning("the publish delay model has not settled after %d passes", max_passes)
     values = (F.lit(float(value)).alias(name) for name, value in zip(MODEL_COLUMNS, (trigger_ms, *weights)))
-    return commits.sparkSession.range(1, numPartitions=1).select(*values)
+    return commits.sparkSession.range(1, numPartitions=1).select(*values, F.lit(settled).alias("settled"))
 
 
 def predict_delays(commits: DataFrame, model: DataFrame) -> DataFrame:

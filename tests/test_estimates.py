@@ -107,6 +107,7 @@ def test_delay_model_ignores_outages_and_does_not_depend_on_row_order(spark):
     model = fit_delay_model(frame(spark, COMMITS, rows), 5000).first()
     assert model[1:] == pytest.approx((300, 1, 30), rel=0.05)
     assert fit_delay_model(frame(spark, COMMITS, reversed(rows)), 5000).first() == model
+    assert model.settled and not fit_delay_model(frame(spark, COMMITS, rows), 5000, max_passes=1).first().settled
 
 
 def test_delay_model_copes_with_no_or_one_commit(spark):
