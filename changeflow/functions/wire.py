@@ -37,16 +37,16 @@ def wire_json(value: Column, doubles: Mapping[str, Column]) -> Column:
         member = F.lit(f'"{name}":')
         extreme = is_finite(number) & (number != 0) & ~F.abs(number).between(1e-3, 1e15)
         printed = F.when(extreme, F.concat(member, number.cast("string"))).otherwise("")
-        wanted = F.when(extreme, F.concat(member, _shortest_spelling(number))).otherwise("")
+        wanted = F.when(extreme, F.concat(member, shortest_spelling(number))).otherwise("")
         text = F.replace(text, printed, wanted)
     return text
 
 
+def shortest_spelling(number: Column) -> Column:
+    """The fewest digits that read back as the double, on any JVM, from the JSON library that Spark ships with."""
+    return F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))
+
+
 def _json_text(time: Column | str, options: Mapping[str, str]) -> Column:
     """Format through the JSON writer, which takes a time zone, whereas `date_format` uses the session's."""
     return F.when(~F.isnull(time), F.btrim(F.to_json(F.array(time), options), F.lit('["]')))
-
-
-def _shortest_spelling(number: Column) -> Column:
-    """The spelling of newer Java versions, from the JSON library that Spark ships with."""
-    return F.java_method(F.lit("com.fasterxml.jackson.core.io.NumberOutput"), F.lit("toString"), number, F.lit(True))

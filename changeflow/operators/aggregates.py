@@ -5,11 +5,12 @@ Where a function takes `earlier`, that is its own result for other changes, whic
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.contract import INSERT, POSTIMAGE
 from changeflow.functions.checks import holds
+from changeflow.functions.wire import shortest_spelling
 from changeflow.plans.skew import falling
 
 AMOUNT = "decimal(38,6)"
@@ -17,20 +18,36 @@ AMOUNT = "decimal(38,6)"
 # Smaller values leave `AMOUNT` room for the sum of a trillion rows.
 _LARGEST_AMOUNT = 1e20
 
+# From this size on, older JVMs may spell a double with needless digits, which a cast to decimal would keep.
+_RESPELLED_AMOUNT = 1e15
+
+# An exact sum of doubles is kept as a sum of integer digits for each place in base 2 ** bits. A double has three.
+_DIGIT_BITS = 30
+_LOWEST_PLACE = -30
+
+# Sums are scaled down by this many bits while they are put together, so that they cannot overflow.
+_HEADROOM_BITS = 64
+
 
 def net_totals(changes: DataFrame, group: str, value: str, earlier: DataFrame | None = None) -> DataFrame:
     """Per group, how `distinct_changes` moved the number of rows and the exact sum of `value`.
 
-    Inserts and post-images add; deletes and pre-images subtract. Values count to six decimals, and those
-    that are not finite or too large are skipped and counted.
+    Inserts and post-images add; deletes and pre-images subtract. A value counts as its shortest decimal text,
+    rounded to six decimals. Those that are not finite or too large are skipped and counted.
     """
     sign = F.when(F.col("change_type").isin(INSERT, POSTIMAGE), 1).otherwise(-1)
     summable = holds(F.abs(value) < _LARGEST_AMOUNT)
-    moves = changes.select(
+    number = F.col(value).cast("double")
+    amount = (
+        F.when(~summable, F.lit(0).cast(AMOUNT))
+        .when((F.typeof(value) == "double") & (F.abs(number) >= _RESPELLED_AMOUNT), shortest_spelling(number).cast(AMOUNT))
+        .otherwise(F.col(value).cast(AMOUNT))
+    )
+    moves = changes.withColumn("_amount", amount).select(
         group,
         F.lit(1).alias("change_count"),
         sign.alias("row_delta"),
-        F.when(summable, sign * F.col(value)).otherwise(0).cast(AMOUNT).alias("value_delta"),
+        F.when(sign > 0, F.col("_amount")).otherwise(-F.col("_amount")).alias("value_delta"),
         (~summable).cast("int").alias("skipped_count"),
     )
     if earlier is not None:
@@ -44,20 +61,31 @@ def in_sliding_windows(events: DataFrame, length: str, slide: str) -> DataFrame:
 
 
 def window_statistics(windowed: DataFrame, group: str, value: str, earlier: DataFrame | None = None) -> DataFrame:
-    """Per window and group, the number of events and the least, greatest and mean `value`."""
-    keys = ["window_start", group]
-    number = F.col(value).cast("double")
-    parts = windowed.select(
-        *keys, F.lit(1).alias("event_count"), *(number.alias(name) for name in ("min_value", "max_value", "value_sum"))
-    )
+    """Per window and group, the number of events and the least, greatest and mean of the finite `value`.
+
+    `value_sum` holds the exact sum, so the mean neither overflows nor depends on the order or batching of events.
+    """
+    keys, number = ["window_start", group], F.col(value).cast("double")
+    bounds = (number.alias(name) for name in ("min_value", "max_value"))
+    parts = windowed.select(*keys, F.lit(1).alias("event_count"), *bounds, _digits(number).alias("value_sum"))
     if earlier is not None:
         parts = parts.union(earlier.select(*parts.columns))
-    return parts.groupBy(*keys).agg(
-        F.sum("event_count").alias("event_count"),
-        F.min("min_value").alias("min_value"),
-        F.max("max_value").alias("max_value"),
-        (F.sum("value_sum") / F.sum("event_count")).alias("mean_value"),
-        F.sum("value_sum").alias("value_sum"),
+    extremes = (F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+    return (
+        parts.select("*", F.posexplode("value_sum").alias("_index", "_term"))
+        .groupBy(*keys, F.col("_term.place").alias("_place"))
+        .agg(
+            F.sum(F.when(F.col("_index") == 0, F.col("event_count"))).alias("event_count"),
+            *extremes,
+            F.sum("_term.digit").alias("digit"),
+        )
+        .groupBy(*keys)
+        .agg(
+            F.sum("event_count").alias("event_count"),
+            *extremes,
+            F.sort_array(F.collect_list(F.struct(F.col("_place").alias("place"), "digit")), False).alias("value_sum"),
+        )
+        .select(*keys, "event_count", "min_value", "max_value", _exact_mean().alias("mean_value"), "value_sum")
     )
 
 
@@ -77,3 +105,23 @@ def index_documents(rows: DataFrame, key: str, owner: str, label: str, value: st
         )
         .select(owner, "row_count", "labels", "newest.*")
     )
+
+
+def _digits(number: Column) -> Column:
+    """The three places that a double's bits lie in, each with its signed digit."""
+    top = F.greatest(F.floor(F.log2(F.abs(number)) / _DIGIT_BITS), F.lit(_LOWEST_PLACE))
+    rest, terms = number / F.pow(2.0, top * _DIGIT_BITS), []
+    for step in range(3):
+        terms.append(F.struct((top - step).alias("place"), rest.cast("bigint").cast("decimal(38,0)").alias("digit")))
+        rest = rest % 1.0 * 2.0**_DIGIT_BITS
+    return F.array(*terms)
+
+
+def _exact_mean() -> Column:
+    """Adding from the highest place down lets large terms cancel before small ones could be rounded away."""
+
+    def add(total: Column, term: Column) -> Column:
+        return total + term["digit"].cast("double") * F.pow(2.0, term["place"] * _DIGIT_BITS - _HEADROOM_BITS)
+
+    mean = F.aggregate("value_sum", F.lit(0.0), add) / F.col("event_count") * 2.0**_HEADROOM_BITS
+    return F.greatest("min_value", F.least("max_value", mean))
