@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 from changeflow.contract import Contract, require_identifier
+from changeflow.functions.text import SAFE_TEXT
 from changeflow.operators.extracts import key_profile
 from changeflow.sources.folders import Folder
 
@@ -36,22 +38,30 @@ def prepare_source(
     require_empty: bool = True,
     location: str | None = None,
     table_format: str = "parquet",
+    schema_location: str | None = None,
 ) -> SetupReport:
-    """Create the catalog table `table` and the checkpoint folder if absent. Nothing existing is changed.
+    """Create the catalog table `table`, its schema and the checkpoint folder if absent. No row or file is changed.
 
-    Raises `SetupRefused` on an `invalid_key` or a `duplicate_key` and then, if emptiness is required, on
-    `table_not_empty` or `checkpoint_not_empty`. A leftover checkpoint would make the publisher skip the
-    first changes of a new table.
+    Raises `ValueError` if an existing table does not have the contract's columns. Raises `SetupRefused` on an
+    `invalid_key` or a `duplicate_key` and then, if emptiness is required, on `table_not_empty` or
+    `checkpoint_not_empty`. A leftover checkpoint would make the publisher skip the first changes of a new table.
+    A table that is ready, new or not, gets the `safeguards` that its format has.
     """
-    parts = [require_identifier(part) for part in table.split(".")]
-    if not spark.catalog.tableExists(table):
-        properties = {"delta.enableChangeDataFeed": "true"} if table_format == "delta" else {}
-        quoted = ".".join(f"`{part}`" for part in parts)
+    parts = [f"`{require_identifier(part)}`" for part in table.split(".")]
+    quoted, schema = ".".join(parts), ".".join(parts[:-1])
+    if schema and schema_location:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION ?", [Folder(spark, schema_location).qualified])
+    elif schema:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+    if not spark.catalog.tableExists(quoted):
         if location:
             Folder(spark, location).create()
-        spark.catalog.createTable(quoted, location, table_format, contract.payload, **properties)
+        spark.catalog.createTable(quoted, location, table_format, contract.payload)
 
-    rows, invalid_keys, distinct_keys = key_profile(spark.table(table), contract).first()
+    wanted = {field.name: field.dataType.simpleString() for field in contract.payload}
+    if (found := dict(spark.table(quoted).dtypes)) != wanted:
+        raise ValueError(f"{table} has the columns {found}, but the contract has {wanted}")
+    rows, invalid_keys, distinct_keys = key_profile(spark.table(quoted), contract).first()
     progress = Folder(spark, checkpoint)
     refusals = {
         "invalid_key": invalid_keys > 0,
@@ -63,5 +73,26 @@ def prepare_source(
     report = SetupReport(rows, invalid_keys, distinct_keys, status)
     if status != "ready":
         raise SetupRefused(table, report)
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {quoted}").collect())
+    for change in safeguards(contract, format_of(spark, quoted), properties):
+        spark.sql(f"ALTER TABLE {quoted} {change}")
     progress.create()
     return report
+
+
+def format_of(spark: SparkSession, table: str) -> str:
+    """The format of a catalog table, in lower case; empty for a view."""
+    details = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).select("col_name", "data_type")
+    return dict(details.collect()).get("Provider", "").lower()
+
+
+def safeguards(contract: Contract, table_format: str, properties: Mapping[str, str]) -> list[str]:
+    """The `ALTER TABLE` clauses that a table still needs for a change feed and safe keys. Only Delta has either."""
+    if table_format != "delta":
+        return []
+    changes = []
+    if properties.get("delta.enableChangeDataFeed") != "true":
+        changes.append("SET TBLPROPERTIES ('delta.enableChangeDataFeed' = 'true')")
+    if "delta.constraints.safe_key" not in properties:
+        changes.append(rf"ADD CONSTRAINT safe_key CHECK (string(`{contract.key}`) RLIKE r'\A{SAFE_TEXT}\z')")
+    return changes

@@ -1,15 +1,18 @@
-"""Jobs that write a new state of the source table. The old state is only read, so a failure leaves it intact."""
+"""Jobs that write a new state of a keyed table. The old state is only read, so a failure leaves it intact."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from changeflow.contract import Contract
+from changeflow.contract import Commit, Contract
+from changeflow.jobs.setup import format_of
 from changeflow.operators.extracts import Load, key_profile, load_extract
 from changeflow.operators.feed import latest_commit
 from changeflow.operators.mutations import Mutation, apply_in_order
+from changeflow.operators.replicas import apply_corrections, corrective_changes, merge_feed
+from changeflow.plans.reuse import materialize
 from changeflow.sources.endpoints import Endpoint, read_changes
-from changeflow.sources.folders import Folder, FolderSeries, write_together
+from changeflow.sources.folders import Folder, FolderSeries, write_table, write_together
 
 
 def write_mutation(mutation: Mutation, output: str) -> Mutation:
@@ -30,8 +33,12 @@ def drive_table(table: str, requests: DataFrame, contract: Contract, history: st
 
     Each call adds one folder to `history`, carries on from its last version, and then points the table at the
     new rows. A publisher follows `history_feed`. Of two concurrent calls, one fails and changes nothing.
+    Any other format, and a partitioned table, is refused, because it could not read the new rows.
     """
     spark = requests.sparkSession
+    laid_out = any(column.isPartition or column.isBucket for column in spark.catalog.listColumns(table))
+    if laid_out or format_of(spark, table) != "parquet":
+        raise ValueError(f"{table} is not a plain Parquet table")
     writes = FolderSeries(Folder(spark, history), "write")
     number = writes.next_number()
     rows, newest = spark.table(table), None
@@ -57,3 +64,18 @@ def load_table(extract: DataFrame, contract: Contract, line_id: str, output: str
     if profile.row_count != profile.distinct_key_count:
         raise RuntimeError(f"the table loaded to {output} has repeated keys: {profile}")
     return written
+
+
+def resync_replica(
+    replica: DataFrame, feed: DataFrame, table: DataFrame, contract: Contract, commit: Commit, output: str
+) -> DataFrame:
+    """Catch a replica up from the feed and mend what still differs from its source, which stands at `commit`.
+
+    Writes the `corrections`, which it returns, and the new `replica` to `output`. Raises unless that one agrees.
+    """
+    caught_up = materialize(merge_feed(replica, feed, contract))
+    corrections = write_table(corrective_changes(caught_up, table, contract, commit), f"{output}/corrections")
+    corrected = write_table(apply_corrections(caught_up, corrections, contract), f"{output}/replica")
+    if not corrective_changes(corrected, table, contract, commit).isEmpty():
+        raise RuntimeError(f"the replica written to {output} still differs from its source")
+    return corrections

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.contract import DELETE, Contract
+from changeflow.contract import DELETE, INSERT, POSTIMAGE, Commit, Contract
 from changeflow.functions.checks import differs, first_true, holds, list_true
 from changeflow.functions.times import cut_to_millis, instant
 from changeflow.operators.audit import table_records
@@ -65,9 +65,7 @@ def reconcile_replica(replica: DataFrame, table: DataFrame, feed: DataFrame, con
     Times compare to the millisecond, since messages carry no more.
     """
     key, held, source = contract.key, F.col("_held"), F.col("_source")
-    row = F.struct(
-        *(cut_to_millis(name).alias(name) if name in contract.time_columns else name for name in contract.columns)
-    )
+    row = _as_sent(F.struct(*contract.columns), contract)
     differing = list_true({name: differs(held[name], source[name]) for name in contract.value_columns})
     disagreements = materialize(
         replica.select(key, row.alias("_held"), F.col("commit_version").alias("replica_version"))
@@ -91,3 +89,34 @@ def reconcile_replica(replica: DataFrame, table: DataFrame, feed: DataFrame, con
         .fillna(0, ["pending_count"])
         .withColumn("needs_resync", F.col("pending_count") == 0)
     )
+
+
+def corrective_changes(replica: DataFrame, table: DataFrame, contract: Contract, commit: Commit) -> DataFrame:
+    """One change for each key on which a replica and its source disagree, with the `replica_version` it overrides."""
+    key, row, held, source = contract.key, F.struct(*contract.columns), F.col("_held"), F.col("_source")
+    return (
+        replica.select(key, row.alias("_held"), F.col("commit_version").alias("replica_version"))
+        .join(table.select(key, row.alias("_source")), key, "full")
+        .where(differs(_as_sent(held, contract), _as_sent(source, contract)))
+        .withColumn("_row", F.coalesce(source, held))
+        .select(
+            "_row.*",
+            first_true({INSERT: held.isNull(), DELETE: source.isNull()}, POSTIMAGE).alias("change_type"),
+            "replica_version",
+            F.lit(commit.version).cast("bigint").alias("commit_version"),
+            instant(commit.at).alias("commit_timestamp"),
+        )
+    )
+
+
+def apply_corrections(replica: DataFrame, corrections: DataFrame, contract: Contract) -> DataFrame:
+    """The replica after its `corrective_changes`, which apply whatever version a row holds."""
+    columns = [*contract.columns, "commit_version"]
+    untouched = replica.join(corrections, contract.key, "left_anti").select(*columns)
+    return untouched.union(corrections.where(F.col("change_type") != DELETE).select(*columns))
+
+
+def _as_sent(row: Column, contract: Contract) -> Column:
+    """A row as precisely as messages carry it."""
+    fields = {name: cut_to_millis(row[name]) if name in contract.time_columns else row[name] for name in contract.columns}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -9,8 +9,8 @@ from random import Random
 
 import pytest
 
-from changeflow.jobs.setup import SetupRefused, prepare_source
-from changeflow.jobs.tables import drive_requests, load_table
+from changeflow.jobs.setup import SetupRefused, prepare_source, safeguards
+from changeflow.jobs.tables import drive_requests, drive_table, load_table
 from changeflow.operators.mutations import apply_changes, derive_changes, insert_rows, update_rows, upsert_rows
 from changeflow.queries.fleet import NEXT_COMMIT, SIGNALS, Fleet
 from changeflow.queries.source_table import drive_change_requests
@@ -143,3 +143,29 @@ def test_setup_creates_what_is_absent_and_refuses_leftovers(spark, tmp_path):
 def test_setup_refuses_names_that_are_not_plain(spark, tmp_path, table):
     with pytest.raises(ValueError):
         prepare_source(spark, SIGNALS, table, str(tmp_path))
+
+
+def test_setup_creates_an_absent_schema_and_refuses_other_columns(spark, tmp_path):
+    schema = f"fleet_{uuid.uuid4().hex}"
+    assert prepare_source(spark, SIGNALS, f"{schema}.signals", str(tmp_path)).status == "ready"
+    spark.sql(f"CREATE TABLE {schema}.narrow (signal_id string) USING parquet")
+    with pytest.raises(ValueError, match="has the columns"):
+        prepare_source(spark, SIGNALS, f"{schema}.narrow", str(tmp_path))
+
+
+def test_a_format_with_a_change_feed_gets_it_and_the_key_constraint_once(spark):
+    feed, constraint = safeguards(SIGNALS, "delta", {})
+    assert feed == "SET TBLPROPERTIES ('delta.enableChangeDataFeed' = 'true')"
+    rows = frame(spark, "vehicle_signals", map(signal, ["a.B_1-", "", "a/b", "a\n"]))
+    assert column(rows.where(constraint.partition("CHECK")[2]), "signal_id") == ["a.B_1-"]
+    assert safeguards(SIGNALS, "delta", {"delta.enableChangeDataFeed": "true", "delta.constraints.safe_key": "x"}) == []
+    assert safeguards(SIGNALS, "parquet", {}) == []
+
+
+def test_driving_refuses_a_table_that_could_not_read_the_new_rows(spark, tmp_path):
+    table = f"signals_{uuid.uuid4().hex}"
+    prepare_source(spark, SIGNALS, table, f"{tmp_path}/checkpoint", table_format="orc")
+    requests = frame(spark, "change_requests", [signal(request_id=1, requested_at=NOON, change_mode="insert")])
+    with pytest.raises(ValueError, match="not a plain Parquet table"):
+        drive_table(table, requests, SIGNALS, f"{tmp_path}/history")
+    assert spark.table(table).collect() == []
