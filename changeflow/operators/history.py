@@ -12,6 +12,7 @@ from changeflow.functions.checks import any_true, differs, first_true, holds, li
 from changeflow.functions.times import instant, utc_date
 from changeflow.operators.feed import STATE_CHANGES, distinct_changes, distinct_events, feed_rank, with_plain_names
 from changeflow.plans.ordered import POSITION, highest, lowest, with_position, with_preceding
+from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import falling, first_per_key
 
 _FEED_ORDER = ("commit_version", "_rank")
@@ -86,7 +87,7 @@ def check_feed_continuity(feed: DataFrame, contract: Contract, value: str) -> Da
         "value_mismatch": restates & previous.isNotNull() & differs(F.col(value), previous[value]),
     }
     return (
-        with_preceding(changes, [key], _FEED_ORDER, {"_previous": highest(state)})
+        with_preceding(materialize(changes), [key], _FEED_ORDER, {"_previous": highest(state)})
         .select(
             key,
             "commit_version",
@@ -105,7 +106,7 @@ def build_history(feed: DataFrame, contract: Contract) -> DataFrame:
     changes = distinct_changes(feed, contract, STATE_CHANGES).withColumn("_rank", feed_rank())
     closing = lowest(F.struct(*_FEED_ORDER, "commit_timestamp", "change_type"))
     return (
-        with_preceding(changes, [contract.key], _FEED_ORDER, {"_next": closing}, descending=True)
+        with_preceding(materialize(changes), [contract.key], _FEED_ORDER, {"_next": closing}, descending=True)
         .where(F.col("change_type") != DELETE)
         .select(
             "event_id",

@@ -10,6 +10,7 @@ from changeflow.functions.checks import first_true
 from changeflow.functions.times import cut_to_millis, elapsed_ms, utc_date
 from changeflow.operators.feed import distinct_events
 from changeflow.operators.telemetry import processings
+from changeflow.plans.ordered import highest, total
 from changeflow.plans.percentiles import exact_percentiles, sorted_histogram
 
 PERCENTS = {"p50_ms": 50, "p95_ms": 95, "p99_ms": 99}
@@ -47,11 +48,10 @@ def latency_by_stage(telemetry: DataFrame, contract: Contract) -> DataFrame:
     durations = captures.select(utc_date("commit_timestamp").alias("commit_date"), F.inline(F.array(*stages)))
     keys = ["commit_date", "stage"]
     histogram = sorted_histogram(durations, keys, F.col("ms"), F.lit(1))
-    totals = histogram.groupBy(*keys).agg(
-        F.sum("weight").alias("sample_count"),
-        F.sum(F.when(F.col("value") < 0, F.col("weight")).otherwise(0)).alias("negative_count"),
-        F.max("value").alias("max_ms"),
-    )
-    return totals.join(exact_percentiles(histogram, keys, PERCENTS), keys).select(
-        *keys, "sample_count", "negative_count", *PERCENTS, "max_ms"
-    )
+    totals = {
+        "sample_count": total("weight"),
+        "negative_count": total(F.when(F.col("value") < 0, F.col("weight")).otherwise(0)),
+        "max_ms": highest("value"),
+    }
+    measured = exact_percentiles(histogram, keys, PERCENTS, **totals)
+    return measured.select(*keys, "sample_count", "negative_count", *PERCENTS, "max_ms")

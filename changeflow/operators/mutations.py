@@ -35,7 +35,10 @@ from changeflow.plans.skew import falling, first_per_key, salted_join
 
 
 class Mutation(NamedTuple):
-    """The table after a write, the write's feed rows, and the requests that it refused."""
+    """The table after a write, the write's feed rows, and the requests that it refused.
+
+    After a write of one commit, each row of the table has a `merge_action`: `inserted`, `updated` or `unchanged`.
+    """
 
     table: DataFrame
     changes: DataFrame
@@ -80,7 +83,7 @@ def upsert_rows(table: DataFrame, requests: DataFrame, contract: Contract, commi
     absent = F.col("_old").isNull()
     usable, refused = _judge(table, requests, contract, _flaws(contract, inserts=absent))
     latest = first_per_key(usable, [contract.key], [falling(F.unix_micros("requested_at")), falling("request_id")])
-    effective = latest.where(absent | _would_change(contract, F.col("_old")))
+    effective = materialize(latest.where(absent | _would_change(contract, F.col("_old"))))
     return _commit_batch(table, effective, refused, contract, commit)
 
 
@@ -123,14 +126,6 @@ def apply_changes(table: DataFrame, feed: DataFrame, contract: Contract) -> Data
     return untouched.union(final.where(F.col("change_type") != DELETE).select(*contract.columns))
 
 
-def with_merge_action(table: DataFrame, changes: DataFrame, contract: Contract) -> DataFrame:
-    """Add whether the feed rows of one commit left each row `inserted`, `updated` or `unchanged`."""
-    kind = F.col(FEED_TYPE)
-    written = changes.where(kind.isin(INSERT, POSTIMAGE)).select(contract.key, FEED_TYPE)
-    action = first_true({"inserted": kind == INSERT, "updated": kind == POSTIMAGE}, "unchanged")
-    return table.join(written, contract.key, "left").select(*table.columns, action.alias("merge_action"))
-
-
 def _flaws(contract: Contract, inserts: Column) -> dict[str, Column]:
     """What makes a request of either mode unusable. One that `inserts` must bring a whole row."""
     return {
@@ -157,8 +152,10 @@ def _commit_batch(
 ) -> Mutation:
     old, at = F.col("_old"), instant(commit.at)
     new = F.when(old.isNull(), _inserted_row(contract, at)).otherwise(_updated_row(contract, old, at))
-    changes = _images(applied.withColumn("_new", new), F.lit(commit.version), at)
-    return Mutation(apply_changes(table, changes, contract), changes, refused)
+    pairs = applied.withColumn("_new", new)
+    written = pairs.select("_new.*", first_true({"inserted": old.isNull()}, "updated").alias("merge_action"))
+    untouched = table.join(applied, contract.key, "left_anti").select(*contract.columns, F.lit("unchanged"))
+    return Mutation(written.union(untouched), _images(pairs, F.lit(commit.version), at), refused)
 
 
 def _decide_in_order(table: DataFrame, sound: DataFrame, contract: Contract) -> DataFrame:

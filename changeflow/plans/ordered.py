@@ -66,11 +66,13 @@ def with_preceding(
     measures: Mapping[str, Running],
     *,
     descending: bool = False,
+    carry_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add each measure, taken over the rows of the same key that come strictly before this one in `order`.
 
     `order` must start with an integer that few rows of a key share: a commit version, a sequence number
-    or `POSITION`. Keys must not be null; with no keys, all rows form one sequence. `rows` is read twice.
+    or `POSITION`. Keys must not be null; with no keys, all rows form one sequence. `rows` is read twice, unless
+    `carry_from` names cheaper rows that lie in the same blocks and give each the same measures.
     """
     direction = F.desc if descending else F.asc
     earlier = (Window.unboundedPreceding, -1)
@@ -87,7 +89,8 @@ def with_preceding(
 
     blocked = with_block(rows, order[0])
     carries = (
-        blocked.groupBy(*keys, BLOCK)
+        (blocked if carry_from is None else with_block(carry_from, order[0]))
+        .groupBy(*keys, BLOCK)
         .agg(*summary)
         .withColumns(carried)
         .dropna(how="all", subset=list(carried))

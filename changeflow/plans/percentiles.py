@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.plans.ordered import BLOCK, POSITION, with_block, with_position
+from changeflow.plans.ordered import BLOCK, POSITION, Running, with_block, with_position
 
 
 def sorted_histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight: Column) -> DataFrame:
@@ -16,10 +16,13 @@ def sorted_histogram(rows: DataFrame, keys: Sequence[str], value: Column, weight
     return with_position(counts, [*keys, "value"])
 
 
-def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    histogram: DataFrame, keys: Sequence[str], percents: Mapping[str, int], **totals: Running
+) -> DataFrame:
     """Per key and name, the value at place ceil(percent * n / 100) among the n of a `sorted_histogram`.
 
-    Block totals tell which blocks hold those places; only these few are looked into.
+    Block totals tell which blocks hold those places; only these few are looked into. `totals` are further
+    measures of each key's whole histogram, which come with the block totals at no extra pass.
     """
     places = {name: F.expr(f"(_size * {percent:d} + 99) div 100") for name, percent in percents.items()}
 
@@ -30,7 +33,8 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mappi
     group = Window.partitionBy(*keys)
     wanted_blocks = (
         blocked.groupBy(*keys, BLOCK)
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), *(each.aggregate(each.value).alias(name) for name, each in totals.items()))
+        .withColumns({name: each.aggregate(name).over(group) for name, each in totals.items()})
         .withColumn("_before", F.sum("weight").over(group.orderBy(BLOCK)) - F.col("weight"))
         .withColumn("_size", F.sum("weight").over(group))
         .where(F.exists(F.array(*places.values()), spans))
@@ -40,6 +44,6 @@ def exact_percentiles(histogram: DataFrame, keys: Sequence[str], percents: Mappi
     return (
         blocked.join(wanted_blocks, [*keys, BLOCK])
         .withColumn("_before", F.col("_before") + F.sum("weight").over(inside) - F.col("weight"))
-        .groupBy(*keys)
+        .groupBy(*keys, *totals)
         .agg(*(F.max(F.when(spans(place), F.col("value"))).alias(name) for name, place in places.items()))
     )

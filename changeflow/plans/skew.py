@@ -15,6 +15,10 @@ from changeflow.plans.settings import BROADCAST_BYTES, HOT_KEY_ROWS, salt_count
 _ROW_OVERHEAD_BYTES = 64
 _COPIES_PER_CHUNK = 10_000
 
+# The frequent-items sketch has this many counters for each salt, up to the most that Spark allows.
+_COUNTERS_PER_SALT = 16
+_MAX_COUNTERS = 1_000_000
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's least row by `order`. It is an aggregate, so a task sends on one row per key."""
@@ -33,7 +37,7 @@ def salted_join(
 ) -> DataFrame:
     """Join many rows per key with a few per key, splitting each hot key in proportion to its rows.
 
-    The keys of `rows` are counted at once; if none is hot, this is a plain join. Otherwise a hot key's rows
+    The keys of `rows` are sketched at once; if none is hot, this is a plain join. Otherwise a hot key's rows
     get a salt from their `spread_by` columns and their input partition, which tells exact copies apart and
     is the same when a task is retried. `how` is `inner`, `left`, `left_semi` or `left_anti`.
     """
@@ -86,13 +90,16 @@ def sort_with_copies(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def _hot_keys(key_hashes: DataFrame) -> DataFrame | None:
     """The number of `_salts` for the hash of each hot key; None if no key is hot.
 
-    There are at most `salt_count` of them, which bounds the broadcast. Any key beyond those has less than a
-    quarter of an average partition and needs no splitting.
+    A key is hot from a quarter of an average partition on. So there are at most `salt_count` of them, which bounds
+    the broadcast, and a frequent-items sketch finds them without shuffling the keys.
     """
     spark = key_hashes.sparkSession
     salts = salt_count(spark)
-    counts = key_hashes.groupBy("_key_hash").count().where(F.col("count") > HOT_KEY_ROWS.value(spark))
-    heaviest = dict(counts.orderBy(F.desc("count")).take(salts))
+    counters = min(_COUNTERS_PER_SALT * salts, _MAX_COUNTERS)
+    sketch = F.call_function("approx_top_k", F.col("_key_hash"), F.lit(min(salts, counters)), F.lit(counters))
+    rows, frequent = key_hashes.agg(F.count("*"), sketch).first()
+    least = max(HOT_KEY_ROWS.value(spark), rows / salts)
+    heaviest = {key_hash: count for key_hash, count in frequent if count > least}
     if not heaviest:
         return None
     rows_per_salt = sum(heaviest.values()) / salts

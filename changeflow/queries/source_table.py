@@ -27,9 +27,8 @@ def insert_signals(spark: SparkSession, folder: str) -> DataFrame:
     fleet = Fleet(spark, folder)
     requests = fleet.read("change_requests").where(mutations.asks_for("insert"))
     mutation = mutations.insert_rows(fleet.read("vehicle_signals"), requests, SIGNALS, NEXT_COMMIT)
-    table, changes, _ = write_mutation(mutation, f"{scratch_folder(spark)}/commit")
-    marked = mutations.with_merge_action(table, changes, SIGNALS)
-    return marked.select(*SIGNALS.columns, (F.col("merge_action") == "inserted").alias("inserted"))
+    table = write_mutation(mutation, f"{scratch_folder(spark)}/commit").table
+    return table.select(*SIGNALS.columns, (F.col("merge_action") == "inserted").alias("inserted"))
 
 
 def update_signals(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,8 +43,7 @@ def upsert_signals(spark: SparkSession, folder: str) -> DataFrame:
     """The source table after merging each key's latest usable request, with what happened to each row."""
     fleet = Fleet(spark, folder)
     mutation = mutations.upsert_rows(fleet.read("vehicle_signals"), fleet.read("change_requests"), SIGNALS, NEXT_COMMIT)
-    table, changes, _ = write_mutation(mutation, f"{scratch_folder(spark)}/commit")
-    return mutations.with_merge_action(table, changes, SIGNALS)
+    return write_mutation(mutation, f"{scratch_folder(spark)}/commit").table
 
 
 def derive_changes(spark: SparkSession, folder: str) -> DataFrame:
