@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.contract import Contract
+from changeflow.jobs.acceptance import run_acceptance
 from changeflow.jobs.chain import run_chain
-from changeflow.jobs.evidence import Deployment, collect_evidence
-from changeflow.jobs.sending import replay_requested, send_probe
+from changeflow.jobs.evidence import Deployment, RunRefused, Verifier
+from changeflow.jobs.sending import replay_requested, replay_supplied, send_probe
 from changeflow.jobs.setup import SetupRefused, prepare_source
 from changeflow.jobs.tables import drive_table, history_feed
+from changeflow.operators.proofs import PASSED
 from changeflow.queries.catalog import all_queries
 from changeflow.queries.fleet import PROBE_VALUES, SIGNALS
 from changeflow.session import build_session
@@ -96,6 +98,20 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     _show_counts(replay_requested(requests, audit, options.contract, options.sink), "status")
 
 
+def _resend(spark: SparkSession, options: Namespace) -> None:
+    """Validate the `body` of each row of a table, such as corrected dead letters, and send the valid ones."""
+    answers = replay_supplied(spark.read.parquet(options.envelopes).select("body"), options.contract, options.sink)
+    _show_counts(answers.select(F.coalesce("reason", "status").alias("outcome")), "outcome")
+
+
+def _accept(spark: SparkSession, options: Namespace) -> None:
+    """Put requests through a new deployment, with a restart and a replay, and prove every change."""
+    verdicts = run_acceptance(spark.read.parquet(options.requests), options.contract, options.table, options.output)
+    _show_counts(verdicts, "verdict")
+    if not verdicts.where(F.col("verdict") != PASSED).isEmpty():
+        raise SystemExit(f"some changes were not proven; see {options.output}/evidence")
+
+
 def _chain(spark: SparkSession, options: Namespace) -> None:
     """Publish, receive and reconcile a change feed in one run."""
     report = run_chain(spark, options.contract, options.source, options.output)
@@ -103,8 +119,10 @@ def _chain(spark: SparkSession, options: Namespace) -> None:
 
 
 def _verify(spark: SparkSession, options: Namespace) -> None:
-    """Run the acceptance proofs and write their evidence."""
+    """Run the acceptance proofs and write their evidence as a new run in the output folder."""
+    places = (options.audit, options.telemetry, options.deliveries, options.restarts, options.replays)
     deployment = Deployment(
+        target=json.dumps([options.source.path, options.source.table, *places]),
         feed=read_changes(spark, options.source, options.contract),
         deliveries=_optional(spark, options.deliveries, schemas.DELIVERIES),
         audit=AuditStore(spark, options.audit, options.contract).read(),
@@ -112,10 +130,14 @@ def _verify(spark: SparkSession, options: Namespace) -> None:
         restarts=_optional(spark, options.restarts, schemas.RESTARTS),
         replays=_optional(spark, options.replays, schemas.REPLAY_REQUESTS),
     )
-    summary = collect_evidence(deployment, options.contract, options.output)
+    try:
+        run = Verifier(spark, options.contract, options.output).verify(deployment, options.resume, options.abandon)
+    except RunRefused as refusal:
+        raise SystemExit(str(refusal)) from refusal
+    summary = run.summary()
     summary.orderBy("check_name").show()
     if not summary.where(~F.col("passed")).isEmpty():
-        raise SystemExit(f"some proofs failed; their rows are in {options.output}")
+        raise SystemExit(f"some proofs failed; their rows are in {run.folder.path}")
 
 
 def _optional(spark: SparkSession, path: str | None, schema: str) -> DataFrame:
@@ -170,8 +192,13 @@ def _parser() -> ArgumentParser:
         stream.add_argument("--trigger", default=DEFAULT_TRIGGER, help=f"an interval, or {AVAILABLE_NOW}")
 
     command(_replay, "requests", "audit", "sink")
+    command(_resend, "envelopes", "sink")
+    command(_accept, "table", "requests", "output")
     command(_chain, "source", "output")
     verify = command(_verify, "source", "audit", "telemetry", "output")
     for name in ("deliveries", "restarts", "replays"):
         verify.add_argument(f"--{name}")
+    stopped = verify.add_mutually_exclusive_group()
+    stopped.add_argument("--resume", action="store_true", help="finish the stopped run, if its inputs are unchanged")
+    stopped.add_argument("--abandon", action="store_true", help="leave a stopped run as it is and start a new one")
     return parser

@@ -23,10 +23,11 @@ def run_chain(spark: SparkSession, contract: Contract, source: Endpoint, folder:
 
     Messages, tables and checkpoints are kept in `folder`. A later run handles only what has landed since.
     """
-    sink = Endpoint(f"{folder}/messages")
-    publish_stream(spark, contract, source, sink, f"{folder}/checkpoints/publisher", AVAILABLE_NOW).awaitTermination()
+    feed, sink = source.in_batches(spark), Endpoint(f"{folder}/messages")
+    publish_stream(spark, contract, feed, sink, f"{folder}/checkpoints/publisher", AVAILABLE_NOW).awaitTermination()
     receiver = Receiver(spark, contract, ReceiverLocations.under(folder))
-    receiver.catch_up(subscribe(spark, sink.using_all_cores(spark), streaming=True), f"{folder}/checkpoints/receiver")
+    messages = subscribe(spark, sink.using_all_cores(spark).in_batches(spark), streaming=True)
+    receiver.catch_up(messages, f"{folder}/checkpoints/receiver")
     return account_for_messages(read_changes(spark, source, contract), receiver, contract)
 
 

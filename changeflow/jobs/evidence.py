@@ -1,9 +1,13 @@
-"""Run the acceptance proofs and keep their rows as evidence. A stopped run resumes where it left off."""
+"""Run the acceptance proofs and keep their rows as evidence, each run in a folder of its own."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import json
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +15,20 @@ from pyspark.sql import functions as F
 
 from changeflow.contract import Contract
 from changeflow.operators.credentials import all_bodies, scan_secrets
-from changeflow.operators.proofs import check_replay, check_restart, evidence_summary, verify_changes
+from changeflow.operators.proofs import SUMMARY, check_replay, check_restart, evidence_summary, verify_changes
 from changeflow.session import run_together
-from changeflow.sources.folders import Folder, write_json_once, write_once
+from changeflow.sources.folders import Folder, FolderSeries, drafting, write_json_once, write_table, write_together
+
+Proof = Callable[[], Mapping[str, DataFrame]]
+
+_STATE, _SUMMARY, _PROOFS = "run.json", "summary.json", "proofs"
 
 
 @dataclass(frozen=True)
 class Deployment:
-    """What a deployment leaves behind for the proofs to examine."""
+    """What a deployment leaves behind for the proofs to examine. `target` says where those tables are."""
 
+    target: str
     feed: DataFrame
     deliveries: DataFrame
     audit: DataFrame
@@ -27,31 +36,117 @@ class Deployment:
     restarts: DataFrame
     replays: DataFrame
 
+    def fingerprint(self) -> str:
+        """A digest of the names of the tables' files, which changes when rows land."""
+        tables = (self.feed, self.deliveries, self.audit, self.telemetry, self.restarts, self.replays)
+        return hashlib.sha256(json.dumps([sorted(table.inputFiles()) for table in tables]).encode()).hexdigest()
+
+
+class RunRefused(RuntimeError):
+    """The evidence folder's saved state rules the call out. Nothing was changed."""
+
+    def __init__(self, reason: str, folder: str) -> None:
+        super().__init__(f"{reason} in {folder}")
+        self.reason = reason
+
+
+@dataclass(frozen=True)
+class ProofRun:
+    """The saved state and evidence of one run."""
+
+    folder: Folder
+    contract: Contract
+
+    @property
+    def state(self) -> dict[str, str]:
+        """The `run_id`, the `target` and `table`, the `fingerprint` of the inputs and `started_at`."""
+        return json.loads(self.folder.read_text(_STATE))
+
+    @property
+    def is_finished(self) -> bool:
+        """Whether all proofs and their summary are saved."""
+        return (self.folder / _SUMMARY).exists()
+
+    def summary(self) -> DataFrame:
+        """The saved summary or, for a run that stopped, that of the proofs which it has saved."""
+        spark, proofs = self.folder.spark, self.folder / _PROOFS
+        if self.is_finished:
+            return spark.read.schema(SUMMARY).json((self.folder / _SUMMARY).path)
+        tables = {name: proofs / proof / name for proof in proofs.names("[a-z]*") for name in (proofs / proof).names("[a-z]*")}
+        return evidence_summary(spark, self.contract, **{name: spark.read.parquet(at.path) for name, at in tables.items()})
+
+
+class Verifier:
+    """Proves deployments into one evidence folder. Earlier runs are never changed and never stand in for a new one."""
+
+    def __init__(self, spark: SparkSession, contract: Contract, folder: str) -> None:
+        self._spark, self._contract = spark, contract
+        self._root = Folder(spark, folder)
+        self._runs = FolderSeries(self._root, "run")
+
+    def verify(self, deployment: Deployment, resume: bool = False, abandon: bool = False) -> ProofRun:
+        """Run all proofs under a new run id or, with `resume`, those that the stopped run has not saved.
+
+        Raises `RunRefused` with `unfinished_run` if a stopped run is neither resumed nor, with `abandon`, left as it
+        is. Resuming is refused with `nothing_to_resume`, with `other_target`, and with `changed_inputs` if rows have
+        landed since the run began, for its saved proofs have not seen them.
+        """
+        run = self._resume(deployment) if resume else self._start(deployment, abandon)
+        run_together(self._spark, *(partial(self.prove, run, *proof) for proof in self._proofs(deployment).items()))
+        write_json_once(run.summary(), (run.folder / _SUMMARY).path)
+        return run
+
+    def prove(self, run: ProofRun, name: str, proof: Proof) -> None:
+        """Save the tables of one proof, all or none, unless the run has them."""
+        saved = run.folder / _PROOFS / name
+        if not saved.exists():
+            write_together(proof(), saved.path)
+
+    def latest_run(self) -> ProofRun | None:
+        """The run that began last, finished or not."""
+        count = self._runs.next_number()
+        return ProofRun(self._runs[count - 1], self._contract) if count else None
+
+    def _start(self, deployment: Deployment, abandon: bool) -> ProofRun:
+        number = self._runs.next_number()
+        if number and not abandon and not ProofRun(self._runs[number - 1], self._contract).is_finished:
+            raise RunRefused("unfinished_run", self._root.path)
+        state = {
+            "run_id": uuid.uuid4().hex,
+            "started_at": datetime.now(UTC).isoformat(),
+            "target": deployment.target,
+            "table": self._contract.audit_prefix,
+            "fingerprint": deployment.fingerprint(),
+        }
+        with drafting(self._root) as draft:
+            draft.write_bytes(_STATE, json.dumps(state).encode())
+            if not draft.publish(self._runs[number]):
+                raise RunRefused("unfinished_run", self._root.path)
+        return ProofRun(self._runs[number], self._contract)
+
+    def _resume(self, deployment: Deployment) -> ProofRun:
+        run = self.latest_run()
+        if run is None or run.is_finished:
+            raise RunRefused("nothing_to_resume", self._root.path)
+        state = run.state
+        if (state["target"], state["table"]) != (deployment.target, self._contract.audit_prefix):
+            raise RunRefused("other_target", self._root.path)
+        if state["fingerprint"] != deployment.fingerprint():
+            raise RunRefused("changed_inputs", self._root.path)
+        return run
+
+    def _proofs(self, deployment: Deployment) -> dict[str, Proof]:
+        contract, feed, audit, telemetry = self._contract, deployment.feed, deployment.audit, deployment.telemetry
+        bodies = all_bodies(deployment.deliveries, audit)
+        scanned = bodies.groupBy("source_table").agg(F.count("*").alias("body_count"))
+        return {
+            "changes": lambda: {"changes": verify_changes(feed, audit, telemetry, contract)},
+            "restarts": lambda: {"restarts": check_restart(deployment.restarts, feed, audit, telemetry, contract)},
+            "replays": lambda: {"replays": check_replay(deployment.replays, audit, telemetry, contract)},
+            "secrets": lambda: {"secrets": scan_secrets(bodies, "body"), "scanned": scanned},
+        }
+
 
 def prove_changes(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract, path: str) -> DataFrame:
-    """Write the verdict on every event to `path` unless an earlier run has, and return the written verdicts."""
-    return _kept(feed.sparkSession, path, lambda: verify_changes(feed, audit, telemetry, contract))
-
-
-def collect_evidence(deployment: Deployment, contract: Contract, folder: str) -> DataFrame:
-    """Run each proof that `folder` does not hold yet, write `summary.json` beside them, and return the summary."""
-    spark = deployment.feed.sparkSession
-    feed, audit, telemetry = deployment.feed, deployment.audit, deployment.telemetry
-    bodies = all_bodies(deployment.deliveries, audit)
-    proofs = {
-        "changes": lambda: verify_changes(feed, audit, telemetry, contract),
-        "restarts": lambda: check_restart(deployment.restarts, feed, audit, telemetry, contract),
-        "replays": lambda: check_replay(deployment.replays, audit, telemetry, contract),
-        "scanned": lambda: bodies.groupBy("source_table").agg(F.count("*").alias("body_count")),
-        "secrets": lambda: scan_secrets(bodies, "body"),
-    }
-    results = run_together(spark, *(partial(_kept, spark, f"{folder}/{name}", proof) for name, proof in proofs.items()))
-    summary = evidence_summary(*results, contract)
-    write_json_once(summary, f"{folder}/summary.json")
-    return spark.read.schema(summary.schema).json(f"{folder}/summary.json")
-
-
-def _kept(spark: SparkSession, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    if not Folder(spark, path).exists():
-        write_once(compute(), path)
-    return spark.read.parquet(path)
+    """Write the verdict on every event to the new folder `path`, and return the written verdicts."""
+    return write_table(verify_changes(feed, audit, telemetry, contract), path)

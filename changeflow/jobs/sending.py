@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.contract import FEED_TYPE, FEED_VERSION, INSERT, PROBE_COMMIT, PROBE_KEY, Commit, Contract
+from changeflow.functions.checks import first_true
+from changeflow.functions.compact_json import compact_ascii
 from changeflow.functions.text import folder_name
 from changeflow.functions.times import instant
 from changeflow.functions.wire import wire_time
@@ -16,6 +18,7 @@ from changeflow.operators.envelopes import build_envelopes, change_messages, enc
 from changeflow.operators.feed import as_changes, drop_copies, with_plain_names
 from changeflow.operators.ordering import assign_sink_positions
 from changeflow.operators.routing import route_subscriptions
+from changeflow.operators.validation import judge_bodies
 from changeflow.plans.reuse import materialize
 from changeflow.sources.endpoints import Endpoint, publish_batch
 from changeflow.sources.folders import write_filed, write_json_once
@@ -60,6 +63,29 @@ def replay_requested(requests: DataFrame, audit: DataFrame, contract: Contract,
     return answers
 
 
+def replay_supplied(envelopes: DataFrame, contract: Contract, sink: Endpoint) -> DataFrame:
+    """Validate each supplied `body`, such as a corrected dead letter, and send the valid ones under their own key.
+
+    Returns the other columns with a `status`: `replayed`, with `event_id`, `key` and `value`, or `invalid`, with the
+    `reason`. A message is its envelope in compact ASCII; repeats are sent again.
+    """
+    valid = F.col("reason").isNull()
+    answers = materialize(
+        judge_bodies(envelopes.drop("reason", "event_id"), contract)
+        .withColumns(
+            {
+                "status": first_true({"replayed": valid}, "invalid"),
+                "event_id": F.when(valid, F.col("envelope.event_id")),
+                "key": F.when(valid, F.col("envelope.primary_key")),
+                "value": compact_ascii(F.when(valid, F.col("body").cast("string")), F.col("envelope")),
+            }
+        )
+        .drop("body", "envelope")
+    )
+    publish_batch(answers.where(valid), sink)
+    return answers
+
+
 def redrive_abandoned(
     deliveries: DataFrame, telemetry: DataFrame, audit: DataFrame, contract: Contract, sink: Endpoint
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from changeflow.functions.checks import first_true
 from changeflow.functions.identity import audit_path, is_record, record_folder, record_id
 from changeflow.functions.text import folder_name
 from changeflow.operators.audit import records_of_days, table_records
+from changeflow.operators.deliveries import refusal_reasons
 from changeflow.operators.envelopes import change_messages
 from changeflow.operators.feed import drop_copies, filter_publishable, with_event_id
 from changeflow.operators.fingerprints import screen_events, summarise_store
@@ -53,8 +54,9 @@ def compact_store(audit: DataFrame, contract: Contract, output: str) -> DataFram
 
 def export_day(audit: DataFrame, contract: Contract, day: date, root: str) -> DataFrame:
     """Write one day's records as a file each below `root`, then read the day's files back and validate them."""
-    write_event_files(records_of_days(table_records(audit, contract), contract, day, day), root)
-    files = read_event_files(audit.sparkSession, root, [contract.day_folder(day)])
+    records = records_of_days(table_records(audit, contract), contract, day, day)
+    write_event_files(records, root)
+    files = read_event_files(records, root, [contract.day_folder(day)])
     return judge_bodies(files, contract).select(
         "audit_path",
         record_id(F.col("audit_path")).alias("event_id"),
@@ -88,18 +90,13 @@ def repair_store(feed: DataFrame, contract: Contract, receiver: Receiver, sink:
     placed = events.withColumn("audit_path", audit_path(contract, F.col("event_id"), F.col(FEED_TIME)))
     absent = materialize(placed.join(receiver.store.read().select("audit_path"), "audit_path", "left_anti"))
     publish_batch(change_messages(absent, contract), sink)
-    receiver.catch_up(subscribe(feed.sparkSession, sink, streaming=True), checkpoint)
+    receiver.catch_up(subscribe(feed.sparkSession, sink.in_batches(feed.sparkSession), streaming=True), checkpoint)
 
-    refusals = (
-        receiver.dead_letters()
-        .groupBy(F.get_json_object(F.col("body").cast("string"), "$.event_id").alias("event_id"))
-        .agg(F.max_by("reason", "enqueued_time").alias("refusal"))
-    )
     stored = F.col("body").isNotNull()
     outcomes = materialize(
         absent.select("event_id", "audit_path")
         .join(receiver.store.read().select("audit_path", "body"), "audit_path", "left")
-        .join(refusals, "event_id", "left")
+        .join(refusal_reasons(receiver.dead_letters()), "event_id", "left")
         .select(
             "event_id",
             "audit_path",

@@ -1,15 +1,15 @@
-"""What the deliveries say about the broker: backlog, gaps, key placement and the causes of repeats."""
+"""What the deliveries say about the broker: backlog, peak load, gaps, key placement and the causes of repeats."""
 
 from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.checks import any_true, differs, first_true, holds
-from changeflow.functions.times import add_seconds, elapsed_ms, instant, utc_date
-from changeflow.operators.deliveries import ARRIVAL_ORDER, BROKER_POSITION, positioned_deliveries
+from changeflow.functions.times import add_seconds, elapsed_ms, instant, period_number, utc_date
+from changeflow.operators.deliveries import ARRIVAL_ORDER, BROKER_POSITION, positioned_deliveries, with_delivery_metadata
 from changeflow.operators.telemetry import REJECTED, positioned_events
 from changeflow.plans.ordered import highest, with_preceding
 from changeflow.plans.reuse import materialize
@@ -43,6 +43,43 @@ def consumer_lag(
     )
 
 
+def peak_load(deliveries: DataFrame) -> DataFrame:
+    """Total and peak messages and bytes per second, for each partition and for the whole `broker`.
+
+    A position that was handed over twice is one message. A delivery without a partition counts for the broker only.
+    """
+    partition, second = F.col("partition_id"), F.col("second")
+    sized = with_delivery_metadata(deliveries).select(
+        "partition_id",
+        *ARRIVAL_ORDER,
+        F.when(partition.isNull(), F.col("delivery_id")).alias("unplaced"),
+        F.coalesce(F.octet_length("body"), F.lit(0)).alias("bytes"),
+    )
+    per_second = (
+        first_per_key(sized, [*BROKER_POSITION, "unplaced"], ARRIVAL_ORDER)
+        .withColumn("second", period_number("enqueued_time", 1))
+        .groupingSets([["second", "partition_id"], ["second"]], "second", "partition_id")
+        .agg(
+            first_true({"broker": F.grouping("partition_id") == 1}, "partition").alias("load_scope"),
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+        )
+        .where(partition.isNotNull() | (F.col("load_scope") == "broker"))
+    )
+
+    def peak(name: str) -> tuple[Column, Column]:
+        earliest = F.timestamp_seconds(F.min_by(second, F.struct(falling(name), second)))
+        return F.max(name).alias(f"peak_{name}"), earliest.alias(f"peak_{name}_at")
+
+    return per_second.groupBy("load_scope", F.coalesce(partition, F.lit("all")).alias("partition_id")).agg(
+        F.sum("messages").alias("message_count"),
+        F.sum("bytes").alias("byte_count"),
+        F.count("*").alias("active_seconds"),
+        *peak("messages"),
+        *peak("bytes"),
+    )
+
+
 def find_sequence_gaps(deliveries: DataFrame, telemetry: DataFrame) -> DataFrame:
     """Each run of sequence numbers that is absent between two deliveries, and how many the receiver saw."""
     sequence, landed = F.col("sequence_number"), F.col("landed")

@@ -19,6 +19,7 @@ from changeflow.operators.telemetry import processings
 RECORD_SECONDS = 300
 TELEMETRY_SECONDS = 600
 
+FACTS = "event_id string, day string, commit_timestamp timestamp, seen_at timestamp"
 WAITS = "event_id string, awaited string, commit_timestamp timestamp, deadline timestamp"
 ALERTS = "event_id string, commit_timestamp timestamp, record_overdue boolean, telemetry_overdue boolean"
 
@@ -40,18 +41,22 @@ def deadline_facts(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, cont
     return expected.unionByName(stored, allowMissingColumns=True).unionByName(logged, allowMissingColumns=True)
 
 
+def earliest_facts(facts: DataFrame) -> DataFrame:
+    """One fact per event and day, with the earliest of each time. Nothing else decides a deadline."""
+    return facts.groupBy("event_id", "day").agg(*(F.min(time).alias(time) for time in ("commit_timestamp", "seen_at")))
+
+
 def match_evidence(facts: DataFrame) -> DataFrame:
     """Per event and `awaited` thing, `record` or `telemetry`: the `deadline`, and whether it was `met`.
 
-    An aggregate instead of a join keeps one row of state per wait, whichever side lands first or how often.
+    An aggregate instead of a join gives one row per wait, however often either side has landed.
     """
     for_record = F.col("day").isNotNull()
     deadline = F.when(for_record, add_seconds("commit_timestamp", RECORD_SECONDS)).otherwise(
         add_seconds("commit_timestamp", TELEMETRY_SECONDS)
     )
     return (
-        facts.groupBy("event_id", "day")
-        .agg(F.min("commit_timestamp").alias("commit_timestamp"), F.min("seen_at").alias("seen_at"))
+        earliest_facts(facts)
         .where(F.col("commit_timestamp").isNotNull())
         .select(
             "event_id",

@@ -15,7 +15,7 @@ from changeflow.functions.text import is_blank
 from changeflow.functions.times import utc_date
 from changeflow.operators.validation import judge_bodies
 from changeflow.plans.reuse import computed_once
-from changeflow.plans.skew import first_per_key
+from changeflow.plans.skew import first_per_key, lookup
 
 # Broker offsets are text, so they play no part in the order.
 ARRIVAL_ORDER = ("enqueued_time", "sequence_number", "delivery_id")
@@ -66,6 +66,17 @@ def quarantine(screened: DataFrame) -> DataFrame:
     )
 
 
+def refusal_reasons(dead_letters: DataFrame) -> DataFrame:
+    """For each `event_id` that a rejected body names, the reason of its latest `refusal`."""
+    named = F.get_json_object(F.col("body").cast("string"), "$.event_id").alias("event_id")
+    return dead_letters.groupBy(named).agg(F.max_by("reason", "enqueued_time").alias("refusal"))
+
+
+def only_deliveries(deliveries: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The deliveries whose id is among those `chosen`. Unless the ids are too many to broadcast, no body moves."""
+    return lookup(deliveries, chosen.select("delivery_id"), ["delivery_id"], ["delivery_id"], "left_semi")
+
+
 def first_arrivals(accepted: DataFrame, key: str, *columns: Column | str) -> DataFrame:
     """The arrival order and the given columns of the earliest delivery for each value of `key`."""
     return first_per_key(accepted.select(key, *ARRIVAL_ORDER, *columns), [key], ARRIVAL_ORDER)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.contract import INSERT, POSTIMAGE, PREIMAGE, Contract
@@ -12,7 +12,7 @@ from changeflow.functions.checks import first_true, holds, or_zero
 from changeflow.functions.times import HOUR, add_seconds, cut_to_millis, elapsed_ms, period_number
 from changeflow.operators.audit import table_records
 from changeflow.operators.decoding import parse_envelopes
-from changeflow.operators.feed import distinct_events
+from changeflow.operators.feed import distinct_events, filter_publishable, with_plain_names
 from changeflow.operators.reconcile import content_differences, placement_faults
 from changeflow.operators.telemetry import processings, property_errors
 from changeflow.plans.ordered import POSITION, lowest, total, with_position, with_preceding
@@ -23,6 +23,11 @@ PASSED = "passed"
 # How long after a restart the receiver is watched for reprocessing.
 WATCH_SECONDS = 60
 
+SUMMARY = (
+    "check_name string, checked_count bigint, failed_count bigint, passed boolean, duplicate_observations bigint, "
+    "mean_latency_ms double, max_latency_ms double"
+)
+
 
 def verify_changes(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, contract: Contract) -> DataFrame:
     """Give each event the `verdict` `passed`, with its latency, or else the first proof that it fails.
@@ -31,12 +36,14 @@ def verify_changes(feed: DataFrame, audit: DataFrame, telemetry: DataFrame, cont
     with the right content; its pre-image has none; it has telemetry, all complete, from after its commit.
     """
     is_insert, is_update = F.col("change_type") == INSERT, F.col("change_type") == POSTIMAGE
+    # Copies cannot change a least time, so the carry needs neither a second deduplication nor the payload.
     events = with_preceding(
         distinct_events(feed, contract).withColumn("_is_insert", is_insert),
         [contract.key],
         ["commit_version", "_is_insert"],
         {"_higher_insert_at": lowest(F.when(is_insert, F.col("commit_timestamp")))},
         descending=True,
+        carry_from=with_plain_names(filter_publishable(feed, contract)),
     )
     logged = (
         processings(telemetry)
@@ -130,28 +137,26 @@ def check_replay(requests: DataFrame, audit: DataFrame, telemetry: DataFrame, co
     )
 
 
-def evidence_summary(
-    changes: DataFrame,
-    restarts: DataFrame,
-    replays: DataFrame,
-    scanned: DataFrame,
-    secrets: DataFrame,
-    contract: Contract,
-) -> DataFrame:
-    """Roll the proofs up into one row per change type, `restart`, `replay`, `secrets` and `overall`.
+def evidence_summary(spark: SparkSession, contract: Contract, **proofs: DataFrame) -> DataFrame:
+    """Roll proofs up into one row per change type, `restart`, `replay`, `secrets` and `overall`.
 
-    `scanned` has the `body_count` in which the `secrets` were found. A check that had nothing to do passes.
+    The proofs are any of `changes`, `restarts`, `replays`, `secrets`, and `scanned`, which has the `body_count` in
+    which the secrets were found. A check that had nothing to do passes.
     """
     name = F.col("check_name")
     verdict = (F.lit(1).alias("checked"), (F.col("verdict") != PASSED).cast("int").alias("failed"))
-    names = F.lit([*contract.publishable, "restart", "replay", "secrets"])
+    contributions = {
+        "changes": (F.col("change_type").alias("check_name"), *verdict, "latency_ms"),
+        "restarts": (F.lit("restart").alias("check_name"), *verdict, "duplicate_count"),
+        "replays": (F.lit("replay").alias("check_name"), *verdict, "duplicate_count"),
+        "scanned": (F.lit("secrets").alias("check_name"), F.col("body_count").alias("checked")),
+        "secrets": (F.lit("secrets").alias("check_name"), F.lit(1).alias("failed")),
+    }
+    names = F.explode(F.lit([*contract.publishable, "restart", "replay", "secrets"])).alias("check_name")
+    counts = (F.lit(0).alias(count) for count in ("checked", "failed", "duplicate_count"))
     parts = [
-        changes.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("check_name")),
-        changes.select(F.col("change_type").alias("check_name"), *verdict, "latency_ms"),
-        restarts.select(F.lit("restart").alias("check_name"), *verdict, "duplicate_count"),
-        replays.select(F.lit("replay").alias("check_name"), *verdict, "duplicate_count"),
-        scanned.select(F.lit("secrets").alias("check_name"), F.col("body_count").alias("checked")),
-        secrets.select(F.lit("secrets").alias("check_name"), F.lit(1).alias("failed")),
+        spark.range(1, numPartitions=1).select(names, *counts, F.lit(None).cast("double").alias("latency_ms")),
+        *(rows.select(*contributions[proof]) for proof, rows in proofs.items()),
     ]
     failed, is_change = or_zero(F.sum("failed")), name.isin(*contract.publishable)
     return (

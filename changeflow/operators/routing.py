@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,14 +22,11 @@ def route_subscriptions(
     number of matching rules, `rule_count`, and their `first_rule_id`.
     """
     identity = [contract.key, FEED_VERSION, FEED_TYPE]
-    types = F.when(F.col("change_type").isNull(), F.lit(list(STATE_CHANGES))).otherwise(F.array("change_type"))
-    by_type = rules.select(F.explode(types).alias(FEED_TYPE), F.struct(*rules.columns).alias("_rule"))
     changes = drop_copies(feed.where(F.col(FEED_TYPE).isin(*STATE_CHANGES)), contract)
     # Text columns go into the grouping key, since aggregating them would force a sort.
     grouped = [name for name, kind in changes.dtypes if name in identity or kind == "string"]
     return (
-        lookup(changes, by_type, [FEED_TYPE], identity)
-        .where(accepts(F.col("_rule")))
+        with_matching_rule(changes, rules, accepts, identity)
         .groupBy(*grouped, "_rule.subscriber")
         .agg(
             *(F.first(name).alias(name) for name in changes.columns if name not in grouped),
@@ -39,6 +36,15 @@ def route_subscriptions(
     )
 
 
+def with_matching_rule(
+    changes: DataFrame, rules: DataFrame, accepts: Callable[[Column], Column], identity: Sequence[str]
+) -> DataFrame:
+    """Each change once for every `_rule` that matches it. The `identity` columns tell changes apart."""
+    types = F.when(F.col("change_type").isNull(), F.lit(list(STATE_CHANGES))).otherwise(F.array("change_type"))
+    by_type = rules.select(F.explode(types).alias(FEED_TYPE), F.struct(*rules.columns).alias("_rule"))
+    return lookup(changes, by_type, [FEED_TYPE], identity).where(accepts(F.col("_rule")))
+
+
 def equals(value: Column, wanted: Column) -> Column:
     """The value is the wanted one. A null sets no condition."""
     return wanted.isNull() | (value == wanted)

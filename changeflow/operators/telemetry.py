@@ -10,9 +10,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.contract import Contract
 from changeflow.functions.checks import first_true, list_true
-from changeflow.functions.identity import audit_path
 from changeflow.functions.text import is_blank, read_flag, read_integer, read_number
 from changeflow.functions.times import elapsed_ms, instant, read_time
 from changeflow.functions.wire import precise_time
@@ -43,7 +41,8 @@ def build_telemetry(outcomes: DataFrame, clock: Column, storage_error: Column |
     failure = F.lit(None).cast("string") if storage_error is None else storage_error
     positioned = outcomes.where(F.col("partition_id").isNotNull())
     timed = with_receiver_latency(positioned.withColumns({"time_generated": clock, "_storage_error": failure}))
-    return timed.select("time_generated", *_name_and_properties(), "delivery_id")
+    path = F.when(F.col("reason").isNull(), F.col("audit_path")).alias("audit_path")
+    return timed.select("time_generated", *_name_and_properties(), "delivery_id", path)
 
 
 def receiver_events(telemetry: DataFrame, *names: str) -> DataFrame:
@@ -162,13 +161,13 @@ def receiver_health(telemetry: DataFrame) -> DataFrame:
     )
 
 
-def delivery_outcomes(telemetry: DataFrame, dead_letters: DataFrame, contract: Contract) -> DataFrame:
+def delivery_outcomes(telemetry: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """From a receiver's own tables, whether each delivery was `created`, a `duplicate` or `rejected`."""
     stored = processings(telemetry).select(
         "delivery_id",
         first_true({"duplicate": F.col("duplicate")}, "created").alias("outcome"),
         "event_id",
-        audit_path(contract, F.col("event_id"), F.col("commit_timestamp")).alias("audit_path"),
+        "audit_path",
     )
     rejected = dead_letters.select("delivery_id", F.lit("rejected").alias("outcome"), "reason")
     return rejected.unionByName(stored, allowMissingColumns=True)

@@ -27,6 +27,9 @@ HOT_KEY_ROWS = Setting("spark.changeflow.hotKeyRows", 1000)
 # A block of ordered rows spans 2 ** bits consecutive values of the leading order column.
 BLOCK_BITS = Setting("spark.changeflow.blockBits", 13)
 
+# A stream works off a backlog of files in batches of about this size, so that a failure repeats little.
+BATCH_BYTES = Setting("spark.changeflow.batchBytes", 16 << 30)
+
 
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts hot rows are split: enough for every shuffle partition to get a few."""

@@ -7,11 +7,13 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.jobs import tables
 from changeflow.jobs.models import alert_on_readings
 from changeflow.operators import packing, replicas
-from changeflow.queries.fleet import SIGNALS, Fleet
+from changeflow.queries.fleet import CURRENT_COMMIT, SIGNALS, Fleet, rule_accepts
 from changeflow.sources.endpoints import Endpoint, read_messages
 from changeflow.sources.folders import scratch_folder, write_table
+from changeflow.streaming.bridge import QueueBridge
 from changeflow.streaming.dedupe import dedupe_stream
 from changeflow.streaming.mirrors import KeyOrderTracker, Replica, SearchIndex
 from changeflow.streaming.runner import AVAILABLE_NOW
@@ -27,7 +29,7 @@ def upsert_replica_stream(spark: SparkSession, folder: str) -> DataFrame:
     fleet, work = Fleet(spark, folder), scratch_folder(spark)
     replica = Replica(spark, SIGNALS, f"{work}/replica")
     replica.seed(fleet.read("signal_replica"))
-    replica.catch_up(fleet.stream("deliveries", costly=True), f"{work}/checkpoint")
+    fleet.deliver(replica, work)
     return replica.read()
 
 
@@ -50,11 +52,29 @@ def reconcile_replica(spark: SparkSession, folder: str) -> DataFrame:
     return replicas.reconcile_replica(fleet.read("signal_replica"), fleet.read("vehicle_signals"), fleet.feed, SIGNALS)
 
 
+def resync_replica(spark: SparkSession, folder: str) -> DataFrame:
+    """The corrective changes that make the replica agree with the source table, once the feed has done what it can."""
+    fleet = Fleet(spark, folder)
+    replica, table = fleet.read("signal_replica"), fleet.read("vehicle_signals")
+    return tables.resync_replica(replica, fleet.feed, table, SIGNALS, CURRENT_COMMIT, scratch_folder(spark))
+
+
+def bridge_to_queues_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """What each subscriber's queue holds: every matching event once, numbered within its vehicle's session."""
+    fleet, work = Fleet(spark, folder), scratch_folder(spark)
+    rules = fleet.read("subscription_rules")
+    bridge = QueueBridge(SIGNALS, rules, rule_accepts, "vehicle_id", f"{work}/queues", f"{work}/dead_letters")
+    for source in fleet.arrivals(work):
+        bridge.follow(source, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    return bridge.read()
+
+
 def dedupe_event_stream(spark: SparkSession, folder: str) -> DataFrame:
     """How often each event reaches a sink behind a deduplicator that remembers ids for a day."""
-    work, source = scratch_folder(spark), Fleet(spark, folder).source("deliveries", costly=True)
+    work = scratch_folder(spark)
     sink = Endpoint(f"{work}/messages")
-    dedupe_stream(spark, SIGNALS, source, sink, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    for source in Fleet(spark, folder).arrivals(work):
+        dedupe_stream(spark, SIGNALS, source, sink, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
     identity = F.from_json("value", "event_id string, primary_key string, change_type string, commit_version bigint")
     passed = read_messages(spark, sink).select(F.inline(F.array(identity)))
     return passed.groupBy(*passed.columns).agg(F.count("*").alias("emitted_count"))
@@ -64,7 +84,7 @@ def track_key_order_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each accepted delivery labelled an advance, a repeat or stale against its key's highest earlier version."""
     work = scratch_folder(spark)
     tracker = KeyOrderTracker(spark, SIGNALS, f"{work}/order")
-    tracker.catch_up(Fleet(spark, folder).stream("deliveries", costly=True), f"{work}/checkpoint")
+    Fleet(spark, folder).deliver(tracker, work)
     return tracker.read()
 
 
@@ -98,7 +118,7 @@ def signal_dashboard_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of signal values per type over hour-long windows that start every quarter of an hour."""
     work = scratch_folder(spark)
     dashboard = WindowDashboard(spark, SIGNALS, f"{work}/dashboard", group="signal_type", value="signal_value")
-    dashboard.catch_up(Fleet(spark, folder).stream("deliveries", costly=True), f"{work}/checkpoint")
+    Fleet(spark, folder).deliver(dashboard, work)
     return dashboard.read().drop("value_sum")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,10 +10,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from changeflow.contract import Commit, Contract
+from changeflow.jobs.evidence import Deployment
 from changeflow.operators.deliveries import accepted_deliveries, screen_deliveries
 from changeflow.operators.routing import equals, starts_with, within
 from changeflow.sources import schemas
-from changeflow.sources.endpoints import Endpoint
+from changeflow.sources.backlog import arrival_slices
+from changeflow.sources.endpoints import Endpoint, read_deliveries
+from changeflow.streaming.runner import Consumer
 
 # The labels and columns that every envelope of the deployment carries.
 SIGNALS = Contract(
@@ -43,9 +47,6 @@ PROBE_VALUES = {"vehicle_id": "connectivity-probe", "signal_type": "connectivity
 CURRENT_COMMIT = Commit(10_000_000, datetime(2026, 3, 16, tzinfo=UTC))
 NEXT_COMMIT = Commit(10_000_001, datetime(2026, 3, 17, tzinfo=UTC))
 
-# A stream works off a large backlog in batches of about this size, so that a failure repeats little.
-BATCH_BYTES = 256 << 30
-
 _READING = "signal_id string, vehicle_id string, signal_type string, signal_value double"
 
 TABLES: dict[str, StructType | str] = {
@@ -76,9 +77,7 @@ class Fleet:
 
     def source(self, name: str, costly: bool = False) -> Endpoint:
         """Where a table lies. `costly` says that each row will be parsed or encoded, so all cores should help."""
-        # Deliveries must be read in arrival order, which their files do not follow, so they are never split up.
-        options = {} if name == "deliveries" else {"maxBytesPerTrigger": str(BATCH_BYTES)}
-        endpoint = Endpoint(f"{self._folder}/{name}.parquet", options=options)
+        endpoint = Endpoint(f"{self._folder}/{name}.parquet").in_batches(self._spark)
         return endpoint.using_all_cores(self._spark) if costly else endpoint
 
     def read(self, name: str, costly: bool = False) -> DataFrame:
@@ -86,9 +85,32 @@ class Fleet:
         return self.source(name, costly).read(self._spark, TABLES[name])
 
     def stream(self, name: str, costly: bool = False) -> DataFrame:
-        """A table as a stream with its declared schema."""
+        """A table as a stream of bounded batches in no particular order, with its declared schema."""
         return self.source(name, costly).read(self._spark, TABLES[name], streaming=True)
 
+    def arrivals(self, work: str) -> Iterator[Endpoint]:
+        """The `arrival_slices` of the deliveries, for streams whose result depends on their order."""
+        source = Endpoint(f"{self._folder}/deliveries.parquet").using_all_cores(self._spark)
+        return arrival_slices(self._spark, source, f"{work}/inbox")
+
+    def deliver(self, consumer: Consumer, work: str) -> None:
+        """Stream all deliveries to a consumer in arrival order, with its checkpoint in the folder `work`."""
+        for source in self.arrivals(work):
+            consumer.catch_up(read_deliveries(self._spark, source, streaming=True), f"{work}/checkpoint")
+
+    @property
+    def deployment(self) -> Deployment:
+        """The tables that the acceptance proofs examine."""
+        return Deployment(
+            target=self._folder,
+            feed=self.feed,
+            deliveries=self.read("deliveries", costly=True),
+            audit=self.read("audit_records", costly=True),
+            telemetry=self.telemetry,
+            restarts=self.read("publisher_restarts"),
+            replays=self.read("replay_requests"),
+        )
+
     @property
     def feed(self) -> DataFrame:
         """The source table's change feed."""

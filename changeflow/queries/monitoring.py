@@ -56,6 +56,11 @@ def consumer_lag(spark: SparkSession, folder: str, report_time: datetime = REPOR
     return broker.consumer_lag(fleet.read("deliveries"), fleet.telemetry, report_time)
 
 
+def size_broker_partitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak messages and bytes per second of each partition and of the whole broker, to choose its capacity."""
+    return broker.peak_load(Fleet(spark, folder).read("deliveries"))
+
+
 def find_sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """The runs of broker positions that never landed, and how many of them the receiver saw anyway."""
     fleet = Fleet(spark, folder)

@@ -90,6 +90,13 @@ def replay_requested_events(spark: SparkSession, folder: str) -> DataFrame:
     return with_message_names(sending.replay_requested(fleet.read("replay_requests"), fleet.audit, SIGNALS, sink))
 
 
+def replay_supplied_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take each delivery's body as an envelope that an operator hands in: send it if it is valid, else say why not."""
+    envelopes = Fleet(spark, folder).read("deliveries", costly=True).select("delivery_id", "body")
+    answers = sending.replay_supplied(envelopes, SIGNALS, Endpoint(f"{scratch_folder(spark)}/messages"))
+    return with_message_names(answers.select("delivery_id", "status", "reason", "event_id", "key", "value"))
+
+
 def redrive_failed_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Send again the valid messages that storage failures kept out of the audit store."""
     fleet, sink = Fleet(spark, folder), Endpoint(f"{scratch_folder(spark)}/messages")

@@ -50,10 +50,11 @@ def daily_capture_counts(spark: SparkSession, folder: str) -> DataFrame:
 def receive_delivery_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Receive the deliveries into a copy of the audit store, and report each as created, duplicate or rejected."""
     fleet, work = Fleet(spark, folder), scratch_folder(spark)
-    locations, source = ReceiverLocations.under(work), fleet.source("deliveries", costly=True)
+    locations = ReceiverLocations.under(work)
     receiver = Receiver(spark, SIGNALS, locations)
     receiver.store.adopt(fleet.audit)
-    receive_stream(spark, SIGNALS, source, locations, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    for source in fleet.arrivals(work):
+        receive_stream(spark, SIGNALS, source, locations, f"{work}/checkpoint", AVAILABLE_NOW).awaitTermination()
     return receiver.outcomes()
 
 

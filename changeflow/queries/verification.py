@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from changeflow.jobs.acceptance import run_acceptance
 from changeflow.jobs.chain import run_chain
-from changeflow.jobs.evidence import Deployment, collect_evidence, prove_changes
+from changeflow.jobs.evidence import Verifier, prove_changes
 from changeflow.operators import credentials, proofs, reconcile
 from changeflow.queries.fleet import SIGNALS, Fleet
 from changeflow.sources.folders import scratch_folder
@@ -86,13 +89,13 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def evidence_summary(spark: SparkSession, folder: str) -> DataFrame:
     """All acceptance proofs rolled up into one verdict, with counts and latency per change type."""
-    fleet = Fleet(spark, folder)
-    deployment = Deployment(
-        feed=fleet.feed,
-        deliveries=fleet.read("deliveries", costly=True),
-        audit=fleet.read("audit_records", costly=True),
-        telemetry=fleet.telemetry,
-        restarts=fleet.read("publisher_restarts"),
-        replays=fleet.read("replay_requests"),
-    )
-    return collect_evidence(deployment, SIGNALS, scratch_folder(spark))
+    return Verifier(spark, SIGNALS, scratch_folder(spark)).verify(Fleet(spark, folder).deployment).summary()
+
+
+def run_acceptance_scenario(spark: SparkSession, folder: str) -> DataFrame:
+    """Put the change requests through a new deployment, with a restart and a replay, and prove each applied one."""
+    schema, requests = f"acceptance_{uuid.uuid4().hex}", Fleet(spark, folder).read("change_requests")
+    try:
+        return run_acceptance(requests, SIGNALS, f"{schema}.{SIGNALS.table}", scratch_folder(spark))
+    finally:
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,13 +37,15 @@ class AuditStore:
         """A stream of the store's objects, each as it is created."""
         return read_appended(self._spark, self._path, schemas.AUDIT_OBJECTS, streaming=True)
 
-    def add(self, objects: DataFrame, write_id: str, paths: DataFrame | None = None) -> DataFrame:
+    def add(
+        self, objects: DataFrame, write_id: str, with_bodies: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Store objects at the paths that are still free, and return those that `write_id` created.
 
-        `paths` may name a cheaper source for the objects' `audit_path` values.
+        `objects` may be mere paths, if `with_bodies` turns the free ones among them into whole objects.
         """
-        extent = (objects if paths is None else paths).withColumns(self._filing)
-        return self._table.add(objects.withColumns(self._filing), write_id, extent)
+        complete = with_bodies and (lambda free: with_bodies(free).withColumns(self._filing))
+        return self._table.add(objects.withColumns(self._filing), write_id, complete)
 
     def adopt(self, objects: DataFrame) -> None:
         """Copy in the objects of an earlier store, whatever their paths and bodies."""

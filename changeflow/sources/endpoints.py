@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from changeflow.contract import Contract
+from changeflow.plans.settings import BATCH_BYTES
 from changeflow.sources import schemas
-from changeflow.sources.folders import Folder
+from changeflow.sources.folders import Folder, drafting
 
 # Formats that need a declared schema; other connectors bring their own.
 FILE_FORMATS = frozenset({"parquet", "orc", "json", "csv"})
@@ -48,6 +49,12 @@ class Endpoint:
         tasks = min(cores, size // _WORTH_A_TASK)
         return replace(self, read_tasks=tasks) if tasks > 1 and size < cores * _SPLIT_BY_SCAN else self
 
+    def in_batches(self, spark: SparkSession) -> Endpoint:
+        """This endpoint, with a stream taking about `BATCH_BYTES` of its files at a time, oldest file first."""
+        if self.format not in FILE_FORMATS or "maxFilesPerTrigger" in self.options:
+            return self
+        return replace(self, options={"maxBytesPerTrigger": str(BATCH_BYTES.value(spark)), **self.options})
+
     def read(self, spark: SparkSession, schema: StructType | str, streaming: bool = False) -> DataFrame:
         """The endpoint's rows, as they are now or as a stream."""
         return self.spread(self.scan(spark, schema, streaming))
@@ -95,6 +102,17 @@ def publish_batch(messages: DataFrame, sink: Endpoint) -> None:
         writer.save()
 
 
+def publish_once(messages: DataFrame, sink: Endpoint, write_id: str) -> None:
+    """Send a stream's batch. A file sink ignores a repeated write id; any other sink gets the batch again."""
+    if sink.table or sink.format not in FILE_FORMATS:
+        publish_batch(messages, sink)
+        return
+    target = Folder(messages.sparkSession, sink.path) / f"write_id={write_id}"
+    with drafting(target.parent) as draft:
+        publish_batch(messages, replace(sink, path=draft.path))
+        draft.publish(target)
+
+
 def read_messages(spark: SparkSession, sink: Endpoint) -> DataFrame:
     """The `key` and `value` of everything that a sink holds."""
     return sink.read(spark, schemas.MESSAGES).select(F.col("key").cast("string"), F.col("value").cast("string"))

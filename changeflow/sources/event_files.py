@@ -33,7 +33,7 @@ def write_event_files(records: DataFrame, root: str) -> int:
     Records whose path cannot be a file's are left out.
     """
     folder = Folder(records.sparkSession, root)
-    files = records.where(matches(F.col("audit_path"), _FILE_PATH)).select("audit_path", "body")
+    files = _exportable(records).select("audit_path", "body")
     with drafting(folder) as draft:
         draft.create()
         root_uri, draft_uri = folder.uri, draft.uri
@@ -41,15 +41,23 @@ def write_event_files(records: DataFrame, root: str) -> int:
         return counts.agg(F.sum("written")).first()[0] or 0
 
 
-def read_event_files(spark: SparkSession, root: str, folders: Sequence[str]) -> DataFrame:
+def read_event_files(written: DataFrame, root: str, folders: Sequence[str]) -> DataFrame:
     """The `audit_path` and the bytes (`body`) of each file in or below the given folders of `root`.
 
-    Folders are listed side by side, and the files found are spread over all tasks to be read.
+    `written` are the records that `write_event_files` has put there. A folder can only be listed by one task, so
+    files are opened by their known names, unless the file system counts others among them.
     """
-    root_uri = Folder(spark, root).uri
-    starts = spark.range(len(folders), numPartitions=max(len(folders), 1))
-    listed = starts.mapInArrow(lambda batches: _list(batches, root_uri, folders), "audit_path string")
-    return _spread(listed).mapInArrow(lambda batches: _read(batches, root_uri), "audit_path string, body binary")
+    spark, paths = written.sparkSession, _exportable(written).select("audit_path")
+    tree = Folder(spark, root)
+    root_uri = tree.uri
+    if sum((tree / folder).file_count() for folder in folders) != paths.count():
+        starts = spark.range(len(folders), numPartitions=max(len(folders), 1))
+        paths = starts.mapInArrow(lambda batches: _list(batches, root_uri, folders), "audit_path string")
+    return _spread(paths).mapInArrow(lambda batches: _read(batches, root_uri), "audit_path string, body binary")
+
+
+def _exportable(records: DataFrame) -> DataFrame:
+    return records.where(matches(F.col("audit_path"), _FILE_PATH))
 
 
 def _spread(files: DataFrame) -> DataFrame:

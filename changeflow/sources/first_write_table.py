@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from changeflow.plans.pruning import SMALL_PAGES, within_ranges
 from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
 WRITE_ID = "write_id"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# A write that touches more folders than this is a backfill, for which version ranges would skip little.
-_MAX_VERSION_RANGES = 64
+# The versions that a write touches in a folder are summed up in up to this many ranges, each for blocks of 2 ** bits.
+_RANGES_PER_FOLDER = 256
+_RANGE_BITS = 8
+
+# Fewer untouched versions than this rarely fill a page, so they are not worth a condition.
+_LEAST_GAP = 16
 
 
 class FirstWriteTable:
@@ -45,32 +48,44 @@ class FirstWriteTable:
         """All rows, each with the id and the `batch` number of the write that stored it."""
         return self._scan([self._root])
 
-    def add(self, rows: DataFrame, write_id: str, extent: DataFrame | None = None) -> DataFrame:
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows in the folders and around the versions of these rows. No others are read."""
+        return self._within(self._ranges(rows))
+
+    def add(
+        self, rows: DataFrame, write_id: str, complete: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
         """Store the rows whose key is absent, and return all rows that `write_id` has stored.
 
-        `rows` has each key once. Repeating a write stores nothing and returns the same rows again.
-        `extent` may name a cheaper source for the rows' `filed_by` and `commit_version` values.
+        `rows` has each key once. Repeating a write stores nothing and returns the same rows again. If `rows` lacks
+        bulky columns, `complete` adds them to those that turn out to be absent.
         """
-        ranges = (
-            (rows if extent is None else extent)
-            .groupBy(F.col(self._filed_by).cast("string").alias("label"))
+        ranges = self._ranges(rows)
+        while not self._try_add(rows, write_id, ranges, complete):
+            continue
+        return self._within(ranges).where(F.col(WRITE_ID) == write_id)
+
+    def _ranges(self, rows: DataFrame) -> list[Row]:
+        block = F.pmod(F.shiftright("commit_version", _RANGE_BITS), F.lit(_RANGES_PER_FOLDER))
+        return (
+            rows.groupBy(F.col(self._filed_by).cast("string").alias("label"), block)
             .agg(F.min("commit_version").alias("low"), F.max("commit_version").alias("high"))
             .collect()
         )
-        stamped = rows.select(*self._columns, F.lit(write_id).alias(WRITE_ID))
-        while not self._try_add(stamped, ranges):
-            continue
-        return self._within(ranges).where(F.col(WRITE_ID) == write_id)
 
-    def _try_add(self, rows: DataFrame, ranges: Sequence[Row]) -> bool:
+    def _try_add(
+        self, rows: DataFrame, write_id: str, ranges: Sequence[Row], complete: Callable[[DataFrame], DataFrame] | None
+    ) -> bool:
         """Store the absent rows; false if another writer got in between with some of their keys."""
-        batch = self._next_batch()
-        absent = rows.join(self._within(ranges).select(*self._keys), self._keys, "left_anti")
+        batch, stamp = self._next_batch(), F.lit(write_id).alias(WRITE_ID)
+        absent = rows.select("*", stamp).join(self._within(ranges).select(*self._keys), self._keys, "left_anti")
+        absent = (complete(absent) if complete else absent).select(*self._columns, stamp)
         with drafting(self._root) as draft:
             (
                 absent.hint("rebalance", self._filed_by)
                 .sortWithinPartitions(self._filed_by, "commit_version")
-                .write.partitionBy(self._filed_by)
+                .write.options(**SMALL_PAGES)
+                .partitionBy(self._filed_by)
                 .parquet(draft.path)
             )
             while not draft.publish(self._claims[batch]):
@@ -95,12 +110,10 @@ class FirstWriteTable:
 
     def _within(self, ranges: Sequence[Row]) -> DataFrame:
         """The stored rows that could share a key with rows in these folders and version ranges."""
-        stored = self._scan([self._root / f"{self._filed_by}={part.label or _NULL_FOLDER}" for part in ranges])
-        if len(ranges) > _MAX_VERSION_RANGES:
-            return stored
-        version = F.col("commit_version")
-        spans = [version.between(part.low, part.high) for part in ranges if part.low is not None]
-        return stored.where(reduce(or_, spans, version.isNull()))
+        labels, version = sorted({part.label or _NULL_FOLDER for part in ranges}), F.col("commit_version")
+        stored = self._scan([self._root / f"{self._filed_by}={label}" for label in labels])
+        touched = within_ranges(version, ((part.low, part.high) for part in ranges if part.low is not None), _LEAST_GAP)
+        return stored.where(version.isNull() | touched)
 
     def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         paths = [folder.path for folder in folders if folder.exists()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from changeflow.session import run_together, shared_folder
 
+_WRITTEN_ON = "written_on"
+
 
 class Folder:
     """A path on whichever Hadoop file system the session resolves it to."""
@@ -66,6 +69,10 @@ class Folder:
         """The bytes of all files at or below this path."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
+    def file_count(self) -> int:
+        """The number of files at or below this path."""
+        return self._files.getContentSummary(self._path).getFileCount() if self.exists() else 0
+
     def create(self) -> None:
         """Make the folder and its parents unless they exist."""
         self._files.mkdirs(self._path)
@@ -211,18 +218,41 @@ def write_json_once(report: DataFrame, path: str) -> None:
 
 
 def append_once(rows: DataFrame, path: str, write_id: str) -> None:
-    """Add rows to a log-like table. Repeating a write id adds nothing."""
-    write_once(rows, f"{path}/write_id={write_id}")
+    """Add rows to a log-like table, under the UTC day on which the write ends. Repeating a write id adds nothing."""
+    table = Folder(rows.sparkSession, path)
+    if table.last_name(f"{_WRITTEN_ON}=*/write_id={write_id}") is None:
+        with drafting(table) as draft:
+            rows.write.parquet(draft.path)
+            draft.publish(table / f"{_WRITTEN_ON}={datetime.now(UTC).date()}/write_id={write_id}")
+
+
+def append_filed_once(rows: DataFrame, path: str, write_id: str, by: str) -> None:
+    """Add rows to one log for each value of the column `by`. Repeating a write id adds only to logs that lack it."""
+    table = Folder(rows.sparkSession, path)
+    with drafting(table) as draft:
+        rows.write.partitionBy(by).parquet(draft.path)
+        for name in draft.names(f"{by}=*"):
+            target = table / f"{name}/write_id={write_id}"
+            if not target.exists():
+                (draft / name).move_to(target)
+
 
+def read_appended(
+    spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False, since: date | None = None
+) -> DataFrame:
+    """Read or follow a table that only ever gains folders. It need not have been written to yet.
 
-def read_appended(spark: SparkSession, path: str, schema: StructType | str, streaming: bool = False) -> DataFrame:
-    """Read or follow a table that only ever gains folders. It need not have been written to yet."""
+    With `since`, a batch read neither lists nor opens what `append_once` wrote before that UTC day.
+    """
     folder = Folder(spark, path)
     if streaming:
         folder.create()
-    elif not folder.exists():
-        return no_rows(spark, schema)
-    return (spark.readStream if streaming else spark.read).schema(schema).parquet(path, recursiveFileLookup=True)
+        return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+    if since:
+        paths = [f"{path}/{name}" for name in folder.names(f"{_WRITTEN_ON}=*") if name >= f"{_WRITTEN_ON}={since}"]
+    else:
+        paths = [path] if folder.exists() else []
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -19,8 +19,8 @@ AUDIT_LISTING = "audit_path string, listed_at timestamp"
 
 TELEMETRY = "time_generated timestamp, event_name string, props map<string,string>"
 
-# Telemetry written by this library's receiver also names the delivery that it is about.
-TRACED_TELEMETRY = f"{TELEMETRY}, delivery_id bigint"
+# Telemetry written by this library's receiver also names the delivery that it is about, and its path.
+TRACED_TELEMETRY = f"{TELEMETRY}, delivery_id bigint, audit_path string"
 
 REPLAY_REQUESTS = "replay_id bigint, started_at timestamp, event_id string"
 RESTARTS = "restart_id bigint, stopped_at timestamp, restarted_at timestamp"

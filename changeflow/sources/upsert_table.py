@@ -6,14 +6,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StructField, StructType
 
+from changeflow.plans.pruning import SMALL_PAGES, within_ranges
+from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import falling, first_per_key, lookup
 from changeflow.sources.folders import Folder, FolderSeries, drafting, no_rows
 
 _REVISION = "table_revision"
 _REMOVED = "_removed"
 _SNAPSHOT_MARK = "_snapshot"
+_BUCKET = "_bucket"
+
+# This also bounds what a look-up collects.
+_BUCKETS = 1 << 16
 
 
 class UpsertTable:
@@ -22,6 +28,9 @@ class UpsertTable:
     A write therefore costs what it changes, and a failed one leaves the table as it was. Every
     `snapshot_every`-th write stores the whole table instead, and readers never look behind the latest such
     snapshot, so older folders may be expired. A table has one writer at a time, and no key is null.
+
+    Files are sorted by a hash bucket of `found_by`, which are some of the keys and by default all of them. A look-up
+    reads only the pages of the buckets that it asks for.
     """
 
     def __init__(
@@ -31,6 +40,7 @@ class UpsertTable:
         schema: StructType | str,
         keys: Sequence[str],
         snapshot_every: int = 32,
+        found_by: Sequence[str] | None = None,
     ) -> None:
         self._spark = spark
         self._root = Folder(spark, path)
@@ -38,30 +48,27 @@ class UpsertTable:
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._found_by = list(found_by or keys)
+        hashed = F.hash(*(F.col(name).cast(self._schema[name].dataType) for name in self._found_by))
+        self._bucket = F.pmod(hashed, F.lit(_BUCKETS)).alias(_BUCKET)
 
     def read(self) -> DataFrame:
         """All current rows."""
         revisions = self._live_revisions()
         return self._current(self._scan(revisions), revisions) if revisions else no_rows(self._spark, self._schema)
 
-    def find(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
-        """The current rows that agree with a row of `wanted` on some columns, by default on the keys.
+    def find(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` on the `found_by` columns.
 
-        Stored rows are filtered before they are resolved, so a small batch never shuffles the whole table.
+        They are looked up at once, so using the result several times reads the table no more.
         """
         revisions = self._live_revisions()
         if not revisions:
             return no_rows(self._spark, self._schema)
-
-        def among(rows: DataFrame, values: DataFrame, columns: Sequence[str]) -> DataFrame:
-            return lookup(rows, values.select(*columns).distinct(), columns, self._keys, "left_semi")
-
-        stored = self._scan(revisions)
-        if on is None:
-            return self._current(among(stored, wanted, self._keys), revisions)
-        # A key that once had a wanted value may have another by now.
-        candidates = self._current(among(stored, among(stored, wanted, on), self._keys), revisions)
-        return among(candidates, wanted, on).select(*self._schema.fieldNames())
+        values = wanted.select(*self._found_by).distinct()
+        buckets = wanted.select(self._bucket).distinct().toArrow()[_BUCKET].to_pylist()
+        nearby = self._scan(revisions).where(within_ranges(F.col(_BUCKET), zip(buckets, buckets)))
+        return materialize(self._current(lookup(nearby, values, self._found_by, self._keys, "left_semi"), revisions))
 
     def is_new(self) -> bool:
         """Whether nothing has been written yet."""
@@ -84,8 +91,10 @@ class UpsertTable:
         if snapshot and revisions:
             untouched = self.read().join(changed, self._keys, "left_anti")
             changed = changed.unionByName(untouched.withColumn(_REMOVED, F.lit(False)))
+        bucketed = (changed.where(~F.col(_REMOVED)) if snapshot else changed).select("*", self._bucket)
         with drafting(self._root) as draft:
-            (changed.where(~F.col(_REMOVED)) if snapshot else changed).write.parquet(draft.path)
+            ordered = bucketed.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET)
+            ordered.write.options(**SMALL_PAGES).parquet(draft.path)
             draft.touch(mark)
             if snapshot:
                 draft.touch(_SNAPSHOT_MARK)
@@ -93,7 +102,8 @@ class UpsertTable:
                 raise RuntimeError(f"{self._root.path} has a second writer")
 
     def _scan(self, revisions: range) -> DataFrame:
-        stored = [*self._schema, StructField(_REMOVED, BooleanType()), StructField(_REVISION, LongType())]
+        added = {_REMOVED: BooleanType(), _BUCKET: IntegerType(), _REVISION: LongType()}
+        stored = [*self._schema, *(StructField(*field) for field in added.items())]
         reader = self._spark.read.schema(StructType(stored)).option("basePath", self._root.path)
         return reader.parquet(*(self._revisions[revision].path for revision in revisions))
 

@@ -1,38 +1,57 @@
-"""Two ways to count a repeated event once: state that expires, and a ledger on storage that does not."""
+"""Two ways to count a repeated event once: a memory that reaches back a horizon, and a ledger that never forgets."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from changeflow.contract import Contract
-from changeflow.operators.deliveries import accepted_deliveries, as_message
-from changeflow.plans.settings import salt_count
-from changeflow.sources.endpoints import Endpoint, read_deliveries
-from changeflow.sources.first_write_table import FirstWriteTable
-from changeflow.streaming.runner import DEFAULT_TRIGGER, start_appending
+from changeflow.functions.times import elapsed_ms, period_number
+from changeflow.operators.deliveries import accepted_deliveries, as_message, first_arrivals, only_deliveries
+from changeflow.plans.reuse import cached, materialize
+from changeflow.sources.endpoints import Endpoint, publish_once, read_deliveries
+from changeflow.sources.first_write_table import WRITE_ID, FirstWriteTable
+from changeflow.streaming.runner import DEFAULT_TRIGGER, Consumer
 
-HORIZON = "24 hours"
+HORIZON = timedelta(hours=24)
 
 # A ledger folder holds 2 ** bits consecutive commit versions.
 _FOLDER_BITS = 16
 
+_PASSED = "event_id string, commit_version bigint, passed_at timestamp, period bigint"
+
 
-def drop_repeats(accepted: DataFrame, horizon: str = HORIZON) -> DataFrame:
-    """The messages of a stream of accepted deliveries, without repeats of an id within the horizon.
+class Deduplicator(Consumer):
+    """Passes accepted messages on to a sink, unless their id was passed less than a horizon of `enqueued_time` away.
 
-    A first, salted pass thins out the copies of each id, so that a flood of one message is not left to one
-    task. A delivery that is enqueued more than the horizon before those already read counts as too late.
+    Ids are remembered in one folder per horizon, and a batch consults only the folders next to its own times.
+    Older ones are never read again and may be expired. A watermark would bound the memory too, but it would also
+    drop the first copies that a lagging partition brings; here no message is ever too late.
     """
-    salt = F.pmod(F.xxhash64("delivery_id"), F.lit(salt_count(accepted.sparkSession)))
-    return (
-        accepted.select("event_id", "enqueued_time", *as_message(), salt.alias("salt"))
-        .withWatermark("enqueued_time", horizon)
-        .dropDuplicatesWithinWatermark(["event_id", "salt"])
-        .dropDuplicatesWithinWatermark(["event_id"])
-        .select("key", "value")
-    )
+
+    def __init__(
+        self, spark: SparkSession, contract: Contract, sink: Endpoint, memory: str, horizon: timedelta = HORIZON
+    ) -> None:
+        self._contract, self._sink, self._seconds = contract, sink, horizon.total_seconds()
+        self._passed = FirstWriteTable(spark, memory, StructType.fromDDL(_PASSED), ["event_id", "period"], "period")
+
+    def apply(self, batch: DataFrame, write_id: str) -> None:
+        messages = accepted_deliveries(batch, self._contract).select(
+            "event_id", "envelope.commit_version", "enqueued_time", "sequence_number", "delivery_id", *as_message()
+        )
+        period = period_number("enqueued_time", self._seconds)
+        with cached(messages):
+            firsts = materialize(first_arrivals(messages, "event_id", "commit_version"))
+            nearby = self._passed.near(firsts.withColumn("period", F.explode(F.sequence(period - 1, period + 1))))
+            earlier = nearby.where(F.col(WRITE_ID) != write_id).select(F.col("event_id").alias("passed_id"), "passed_at")
+            recent = F.abs(elapsed_ms("passed_at", "enqueued_time")) < 1000 * self._seconds
+            fresh = materialize(firsts.join(earlier, (F.col("event_id") == F.col("passed_id")) & recent, "left_anti"))
+            self._passed.add(fresh.withColumns({"passed_at": F.col("enqueued_time"), "period": period}), write_id)
+            publish_once(only_deliveries(messages, fresh), self._sink, write_id)
 
 
 def dedupe_stream(
@@ -42,11 +61,16 @@ def dedupe_stream(
     sink: Endpoint,
     checkpoint: str,
     trigger: str = DEFAULT_TRIGGER,
-    horizon: str = HORIZON,
+    horizon: timedelta = HORIZON,
 ) -> StreamingQuery:
-    """Pass valid messages on to a sink through `drop_repeats`. Remembered ids survive a restart."""
-    accepted = accepted_deliveries(read_deliveries(spark, source, streaming=True), contract)
-    return start_appending(drop_repeats(accepted, horizon), sink, checkpoint, trigger)
+    """Start a `Deduplicator`. Its memory lies inside the checkpoint, so the two survive a restart together."""
+    deduplicator = Deduplicator(spark, contract, sink, f"{checkpoint}/passed", horizon)
+    return deduplicator.start(read_deliveries(spark, source, streaming=True), checkpoint, trigger)
+
+
+def with_version_folder(events: DataFrame) -> DataFrame:
+    """Add the `version_folder` in which a ledger files each `commit_version`."""
+    return events.withColumn("version_folder", F.shiftright("commit_version", _FOLDER_BITS))
 
 
 class EventLedger:
@@ -63,7 +87,7 @@ class EventLedger:
 
     def admit(self, events: DataFrame, write_id: str) -> DataFrame:
         """Record rows with a unique `event_id` and its `commit_version`; return those that this write added."""
-        filed = events.withColumn("version_folder", F.shiftright("commit_version", _FOLDER_BITS))
+        filed = with_version_folder(events)
         if self._table is None:
             self._table = FirstWriteTable(self._spark, self._path, filed.schema, ["event_id"], "version_folder")
         return self._table.add(filed, write_id).select(*events.columns)

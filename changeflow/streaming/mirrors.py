@@ -13,7 +13,7 @@ from changeflow.operators.deliveries import ARRIVAL_ORDER, accepted_deliveries
 from changeflow.operators.feed import last_changes
 from changeflow.operators.ordering import track_key_order
 from changeflow.operators.replicas import latest_state
-from changeflow.plans.reuse import cached
+from changeflow.plans.reuse import cached, materialize
 from changeflow.sources.folders import append_once, no_rows, read_appended
 from changeflow.sources.upsert_table import UpsertTable
 from changeflow.streaming.runner import Consumer
@@ -54,7 +54,8 @@ class SearchIndex(Consumer):
     """Keeps one document per `owner` that has live rows, from the change feed.
 
     Each key's last change is kept beside the index, deletes included, so that a late or repeated row cannot
-    bring back an older state. A batch rebuilds only the documents of owners that gained or lost something.
+    bring back an older state. The live rows are also kept by owner, so a batch reads and rebuilds only the
+    documents of owners that gained or lost something.
     """
 
     def __init__(self, spark: SparkSession, contract: Contract, path: str, owner: str, label: str, value: str) -> None:
@@ -64,25 +65,24 @@ class SearchIndex(Consumer):
         states = contract.row_schema(change_type=StringType(), commit_version=LongType())
         self._state_columns = states.fieldNames()
         self._states = UpsertTable(spark, f"{path}/states", states, [contract.key])
+        self._members = UpsertTable(spark, f"{path}/members", states, [owner, contract.key], found_by=[owner])
         self._index = UpsertTable(spark, f"{path}/documents", self._documents(no_rows(spark, states)).schema, [owner])
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        key, owner = self._contract.key, self._owner
-        with cached(last_changes(batch, self._contract).select(*self._state_columns)) as offered:
-            candidates = offered.union(self._states.find(offered))
-            winners = last_changes(candidates, self._contract)
-            owners = candidates.select(owner).distinct()
-            siblings = self._states.find(owners, on=[owner]).join(offered, key, "left_anti")
-            # The states go last: a repeated batch must still see which owners its keys had before.
-            self._index.upsert(self._documents(winners.unionByName(siblings)), write_id, replacing=owners)
-            self._states.upsert(winners, write_id)
+        offered = materialize(last_changes(batch, self._contract).select(*self._state_columns))
+        held = self._states.find(offered)
+        winners = materialize(last_changes(offered.union(held), self._contract))
+        owners = winners.unionByName(held).select(self._owner).distinct()
+        self._members.upsert(winners.where(F.col("change_type") != DELETE), write_id, replacing=held)
+        self._index.upsert(self._documents(self._members.find(owners)), write_id, replacing=owners)
+        # The states go last: a repeated batch must still see which owners its keys had before.
+        self._states.upsert(winners, write_id)
 
     def read(self) -> DataFrame:
         """The current documents."""
         return self._index.read()
 
-    def _documents(self, states: DataFrame) -> DataFrame:
-        live = states.where(F.col("change_type") != DELETE)
+    def _documents(self, live: DataFrame) -> DataFrame:
         return index_documents(live, self._contract.key, self._owner, self._label, self._value)
 
 

@@ -7,14 +7,19 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from changeflow.operators.deadlines import ALERTS, WAITS, match_evidence, overdue_events
+from changeflow.functions.identity import record_version
+from changeflow.functions.times import instant
+from changeflow.operators.deadlines import ALERTS, FACTS, WAITS, earliest_facts, match_evidence, overdue_events
 from changeflow.operators.incidents import FAILURES, GAP_SECONDS, INCIDENTS, condense_failures, storage_incidents
 from changeflow.operators.telemetry import receiver_health
-from changeflow.plans.reuse import cached
+from changeflow.plans.reuse import cached, materialize
 from changeflow.sources import schemas
+from changeflow.sources.first_write_table import WRITE_ID, FirstWriteTable
 from changeflow.sources.folders import append_once, no_rows, read_appended
 from changeflow.sources.upsert_table import UpsertTable
+from changeflow.streaming.dedupe import with_version_folder
 from changeflow.streaming.runner import Consumer
 
 
@@ -47,38 +52,45 @@ class HealthMonitor(Consumer):
 class TimeoutMonitor(Consumer):
     """Keeps a table of the events whose record or telemetry is overdue, from a stream of `deadline_facts`.
 
-    Only the times in the rows decide. Evidence that was in time but lands late withdraws its alert, so the
-    state, two small rows per event on the executors' disks, cannot expire.
+    Only the times in the rows decide, so evidence that was in time but lands late withdraws its alert. Facts are
+    filed by commit version, and a batch reads back only those of its own events. The only state that every batch
+    looks at are the open waits, which leave it when they are met or fall due.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._waits = UpsertTable(spark, f"{path}/waits", WAITS, ["event_id", "awaited"])
+        facts = StructType.fromDDL(f"{FACTS}, commit_version bigint, version_folder bigint")
+        self._facts = FirstWriteTable(spark, f"{path}/facts", facts, ["event_id", WRITE_ID], "version_folder")
+        self._open = UpsertTable(spark, f"{path}/open", WAITS, ["event_id", "awaited"], found_by=["event_id"])
         self._alerts = UpsertTable(spark, f"{path}/alerts", ALERTS, ["event_id"])
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return match_evidence(stream)
-
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        with cached(batch) as waits:
-            # The stream's state advances only when the batch is computed, which a repeated write would skip.
-            waits.count()
-            self._waits.upsert(waits.where(~F.col("met")), write_id, replacing=self._waits.find(waits))
-        self._raise_alerts(datetime.now(UTC), write_id)
+        facts, now = materialize(_filed(earliest_facts(batch))), datetime.now(UTC)
+        self._facts.add(facts, write_id)
+        due = self._open.read().where(F.col("deadline") < instant(now))
+        self._review(facts.select("event_id").union(due.select("event_id")), now)
 
     def settle(self, as_of: datetime | None = None) -> None:
         """While the stream is stopped, flag what is overdue at a time; by default all that is still open."""
-        self._raise_alerts(as_of, f"settle-{uuid.uuid4().hex}")
+        if not self.open_waits().isEmpty():
+            self._review(self.open_waits().select("event_id"), as_of)
+
+    def open_waits(self) -> DataFrame:
+        """The waits that are neither met nor due yet."""
+        return self._open.read()
 
     def read(self) -> DataFrame:
         """The current alerts."""
         return self._alerts.read()
 
-    def _raise_alerts(self, as_of: datetime | None, write_id: str) -> None:
-        due, raised = overdue_events(self._waits.read(), as_of), self._alerts.read()
-        withdrawn = raised.join(due, "event_id", "left_anti")
-        self._alerts.upsert(due.join(raised, due.columns, "left_anti"), write_id, replacing=withdrawn)
+    def _review(self, event_ids: DataFrame, as_of: datetime | None) -> None:
+        """Judge these events anew from all their facts. Doing so again is harmless, so each review has a new id."""
+        events, review = materialize(_filed(event_ids.distinct())), uuid.uuid4().hex
+        facts = self._facts.near(events).join(events, "event_id", "left_semi")
+        unmet = materialize(match_evidence(facts).where(~F.col("met")))
+        waiting = unmet.where(F.col("deadline") >= instant(as_of) if as_of else F.lit(False))
+        self._alerts.upsert(overdue_events(unmet, as_of), review, replacing=self._alerts.find(events))
+        # The waits go last: one that has fallen due must stay open until its alert is written.
+        self._open.upsert(waiting, review, replacing=self._open.find(events))
 
 
 class IncidentMonitor(Consumer):
@@ -111,5 +123,10 @@ class IncidentMonitor(Consumer):
         return self._incidents.read()
 
 
+def _filed(events: DataFrame) -> DataFrame:
+    """Add the version that each `event_id` names, and its folder."""
+    return with_version_folder(events.withColumn("commit_version", record_version(F.col("event_id"))))
+
+
 def _earliest_micros(rows: DataFrame, time: str) -> int | None:
     return rows.agg(F.unix_micros(F.min(time))).first()[0]

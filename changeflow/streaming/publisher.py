@@ -29,7 +29,7 @@ def publish_stream(
     if len(set(places)) < len(places):
         raise ValueError("source, sink and checkpoint must be different places")
     feed = read_changes(spark, source, contract, streaming=True)
-    return start_appending(change_messages(feed, contract), sink, checkpoint, trigger)
+    return start_appending(change_messages(feed, contract), sink, checkpoint, trigger, f"Publisher-{contract.table}")
 
 
 def archive_changes(
@@ -42,7 +42,8 @@ def archive_changes(
 ) -> StreamingQuery:
     """Copy every feed row exactly once to an archive filed by commit date, which outlasts broker retention."""
     feed = read_changes(spark, source, contract, streaming=True).withColumn("commit_date", utc_date(FEED_TIME))
-    return resumable(feed.writeStream.format("parquet").partitionBy("commit_date"), checkpoint, trigger).start(archive)
+    writer = feed.writeStream.format("parquet").partitionBy("commit_date")
+    return resumable(writer, checkpoint, trigger, f"Archiver-{contract.table}").start(archive)
 
 
 def read_archive(spark: SparkSession, contract: Contract, archive: str) -> DataFrame:

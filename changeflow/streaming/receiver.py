@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from dataclasses import dataclass
+from datetime import date
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.contract import Contract
 from changeflow.operators.audit import table_records
-from changeflow.operators.deliveries import first_arrivals, flag_duplicates, quarantine, screen_deliveries
+from changeflow.operators.deliveries import (
+    first_arrivals,
+    flag_duplicates,
+    only_deliveries,
+    quarantine,
+    screen_deliveries,
+)
 from changeflow.operators.telemetry import build_telemetry, delivery_outcomes
-from changeflow.plans.reuse import cached
+from changeflow.plans.reuse import cached, materialize
 from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
@@ -46,12 +53,13 @@ class ReceiverLocations:
 def capture_audit(screened: DataFrame, store: AuditStore, write_id: str) -> DataFrame:
     """Store the first accepted body for each free path, and flag all other accepted deliveries `duplicate`.
 
-    A record remembers the write that made it, so repeating a write turns no first capture into a duplicate.
+    Winners are chosen and compared with the store by their paths and ids alone, and only new bodies move. A record
+    remembers the write that made it, so repeating a write turns no first capture into a duplicate.
     """
     accepted = screened.where(F.col("reason").isNull())
-    firsts = first_arrivals(accepted, "audit_path", F.col("body").cast("string"))
-    created = store.add(firsts.withColumn("created_at", F.current_timestamp()), write_id, paths=accepted)
-    return flag_duplicates(screened, created)
+    objects = accepted.withColumns({"body": F.col("body").cast("string"), "created_at": F.current_timestamp()})
+    firsts = materialize(first_arrivals(accepted, "audit_path").select("audit_path", "delivery_id"))
+    return flag_duplicates(screened, store.add(firsts, write_id, lambda free: only_deliveries(objects, free)))
 
 
 class Receiver(Consumer):
@@ -85,17 +93,17 @@ class Receiver(Consumer):
         """Write one telemetry row for each delivery that has a partition."""
         append_once(build_telemetry(outcomes, F.current_timestamp()), self._locations.telemetry, write_id)
 
-    def telemetry(self, streaming: bool = False) -> DataFrame:
-        """The telemetry written so far, or as a stream for monitors to follow."""
-        return read_appended(self._spark, self._locations.telemetry, schemas.TRACED_TELEMETRY, streaming)
+    def telemetry(self, streaming: bool = False, since: date | None = None) -> DataFrame:
+        """The telemetry written so far or since a UTC day, or as a stream for monitors to follow."""
+        return read_appended(self._spark, self._locations.telemetry, schemas.TRACED_TELEMETRY, streaming, since)
 
-    def dead_letters(self) -> DataFrame:
-        """The deliveries rejected so far."""
-        return read_appended(self._spark, self._locations.quarantine, schemas.QUARANTINE)
+    def dead_letters(self, since: date | None = None) -> DataFrame:
+        """The deliveries rejected so far, or since a UTC day."""
+        return read_appended(self._spark, self._locations.quarantine, schemas.QUARANTINE, since=since)
 
     def outcomes(self) -> DataFrame:
         """Whether each delivery so far was `created`, a `duplicate` or `rejected`."""
-        return delivery_outcomes(self.telemetry(), self.dead_letters(), self._contract)
+        return delivery_outcomes(self.telemetry(), self.dead_letters())
 
     def reported_records(self) -> DataFrame:
         """Each stored record with how often it was reported as created, which must be once, and as duplicate."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,8 +39,12 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str) -> DataStreamWriter:
-    """Have a stream keep its progress in `checkpoint`. `trigger` is an interval or `AVAILABLE_NOW`."""
+def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str, role: str) -> DataStreamWriter:
+    """Have a stream keep its progress in `checkpoint`. `trigger` is an interval or `AVAILABLE_NOW`.
+
+    Its name in logs and metrics is its `role` and a digest of the checkpoint, which is the same after a restart
+    and tells streams of one role apart.
+    """
     if not checkpoint:
         raise ValueError("a stream needs a checkpoint folder to resume from")
     if trigger == AVAILABLE_NOW:
@@ -48,12 +53,14 @@ def resumable(writer: DataStreamWriter, checkpoint: str, trigger: str) -> DataSt
         writer = writer.trigger(processingTime=trigger)
     else:
         raise ValueError(f"the trigger must be an interval such as {DEFAULT_TRIGGER!r}, or {AVAILABLE_NOW!r}")
-    return writer.option("checkpointLocation", checkpoint)
+    return writer.queryName(f"{role}-{zlib.crc32(checkpoint.encode()):08x}").option("checkpointLocation", checkpoint)
 
 
-def start_appending(rows: DataFrame, sink: Endpoint, checkpoint: str, trigger: str) -> StreamingQuery:
+def start_appending(
+    rows: DataFrame, sink: Endpoint, checkpoint: str, trigger: str, role: str = "Appender"
+) -> StreamingQuery:
     """Start a stream that appends its rows to a sink."""
-    writer = resumable(rows.writeStream.format(sink.format).options(**sink.write_options), checkpoint, trigger)
+    writer = resumable(rows.writeStream.format(sink.format).options(**sink.write_options), checkpoint, trigger, role)
     with state_on_disk(rows.sparkSession):
         return writer.toTable(sink.table) if sink.table else writer.start()
 
@@ -84,7 +91,7 @@ class Consumer(ABC):
 
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(apply_batch)
         with state_on_disk(stream.sparkSession):
-            return resumable(writer, checkpoint, trigger).start()
+            return resumable(writer, checkpoint, trigger, type(self).__name__).start()
 
     def catch_up(self, stream: DataFrame, checkpoint: str) -> None:
         """Consume all that has landed since the checkpoint, and wait until that is done."""

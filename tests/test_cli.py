@@ -60,10 +60,18 @@ def test_insert_update_restart_and_replay_are_proven(spark, run, tmp_path):
     run(f"{receive} --source @resent --checkpoint @replay-receiver")
     assert run(f"{verify} --output @evidence") == 0
 
-    summary = map(json.loads, (tmp_path / "evidence" / "summary.json").read_text().splitlines())
+    (evidence,) = tmp_path.glob("evidence/*/summary.json")
+    summary = map(json.loads, evidence.read_text().splitlines())
     checked = {row["check_name"]: row["checked_count"] for row in summary}
     assert checked == {"insert": 1, "update_postimage": 1, "restart": 0, "replay": 1, "secrets": 3, "overall": 6}
 
+    land(tmp_path / "uncaptured", REQUESTS, [request | {"request_id": 3, "cart": "c-2"}])
+    run(f"drive --table {table} --requests @uncaptured --history @history")
+    with pytest.raises(SystemExit, match="some proofs failed"):
+        run(f"{verify} --output @evidence")
+    with pytest.raises(SystemExit, match="nothing_to_resume"):
+        run(f"{verify} --output @evidence --resume")
+
 
 def test_refused_setup_ends_the_process(run, tmp_path):
     setup = f"setup --table carts_{uuid.uuid4().hex} --checkpoint @checkpoint"

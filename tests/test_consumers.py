@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from collections import Counter
+from decimal import Decimal
+from fractions import Fraction
 from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from changeflow import Endpoint
+from changeflow.operators.aggregates import net_totals
 from changeflow.operators.deadlines import deadline_facts
 from changeflow.operators.deliveries import ARRIVAL_ORDER
 from changeflow.operators.telemetry import FAILED, PROCESSED
 from changeflow.queries.catalog import sql_statements, with_shared_terms
 from changeflow.queries.consuming import dedupe_event_stream
-from changeflow.queries.fleet import SIGNALS, Fleet
+from changeflow.queries.fleet import SIGNALS, Fleet, rule_accepts
 from changeflow.sources.endpoints import read_messages
-from changeflow.streaming.dedupe import dedupe_stream
+from changeflow.streaming.bridge import QueueBridge
+from changeflow.streaming.dedupe import Deduplicator, dedupe_stream
 from changeflow.streaming.mirrors import KeyOrderTracker, Replica, SearchIndex
 from changeflow.streaming.monitors import HealthMonitor, IncidentMonitor, TimeoutMonitor
 from changeflow.streaming.runner import AVAILABLE_NOW
@@ -102,6 +106,35 @@ def test_dashboard(spark, out, consume_in_parts, assert_result):
     assert_result(dashboard.read().drop("value_sum"), "signal_dashboard_stream")
 
 
+def test_dashboard_means_neither_overflow_nor_lose_small_values_between_batches(spark, out):
+    series = {
+        "huge": [1.5e308, 1.5e308, 1.7976931348623157e308],
+        "cancelling": [1e17, 3.0, -1e17],
+        "across": [2.0**90, 0.1, -(2.0**89), -(2.0**89) + 2.0**37, -(2.0**37)],
+        "tiny": [0.0, -1e-200, 4e-200],
+    }
+    dashboard = WindowDashboard(spark, SIGNALS, out, **MEASURE)
+    for part in (slice(2), slice(2, None)):
+        rows = [change(name, n, value=value, signal_type=name) for name in series for n, value in [*enumerate(series[name])][part]]
+        dashboard.apply(frame(spark, "deliveries", [delivery(n, body(row)) for n, row in enumerate(rows)]), f"from-{part.start}")
+    means = {name: float(sum(map(Fraction, values)) / len(values)) for name, values in series.items()}
+    assert dict(dashboard.read().select("signal_type", "mean_value").collect()) == pytest.approx(means, rel=1e-15, abs=0)
+
+
+def test_totals_take_the_shortest_decimal_text_of_a_value_on_any_jvm(spark):
+    rows = [("insert", "big", 2.82879384806159e17), ("delete", "half", 1.0000005)]
+    totals = net_totals(spark.createDataFrame(rows, "change_type string, kind string, amount double"), "kind", "amount")
+    assert column(totals, "value_delta", "kind") == [Decimal("282879384806159000"), Decimal("-1.000001")]
+
+
+def test_bridge(spark, odd_tables, out, fine_splits, consume_in_parts, assert_result):
+    rules = Fleet(spark, odd_tables).read("subscription_rules")
+    bridge = QueueBridge(SIGNALS, rules, rule_accepts, "vehicle_id", out, f"{out}/dead_letters")
+    consume_in_parts(bridge, ["deliveries"], "sessions")
+    assert_result(bridge.read(), "bridge_to_queues_stream")
+    assert_result(bridge.dead_letters(), "quarantine_rejects_stream")
+
+
 def test_health(spark, out, consume_in_parts, assert_result):
     monitor = consume_in_parts(HealthMonitor(spark, out), ["receiver_telemetry"], "")
     assert_result(monitor.read(), "receiver_health_stream")
@@ -152,12 +185,15 @@ def test_alert_waits_for_its_deadline_and_is_withdrawn_by_timely_evidence(spark,
     facts = deadline_facts(*map(fleet.stream, DEADLINE_TABLES), SIGNALS)
     monitor.catch_up(facts, f"{tmp_path}/checkpoint")
     assert monitor.read().isEmpty()
+    assert column(monitor.open_waits(), "awaited", "awaited") == ["record", "telemetry"]
     monitor.settle(at(far + 301))
+    assert column(monitor.open_waits(), "awaited") == ["telemetry"]
     assert [(alert.record_overdue, alert.telemetry_overdue) for alert in monitor.read().collect()] == [(True, False)]
     land(tmp_path / "audit_records.parquet", "audit_records", [record(row)])
     processed = logged(PROCESSED, at(far + 600), event_id=event_id(row))
     land(tmp_path / "receiver_telemetry.parquet", "receiver_telemetry", [processed])
     monitor.catch_up(facts, f"{tmp_path}/checkpoint")
+    assert monitor.open_waits().isEmpty()
     monitor.settle()
     assert monitor.read().isEmpty()
 
@@ -175,6 +211,20 @@ def test_deduplicator_remembers_across_restarts_and_forgets_after_the_horizon(sp
         assert Counter(column(read_messages(spark, sink), "key")) == passed
 
 
+def test_deduplicator_passes_first_copies_from_a_lagging_partition_also_after_a_failure(spark, out, tmp_path):
+    deduplicator = Deduplicator(spark, SIGNALS, Endpoint(out), f"{tmp_path}/memory")
+
+    def batch(*arrivals):
+        return frame(spark, "deliveries", [delivery(hour * 3600, body(change(key))) for key, hour in arrivals])
+
+    deduplicator.apply(batch(("a", 13), ("b", 60)), "first")
+    with failing_write(out), pytest.raises(OSError):
+        deduplicator.apply(batch(("c", 1), ("a", 2)), "lagging")
+    for _ in range(2):
+        deduplicator.apply(batch(("c", 1), ("a", 2)), "lagging")
+    assert column(read_messages(spark, Endpoint(out)), "key", "key") == ["a", "b", "c"]
+
+
 def test_deduplicator_passes_every_id_once(spark, odd_tables):
     statement = (
         "SELECT DISTINCT event_id, primary_key, change_type, commit_version, 1::BIGINT AS emitted_count FROM accepted"

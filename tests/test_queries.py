@@ -6,6 +6,7 @@ import pytest
 
 from changeflow.queries.catalog import all_queries, sql_statements
 from tests.comparison import assert_same_rows, run_sql, sample_tables
+from tests.event_log import recorded
 from tests.rows import write_tables
 
 QUERIES = all_queries()
@@ -14,13 +15,13 @@ UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPyt
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, capsys, name):
-    result, expected = QUERIES[name](spark, odd_tables), run_sql(STATEMENTS[name], odd_tables)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, fine_splits, tmp_path, name):
+    expected = run_sql(STATEMENTS[name], odd_tables)
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
-    result.explain()
-    plan = capsys.readouterr().out
-    assert [step for step in UNSCALABLE_STEPS if step in plan] == []
+    with recorded(spark, tmp_path) as work:
+        assert_same_rows(QUERIES[name](spark, odd_tables), expected)
+    assert "Scan parquet" in work.steps
+    assert [step for step in work.steps if step.startswith(UNSCALABLE_STEPS)] == []
 
 
 @pytest.mark.parametrize(
@@ -43,11 +44,13 @@ def test_rare_verdicts_match_their_sql_on_the_sample_tables(spark, name, verdict
     "name",
     [
         "archive_and_republish_changes",
+        "bridge_to_queues_stream",
         "capture_backlog_by_hour",
         "evidence_summary",
         "latest_commit",
         "receive_delivery_stream",
         "send_probe_message",
+        "size_broker_partitions",
     ],
 )
 def test_query_matches_its_sql_on_empty_tables(spark, tmp_path, name):

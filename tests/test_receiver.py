@@ -59,6 +59,15 @@ def test_failure_at_any_write_loses_and_doubles_nothing(receiver, stream, tmp_pa
     assert [(row["delivery_id"], row["props"]["failure_type"]) for row in failures] == expected
 
 
+def test_a_stream_keeps_its_name_across_restarts(receiver, stream, tmp_path):
+    names = []
+    for checkpoint in ("one", "one", "other"):
+        query = receiver.start(stream, f"{tmp_path}/{checkpoint}", AVAILABLE_NOW)
+        query.awaitTermination()
+        names.append(query.name)
+    assert names[0].startswith("Receiver-") and names[0] == names[1] != names[2]
+
+
 def test_lost_checkpoint_makes_only_duplicates(receiver, stream, tmp_path):
     receiver.catch_up(stream, f"{tmp_path}/checkpoint")
     before = collect(receiver.store.read())
@@ -86,6 +95,8 @@ def test_duplicates_are_recognised_at_the_ends_of_the_calendar(spark, receiver):
     for write_id in ("first", "second"):
         receiver.apply(batch, write_id)
     assert Counter(column(receiver.outcomes(), "outcome")) == {"created": 4, "duplicate": 4}
+    stored = column(receiver.store.read().select("audit_path"), "audit_path")
+    assert sorted(column(receiver.outcomes(), "audit_path")) == sorted(2 * stored)
 
 
 def test_stopping_a_stream_is_not_reported_as_a_storage_failure(spark, receiver, tmp_path):

@@ -1,8 +1,7 @@
-"""Compacting, exporting, screening and repairing an audit store, and collecting evidence."""
+"""Compacting, exporting, screening and repairing an audit store."""
 
 from __future__ import annotations
 
-import json
 from datetime import date
 
 import pytest
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 
 from changeflow import Endpoint
 from changeflow.jobs import store
-from changeflow.jobs.evidence import Deployment, collect_evidence
 from changeflow.operators.audit import read_audit
 from changeflow.queries.audit_store import screen_missing_events
 from changeflow.queries.catalog import with_shared_terms
@@ -49,6 +47,13 @@ def test_export_writes_exact_bytes_and_never_overwrites(spark, tmp_path):
     assert files == {path_of(kept): b"already here", path_of(new): body(new).encode()}
 
 
+def test_export_also_reports_files_that_it_did_not_write(spark, tmp_path):
+    audit = frame(spark, "audit_records", [record(change("own"))])
+    assert column(store.export_day(audit, SIGNALS, DAY, str(tmp_path)), "is_valid") == [True]
+    (tmp_path / path_of(change("stray"))).touch()
+    assert column(store.export_day(audit, SIGNALS, DAY, str(tmp_path)), "is_valid", "event_id") == [True, False]
+
+
 def test_look_up_in_a_filed_store_skips_other_days(spark, tmp_path, capsys):
     filed = AuditStore(spark, str(tmp_path), SIGNALS)
     filed.adopt(frame(spark, "audit_records", [record(change("a")), record(change("b", time=at(86_400)))]))
@@ -87,16 +92,3 @@ def test_screen_counts_per_day_on_odd_rows(spark, odd_tables):
         FROM feed_events GROUP BY 1 ORDER BY 1"""
     expected = run_sql(with_shared_terms(statement), odd_tables).to_pylist()
     assert collect(screen_missing_events(spark, odd_tables), "commit_date") == expected
-
-
-def test_stopped_evidence_run_keeps_its_finished_proofs(spark, tmp_path):
-    fleet = Fleet(spark, sample_tables("sf0.001"))
-    names = ("signal_changes", "deliveries", "audit_records", "receiver_telemetry")
-    deployment = Deployment(*map(fleet.read, (*names, "publisher_restarts", "replay_requests")))
-    with failing_write(f"{tmp_path}/secrets"), pytest.raises(OSError):
-        collect_evidence(deployment, SIGNALS, str(tmp_path))
-    finished = set(tmp_path.glob("changes/*"))
-    summary = collect(collect_evidence(deployment, SIGNALS, str(tmp_path)), "check_name")
-    assert finished and set(tmp_path.glob("changes/*")) == finished
-    lines = (tmp_path / "summary.json").read_text().splitlines()
-    assert len(summary) == 6 and [json.loads(line) for line in sorted(lines)] == summary

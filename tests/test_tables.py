@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from random import Random
 
 import pytest
@@ -13,7 +14,7 @@ from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.endpoints import kafka_deliveries
 from changeflow.sources.folders import Draft, Folder, append_once, drafting, read_appended, write_together
 from changeflow.sources.upsert_table import UpsertTable
-from tests.rows import NOON, at, change, collect, column, frame, record
+from tests.rows import NOON, at, change, collect, column, frame, land, record
 
 COUNTS = "key string, count bigint"
 
@@ -32,6 +33,14 @@ def test_repeated_append_adds_nothing(spark, tmp_path):
     assert column(read_appended(spark, path, "id bigint"), "id", "id") == [0, 1, 20, 21]
 
 
+def test_a_log_is_filed_by_day_and_a_write_repeated_days_later_adds_nothing(spark, tmp_path):
+    land(tmp_path / "written_on=2020-01-01" / "write_id=old", "id bigint", [{"id": 1}])
+    for write_id, start in [("old", 2), ("new", 3)]:
+        append_once(spark.range(start, start + 1), str(tmp_path), write_id)
+    assert column(read_appended(spark, str(tmp_path), "id bigint"), "id", "id") == [1, 3]
+    assert column(read_appended(spark, str(tmp_path), "id bigint", since=date(2020, 1, 2)), "id") == [3]
+
+
 def test_tables_written_together_appear_together_and_never_overwrite(spark, tmp_path):
     path = str(tmp_path / "out")
     with pytest.raises(Exception, match="second table"):
@@ -139,7 +148,14 @@ def test_find_sees_only_current_values(spark, tmp_path):
     table.upsert(ones, "first")
     table.upsert(frame(spark, COUNTS, [{"key": "a", "count": 2}]), "second", replacing=ones.where("key = 'b'"))
     assert dict(table.find(ones.where("key < 'c'")).collect()) == {"a": 2}
-    assert dict(table.find(ones, on=["count"]).collect()) == {"c": 1}
+
+
+def test_rows_can_be_found_by_a_part_of_their_key(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), COUNTS, ["count", "key"], found_by=["count"])
+    ones = frame(spark, COUNTS, [{"key": key, "count": 1} for key in "abc"])
+    table.upsert(ones, "first")
+    table.upsert(frame(spark, COUNTS, [{"key": "a", "count": 2}]), "second", replacing=ones.where("key < 'c'"))
+    assert dict(table.find(ones).collect()) == {"c": 1}
 
 
 def test_kafka_records_become_deliveries(spark):
