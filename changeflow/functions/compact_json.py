@@ -30,4 +30,5 @@ def compact_ascii(text: Column, parsed: Column) -> Column:
 
 
 def _respell(texts: pa.Array) -> pa.Array:
-    return pa.array([text and json.dumps(json.loads(text), separators=(",", ":")) for text in texts.to_pylist()], pa.string())
+    respelled = (text and json.dumps(json.loads(text), separators=(",", ":")) for text in texts.to_pylist())
+    return pa.array(respelled, pa.string())

@@ -62,7 +62,7 @@ def _parse(text: str) -> object:
     Each container is checked on its own when it closes, with its children replaced by their numbers in brackets.
     So nothing recurses, and the time is linear at any depth.
     """
-    decode = json.JSONDecoder(object_pairs_hook=_unique, parse_int=_Number, parse_float=_Number, parse_constant=int).decode
+    strict = json.JSONDecoder(object_pairs_hook=_unique, parse_int=_Number, parse_float=_Number, parse_constant=int)
     open_containers, done = [(["["], [])], 0
     text += "]"
     try:
@@ -73,7 +73,7 @@ def _parse(text: str) -> object:
                 done = token.start()
             elif token[0] in "]}":
                 parts, children = open_containers.pop()
-                value, done = decode("".join(parts) + text[done : token.end()]), token.end()
+                value, done = strict.decode("".join(parts) + text[done : token.end()]), token.end()
                 if not open_containers:
                     return children[0] if done == len(text) and len(value) == len(children) == 1 else None
                 if isinstance(value, dict) and len(open_containers) <= 2:

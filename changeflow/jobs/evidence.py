@@ -23,6 +23,9 @@ Proof = Callable[[], Mapping[str, DataFrame]]
 
 _STATE, _SUMMARY, _PROOFS = "run.json", "summary.json", "proofs"
 
+# Drafts and marks start with an underscore.
+_PUBLISHED = "[a-z]*"
+
 
 @dataclass(frozen=True)
 class Deployment:
@@ -72,8 +75,9 @@ class ProofRun:
         spark, proofs = self.folder.spark, self.folder / _PROOFS
         if self.is_finished:
             return spark.read.schema(SUMMARY).json((self.folder / _SUMMARY).path)
-        tables = {name: proofs / proof / name for proof in proofs.names("[a-z]*") for name in (proofs / proof).names("[a-z]*")}
-        return evidence_summary(spark, self.contract, **{name: spark.read.parquet(at.path) for name, at in tables.items()})
+        saved = [proofs / name for name in proofs.names(_PUBLISHED)]
+        tables = {name: spark.read.parquet((proof / name).path) for proof in saved for name in proof.names(_PUBLISHED)}
+        return evidence_summary(spark, self.contract, **tables)
 
 
 class Verifier:

@@ -38,9 +38,10 @@ def net_totals(changes: DataFrame, group: str, value: str, earlier: DataFrame |
     sign = F.when(F.col("change_type").isin(INSERT, POSTIMAGE), 1).otherwise(-1)
     summable = holds(F.abs(value) < _LARGEST_AMOUNT)
     number = F.col(value).cast("double")
+    respelled = (F.typeof(value) == "double") & (F.abs(number) >= _RESPELLED_AMOUNT)
     amount = (
         F.when(~summable, F.lit(0).cast(AMOUNT))
-        .when((F.typeof(value) == "double") & (F.abs(number) >= _RESPELLED_AMOUNT), shortest_spelling(number).cast(AMOUNT))
+        .when(respelled, shortest_spelling(number).cast(AMOUNT))
         .otherwise(F.col(value).cast(AMOUNT))
     )
     moves = changes.withColumn("_amount", amount).select(

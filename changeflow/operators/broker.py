@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.checks import any_true, differs, first_true, holds
 from changeflow.functions.times import add_seconds, elapsed_ms, instant, period_number, utc_date
-from changeflow.operators.deliveries import ARRIVAL_ORDER, BROKER_POSITION, positioned_deliveries, with_delivery_metadata
+from changeflow.operators.deliveries import (
+    ARRIVAL_ORDER,
+    BROKER_POSITION,
+    positioned_deliveries,
+    with_delivery_metadata,
+)
 from changeflow.operators.telemetry import REJECTED, positioned_events
 from changeflow.plans.ordered import highest, with_preceding
 from changeflow.plans.reuse import materialize

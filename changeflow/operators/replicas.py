@@ -118,5 +118,5 @@ def apply_corrections(replica: DataFrame, corrections: DataFrame, contract: Cont
 
 def _as_sent(row: Column, contract: Contract) -> Column:
     """A row as precisely as messages carry it."""
-    fields = {name: cut_to_millis(row[name]) if name in contract.time_columns else row[name] for name in contract.columns}
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    times = {name: cut_to_millis(row[name]) for name in contract.time_columns}
+    return F.struct(*(times.get(name, row[name]).alias(name) for name in contract.columns))

@@ -31,9 +31,10 @@ def exact_percentiles(
 
     blocked = with_block(histogram, POSITION)
     group = Window.partitionBy(*keys)
+    block_totals = [each.aggregate(each.value).alias(name) for name, each in totals.items()]
     wanted_blocks = (
         blocked.groupBy(*keys, BLOCK)
-        .agg(F.sum("weight").alias("weight"), *(each.aggregate(each.value).alias(name) for name, each in totals.items()))
+        .agg(F.sum("weight").alias("weight"), *block_totals)
         .withColumns({name: each.aggregate(name).over(group) for name, each in totals.items()})
         .withColumn("_before", F.sum("weight").over(group.orderBy(BLOCK)) - F.col("weight"))
         .withColumn("_size", F.sum("weight").over(group))

@@ -31,9 +31,9 @@ def land_in_slices(deliveries: DataFrame, size: int, inbox: str) -> Iterator[End
     The caller lets its stream catch up after each step. Files say nothing about when their rows arrived, so the
     rows are first cut into ranges of arrival order.
     """
-    landing, batch_bytes = Folder(deliveries.sparkSession, inbox), BATCH_BYTES.value(deliveries.sparkSession)
-    slices = max(math.ceil(size / batch_bytes), 1)
-    files_per_slice = max(math.ceil(size / slices / _FILE_BYTES), deliveries.sparkSession.sparkContext.defaultParallelism)
+    spark = deliveries.sparkSession
+    landing, slices = Folder(spark, inbox), max(math.ceil(size / BATCH_BYTES.value(spark)), 1)
+    files_per_slice = max(math.ceil(size / slices / _FILE_BYTES), spark.sparkContext.defaultParallelism)
     ordered = deliveries.repartitionByRange(slices * files_per_slice, *ARRIVAL_ORDER)
     name = F.format_string(f"{uuid.uuid4().hex}-%012d", F.floor(F.spark_partition_id() / files_per_slice))
     with drafting(landing.parent) as draft:

@@ -10,7 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.contract import FEED_TYPE, Contract
 from changeflow.functions.text import folder_name
-from changeflow.operators.deliveries import ARRIVAL_ORDER, first_arrivals, only_deliveries, quarantine, screen_deliveries
+from changeflow.operators.deliveries import (
+    ARRIVAL_ORDER,
+    first_arrivals,
+    only_deliveries,
+    quarantine,
+    screen_deliveries,
+)
 from changeflow.operators.routing import with_matching_rule
 from changeflow.plans.ordered import POSITION, total, with_position, with_preceding
 from changeflow.plans.reuse import cached, materialize
@@ -63,7 +69,8 @@ class QueueBridge(Consumer):
             append_once(quarantine(screened), self._dead_letters, write_id)
             accepted = screened.where(F.col("reason").isNull() & (F.col("event_id") != self._contract.probe_id))
             firsts = materialize(first_arrivals(accepted, "event_id", "envelope.commit_version"))
-            new = only_deliveries(accepted, self._ledger.admit(firsts.drop("enqueued_time", "sequence_number"), write_id))
+            admitted = self._ledger.admit(firsts.select("event_id", "commit_version", "delivery_id"), write_id)
+            new = only_deliveries(accepted, admitted)
             numbered = materialize(self._number(self._route(new)))
             bodies = new.select("delivery_id", "event_id", F.col("body").cast("string").alias("message_value"))
             messages = numbered.join(bodies, "delivery_id").withColumn("queue", folder_name(F.col("subscriber")))
@@ -82,7 +89,8 @@ class QueueBridge(Consumer):
     def _route(self, new: DataFrame) -> DataFrame:
         """One row without a body for each delivery and subscriber."""
         kind, arrival = F.col("envelope.change_type").alias(FEED_TYPE), F.struct(*ARRIVAL_ORDER).alias("_arrival")
-        matches = with_matching_rule(new.select("envelope.payload.*", kind, arrival), self._rules, self._accepts, ["_arrival"])
+        changes = new.select("envelope.payload.*", kind, arrival)
+        matches = with_matching_rule(changes, self._rules, self._accepts, ["_arrival"])
         session = F.col(self._session).cast("string").alias("session_id")
         return matches.select("_rule.subscriber", session, "_arrival.*").distinct()
 

@@ -47,7 +47,7 @@ class Deduplicator(Consumer):
         with cached(messages):
             firsts = materialize(first_arrivals(messages, "event_id", "commit_version"))
             nearby = self._passed.near(firsts.withColumn("period", F.explode(F.sequence(period - 1, period + 1))))
-            earlier = nearby.where(F.col(WRITE_ID) != write_id).select(F.col("event_id").alias("passed_id"), "passed_at")
+            earlier = nearby.where(F.col(WRITE_ID) != write_id).withColumnRenamed("event_id", "passed_id")
             recent = F.abs(elapsed_ms("passed_at", "enqueued_time")) < 1000 * self._seconds
             fresh = materialize(firsts.join(earlier, (F.col("event_id") == F.col("passed_id")) & recent, "left_anti"))
             self._passed.add(fresh.withColumns({"passed_at": F.col("enqueued_time"), "period": period}), write_id)

@@ -44,7 +44,8 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
             for step in _steps(event["sparkPlanInfo"]) if "sparkPlanInfo" in event else ():
                 work.steps.add(step["nodeName"].strip())
                 if step["nodeName"].startswith("Scan parquet"):
-                    scans |= {each["accumulatorId"] for each in step["metrics"] if each["name"] == "number of output rows"}
+                    metrics = {metric["name"]: metric["accumulatorId"] for metric in step["metrics"]}
+                    scans.add(metrics["number of output rows"])
             if event["Event"] == "SparkListenerTaskEnd":
                 counters = event["Task Info"]["Accumulables"]
                 work.scanned_rows += sum(int(each["Update"]) for each in counters if each["ID"] in scans)

@@ -35,7 +35,8 @@ def deliveries(spark, rows):
 
 
 def facts(spark, rows):
-    return deadline_facts(feed(spark, rows), frame(spark, "audit_records", []), frame(spark, "receiver_telemetry", []), SIGNALS)
+    no_evidence = (frame(spark, table, []) for table in ("audit_records", "receiver_telemetry"))
+    return deadline_facts(feed(spark, rows), *no_evidence, SIGNALS)
 
 
 CONSUMERS = {
@@ -50,15 +51,18 @@ CONSUMERS = {
 @pytest.mark.parametrize("build, as_batch", CONSUMERS.values(), ids=CONSUMERS)
 def test_a_fresh_and_a_late_row_read_little_of_the_state(spark, tmp_path, build, as_batch):
     consumer = build(spark, f"{tmp_path}/state")
-    consumer.apply(as_batch(spark, [change(f"s-{n}", n, vehicle_id=f"VAN-{n // 4}") for n in range(STATE_ROWS)]), "backlog")
+    backlog = [change(f"s-{n}", n, vehicle_id=f"VAN-{n // 4}") for n in range(STATE_ROWS)]
+    consumer.apply(as_batch(spark, backlog), "backlog")
     batch = as_batch(spark, [change("s-7", STATE_ROWS, "update_postimage"), change("s-1", 3, "update_postimage")])
     with recorded(spark, tmp_path) as work:
         consumer.apply(batch, "small")
     assert 0 < work.scanned_rows < STATE_ROWS / 10
 
 
-@pytest.mark.parametrize("name, consumer", [("receive_delivery_stream", Receiver), ("quarantine_rejects_stream", DeadLetterSplitter)])
-def test_a_backlog_in_shuffled_files_is_worked_off_in_several_batches(spark, configure, monkeypatch, tmp_path, name, consumer):
+@pytest.mark.parametrize(
+    "name, consumer", [("receive_delivery_stream", Receiver), ("quarantine_rejects_stream", DeadLetterSplitter)]
+)
+def test_a_shuffled_backlog_is_worked_off_in_several_batches(spark, configure, monkeypatch, tmp_path, name, consumer):
     tables = odd_fleet(seed=1)
     folder = write_tables(tmp_path, tables | {"deliveries": tables["deliveries"][::3]})
     for start in (1, 2):

@@ -69,7 +69,7 @@ def test_capture_statuses(given):
 
 
 def test_each_content_comparison(given):
-    members = {"event_id": "x", "source": "x", "table": "x", "primary_key": "x", "change_type": POST, "commit_version": 1}
+    members = dict.fromkeys(["event_id", "source", "table", "primary_key", "change_type"], "x") | {"commit_version": 1}
     members["commit_timestamp"] = wire_time(at(0.001))
     columns = {"signal_id": "x", "vehicle_id": "van-1", "signal_type": "x", "signal_value": 12.6, "updated_at": at(9)}
     stored = [record(change(name), body=body(change(name), **{name: value})) for name, value in members.items()]
@@ -113,19 +113,22 @@ def test_completeness_and_backlog(given):
     rows = [change("a", 1), change("b", 2), change("lost", 2), change("c", 3, time=at(7200))]
     feed, audit = given.feed(*rows), given.audit(record(rows[0]), record(rows[1], created_at=at(7200)), record(rows[3]))
     commits = reconcile.commit_completeness(feed, audit, SIGNALS)
-    assert rows_of(commits, "commit_version", "is_complete", "missing_so_far") == [(1, True, 0), (2, False, 1), (3, True, 1)]
+    found = rows_of(commits, "commit_version", "is_complete", "missing_so_far")
+    assert found == [(1, True, 0), (2, False, 1), (3, True, 1)]
     hours = reconcile.capture_backlog_by_hour(feed, audit, SIGNALS)
     assert rows_of(hours, *hours.columns) == [(at(0), 3, 1, 2), (at(3600), 0, 0, 2), (at(7200), 1, 2, 1)]
 
 
 def test_each_change_proof(given, fine_splits):
-    verdicts = ["passed", "multiple", "no_telemetry", "bad_telemetry", "negative_latency", "missing", "misplaced", "content"]
+    verdicts = "passed multiple no_telemetry bad_telemetry negative_latency missing misplaced content".split()
     passed, multiple, _, incomplete, early, _, misplaced, altered = rows = list(map(change, verdicts))
     leaked = change("preimage_captured", kind=POST)
     feed = given.feed(*rows, leaked, change("out_of_order", 50, time=at(-9)), change("out_of_order", 40, POST))
-    stored = [*map(record, [*rows[:5], leaked, leaked | {"_change_type": PRE}]), elsewhere(multiple), elsewhere(misplaced)]
+    stored = [*map(record, [*rows[:5], leaked, leaked | {"_change_type": PRE}]), *map(elsewhere, [multiple, misplaced])]
     audit = given.audit(*stored, record(altered, body=body(altered, source="other")))
-    log = given.log(processed(passed, 2.5), processed(passed, 9), processed(incomplete, offset=" "), processed(early, -1))
+    log = given.log(
+        processed(passed, 2.5), processed(passed, 9), processed(incomplete, offset=" "), processed(early, -1)
+    )
     found = proofs.verify_changes(feed, audit, log, SIGNALS).where("event_id NOT LIKE '%-v50-%'")
     failed = {verdict: (verdict, None) for verdict in [*verdicts, "preimage_captured", "out_of_order"]}
     assert by_key(found, "verdict", "latency_ms") == failed | {"passed": ("passed", 2500.0)}
@@ -150,19 +153,26 @@ def test_replay_verdicts(spark, given):
     passed, _, multiple, unseen = rows = list(map(change, verdicts))
     asked = [{"replay_id": n, "started_at": at(100), "event_id": event_id(row)} for n, row in enumerate(rows)]
     audit = given.audit(record(passed), record(multiple), elsewhere(multiple), record(unseen))
-    log = given.log(processed(passed, 100, duplicate="true"), processed(unseen, 99, duplicate="true"), processed(unseen, 101))
+    repeats = [processed(passed, 100, duplicate="true"), processed(unseen, 99, duplicate="true")]
+    log = given.log(*repeats, processed(unseen, 101))
     found = proofs.check_replay(frame(spark, "replay_requests", asked), audit, log, SIGNALS)
     assert by_key(found, "verdict") == {verdict: verdict for verdict in verdicts}
 
 
 def test_version_order(given):
-    found = history.check_version_order(given.feed(change("a", 5), change("a", 4, POST, at(1)), change("b", 1, time=at(2))), SIGNALS)
-    assert rows_of(found, "commit_version", "previous_version", "in_order") == [(1, None, True), (4, 5, False), (5, None, True)]
+    feed = given.feed(change("a", 5), change("a", 4, POST, at(1)), change("b", 1, time=at(2)))
+    found = rows_of(history.check_version_order(feed, SIGNALS), "commit_version", "previous_version", "in_order")
+    assert found == [(1, None, True), (4, 5, False), (5, None, True)]
 
 
 def test_update_image_statuses(given):
     before = [change(key, kind=PRE) for key in ("ok", "no_postimage", "forbidden_column", "same_value")]
-    edits = {"ok": {"value": 1.0}, "no_preimage": {}, "forbidden_column": {"vehicle_id": "x"}, "same_value": {"updated_at": at(0)}}
+    edits = {
+        "ok": {"value": 1.0},
+        "no_preimage": {},
+        "forbidden_column": {"vehicle_id": "x"},
+        "same_value": {"updated_at": at(0)},
+    }
     after = [change(key, kind=POST, **edit) for key, edit in edits.items()]
     found = history.pair_update_images(given.feed(*before, *after), SIGNALS, "signal_value")
     assert rows_of(found, "signal_id", "status", "changed_columns") == [
@@ -177,9 +187,11 @@ def test_update_image_statuses(given):
 def test_continuity_problems(given):
     feed = given.feed(
         *(change(key, 1) for key in "abcd"),
-        *(change("a", 2), change("b", 2, "delete"), change("b", 3, PRE), change("c", 2, PRE, value=9.0), change("d", 2, PRE)),
+        *(change("a", 2), change("b", 2, "delete"), change("b", 3, PRE)),
+        *(change("c", 2, PRE, value=9.0), change("d", 2, PRE)),
     )
-    assert rows_of(history.check_feed_continuity(feed, SIGNALS, "signal_value"), "signal_id", "problem", "previous_version") == [
+    found = history.check_feed_continuity(feed, SIGNALS, "signal_value")
+    assert rows_of(found, "signal_id", "problem", "previous_version") == [
         ("a", "insert_of_live_key", 1),
         ("b", "change_of_deleted_key", 2),
         ("c", "value_mismatch", 1),
@@ -189,7 +201,8 @@ def test_continuity_problems(given):
 def test_history_past_rows_and_net_changes(given):
     feed = given.feed(
         *(change("a", 1, value=1.0), change("a", 2, POST, at(5), value=2.0), change("a", 3, "delete", at(DAY))),
-        *(change("b", 1), change("b", 2, "delete", at(5)), change("c", 2, PRE, at(5), value=7.0), change("c", 2, POST, at(5))),
+        *(change("b", 1), change("b", 2, "delete", at(5))),
+        *(change("c", 2, PRE, at(5), value=7.0), change("c", 2, POST, at(5))),
     )
     versions = rows_of(history.build_history(feed, SIGNALS), "signal_id", "from_version", "to_version", "closed_by")
     assert versions == [("a", 1, 2, POST), ("a", 2, 3, "delete"), ("b", 1, 2, "delete"), ("c", 2, None, None)]
@@ -227,7 +240,7 @@ def test_peak_load(given):
 def test_receiver_decisions(given):
     deliveries = given.deliveries(*(delivery(number, "{" if number == 2 else body()) for number in range(1, 6)))
     log = given.log(
-        *(processed(change(key), sequence_number=number) for number, key in (("2", "s-1"), ("4", "other"), ("5", "s-1"))),
+        *(processed(change(key), sequence_number=str(n)) for n, key in ((2, "s-1"), (4, "other"), (5, "s-1"))),
         logged(REJECTED, at(3), partition="0", sequence_number="3"),
     )
     found = broker.check_receiver_decisions(screen_deliveries(deliveries, SIGNALS), log)
@@ -270,7 +283,9 @@ def test_latency_statuses_and_percentiles(given):
 
 def test_merge_actions(given):
     replica = given.replica(*(signal(key, 1.0, commit_version=5) for key in ("kept", "updated", "deleted")))
-    feed = given.feed(change("kept", 5, POST), change("updated", 6, POST), change("deleted", 6, "delete"), change("inserted", 1))
+    feed = given.feed(
+        change("kept", 5, POST), change("updated", 6, POST), change("deleted", 6, "delete"), change("inserted", 1)
+    )
     assert rows_of(replicas.merge_feed(replica, feed, SIGNALS), "signal_id", "merge_action", "signal_value") == [
         ("inserted", "inserted", 12.5),
         ("kept", "kept", 1.0),
@@ -281,7 +296,8 @@ def test_merge_actions(given):
 def test_replica_differences_and_their_corrections(given):
     replica = given.replica(*(signal(key, commit_version=5) for key in ("same", "extra", "different")))
     source = given.source(signal("same", updated_at=at(-0.9991)), signal("missing"), signal("different", 1.0))
-    found = replicas.reconcile_replica(replica, source, given.feed(change("different", 6, POST), change("extra", 5)), SIGNALS)
+    feed = given.feed(change("different", 6, POST), change("extra", 5))
+    found = replicas.reconcile_replica(replica, source, feed, SIGNALS)
     assert rows_of(found, "signal_id", "status", "differing_columns", "needs_resync") == [
         ("different", "different", "signal_value", False),
         ("extra", "extra", None, True),
@@ -296,13 +312,15 @@ def test_replica_differences_and_their_corrections(given):
 
 
 def test_a_damaged_or_later_record_gives_way_to_an_older_one(given):
-    audit = given.audit(record(change("a", 1)), record(change("a", 2, POST), body="{"), record(change("a", 3, POST, at(9))))
+    damaged, later = record(change("a", 2, POST), body="{"), record(change("a", 3, POST, at(9)))
+    audit = given.audit(record(change("a", 1)), damaged, later)
     assert rows_of(replicas.state_from_audit(audit, SIGNALS, at(8)), "signal_id", "commit_version") == [("a", 1)]
 
 
 def test_a_spike_neither_widens_the_range_nor_escapes_it(spark):
     values = [("heat", 1.0), ("heat", 2.0), ("heat", 3.0), ("heat", 4.0), ("heat", 900.0), ("flat", 5.0), ("new", 1.0)]
-    readings = spark.createDataFrame([(str(n), *row) for n, row in enumerate(values)], "event_id string, kind string, reading double")
+    numbered = [(str(number), *row) for number, row in enumerate(values)]
+    readings = spark.createDataFrame(numbered, "event_id string, kind string, reading double")
     ranges = normal_ranges.learn_ranges(readings.where("kind <> 'new'"), "kind", "reading")
     assert rows_of(ranges, "kind", "centre", "spread") == [("flat", 5.0, 0.0), ("heat", 3.0, 1.4826)]
     scored = rows_of(normal_ranges.score_readings(readings, ranges, "kind", "reading"), "event_id", "score", "is_alert")

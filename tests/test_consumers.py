@@ -115,10 +115,12 @@ def test_dashboard_means_neither_overflow_nor_lose_small_values_between_batches(
     }
     dashboard = WindowDashboard(spark, SIGNALS, out, **MEASURE)
     for part in (slice(2), slice(2, None)):
-        rows = [change(name, n, value=value, signal_type=name) for name in series for n, value in [*enumerate(series[name])][part]]
-        dashboard.apply(frame(spark, "deliveries", [delivery(n, body(row)) for n, row in enumerate(rows)]), f"from-{part.start}")
+        readings = [(name, *reading) for name in series for reading in [*enumerate(series[name])][part]]
+        bodies = [body(change(name, version, value=value, signal_type=name)) for name, version, value in readings]
+        dashboard.apply(frame(spark, "deliveries", [delivery(*row) for row in enumerate(bodies)]), f"from-{part.start}")
     means = {name: float(sum(map(Fraction, values)) / len(values)) for name, values in series.items()}
-    assert dict(dashboard.read().select("signal_type", "mean_value").collect()) == pytest.approx(means, rel=1e-15, abs=0)
+    found = dict(dashboard.read().select("signal_type", "mean_value").collect())
+    assert found == pytest.approx(means, rel=1e-15, abs=0)
 
 
 def test_totals_take_the_shortest_decimal_text_of_a_value_on_any_jvm(spark):

@@ -250,7 +250,7 @@ def test_filters_do_not_make_a_body_be_parsed_again(spark, odd_tables, capsys):
 
 def test_only_long_bodies_that_the_jvm_refuses_reach_python(spark, monkeypatch):
     sent = []
-    monkeypatch.setattr(decoding, "read_oversized", lambda text, *rest: sent.append(text) or read_oversized(text, *rest))
+    monkeypatch.setattr(decoding, "read_oversized", lambda *given: sent.append(given[0]) or read_oversized(*given))
     oversized = with_value("1" * 1100)
     messages = bodies(spark, [GOOD, "{", GOOD + " " * 5000, with_vehicle(f'"{"long" * 50_000}"'), oversized])
     parse_envelopes(messages, SIGNALS)

@@ -57,7 +57,7 @@ def test_proofs_that_have_not_seen_new_rows_cannot_be_resumed(spark, tmp_path):
 def test_acceptance_scenario_proves_sound_changes_and_explains_the_others(spark, tmp_path):
     asked = [("insert", signal("a", 1.0)), ("update", signal("a", 2.0)), ("update", signal("absent"))]
     asked += [("update", signal("a", math.inf)), ("insert", signal("b", vehicle_id=" "))]
-    requests = [row | {"request_id": n, "requested_at": at(n), "change_mode": mode} for n, (mode, row) in enumerate(asked)]
+    requests = [dict(row, request_id=n, requested_at=at(n), change_mode=mode) for n, (mode, row) in enumerate(asked)]
     found = run_acceptance_scenario(spark, write_tables(tmp_path, {"change_requests": requests}))
     inserted = change("a", 1, "insert", at(0), value=1.0, event_timestamp=at(0), updated_at=at(0))
     updated = change("a", 2, "update_postimage", at(1), value=2.0, event_timestamp=at(0), updated_at=at(1))
@@ -86,15 +86,18 @@ def test_supplied_envelopes_are_sent_in_compact_ascii_or_refused(spark, tmp_path
     ]
     supplied = [body(), body(), *(body().replace(old, new) for old, new, _ in edits), None, body(source="other")]
     expected = [body(), body(), *(body().replace(old, sent) for old, _, sent in edits)]
-    envelopes = frame(spark, "deliveries", [delivery(n, content, partition_key="wrong") for n, content in enumerate(supplied)])
+    envelopes = frame(spark, "deliveries", [delivery(*row, partition_key="wrong") for row in enumerate(supplied)])
     sink = Endpoint(f"{tmp_path}/messages")
     answers = collect(replay_supplied(envelopes, SIGNALS, sink), "delivery_id")
     assert [row["value"] for row in answers] == [*expected, None, None]
-    assert [(row["status"], row["reason"]) for row in answers[-3:]] == [("replayed", None), ("invalid", "malformed"), ("invalid", "source")]
+    outcomes = [(row["status"], row["reason"]) for row in answers[-3:]]
+    assert outcomes == [("replayed", None), ("invalid", "malformed"), ("invalid", "source")]
     assert sorted(read_messages(spark, sink).collect()) == sorted(("s-1", value) for value in expected)
 
 
 def test_odd_bodies_are_resent_as_a_plain_json_writer_spells_them(spark, odd_tables):
-    answers = replay_supplied_envelopes(spark, odd_tables).join(Fleet(spark, odd_tables).read("deliveries"), "delivery_id")
+    deliveries = Fleet(spark, odd_tables).read("deliveries")
+    answers = replay_supplied_envelopes(spark, odd_tables).join(deliveries, "delivery_id")
     sent = collect(answers.where("status = 'replayed'"))
-    assert sent and all(row["message_value"] == json.dumps(json.loads(row["body"]), separators=(",", ":")) for row in sent)
+    expected = [json.dumps(json.loads(row["body"]), separators=(",", ":")) for row in sent]
+    assert sent and [row["message_value"] for row in sent] == expected

@@ -17,7 +17,6 @@ from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.folders import write_filed
 from changeflow.streaming.receiver import Receiver, ReceiverLocations
 from tests.comparison import run_sql, sample_tables
-from tests.faults import failing_write
 from tests.rows import at, body, change, collect, column, frame, path_of, record
 
 DAY = date(2026, 3, 5)
