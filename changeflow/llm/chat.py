@@ -186,8 +186,9 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
 
 def _escaper(template: ChatTemplate, level: int) -> Callable[[Column], Column]:
     """Escape the first character of each string that conflicts at this level."""
-    conflicts = {_UNESCAPED: (), _CONTROLS: template.controls, _CONTROLS_AND_REFERENCES: (_REFERENCE, *template.controls)}
-    return _replacing([(conflict, _reference(conflict[0]) + conflict[1:]) for conflict in conflicts[level]])
+    conflicts = [_REFERENCE] if level >= _CONTROLS_AND_REFERENCES else []
+    conflicts += template.controls if level >= _CONTROLS else ()
+    return _replacing([(conflict, _reference(conflict[0]) + conflict[1:]) for conflict in conflicts])
 
 
 def _unescaper(template: ChatTemplate) -> Callable[[Column], Column]:

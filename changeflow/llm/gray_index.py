@@ -97,10 +97,11 @@ def _pages(entries: DataFrame, rotations: int, page_size: int) -> DataFrame:
     ranked = entries.select("node", F.posexplode(F.array(*codes[:rotations])).alias("rotation", "code"))
     # With its sign bit flipped, a rank sorts as an unsigned number would.
     ranked = ranked.withColumn("rank", gray_rank(F.col("code")).bitwiseXOR(-1 << 63))
-    row, block = F.col(POSITION) % (1 << _ROW_BITS), F.shiftright("rank", 64 - width)
+    partition, row = F.shiftright(POSITION, _ROW_BITS), F.col(POSITION) % (1 << _ROW_BITS)
+    block = F.shiftright("rank", 64 - width)
     return (
         with_position(ranked, ["rotation", "rank"])
-        .groupBy("rotation", F.shiftright(POSITION, _ROW_BITS).alias("partition"), F.floor(row / page_size).alias("page"))
+        .groupBy("rotation", partition.alias("partition"), F.floor(row / page_size).alias("page"))
         .agg(
             F.bit_and("code").alias("ones"),
             F.bit_and(F.bitwise_not("code")).alias("zeros"),

@@ -103,4 +103,5 @@ def _spans(tokens: Tokens, owner: np.ndarray, names: pa.Array, labels: np.ndarra
     firsts = np.flatnonzero(np.diff(labels, prepend=-1) | np.diff(owner, prepend=-1))
     lasts, origins = np.append(firsts, len(labels))[1:] - 1, tokens.text_starts[owner[firsts]]
     fields = [names.take(labels[firsts]), tokens.starts[firsts] - origins, tokens.ends[lasts] - origins]
-    return as_lists(pa.StructArray.from_arrays(fields, ["lang", "start", "end"]), np.searchsorted(firsts, tokens.offsets))
+    spans = pa.StructArray.from_arrays(fields, ["lang", "start", "end"])
+    return as_lists(spans, np.searchsorted(firsts, tokens.offsets))

@@ -268,4 +268,4 @@ def _well_formed(texts: pa.Array) -> pa.Array:
         return texts
     except pa.ArrowInvalid:
         escaped = (raw.decode(errors="surrogateescape") for raw in texts.view(pa.binary()).to_pylist())
-        return pa.array([re.sub("[\udc80-\udcff]", "�", text) for text in escaped])
+        return pa.array([re.sub("[\udc80-\udcff]", "\ufffd", text) for text in escaped])

@@ -38,7 +38,9 @@ def fill_table(shards: Iterable[int], size: int = TABLE_SIZE) -> list[int]:
     return table
 
 
-def assign_shards(rows: DataFrame, shards: Iterable[int], key: str = "doc_id", table_size: int = TABLE_SIZE) -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: Iterable[int], key: str = "doc_id", table_size: int = TABLE_SIZE
+) -> DataFrame:
     """Add each row's `slot`, from the XXH64 of its key's text, and the `shard` that owns it. There is no shuffle.
 
     Rows with equal keys share a shard, and so do all rows with a null key. Repeated rows stay. Columns named

@@ -19,7 +19,7 @@ from changeflow.llm.arrays import as_lists, offsets_of, owners, ranges
 from changeflow.llm.components import connected_components
 from changeflow.llm.gray_index import PAGE_SIZE, spanning_links
 from changeflow.llm.selection import with_ids, without_ids
-from changeflow.llm.tasks import annotate, stored, text_or_empty
+from changeflow.llm.tasks import Columns, annotate, stored, text_or_empty
 from changeflow.llm.words import split_at_spaces
 from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import lookup
@@ -35,9 +35,11 @@ def with_fingerprint(docs: DataFrame, text: str = "text", shingle_words: int = 3
     Shingles are the runs of `shingle_words` words, repeats included, with A to Z lower-cased and joined by a
     space. A text of fewer words is one shingle. A null text and one without words have fingerprint 0.
     """
-    return annotate(
-        docs, text_or_empty(text), lambda texts: {"fingerprint": _fingerprints(texts, shingle_words)}, "fingerprint long"
-    )
+
+    def compute(texts: pa.Array) -> Columns:
+        return {"fingerprint": _fingerprints(texts, shingle_words)}
+
+    return annotate(docs, text_or_empty(text), compute, "fingerprint long")
 
 
 def near_duplicate_groups(

@@ -20,7 +20,12 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 
 def filter_urls(
-    pages: DataFrame, rules: DataFrame, key: str = "page_id", url: str = "url", default: str = ALLOW, prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    key: str = "page_id",
+    url: str = "url",
+    default: str = ALLOW,
+    prefix_bytes: int = 4,
 ) -> DataFrame:
     """Each page's `key` as `page_id`, its `host` and `path`, the `rule` that fits best, and the `verdict`.
 

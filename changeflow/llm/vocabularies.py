@@ -39,7 +39,8 @@ class RecentSpellings:
         source[places[places >= 0]] = np.flatnonzero(places >= 0)
         unknown = np.flatnonzero(source < 0)
         source[unknown] = len(self._words) + np.arange(len(unknown))
-        ids = pa.concat_arrays([self._ids, self._spell(words.take(unknown))] if len(unknown) else [self._ids]).take(source)
+        spelled = [self._spell(words.take(unknown))] if len(unknown) else []
+        ids = pa.concat_arrays([self._ids, *spelled]).take(source)
 
         self._words = pa.concat_arrays([words, self._words.filter(places < 0)])[: self._capacity]
         self._ids = pa.concat_arrays([ids, self._ids.filter(places < 0)])[: self._capacity]

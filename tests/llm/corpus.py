@@ -23,9 +23,9 @@ ODD_TEXTS = [
     "one",
     "Two Words",
     "  leading and\ttrailing\n\nspace \r\n",
-    "no break wide\x1cseparator\x85next\x00nul",
-    "ÀÉÎ İstanbul ΟΔΟΣ straße é Å",
-    "日本語の文章と한국어 😀👩‍👩‍👧 \U0010ffff",
+    "no\u00a0break\u2003wide\x1cseparator\x85next\x00nul",
+    "ÀÉÎ İstanbul ΟΔΟΣ straße e\u0301 \u212b",
+    "日本語の文章と한국어 😀👩\u200d👩\u200d👧 \U0010ffff",
     "12345 !!! ### $$$ <a|b> 100% & *",
     "it's we'll THEY'RE 'r 'lx ''s !'s <|endoftext|>x<|startoftext|><|ENDOFTEXT|> <s></s>",
     "same line\nsame line\n \n \nsame line \nother\nsame line",
@@ -51,10 +51,13 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def documents(spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **more: list) -> DataFrame:
+def documents(
+    spark: SparkSession, texts: list[str | None], ids: list[int | None] | None = None, **more: list
+) -> DataFrame:
     """A table of `doc_id`, `text` and further columns, in two partitions."""
     keys = pa.array(range(len(texts)) if ids is None else ids, pa.int64())
-    return spark.createDataFrame(pa.table({"doc_id": keys, "text": pa.array(texts, pa.string()), **more})).repartition(2)
+    table = pa.table({"doc_id": keys, "text": pa.array(texts, pa.string()), **more})
+    return spark.createDataFrame(table).repartition(2)
 
 
 def by_id(rows: DataFrame, key: str = "doc_id") -> list[dict]:

@@ -27,7 +27,8 @@ def plain_audit(rows: list[tuple]) -> dict[int | None, tuple]:
     for conversation, turns in conversations.items():
         transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        audits[conversation] = (len(turns), sha256(transcript.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest())
+        turns_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (transcript, trained))
+        audits[conversation] = (len(turns), turns_digest, len(trained), loss_digest)
     return audits
 
 

@@ -22,14 +22,16 @@ def plain_score(passage: list, item: list) -> int:
     for wanted in item:
         row = [0]
         for column, word in enumerate(passage):
-            row.append(max(0, above[column] + (MATCH if word == wanted else MISMATCH), above[column + 1] + GAP, row[-1] + GAP))
+            diagonal = above[column] + (MATCH if word == wanted else MISMATCH)
+            row.append(max(0, diagonal, above[column + 1] + GAP, row[-1] + GAP))
         above, best = row, max(best, *row)
     return best
 
 
 def test_scores_equal_the_textbook_recurrence():
     chance = random.Random(0)
-    passages, items = ([chance.choices(range(4), k=chance.randint(1, longest)) for _ in range(300)] for longest in (40, 15))
+    passages = [chance.choices(range(4), k=chance.randint(1, 40)) for _ in range(300)]
+    items = [chance.choices(range(4), k=chance.randint(1, 15)) for _ in range(300)]
     scores, starts, ends = align(*from_lists(pa.array(passages)), *from_lists(pa.array(items)))
     assert scores.tolist() == list(map(plain_score, passages, items))
     reported = [passage[start:end] for passage, start, end in zip(passages, starts, ends)]
@@ -59,14 +61,15 @@ def test_edited_copies_are_found_and_other_documents_left_alone(spark, configure
     assert [row["item_id"] for row in rows] == [1] * 7 + [2] * 61 + [None] * len(clean)
     assert [row["contaminated"] for row in rows] == [True] * len(leaked) + [False] * len(clean)
     assert [row["n_copies"] for row in rows] == [1] * 7 + [2] * 61 + [0] * len(clean)
-    assert [(row["score"], row["first_word"], row["n_words"]) for row in (rows[0], rows[7])] == [(1, 100, 40), (1, 40_000, 30)]
+    verbatim = [(row["score"], row["first_word"], row["n_words"]) for row in (rows[0], rows[7])]
+    assert verbatim == [(1, 100, 40), (1, 40_000, 30)]
     assert rows[2]["score"] == plain_score(leaked[2].split(), item) / (MATCH * len(item))
 
 
 def test_an_item_of_common_words_is_found_and_whole_rows_are_dropped(spark):
     chance, common = random.Random(0), "to be or not that is the question".split()
     item = "to be or not to be that is the question"
-    texts = [item, item, item, *(" ".join(chance.choices(common, k=4)) for _ in range(2)), " ".join(sorted(common * 5000))]
+    texts = [item] * 3 + [" ".join(chance.choices(common, k=4)) for _ in range(2)] + [" ".join(sorted(common * 5000))]
     docs = documents(spark, texts, [1, 1, None, 2, 2, 3]).select("text", "doc_id", F.lit(0).alias("id"))
     kept = drop_contaminated(docs, spark.createDataFrame([(None, item)], ITEMS))
     assert kept.columns == docs.columns

@@ -18,8 +18,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # Sentences written for this test.
 RUNNING_TEXT = {
-    ("en", "latin"): "The ferry left the harbour shortly after dawn, and most passengers went below to find some coffee.",
-    ("de", "latin"): "Die Fähre verließ den Hafen kurz nach Sonnenaufgang, und die meisten Gäste suchten unten nach Kaffee.",
+    ("en", "latin"): "The ferry left the harbour shortly after dawn, and most passengers went below for coffee.",
+    ("de", "latin"): "Die Fähre verließ den Hafen kurz nach Sonnenaufgang, und die Gäste suchten unten nach Kaffee.",
     ("vi", "latin"): "Chiếc phà rời bến ngay sau bình minh, và hầu hết hành khách đi xuống dưới để tìm cà phê.",
     ("ru", "cyrillic"): "Паром вышел из гавани вскоре после рассвета, и почти все пассажиры спустились вниз за кофе.",
     ("el", "greek"): "Το πλοίο έφυγε από το λιμάνι λίγο μετά την αυγή και οι περισσότεροι επιβάτες κατέβηκαν για καφέ.",
@@ -33,12 +33,13 @@ def plain_counts(text: str | None) -> dict[str, int]:
     words = words_of(text)
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     uses, lines = Counter(windows), [line for line in (text or "").split("\n") if words_of(line)]
+    repeated = {at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}
     return {
         "n_words": len(words),
         "word_chars": sum(map(len, words)),
         "n_symbols": sum(character in "#*$%&|<>" for character in text or ""),
         "n_dup_lines": len(lines) - len(set(lines)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if uses[window] > 1 for step in range(5)}),
+        "n_repeat_words": len(repeated),
     }
 
 
@@ -63,7 +64,7 @@ def test_fertility_is_the_mean_of_what_the_libraries_give(spark):
         text = row["text"]
         first, second = pieces.encode(text), ranked.encode_ordinary(f" {text}")
         one = plain_fertility(text, first, sum(map(pieces.is_byte, first)))
-        other = plain_fertility(text, second, sum("�" in ranked.decode([token]) for token in second))
+        other = plain_fertility(text, second, sum("\ufffd" in ranked.decode([token]) for token in second))
         measured = [row["chars_per_token"], row["byte_fallback_share"], row["token_entropy"]]
         assert measured == pytest.approx([(a + b) / 2 for a, b in zip(one, other)])
 
@@ -83,7 +84,8 @@ def test_each_kind_of_junk_has_its_reason(spark):
     # Deliberately broken texts, made up for this test.
     encoded = noise("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", 12)
     long_words = "international responsibility administration infrastructure communication opportunities environmental"
-    long_words += " organizations relationships understanding characteristics representatives transportation significantly"
+    long_words += " organizations relationships understanding characteristics"
+    long_words += " representatives transportation significantly"
     cases = [
         (None, "en", "too_short"),
         ("one two three four five six seven eight nine", "en", "too_short"),

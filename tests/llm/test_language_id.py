@@ -41,7 +41,8 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
 
 def test_unseen_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 40
-    rows = by_id(identify_languages(documents(spark, [prose(-n, 5, name) for n, name in enumerate(languages, 500)]), model))
+    texts = [prose(seed, 5, language) for seed, language in enumerate(languages, 500)]
+    rows = by_id(identify_languages(documents(spark, texts), model))
     assert model.languages == list(SYLLABLES)
     assert [row["lang_pred"] for row in rows] == languages
     assert all(0.5 < row["score"] <= 1 for row in rows)
@@ -51,12 +52,13 @@ def test_code_switched_text_is_labelled_in_spans_and_as_a_whole(spark, model):
     first, second = prose(700, 5000, "aa"), prose(701, 15_000, "bb")
     (row,) = by_id(identify_languages(documents(spark, [f"😀 {first}. {second}!"]), model))
     border = 2 + len(first)
-    assert [tuple(span.values()) for span in row["spans"]] == [("aa", 2, border), ("bb", border + 2, border + 2 + len(second))]
+    spans = [tuple(span.values()) for span in row["spans"]]
+    assert spans == [("aa", 2, border), ("bb", border + 2, border + 2 + len(second))]
     assert (row["lang_pred"], row["score"]) == ("bb", pytest.approx(0.75, abs=0.01))
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = by_id(identify_languages(documents(spark, [None, "", "12 ?! ² ́", "7x", "漢", "k" * 200_000]), model))
+    rows = by_id(identify_languages(documents(spark, [None, "", "12 ?! ² \u0301", "7x", "漢", "k" * 200_000]), model))
     assert [(row["lang_pred"], row["score"], row["spans"]) for row in rows[:3]] == [("und", 0.0, [])] * 3
     assert all(row["lang_pred"] in SYLLABLES and 0 < row["score"] <= 1 for row in rows[3:])
 

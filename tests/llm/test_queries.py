@@ -42,13 +42,15 @@ def test_languages_of_held_out_documents(spark, docs):
 
 def test_quality_of_held_out_documents(spark):
     folder = sample_tables("sf0.01")
-    held_out = queries.predict_quality(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    held_out = queries.predict_quality(spark, folder).where("held_out").join(labels, "doc_id")
     recall = held_out.groupBy("quality").agg(F.avg((F.col("predicted") == F.col("quality")).cast("int")))
     assert dict(recall.collect()) == {0: pytest.approx(1, abs=0.15), 1: pytest.approx(1, abs=0.02)}
 
 
 def test_exactly_the_documents_that_quote_an_item_are_flagged(spark, leaks):
-    assert {row.doc_id for row in queries.find_benchmark_leaks(spark, FOLDER).where("contaminated").collect()} == leaks != set()
+    flagged = queries.find_benchmark_leaks(spark, FOLDER).where("contaminated")
+    assert leaks and {row.doc_id for row in flagged.collect()} == leaks
 
 
 def test_fingerprints_are_sixteen_hex_digits(spark, docs):
@@ -76,13 +78,14 @@ def test_the_pipeline_encodes_what_every_stage_keeps(spark, docs, leaks):
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
-def test_a_filter_returns_odd_rows_as_they_came(spark, docs, leaks, name, stage):
+def test_a_filter_returns_odd_rows_as_they_came(spark, docs, name, stage):
     sample = read_table(spark, FOLDER, "documents").where("doc_id < 12")
-    blanked = [sample.where(F.col("doc_id") == at).withColumn(column, F.lit(None)) for at, column in enumerate(sample.columns)]
+    blanked = [sample.where(f"doc_id = {at}").withColumn(column, F.lit(None)) for at, column in enumerate(docs[0])]
     odd = sample.union(sample.where("doc_id = 7"))
     for rows in blanked:
         odd = odd.union(rows)
-    odd = stored(odd.withColumns(dict.fromkeys(["row", "kept", "score", "fingerprint", "id"], F.lit("mine"))).coalesce(1))
+    clashing = dict.fromkeys(["row", "kept", "score", "fingerprint", "id"], F.lit("mine"))
+    odd = stored(odd.withColumns(clashing).coalesce(1))
     kept = stage(spark, odd, FOLDER)
     assert kept.dtypes == odd.dtypes
     assert set() < set(kept.collect()) <= set(odd.collect())

@@ -13,7 +13,7 @@ from changeflow.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, random_texts, vocabulary_path
 
 LIBRARY = Tokenizer.from_file(vocabulary_path(TOKENIZER))
-FRAGMENTS = [*"''' \nsStrevmld1٣!é́İΣ漢😀-", "ing", "the", "tion", "<|endoftext|>", "̸", "ᄀ", "ᅡ"]
+FRAGMENTS = [*"''' \nsStrevmld1٣!é\u0301İΣ漢😀-", "ing", "the", "tion", "<|endoftext|>", "\u0338", "\u1100", "\u1161"]
 
 
 @pytest.fixture(scope="module")

@@ -42,7 +42,7 @@ def test_the_longest_rule_of_the_host_or_a_parent_domain_wins(spark):
 
 
 @pytest.mark.parametrize("prefix_bytes, broadcast_bytes", [(4, 1 << 20), (1, 0)])
-def test_verdicts_equal_brute_force_also_with_colliding_prefixes(spark, configure, fine_splits, prefix_bytes, broadcast_bytes):
+def test_verdicts_equal_brute_force_if_prefixes_collide(spark, configure, fine_splits, prefix_bytes, broadcast_bytes):
     configure(BROADCAST_BYTES.name, broadcast_bytes)
     chance = random.Random(0)
 
