@@ -30,6 +30,7 @@ CHUNK_CHARACTERS = 128
 _HEAD_CHARACTERS = 16
 
 _CHUNKS_PER_SCAN = 1 << 14
+_MAX_ENTRY_STATES = 48
 _SLICE_BYTES = 2_000_000
 _UNLISTED = -1
 
@@ -60,13 +61,16 @@ def count_texts(transducer: CountingTransducer, texts: pa.Array, chunk_length: i
     points, offsets = code_points(pc.binary_join_element_wise(texts, filling, pa.scalar("", texts.type)))
     chunks = points.reshape(-1, chunk_length)
 
-    running, state = [np.zeros(1, np.int64)], START
-    for first in range(0, len(chunks), _CHUNKS_PER_SCAN):
-        exits, links, counts = _state_maps(transducer, chunks[first : first + _CHUNKS_PER_SCAN], state)
-        links, counts = prefix_scan(links, counts)
-        running.append(running[-1][-1] + counts[:, 0])
-        state = transducer.trim(exits[links[-1, 0]])
-    return np.diff(np.concatenate(running)[offsets // chunk_length])
+    running, state, done, width = np.zeros(len(chunks) + 1, np.int64), START, 0, _CHUNKS_PER_SCAN
+    while done < len(chunks):
+        window = chunks[done : done + width]
+        if (maps := _state_maps(transducer, window, state)) is None:
+            width = len(window) // 2
+            continue
+        exits, (links, counts) = maps[0], prefix_scan(*maps[1:])
+        running[done + 1 : done + len(window) + 1] = running[done] + counts[:, 0]
+        state, done = transducer.trim(exits[links[-1, 0]]), done + len(window)
+    return np.diff(running[offsets // chunk_length])
 
 
 def prefix_scan(links: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -86,34 +90,39 @@ def prefix_scan(links: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _state_maps(
     transducer: CountingTransducer, chunks: np.ndarray, first_state: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
     """The exit states of the last chunk, and the `links` and `counts` of all chunks for `prefix_scan`.
 
     Every chunk is run from the start state, and then from each exit state of its predecessor until no new one
-    appears. A run that has met the first one after the chunk's head takes over its result.
+    appears. A run that has met the first one after the chunk's head takes over its result. Returns None if the
+    maps grow too wide, which fewer chunks at a time put right.
     """
-    heads, bodies = chunks[:, :_HEAD_CHARACTERS], chunks[:, _HEAD_CHARACTERS:]
-    guess = np.full(len(chunks), START)
-    guess[0] = first_state
+    heads, bodies, numbers = chunks[:, :_HEAD_CHARACTERS], chunks[:, _HEAD_CHARACTERS:], np.arange(len(chunks))
+    guess = np.where(numbers == 0, first_state, START)
     usual_middle, head_counts = transducer.run(guess, heads)
     usual_exit, body_counts = transducer.run(usual_middle, bodies)
-    maps = np.stack([guess, usual_exit, head_counts + body_counts])[:, :, None]
+    maps, reach = np.stack([guess, usual_exit, head_counts + body_counts])[:, :, None], 1
 
-    while True:
+    for _ in range(_MAX_ENTRY_STATES):
         entries, exits, counts = maps
         matches = exits[:-1, :, None] == entries[1:, None, :]
         unmatched = ~matches.any(axis=2) & (exits[:-1] != _UNLISTED)
-        lanes = np.flatnonzero(unmatched.any(axis=1)) + 1
-        if not len(lanes):
+        if not unmatched.any():
             return exits[-1], np.vstack([matches.argmax(axis=2), np.arange(exits.shape[1])]), counts
 
-        entry = exits[lanes - 1, unmatched[lanes - 1].argmax(axis=1)]
+        # In a run like `aaaa...` states never meet but recur, so a new one is also tried on ever more chunks ahead.
+        source = np.maximum.accumulate(np.where(unmatched.any(axis=1), numbers[:-1], -1))
+        lanes = np.flatnonzero((source >= 0) & (numbers[1:] - source <= reach)) + 1
+        source, reach = source[lanes - 1], min(4 * reach, len(chunks))
+        entry = exits[source, unmatched[source].argmax(axis=1)]
+
         middle, emitted = transducer.run(entry, heads[lanes])
         last, rest = usual_exit[lanes], body_counts[lanes]
         apart = middle != usual_middle[lanes]
         last[apart], rest[apart] = transducer.run(middle[apart], bodies[lanes[apart]])
         maps = np.pad(maps, ((0, 0), (0, 0), (0, 1)), constant_values=_UNLISTED)
         maps[:, lanes, -1] = entry, last, emitted + rest
+    return None
 
 
 @lru_cache(maxsize=1)

@@ -51,14 +51,22 @@ def test_characters_from_all_of_unicode(transducer):
     assert count_texts(transducer, pa.array(texts), 16).tolist() == library_counts(texts)
 
 
-def test_runs_whose_entry_states_never_meet(transducer):
-    texts = ["x" + "a" * 5001, "!" * 4003, "q" + "ha" * 2000, "o" + "abc" * 1500]
-    assert count_texts(transducer, pa.array(texts), 37).tolist() == library_counts(texts)
+@pytest.mark.parametrize("chunk_length", [37, 128])
+def test_long_runs_whose_entry_states_never_meet(transducer, chunk_length):
+    texts = ["x " + "a" * 300_001, "a" + "!" * 40_003, "q" + "ha" * 20_000, "o" + "abc" * 15_000]
+    assert count_texts(transducer, pa.array(texts), chunk_length).tolist() == library_counts(texts)
+
+
+def test_maps_that_would_grow_too_wide_are_scanned_in_shorter_windows(transducer, monkeypatch):
+    monkeypatch.setattr("changeflow.llm.token_counts._MAX_ENTRY_STATES", 2)
+    texts = ["x " + "a" * 3001, prose(3, 100)]
+    assert count_texts(transducer, pa.array(texts)).tolist() == library_counts(texts)
 
 
-def test_forgetting_the_table_within_a_text_changes_nothing():
+def test_forgetting_the_table_within_a_text_changes_nothing(monkeypatch):
+    monkeypatch.setattr("changeflow.llm.token_counts._CHUNKS_PER_SCAN", 32)
     forgetful, texts = CountingTransducer(read_vocabulary(TOKENIZER), max_transitions=10), [prose(2, 8000)]
-    assert count_texts(forgetful, pa.array(texts), 1).tolist() == library_counts(texts)
+    assert count_texts(forgetful, pa.array(texts)).tolist() == library_counts(texts)
 
 
 def test_prefix_scan_equals_running_the_maps_in_turn():
