@@ -9,12 +9,14 @@ the minimum over paths):
 4. For a BPE model, a grammar weighs two neighbouring pieces with 0 if merging their characters gives just these
    two, and with infinity otherwise. Exactly one path is then finite, and it is the result of merging.
 
-An input is composed with the transducer on the fly, so only reachable states are ever built.
+An input is composed with the first three into a lattice. The grammar is applied while the lattice is searched, so
+only the pairs that can be reached are ever weighed.
 """
 
 from __future__ import annotations
 
 import re
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -45,7 +47,10 @@ _FALLBACK_PENALTY = 10.0
 _ROOT = 0
 _LABEL_BITS = 21
 _CACHE_BITS = 19
-_BYTES_PER_SEARCH = 1 << 18
+_BYTES_PER_SEARCH = 1 << 17
+
+# So few stretches of a search are longer than this that array operations no longer pay.
+_SIDE_BY_SIDE_STEPS = 2048
 
 
 class PieceTransducer:
@@ -129,7 +134,14 @@ class PieceTransducer:
         is_cut[1:-1] = self._joined.get(_label(points[:-1].astype(np.int64), points[1:])) == IntMap.ABSENT
         is_cut[by_word] = True
         cuts = np.flatnonzero(is_cut)
-        best_piece = self._relax(points, cuts[:-1], is_cut)
+        ends, pieces = self._compose(points, is_cut)
+
+        step = np.minimum(ranges(0, np.diff(cuts)), _SIDE_BY_SIDE_STEPS).astype(np.uint16)[ends - 1]
+        order = np.argsort(step, kind="stable")
+        distance, best_piece = np.full(len(is_cut), np.inf), np.full(len(is_cut), self._fallback)
+        for number, arcs in enumerate(np.split(order, np.cumsum(np.bincount(step))[:-1])):
+            relax = self._relax_at_once if number < _SIDE_BY_SIDE_STEPS else self._relax_in_turn
+            relax(ends[arcs], pieces[arcs], is_cut, distance, best_piece)
 
         arriving, ends = np.full(len(is_cut), IntMap.ABSENT), cuts[1:]
         while len(ends):
@@ -138,39 +150,49 @@ class PieceTransducer:
             ends = ends[~is_cut[ends]]
         return arriving
 
-    def _relax(self, points: np.ndarray, heads: np.ndarray, is_cut: np.ndarray) -> np.ndarray:
-        """The last piece of the lightest path to each position, from the start of its stretch.
-
-        A state of the composition is a position, a trie node and the piece before. One piece per position is
-        enough, since without a grammar it does not matter and with one only a single piece arrives at all.
-        """
-        distance, best_piece = np.full(len(is_cut), np.inf), np.full(len(is_cut), self._fallback)
-        positions = nodes = np.zeros(0, np.int64)
-        while len(heads):
-            carried = len(nodes)
-            positions, nodes = np.concatenate([positions, heads]), np.concatenate([nodes, np.full(len(heads), _ROOT)])
-            nodes = self._trie.get(_label(nodes, points[positions]))
-            positions += 1
+    def _compose(self, points: np.ndarray, is_cut: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The lattice: the end position and the piece of every arc, longer pieces first."""
+        ends, nodes, found = np.arange(len(points)), np.full(len(points), _ROOT), []
+        while len(ends):
+            nodes, ends = self._trie.get(_label(nodes, points[ends])), ends + 1
             pieces = self._outputs[nodes]
-            pieces[carried:][pieces[carried:] == IntMap.ABSENT] = self._fallback
-
+            if not found:
+                pieces[pieces == IntMap.ABSENT] = self._fallback
             arcs = np.flatnonzero(pieces != IntMap.ABSENT)
-            pieces, ends = pieces[arcs], positions[arcs]
-            starts = ends - self._lengths[pieces]
-            inner = np.flatnonzero(~is_cut[starts])
-            weights, starts = self._weights[pieces], starts[inner]
-            weights[inner] += distance[starts]
-            if self._grammar:
-                weights[inner[self._grammar.forbids(best_piece[starts], pieces[inner])]] = np.inf
-            np.minimum.at(distance, ends, weights)
-            # Longer pieces come first, and among equally light arcs the one written last stays.
-            lightest = np.flatnonzero(weights == distance[ends])[::-1]
-            best_piece[ends[lightest]] = pieces[lightest]
-
-            going_on = np.flatnonzero((nodes != IntMap.ABSENT) & ~is_cut[positions])
-            positions, nodes, heads = positions[going_on], nodes[going_on], heads + 1
-            heads = heads[~is_cut[heads]]
-        return best_piece
+            found.append((ends[arcs], pieces[arcs]))
+            going_on = np.flatnonzero((nodes != IntMap.ABSENT) & ~is_cut[ends])
+            ends, nodes = ends[going_on], nodes[going_on]
+        return tuple(map(np.concatenate, zip(*reversed(found))))
+
+    def _relax_at_once(
+        self, ends: np.ndarray, pieces: np.ndarray, is_cut: np.ndarray, distance: np.ndarray, best_piece: np.ndarray
+    ) -> None:
+        """Settle the `distance` of these ends from the start of their stretches, and the `best_piece` to arrive with.
+
+        One piece per position is enough: without a grammar it does not matter, and with one only a single arrives.
+        """
+        starts = ends - self._lengths[pieces]
+        inner = np.flatnonzero(~is_cut[starts])
+        weights, starts = self._weights[pieces], starts[inner]
+        weights[inner] += distance[starts]
+        if self._grammar:
+            weights[inner[self._grammar.forbids(best_piece[starts], pieces[inner])]] = np.inf
+        np.minimum.at(distance, ends, weights)
+        # Longer pieces come first, and among equally light arcs the one written last stays.
+        lightest = np.flatnonzero(weights == distance[ends])[::-1]
+        best_piece[ends[lightest]] = pieces[lightest]
+
+    def _relax_in_turn(
+        self, ends: np.ndarray, pieces: np.ndarray, is_cut: np.ndarray, distance: np.ndarray, best_piece: np.ndarray
+    ) -> None:
+        """Like `_relax_at_once`, for arcs far inside a stretch, which depend on each other."""
+        forbids = cache(lambda *pair: self._grammar and self._grammar.forbids(*np.array(pair)[:, None])[0])
+        order = np.argsort(ends, kind="stable")
+        columns = (ends - self._lengths[pieces], ends, pieces, self._weights[pieces])
+        distance, best_piece = memoryview(distance), memoryview(best_piece)
+        for start, end, piece, weight in zip(*(memoryview(column[order]) for column in columns)):
+            if distance[start] + weight < distance[end] and not forbids(best_piece[start], piece):
+                distance[end], best_piece[end] = distance[start] + weight, piece
 
 
 class _MergeGrammar:

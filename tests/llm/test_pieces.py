@@ -26,7 +26,7 @@ WITH_CHARACTER_MAP = b"\x1a\x03\x12\x01x"
 
 
 def test_ids_equal_the_library_and_decode_to_the_text(spark):
-    texts = [*ODD_TEXTS, prose(1, 50_000), " " * 70 + "x", "a▁b"]
+    texts = [*ODD_TEXTS, prose(1, 50_000), "x" + "a" * 200_000, "ratio" * 900, " " * 5000 + "x", "a▁b"]
     rows = by_id(decode_pieces(encode_pieces(documents(spark, texts))))
     expected = LIBRARY.encode([text or "" for text in texts])
     assert [row["piece_ids"] for row in rows] == expected
