@@ -4,7 +4,7 @@
 2. An item's seeds are its n-grams that are unlikely by chance under those counts and that few items share. Rarity
    is not taken from counts of the n-grams themselves, since an item that leaked very often would then look common.
 3. A second pass cuts out the passages around seeds. Only those are joined to the items, on the seeds' hashes.
-4. Smith-Waterman alignment of the words scores each passage against each item with which it shares two seeds.
+4. Smith-Waterman alignment of the words scores an item against each stretch of a passage that has two of its seeds.
 
 Documents are never shuffled. Both passes screen hashes with a table of bounded size, however large the benchmark is.
 """
@@ -26,7 +26,7 @@ from changeflow.llm.tasks import Columns, annotate, map_slices, stored, text_or_
 from changeflow.llm.words import tokenize
 from changeflow.plans.skew import lookup
 
-# A passage is aligned with an item if it has this many of the item's seeds.
+# An item is aligned where this many of its seeds lie close together.
 _MIN_HITS = 2
 
 # Every item keeps this many of its rarest n-grams as seeds, however common they are.
@@ -75,18 +75,14 @@ def find_contamination(
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
     items = _tokenized_items(items, sensitivity)
     seeds = _rare_seeds(items, _word_shares(texts, items), sensitivity)
-    passages = stored(_seeded_passages(texts, seeds, sensitivity))
-
-    hits = passages.select("doc_id", "passage", F.explode("seeds").alias("seed"))
-    candidates = (
-        lookup(hits, seeds, ["seed"], ["doc_id"])
-        .groupBy("doc_id", "passage", "item")
-        .count()
-        .where(F.col("count") >= _MIN_HITS)
-        .select("passage", "item")
+    passages = stored(_seeded_passages(texts, seeds, sensitivity).dropDuplicates(["passage"]))
+    pairs = passages.join(_windows(passages, seeds, sensitivity), "passage").select(
+        "doc_id",
+        "item",
+        (F.col("offset") + F.col("start")).alias("offset"),
+        F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")).alias("words"),
     )
-    pairs = passages.drop("seeds").dropDuplicates(["passage"]).join(candidates, "passage")
-    pairs = lookup(pairs, items.select("item", "item_id", "item_words"), ["item"], ["passage"])
+    pairs = lookup(pairs, items.select("item", "item_id", "item_words"), ["item"], ["doc_id", "offset"])
 
     perfect = MATCH * F.col("item_length")
     least = F.least(perfect, F.greatest(perfect * sensitivity.min_share, F.lit(MATCH * sensitivity.min_words)))
@@ -179,7 +175,7 @@ def _rare_seeds(items: DataFrame, shares: DataFrame, sensitivity: Sensitivity) -
 
 
 def _seeded_passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """The `words` and the `seeds` of each stretch of a document in which seeds lie close together."""
+    """The `words`, the `seeds` and their `places` in each stretch of a document where seeds lie close together."""
     screen, reach = _screen(seeds.select("seed")), sensitivity.reach
 
     def cut(batch: pa.RecordBatch) -> Columns:
@@ -195,17 +191,41 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivit
         owner = owner[firsts]
         starts = np.maximum(places[firsts] - reach, tokens.offsets[owner])
         ends = np.minimum(places[firsts + n_hits - 1] + sensitivity.seed_words + reach, tokens.offsets[owner + 1])
+        hits, by_passage = ranges(firsts, n_hits), offsets_of(n_hits)
         return {
             "doc_id": batch["doc_id"].take(owner),
             "offset": starts - tokens.offsets[owner],
             "words": as_lists(tokens.hashes.view(np.int64)[ranges(starts, ends - starts)], offsets_of(ends - starts)),
-            "seeds": as_lists(ngrams.view(np.int64)[ranges(firsts, n_hits)], offsets_of(n_hits)),
+            "seeds": as_lists(ngrams.view(np.int64)[hits], by_passage),
+            "places": as_lists(places[hits] - np.repeat(starts, n_hits), by_passage),
         }
 
-    passages = map_slices(texts, "text", cut, "doc_id long, offset long, words array<long>, seeds array<long>")
+    schema = "doc_id long, offset long, words array<long>, seeds array<long>, places array<int>"
+    passages = map_slices(texts, "text", cut, schema)
     return passages.withColumn("passage", F.struct("doc_id", "offset", F.xxhash64("words").alias("content")))
 
 
+def _windows(passages: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    """The `start` and `end` of each stretch of a `passage` in which the seeds of one `item` lie close together.
+
+    So a page that quotes a whole benchmark costs the sum of its items, not their number times its length.
+    """
+    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
+    place, reach, in_order = F.col("place"), sensitivity.reach, Window.partitionBy("passage", "item").orderBy("place")
+    return (
+        lookup(hits, seeds, ["seed"], ["passage"])
+        .withColumn("gap", place - F.lag(place).over(in_order))
+        .withColumn("stretch", F.count_if(F.col("gap") > reach).over(in_order))
+        .groupBy("passage", "item", "stretch")
+        .agg(
+            F.count("*").alias("hits"),
+            F.greatest(F.min(place) - reach, F.lit(0)).alias("start"),
+            (F.max(place) + sensitivity.seed_words + reach).alias("end"),
+        )
+        .where(F.col("hits") >= _MIN_HITS)
+    )
+
+
 def _aligned(pairs: DataFrame) -> DataFrame:
     def score(batch: pa.RecordBatch) -> Columns:
         item_words, by_item = from_lists(batch["item_words"])
@@ -221,7 +241,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 
     item_id = pairs.schema["item_id"].dataType.simpleString()
     schema = f"doc_id long, item_id {item_id}, item_length long, points long, first_word long, n_words long"
-    return map_slices(pairs.drop("passage"), "words", score, schema, _ALIGNED_WORDS)
+    return map_slices(pairs, "words", score, schema, _ALIGNED_WORDS)
 
 
 def _screen(hashes: DataFrame) -> Broadcast[np.ndarray]:

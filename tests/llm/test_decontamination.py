@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.alignment import GAP, MATCH, MISMATCH, align
 from changeflow.llm.arrays import from_lists
-from changeflow.llm.decontamination import drop_contaminated, flag_contamination
+from changeflow.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
 from changeflow.plans.settings import BROADCAST_BYTES
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -66,6 +66,13 @@ def test_edited_copies_are_found_and_other_documents_left_alone(spark, configure
     assert rows[2]["score"] == plain_score(leaked[2].split(), item) / (MATCH * len(item))
 
 
+def test_a_page_that_quotes_the_whole_benchmark_twice_gives_every_copy(spark):
+    items = [prose(seed, 40) for seed in range(2000)]
+    page = documents(spark, ["\n".join(items * 2)])
+    found = find_contamination(page, spark.createDataFrame(enumerate(items), ITEMS)).orderBy("first_word").collect()
+    assert found == [(0, copy % 2000, 1.0, 40 * copy, 40) for copy in range(4000)]
+
+
 def test_an_item_of_common_words_is_found_and_whole_rows_are_dropped(spark):
     chance, common = random.Random(0), "to be or not that is the question".split()
     item = "to be or not to be that is the question"
