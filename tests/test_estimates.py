@@ -105,7 +105,7 @@ def test_delay_model_ignores_outages_and_does_not_depend_on_row_order(spark):
         delay = 300 + (5 - second % 5) * 1000 + 30 * size + random.gauss(0, 40) + outage
         rows.append({"committed_at": at(second), "event_count": size, "actual_ms": delay})
     model = fit_delay_model(frame(spark, COMMITS, rows), 5000).first()
-    assert model[1:] == pytest.approx((300, 1, 30), rel=0.05)
+    assert model[1:4] == pytest.approx((300, 1, 30), rel=0.05)
     assert fit_delay_model(frame(spark, COMMITS, reversed(rows)), 5000).first() == model
     assert model.settled and not fit_delay_model(frame(spark, COMMITS, rows), 5000, max_passes=1).first().settled
 
