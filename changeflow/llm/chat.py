@@ -22,9 +22,9 @@ from changeflow.plans.skew import lookup
 
 TURNS_PER_PART = 256
 
-# A character is escaped as a numeric character reference, as in `&#60;`.
-_REFERENCE = "&#"
-_UNESCAPED, _CONTROLS, _CONTROLS_AND_REFERENCES = _ESCAPE_LEVELS = range(3)
+# A character is escaped as a numeric entity, as in `&#60;`.
+_ENTITY = "&#"
+_UNESCAPED, _CONTROLS, _CONTROLS_AND_ENTITIES = _ESCAPE_LEVELS = range(3)
 
 _SPANS = "array<struct<start: int, length: int>>"
 
@@ -186,18 +186,18 @@ def _loss_spans(turns: Column, template: ChatTemplate) -> Column:
 
 def _escaper(template: ChatTemplate, level: int) -> Callable[[Column], Column]:
     """Escape the first character of each string that conflicts at this level."""
-    conflicts = [_REFERENCE] if level >= _CONTROLS_AND_REFERENCES else []
+    conflicts = [_ENTITY] if level >= _CONTROLS_AND_ENTITIES else []
     conflicts += template.controls if level >= _CONTROLS else ()
-    return _replacing([(conflict, _reference(conflict[0]) + conflict[1:]) for conflict in conflicts])
+    return _replacing([(conflict, _entity(conflict[0]) + conflict[1:]) for conflict in conflicts])
 
 
 def _unescaper(template: ChatTemplate) -> Callable[[Column], Column]:
-    characters = dict.fromkeys(conflict[0] for conflict in (*template.controls, _REFERENCE))
-    return _replacing([(_reference(character), character) for character in characters])
+    characters = dict.fromkeys(conflict[0] for conflict in (*template.controls, _ENTITY))
+    return _replacing([(_entity(character), character) for character in characters])
 
 
-def _reference(character: str) -> str:
-    return f"{_REFERENCE}{ord(character)};"
+def _entity(character: str) -> str:
+    return f"{_ENTITY}{ord(character)};"
 
 
 def _replacing(pairs: list[tuple[str, str]]) -> Callable[[Column], Column]:
