@@ -67,12 +67,12 @@ class TimeoutMonitor(Consumer):
         facts, now = materialize(_filed(earliest_facts(batch))), datetime.now(UTC)
         self._facts.add(facts, write_id)
         due = self._open.read().where(F.col("deadline") < instant(now))
-        self._review(facts.select("event_id").union(due.select("event_id")), now)
+        self._reassess(facts.select("event_id").union(due.select("event_id")), now)
 
     def settle(self, as_of: datetime | None = None) -> None:
         """While the stream is stopped, flag what is overdue at a time; by default all that is still open."""
         if not self.open_waits().isEmpty():
-            self._review(self.open_waits().select("event_id"), as_of)
+            self._reassess(self.open_waits().select("event_id"), as_of)
 
     def open_waits(self) -> DataFrame:
         """The waits that are neither met nor due yet."""
@@ -82,15 +82,15 @@ class TimeoutMonitor(Consumer):
         """The current alerts."""
         return self._alerts.read()
 
-    def _review(self, event_ids: DataFrame, as_of: datetime | None) -> None:
-        """Judge these events anew from all their facts. Doing so again is harmless, so each review has a new id."""
-        events, review = materialize(_filed(event_ids.distinct())), uuid.uuid4().hex
+    def _reassess(self, event_ids: DataFrame, as_of: datetime | None) -> None:
+        """Judge these events anew from all their facts. Doing so again is harmless, so each attempt has a new id."""
+        events, attempt = materialize(_filed(event_ids.distinct())), uuid.uuid4().hex
         facts = self._facts.near(events).join(events, "event_id", "left_semi")
         unmet = materialize(match_evidence(facts).where(~F.col("met")))
         waiting = unmet.where(F.col("deadline") >= instant(as_of) if as_of else F.lit(False))
-        self._alerts.upsert(overdue_events(unmet, as_of), review, replacing=self._alerts.find(events))
+        self._alerts.upsert(overdue_events(unmet, as_of), attempt, replacing=self._alerts.find(events))
         # The waits go last: one that has fallen due must stay open until its alert is written.
-        self._open.upsert(waiting, review, replacing=self._open.find(events))
+        self._open.upsert(waiting, attempt, replacing=self._open.find(events))
 
 
 class IncidentMonitor(Consumer):
