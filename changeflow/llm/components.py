@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.tasks import ship_library
+from changeflow.llm.tasks import prepare_workers
 from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import salted_join
 
@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, links_per_block: int = LINKS_PER_BLOC
 
     Every link leads from a `node` to a `lower` one. A task contracts about `links_per_block` of them at a time.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
 
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches, links_per_block):

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Mapping, Sequence
-from functools import lru_cache
 from itertools import chain
 from pathlib import PurePath
 from typing import NamedTuple
@@ -23,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import as_lists, from_lists, offsets_of, owners
-from changeflow.llm.tasks import Columns, annotate, text_or_empty
+from changeflow.llm.tasks import BuiltOnce, Columns, annotate, text_or_empty
 from changeflow.llm.text_statistics import Words, text_statistics
 from changeflow.llm.vocabularies import RecentSpellings, read_vocabulary
 
@@ -38,7 +37,7 @@ _MEASURES = (
 )
 
 # Each spelling is tokenised once per slice, so larger slices mean less work.
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 # The usual split of byte-level vocabularies, for words that each follow exactly one space.
 _WORD_PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"""
@@ -83,13 +82,13 @@ def measure_fertility(docs: DataFrame, text: str = "text", vocabularies: Sequenc
     A null text is empty, and a text without words measures 0 throughout. Repeated rows stay. Columns with the
     names above are replaced and all others are kept.
     """
-    files = [(_READERS[PurePath(path).suffix], read_vocabulary(path)) for path in vocabularies]
+    files = [BuiltOnce(_READERS[PurePath(path).suffix], read_vocabulary(path)) for path in vocabularies]
     shared = docs.sparkSession.sparkContext.broadcast(files)
 
     def measure(texts: pa.Array) -> Columns:
         words = Words.of(texts)
         counts = text_statistics(texts, words)
-        each = [_fertility(words, counts["word_chars"], _opened(*file)) for file in shared.value]
+        each = [_fertility(words, counts["word_chars"], file.built) for file in shared.value]
         return counts | dict(zip(("chars_per_token", "byte_fallback_share", "token_entropy"), np.mean(each, axis=0)))
 
     return annotate(docs, text_or_empty(text), measure, _MEASURES, _SLICE_BYTES)
@@ -178,11 +177,6 @@ class _RankVocabulary:
 _READERS = {".model": _PieceVocabulary, ".tiktoken": _RankVocabulary}
 
 
-@lru_cache(maxsize=4)
-def _opened(reader: type, content: bytes) -> _PieceVocabulary | _RankVocabulary:
-    return reader(content)
-
-
 def _fertility(words: Words, characters: np.ndarray, vocabulary: _PieceVocabulary | _RankVocabulary) -> np.ndarray:
     """Characters per token, byte-fallback share and token entropy of each text under one vocabulary."""
     tokens, by_word = from_lists(vocabulary.spellings.of(words.distinct).take(words.ids))

@@ -21,7 +21,7 @@ MODEL = "piece_bpe_32k.model"
 _ENCODED = "piece_ids array<int>, n_pieces long, n_byte_pieces long, round_trip boolean"
 
 # Each spelling is searched once per slice, so larger slices mean less work.
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def encode_pieces(docs: DataFrame, text: str = "text", model: str = MODEL) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import ngram_hashes, owners, slices
-from changeflow.llm.tasks import SLICE_SIZE, Columns, annotate, ship_library, stored, text_or_empty
+from changeflow.llm.tasks import SLICE_SIZE, Columns, annotate, prepare_workers, stored, text_or_empty
 from changeflow.llm.words import tokenize
 from changeflow.plans.skew import lookup
 
@@ -70,7 +70,7 @@ def train_quality_model(
     examples = stored(examples.withColumn("order", F.xxhash64("text", "label")))
 
     spark, count = docs.sparkSession, examples.count()
-    ship_library(spark)
+    prepare_workers(spark)
     shards = math.ceil(count / training.examples_per_shard)
     accumulators = np.zeros((2, FEATURES))
     for _ in range(training.epochs if count else 0):

@@ -7,8 +7,10 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,17 +21,34 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from changeflow.llm.arrays import slices
+from changeflow.session import set_defaults
 from changeflow.sources.folders import Folder, scratch_folder, write_table
 
 Columns = Mapping[str, np.ndarray | pa.Array]
+Built = TypeVar("Built")
 
 # Small enough for the arrays of a slice to stay in the processor's cache.
 SLICE_SIZE = 1 << 18
 
+# A batch is copied several times on its way to Python, so Spark's default size would cost hundreds of megabytes.
+_ARROW_DEFAULTS = {"spark.sql.execution.arrow.maxBytesPerBatch": "3m"}
+
 _PACKAGE = __name__.partition(".")[0]
 _SUPPLIED_CONTEXTS = weakref.WeakSet()
 
 
+class BuiltOnce(Generic[Built]):
+    """A recipe to be broadcast. Each worker follows it on first use and drops the result with the broadcast."""
+
+    def __init__(self, build: Callable[[bytes], Built], content: bytes) -> None:
+        self._build, self._content = build, content
+
+    @cached_property
+    def built(self) -> Built:
+        """What `build` makes of the content."""
+        return self._build(self._content)
+
+
 def text_or_empty(column: str) -> Column:
     """A column as well-formed text, with null read as the empty text."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -50,7 +69,7 @@ def annotate(
 
     Only `source` travels to Python. Columns of the same names are replaced, and all others stay as they are.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result = StructType.fromDDL(schema)
     layout = to_arrow_schema(result)
 
@@ -58,6 +77,7 @@ def annotate(
         for batch in batches:
             for part in slices(_sizes(batch), slice_size):
                 yield _record_batch(compute(batch[part]), layout).to_struct_array()
+        _return_free_memory()
 
     # The generator of one row keeps Catalyst from copying the call into later filters.
     call = F.explode(F.array(F.arrow_udf(computed, result)(source)))
@@ -70,13 +90,14 @@ def map_slices(
     rows: DataFrame, sized_by: str, compute: Callable[[pa.RecordBatch], Columns], schema: str, size: int = SLICE_SIZE
 ) -> DataFrame:
     """Turn slices of rows, each with about `size` bytes or items in the column `sized_by`, into any number of rows."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(_sizes(batch[sized_by]), size):
                 yield _record_batch(compute(batch[part]), layout)
+        _return_free_memory()
 
     return rows.mapInArrow(computed, schema)
 
@@ -86,8 +107,9 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Hand this library to the executors through the shared folder, once for each application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ask for small Arrow batches unless the session has chosen a size, and hand this library to the executors."""
+    set_defaults(spark, _ARROW_DEFAULTS)
     if spark.sparkContext in _SUPPLIED_CONTEXTS:
         return
     content = io.BytesIO()
@@ -100,6 +122,12 @@ def ship_library(spark: SparkSession) -> None:
     _SUPPLIED_CONTEXTS.add(spark.sparkContext)
 
 
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak memory of every job that they have served."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:
     for entry in folder.iterdir():
         if entry.is_dir():

@@ -9,7 +9,6 @@ chunk, and one very long text is as fast as many short ones.
 from __future__ import annotations
 
 import json
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import code_points
 from changeflow.llm.counting_transducer import START, CountingTransducer, check_supported
-from changeflow.llm.tasks import Columns, annotate, text_or_empty
+from changeflow.llm.tasks import BuiltOnce, Columns, annotate, text_or_empty
 from changeflow.llm.vocabularies import read_vocabulary
 
 TOKENIZER = "word_bpe_49k.json"
@@ -44,10 +43,10 @@ def count_tokens(docs: DataFrame, text: str = "text", tokenizer: str = TOKENIZER
     """
     definition = read_vocabulary(tokenizer)
     check_supported(json.loads(definition))
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(BuiltOnce(CountingTransducer, definition))
 
     def count(texts: pa.Array) -> Columns:
-        return {"n_bytes": pc.binary_length(texts), "n_tokens": count_texts(_compiled(shared.value), texts)}
+        return {"n_bytes": pc.binary_length(texts), "n_tokens": count_texts(shared.value.built, texts)}
 
     counted = annotate(docs, text_or_empty(text), count, "n_bytes long, n_tokens long", _SLICE_BYTES)
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -123,9 +122,3 @@ def _state_maps(
         maps = np.pad(maps, ((0, 0), (0, 0), (0, 1)), constant_values=_UNLISTED)
         maps[:, lanes, -1] = entry, last, emitted + rest
     return None
-
-
-@lru_cache(maxsize=1)
-def _compiled(definition: bytes) -> CountingTransducer:
-    """One transducer for each worker process, so that its tasks share the compiled transitions."""
-    return CountingTransducer(definition)

@@ -27,7 +27,7 @@ def read_vocabulary(path: str) -> bytes:
 class RecentSpellings:
     """The token ids of the words that a worker met last. Most words of a slice of text were in earlier ones too."""
 
-    def __init__(self, spell: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 19) -> None:
+    def __init__(self, spell: Callable[[pa.Array], pa.ListArray], capacity: int = 1 << 18) -> None:
         self._spell, self._capacity = spell, capacity
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
