@@ -58,12 +58,16 @@ def near_duplicate_groups(
     """
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     printed = stored(with_fingerprint(texts, "text", shingle_words).drop("text"))
-    distinct = printed.dropna().groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
+    distinct = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("rows")).dropna()
     components = connected_components(spanning_links(distinct, max_distance, page_size))
-    labels = distinct.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
+    # Most documents are alone in their group and need no look-up.
+    grouped = (
+        distinct.join(components, "node", "left")
+        .where(F.col("component").isNotNull() | (F.col("rows") > 1))
+        .select("fingerprint", F.coalesce("component", "node").alias("least"))
     )
-    return lookup(printed, labels, ["fingerprint"], ["doc_id"], "left").select("doc_id", "fingerprint", "component_id")
+    labelled = lookup(printed, grouped, ["fingerprint"], ["doc_id"], "left")
+    return labelled.select("doc_id", "fingerprint", F.coalesce("least", "doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
