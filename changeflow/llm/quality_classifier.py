@@ -77,7 +77,7 @@ def train_quality_model(
         start = spark.sparkContext.broadcast(accumulators)
         changes = (
             examples.groupBy(F.pmod("order", F.lit(shards)))
-            .applyInArrow(_shard_trainer(start, training), "feature long, z double, n double")
+            .applyInArrow(_shard_trainer(start, training), "feature long, z float, n float")
             .groupBy("feature")
             .agg(F.sum("z").alias("z"), F.sum("n").alias("n"))
             .toArrow()
@@ -142,7 +142,7 @@ def _shard_trainer(start: Broadcast[np.ndarray], training: Training) -> Callable
             gradient = (_sigmoid((weights * values).sum()) - label) * values
             all_n[features] = grown = n + gradient**2
             all_z[features] = z + gradient - (np.sqrt(grown) - np.sqrt(n)) / training.alpha * weights
-        z, n = accumulators - start.value
+        z, n = (accumulators - start.value).astype(np.float32)
         touched = np.flatnonzero(z)
         return pa.table({"feature": touched, "z": z[touched], "n": n[touched]})
 
