@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from changeflow.contract import Contract
 from changeflow.functions.identity import record_date, record_version
+from changeflow.operators.deliveries import first_arrivals, only_deliveries
 from changeflow.sources import schemas
 from changeflow.sources.first_write_table import FirstWriteTable
 from changeflow.sources.folders import read_appended
@@ -37,15 +38,18 @@ class AuditStore:
         """A stream of the store's objects, each as it is created."""
         return read_appended(self._spark, self._path, schemas.AUDIT_OBJECTS, streaming=True)
 
-    def add(
-        self, objects: DataFrame, write_id: str, with_bodies: Callable[[DataFrame], DataFrame] | None = None
-    ) -> DataFrame:
-        """Store objects at the paths that are still free, and return those that `write_id` created.
+    def add(self, objects: DataFrame, write_id: str) -> DataFrame:
+        """Store objects at the paths that are still free, and return those that `write_id` created."""
+        return self._table.add(objects.withColumns(self._filing), write_id)
 
-        `objects` may be mere paths, if `with_bodies` turns the free ones among them into whole objects.
+    def add_first_arrivals(self, accepted: DataFrame, write_id: str) -> DataFrame:
+        """Like `add`, for deliveries of which many may share a path.
+
+        Winners are chosen and compared with the store by their paths and ids alone, so only new bodies move.
         """
-        complete = with_bodies and (lambda free: with_bodies(free).withColumns(self._filing))
-        return self._table.add(objects.withColumns(self._filing), write_id, complete)
+        content = {"body": F.col("body").cast("string"), "created_at": F.current_timestamp()}
+        objects, firsts = accepted.withColumns(self._filing | content), first_arrivals(accepted, "audit_path")
+        return self._table.add(firsts, write_id, extent=objects, complete=partial(only_deliveries, objects))
 
     def adopt(self, objects: DataFrame) -> None:
         """Copy in the objects of an earlier store, whatever their paths and bodies."""

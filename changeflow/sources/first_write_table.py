@@ -53,14 +53,19 @@ class FirstWriteTable:
         return self._within(self._ranges(rows))
 
     def add(
-        self, rows: DataFrame, write_id: str, complete: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        rows: DataFrame,
+        write_id: str,
+        extent: DataFrame | None = None,
+        complete: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """Store the rows whose key is absent, and return all rows that `write_id` has stored.
 
-        `rows` has each key once. Repeating a write stores nothing and returns the same rows again. If `rows` lacks
+        `rows` has each key once. Repeating a write stores nothing and returns the same rows again.
+        `extent` may name a cheaper source for the rows' `filed_by` and `commit_version` values. If `rows` lacks
         bulky columns, `complete` adds them to those that turn out to be absent.
         """
-        ranges = self._ranges(rows)
+        ranges = self._ranges(rows if extent is None else extent)
         while not self._try_add(rows, write_id, ranges, complete):
             continue
         return self._within(ranges).where(F.col(WRITE_ID) == write_id)

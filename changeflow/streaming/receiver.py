@@ -14,15 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.contract import Contract
 from changeflow.operators.audit import table_records
-from changeflow.operators.deliveries import (
-    first_arrivals,
-    flag_duplicates,
-    only_deliveries,
-    quarantine,
-    screen_deliveries,
-)
+from changeflow.operators.deliveries import flag_duplicates, quarantine, screen_deliveries
 from changeflow.operators.telemetry import build_telemetry, delivery_outcomes
-from changeflow.plans.reuse import cached, materialize
+from changeflow.plans.reuse import cached
 from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
@@ -53,13 +47,9 @@ class ReceiverLocations:
 def capture_audit(screened: DataFrame, store: AuditStore, write_id: str) -> DataFrame:
     """Store the first accepted body for each free path, and flag all other accepted deliveries `duplicate`.
 
-    Winners are chosen and compared with the store by their paths and ids alone, and only new bodies move. A record
-    remembers the write that made it, so repeating a write turns no first capture into a duplicate.
+    A record remembers the write that made it, so repeating a write turns no first capture into a duplicate.
     """
-    accepted = screened.where(F.col("reason").isNull())
-    objects = accepted.withColumns({"body": F.col("body").cast("string"), "created_at": F.current_timestamp()})
-    firsts = materialize(first_arrivals(accepted, "audit_path").select("audit_path", "delivery_id"))
-    return flag_duplicates(screened, store.add(firsts, write_id, lambda free: only_deliveries(objects, free)))
+    return flag_duplicates(screened, store.add_first_arrivals(screened.where(F.col("reason").isNull()), write_id))
 
 
 class Receiver(Consumer):
