@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm import crf
 from changeflow.llm.arrays import as_lists, owners
+from changeflow.llm.selection import sample_by_hash
 from changeflow.llm.tasks import Columns, annotate, map_slices, text_or_empty
 from changeflow.llm.words import Tokens, tokenize
-from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import lookup
 
 UNDETERMINED = "und"
@@ -41,11 +41,9 @@ def train_language_model(
     """
     labelled = docs.select(
         F.col(key).alias("key"), F.col(label).cast("string").alias("lang"), text_or_empty(text).alias("text")
-    ).dropna()
-    # Each task passes on only its own first ranks, so a dominant language does not gather in one of them.
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("key")))
-    chosen = materialize(labelled.select("key", "lang", rank.alias("rank")).where(F.col("rank") <= docs_per_language))
-    if chosen.where(F.col("rank") == 1).count() > MAX_LANGUAGES:
+    ).dropna(subset=["key", "lang"])
+    chosen = sample_by_hash(labelled.select("key", "lang"), "key", docs_per_language, F.col("lang"))
+    if chosen.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"{label} has more than {MAX_LANGUAGES} values")
     sample = lookup(labelled, chosen, ["key", "lang"], ["text"], "left_semi")
     sample = sample.groupBy("key", "lang").agg(F.max("text").alias("text"))

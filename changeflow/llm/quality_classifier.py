@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.llm.arrays import ngram_hashes, owners, slices
+from changeflow.llm.selection import sample_by_hash
 from changeflow.llm.tasks import SLICE_SIZE, Columns, annotate, prepare_workers, stored, text_or_empty
 from changeflow.llm.words import tokenize
 from changeflow.plans.skew import lookup
@@ -64,9 +65,9 @@ def train_quality_model(
     with one label count once. Without examples all weights are 0. The order of rows plays no part.
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    chosen = marked.where(F.col("label").isin(0, 1)).distinct().orderBy(F.xxhash64("key"), "label")
+    chosen = sample_by_hash(marked.where(F.col("label").isin(0, 1)).distinct(), "key", training.max_examples, F.lit(0))
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    examples = lookup(texts, chosen.limit(training.max_examples), ["key"], ["text"]).select("text", "label").distinct()
+    examples = lookup(texts, chosen, ["key"], ["text"]).select("text", "label").distinct()
     examples = stored(examples.withColumn("order", F.xxhash64("text", "label")))
 
     spark, count = docs.sparkSession, examples.count()

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.tasks import unused_name
+from changeflow.plans.reuse import materialize
 from changeflow.plans.skew import lookup
 
+# Keeps chance from thinning a group out to less than a small sample.
+_SPARE_ROWS = 50
+
 
 def with_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows whose `key` is in the only column of `ids`."""
@@ -19,6 +23,18 @@ def without_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return _join_ids(rows, key, ids, "left_anti")
 
 
+def sample_by_hash(rows: DataFrame, key: str, size: int, group: Column) -> DataFrame:
+    """Up to `size` rows of each `group`, and all of a smaller one, drawn by a hash of `key` in any row order.
+
+    A group is first thinned out to about twice that size, so no task has to rank more, however large the group is.
+    """
+    drawn = rows.withColumns({"_group": group, "_draw": F.xxhash64(key) / 2.0**64 + 0.5})
+    counts = drawn.groupBy("_group").agg(F.count("*").alias("_rows"))
+    thinned = lookup(drawn, counts, ["_group"], [key]).where(F.col("_draw") * F.col("_rows") <= 2 * size + _SPARE_ROWS)
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_draw", *rows.columns))
+    return materialize(thinned.withColumn("_rank", rank).where(F.col("_rank") <= size).select(*rows.columns))
+
+
 def fold(key: str, folds: int) -> Column:
     """A split that is the same on every run and engine: the CRC-32 of the key's text, modulo `folds`."""
     return F.crc32(F.col(key).cast("string")) % folds
