@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -16,8 +17,11 @@ FEATURE_BITS = 17
 AFFIX_LENGTHS = (1, 2, 3, 4)
 NGRAM_LENGTHS = (1, 2, 3)
 
-# A longer text is labelled in consecutive chains of this many words, which all advance side by side.
-CHAIN_WORDS = 256
+# Messages are passed along a chain in lanes that start this many words apart. It changes the speed, not the result.
+LANE_WORDS = 256
+
+# Two messages are the same if they differ by no more than this share, which is about the rounding of a stored one.
+_SAME_MESSAGE = 1e-6
 
 # A word is in a language's lexicon if the sample shows it there this often, and at this share of its highest rate.
 _LEXICON_USES = 3
@@ -44,16 +48,16 @@ class LanguageModel:
     transitions: np.ndarray
 
     def marginals(self, tokens: Tokens) -> np.ndarray:
-        """The chance of each language (row) for each word (column). Features are computed once per spelling."""
+        """The chance of each language (row) for each word (column), given all words of its text.
+
+        Features are computed once per spelling.
+        """
         spelling, distinct = pd.factorize(tokens.hashes)
         examples = np.empty(len(distinct), np.int64)
         examples[spelling] = np.arange(len(spelling))
         potentials = self.potentials(self.features(tokens, examples), _feature_values(tokens, examples))
-
-        pieces = -(np.diff(tokens.offsets) // -CHAIN_WORDS)
-        chain_starts = np.repeat(tokens.offsets[:-1], pieces) + ranges(0, pieces) * CHAIN_WORDS
-        by_chain = np.append(chain_starts, len(spelling))
-        return forward_backward(potentials.take(spelling, axis=1), np.exp(self.transitions), by_chain)[0]
+        by_text = np.unique(tokens.offsets)
+        return forward_backward(potentials.take(spelling, axis=1), np.exp(self.transitions), by_text)[0]
 
     def features(self, tokens: Tokens, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of feature, the hashed features of the chosen words and the offsets that group them."""
@@ -120,34 +124,46 @@ def fit(runs: pa.Array, labels: np.ndarray, languages: list[str]) -> LanguageMod
     return model
 
 
-def forward_backward(potentials: np.ndarray, moves: np.ndarray, by_chain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's marginals, and the expected number of each transition, for chains that are not empty.
+def forward_backward(
+    potentials: np.ndarray, moves: np.ndarray, by_chain: np.ndarray, lane_words: int = LANE_WORDS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each word's marginals, and the expected number of each transition, for chains of any length but 0.
+
+    `potentials` (label by word) and `moves` (label by label) are exponentiated scores.
+    """
+    forward = potentials * _messages(potentials, moves, by_chain, lane_words)
+    backward = _messages(potentials[:, ::-1].copy(), moves.T, by_chain[-1] - by_chain[::-1], lane_words)[:, ::-1]
+
+    leaving, entering = forward[:, :-1], potentials[:, 1:] * backward[:, 1:]
+    entering /= ((moves.T @ leaving) * entering).sum(axis=0)
+    entering[:, by_chain[1:-1] - 1] = 0
+    expected_moves = moves * (leaving @ entering.T)
+
+    forward *= backward
+    return forward / forward.sum(axis=0), expected_moves
+
+
+def _messages(potentials: np.ndarray, moves: np.ndarray, by_chain: np.ndarray, lane_words: int) -> np.ndarray:
+    """What all earlier words of its chain say about each word's label, up to a factor.
 
-    `potentials` (label by word) and `moves` (label by label) are exponentiated scores. Chains are ordered by
-    falling length, so those still running at any step are the first ones. Messages are rescaled at every step.
+    All lanes advance side by side, each as if its chain began where it does. A lane runs on into the next one's
+    words and corrects their messages until it finds one that is right already, as it mostly does after a few words.
     """
-    lengths = np.diff(by_chain)
-    firsts = by_chain[np.argsort(-lengths, kind="stable")]
-    running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-    places = [firsts[:count] + step for step, count in enumerate(running)]
-    local = [potentials.take(words, axis=1) for words in places]
-
-    forward = []
-    for own in local:
-        message = own * (moves.T @ forward[-1][:, : own.shape[1]]) if forward else own
-        forward.append(message / message.sum(axis=0))
-
-    marginals, expected_moves = np.empty_like(potentials), np.zeros_like(moves)
-    ahead = np.zeros((len(moves), 0), moves.dtype)
-    for words, own, message in zip(reversed(places), reversed(local), reversed(forward)):
-        backward, going_on = np.ones_like(own), ahead.shape[1]
-        backward[:, :going_on] = moves @ ahead
-        message = message / (message * backward).sum(axis=0)
-        marginals[:, words] = message * backward
-        expected_moves += message[:, :going_on] @ ahead.T
-        ahead = own * backward
-        ahead /= ahead.sum(axis=0)
-    return marginals, expected_moves * moves
+    lanes = -(np.diff(by_chain) // -lane_words)
+    words, ends = np.repeat(by_chain[:-1], lanes) + ranges(0, lanes) * lane_words, np.repeat(by_chain[1:], lanes)
+    messages, carried = np.ones_like(potentials), np.ones((len(moves), len(words)))
+    for step in count(1):
+        carried = moves.T @ (carried * potentials.take(words, axis=1))
+        carried /= carried.sum(axis=0)
+        words += 1
+        going = words < ends
+        if step > lane_words:
+            found = messages.take(words, axis=1, mode="clip")
+            going &= (np.abs(carried - found) > _SAME_MESSAGE * carried).any(axis=0)
+        if not going.any():
+            return messages
+        words, ends, carried = words[going], ends[going], carried.compress(going, axis=1)
+        messages[:, words] = carried
 
 
 def _slots(hashes: np.ndarray, kind: int) -> np.ndarray:

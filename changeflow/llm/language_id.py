@@ -57,8 +57,9 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: crf.LanguageModel, text: str = "text") -> DataFrame:
     """Label every word of each text, and add `lang_pred`, its `score` and the text's `spans`.
 
-    `lang_pred` is the language with the largest expected share of the words, the first by name among equals, and
-    `score` is that share. A span has a `lang` and the `start` and `end`, in code points from 0, of a run of words.
+    A whole text is one chain, however long it is. `lang_pred` is the language with the largest expected share of
+    the words, the first by name among equals, and `score` is that share. A span has a `lang` and the `start` and
+    `end`, in code points from 0, of a run of words.
 
     A text that is null or has no letter is `und` with score 0 and no spans, as is every text if the model knows no
     language. Repeated rows stay. Columns with the three names are replaced and all others are kept.

@@ -7,7 +7,7 @@ from itertools import pairwise, product
 import numpy as np
 import pytest
 
-from changeflow.llm.crf import forward_backward
+from changeflow.llm.crf import LANE_WORDS, forward_backward
 from changeflow.llm.language_id import identify_languages, train_language_model
 from tests.llm.corpus import SYLLABLES, by_id, documents, prose
 
@@ -24,7 +24,8 @@ def model(training):
     return train_language_model(training, docs_per_language=20)
 
 
-def test_forward_backward_equals_a_sum_over_all_labellings():
+@pytest.mark.parametrize("lane_words", [1, 2, LANE_WORDS])
+def test_forward_backward_equals_a_sum_over_all_labellings(lane_words):
     chance = np.random.default_rng(0)
     potentials, moves, by_chain = chance.random((3, 10)), chance.random((3, 3)), np.array([0, 1, 6, 10])
     marginals, transitions = np.zeros((3, 10)), np.zeros((3, 3))
@@ -34,11 +35,30 @@ def test_forward_backward_equals_a_sum_over_all_labellings():
         for path, share in zip(paths, weights / weights.sum()):
             marginals[path, words] += share
             np.add.at(transitions, (path[:-1], path[1:]), share)
-    found_marginals, found_transitions = forward_backward(potentials, moves, by_chain)
+    found_marginals, found_transitions = forward_backward(potentials, moves, by_chain, lane_words)
     assert found_marginals == pytest.approx(marginals)
     assert found_transitions == pytest.approx(transitions)
 
 
+@pytest.mark.parametrize("telling", [0, 700, 1499])
+def test_one_telling_word_is_heard_along_a_whole_chain_of_neutral_ones(telling):
+    potentials, switch = np.ones((2, 1500), np.float32), 2.0**-10
+    potentials[1, telling] = 0
+    moves = np.array([[1 - switch, switch], [switch, 1 - switch]], np.float32)
+    marginals, _ = forward_backward(potentials, moves, np.array([0, 1500]))
+    distances = np.abs(np.arange(1500) - telling)
+    assert marginals[0] == pytest.approx(0.5 + 0.5 * (1 - 2 * switch) ** distances, abs=1e-5)
+
+
+def test_lanes_give_what_one_pass_over_each_long_chain_gives():
+    chance = np.random.default_rng(1)
+    potentials, by_chain = chance.random((4, 3000), np.float32), np.array([0, 256, 513, 514, 3000])
+    moves = 50 * np.eye(4, dtype=np.float32) + chance.random((4, 4), np.float32)
+    in_lanes, in_one_pass = (forward_backward(potentials, moves, by_chain, words) for words in (LANE_WORDS, 3000))
+    for found, expected in zip(in_lanes, in_one_pass):
+        np.testing.assert_allclose(found, expected, rtol=1e-5)
+
+
 def test_unseen_texts_get_their_language(spark, model):
     languages = list(SYLLABLES) * 40
     texts = [prose(seed, 5, language) for seed, language in enumerate(languages, 500)]
