@@ -7,6 +7,7 @@
 4. Smith-Waterman alignment of the words scores an item against each stretch of a passage that has two of its seeds.
 
 Documents are never shuffled. Both passes screen hashes with a table of bounded size, however large the benchmark is.
+Items with the same words are merged first, so they are seeded and aligned as one, under however many ids they appear.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ _SCREEN_SHIFTS = (40, 46, 52, 58)
 
 _ALIGNED_WORDS = 1 << 16
 
+_DETAILS = ("item_id", "score", "first_word", "n_words")
+
 
 @dataclass(frozen=True)
 class Sensitivity:
@@ -72,25 +75,9 @@ def find_contamination(
     Null and empty texts match nothing, nor do items that are no longer than a seed. Repeated rows of either table
     count once, and null ids are reported as null. Other columns are ignored. An empty table gives no rows.
     """
-    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
-    items = _tokenized_items(items, sensitivity)
-    seeds = _rare_seeds(items, _word_shares(texts, items), sensitivity)
-    passages = stored(_seeded_passages(texts, seeds, sensitivity).dropDuplicates(["passage"]))
-    pairs = passages.join(_windows(passages, seeds, sensitivity), "passage").select(
-        "doc_id",
-        "item",
-        (F.col("offset") + F.col("start")).alias("offset"),
-        F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")).alias("words"),
-    )
-    pairs = lookup(pairs, items.select("item", "item_id", "item_words"), ["item"], ["doc_id", "offset"])
-
-    perfect = MATCH * F.col("item_length")
-    least = F.least(perfect, F.greatest(perfect * sensitivity.min_share, F.lit(MATCH * sensitivity.min_words)))
-    return (
-        _aligned(pairs)
-        .where(F.col("points") >= F.least(least, F.lit(MATCH * sensitivity.sure_words)))
-        .select("doc_id", "item_id", (F.col("points") / perfect).alias("score"), "first_word", "n_words")
-    )
+    names = _tokenized_items(items, sensitivity).select("item", "item_id").distinct()
+    copies = _copies(docs, items, key, text, sensitivity).drop("item_id")
+    return lookup(copies, names, ["item"], ["doc_id", "first_word"]).select("doc_id", *_DETAILS)
 
 
 def flag_contamination(
@@ -101,10 +88,9 @@ def flag_contamination(
     Of equally good copies, that of the least item and then the earliest is given. Rows that share a key share their
     verdict, and so do all rows with a null key.
     """
-    details = ["item_id", "score", "first_word", "n_words"]
-    best = F.min_by(F.struct(*details), F.struct(-F.col("score"), "item_id", "first_word"))
-    copies = find_contamination(docs, items, key, text, sensitivity)
-    found = copies.groupBy(F.array("doc_id").alias("key")).agg(F.count("*").alias("n_copies"), best.alias("best"))
+    best = F.min_by(F.struct(*_DETAILS), F.struct(-F.col("score"), "item_id", "first_word")).alias("best")
+    copies = _copies(docs, items, key, text, sensitivity)
+    found = copies.groupBy(F.array("doc_id").alias("key")).agg(F.sum("n_ids").alias("n_copies"), best)
     keys = docs.select(F.array(F.col(key).cast("long")).alias("key"))
     return lookup(keys, found, ["key"], ["key"], "left").select(
         F.col("key")[0].alias("doc_id"),
@@ -118,11 +104,39 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", sensitivity: Sensitivity = Sensitivity()
 ) -> DataFrame:
     """The rows, with all their columns, whose key `find_contamination` does not report. Null keys always stay."""
-    return without_ids(docs, key, find_contamination(docs, items, key, text, sensitivity).select("doc_id").distinct())
+    return without_ids(docs, key, _copies(docs, items, key, text, sensitivity).select("doc_id").distinct())
+
+
+def _copies(docs: DataFrame, items: DataFrame, key: str, text: str, sensitivity: Sensitivity) -> DataFrame:
+    """The copies of each distinct wording, with its number `item`, its least `item_id` and its count of ids."""
+    texts = docs.select(F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text"))
+    wordings = stored(
+        _tokenized_items(items, sensitivity)
+        .groupBy("item", "item_words", "ngrams")
+        .agg(F.min("item_id").alias("item_id"), F.count("*").alias("n_ids"))
+    )
+    seeds = _rare_seeds(wordings, _word_shares(texts, wordings), sensitivity)
+    passages = stored(_seeded_passages(texts, seeds, sensitivity).dropDuplicates(["passage"]))
+    pairs = passages.join(_windows(passages, seeds, sensitivity), "passage").select(
+        "doc_id",
+        "item",
+        (F.col("offset") + F.col("start")).alias("offset"),
+        F.slice("words", F.col("start") + 1, F.col("end") - F.col("start")).alias("words"),
+    )
+    pairs = lookup(pairs, wordings.drop("ngrams"), ["item"], ["doc_id", "offset"])
+
+    perfect = MATCH * F.col("item_length")
+    least = F.least(perfect, F.greatest(perfect * sensitivity.min_share, F.lit(MATCH * sensitivity.min_words)))
+    return (
+        _aligned(pairs)
+        .where(F.col("points") >= F.least(least, F.lit(MATCH * sensitivity.sure_words)))
+        .withColumn("score", F.col("points") / perfect)
+        .select("doc_id", "item", "n_ids", *_DETAILS)
+    )
 
 
 def _tokenized_items(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each distinct item with a number of its own, and the hashes of its words and n-grams."""
+    """Each distinct item with the hashes of its words and n-grams, and as `item` a number for its wording."""
 
     def split(texts: pa.Array) -> Columns:
         tokens = tokenize(texts)
@@ -132,10 +146,9 @@ def _tokenized_items(items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
             "ngrams": as_lists(ngrams.view(np.int64), np.searchsorted(starts, tokens.offsets)),
         }
 
-    distinct = items.select("item_id", text_or_empty("text").alias("text")).distinct()
-    numbered = distinct.withColumn("item", F.xxhash64("item_id", "text"))
-    split_up = annotate(numbered, F.col("text"), split, "item_words array<long>, ngrams array<long>")
-    return stored(split_up.where(F.size("ngrams") >= _MIN_HITS).drop("text"))
+    named = items.select("item_id", text_or_empty("text").alias("text"))
+    split_up = annotate(named, F.col("text"), split, "item_words array<long>, ngrams array<long>").drop("text")
+    return split_up.where(F.size("ngrams") >= _MIN_HITS).distinct().withColumn("item", F.xxhash64("item_words"))
 
 
 def _word_shares(texts: DataFrame, items: DataFrame) -> DataFrame:
@@ -227,20 +240,20 @@ def _windows(passages: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) ->
 
 
 def _aligned(pairs: DataFrame) -> DataFrame:
+    labels = pairs.select("doc_id", "item", "item_id", "n_ids").schema
+
     def score(batch: pa.RecordBatch) -> Columns:
         item_words, by_item = from_lists(batch["item_words"])
         points, starts, ends = align(*from_lists(batch["words"]), item_words, by_item)
         return {
-            "doc_id": batch["doc_id"],
-            "item_id": batch["item_id"],
+            **{name: batch[name] for name in labels.names},
             "item_length": np.diff(by_item),
             "points": points,
             "first_word": batch["offset"].to_numpy() + starts,
             "n_words": ends - starts,
         }
 
-    item_id = pairs.schema["item_id"].dataType.simpleString()
-    schema = f"doc_id long, item_id {item_id}, item_length long, points long, first_word long, n_words long"
+    schema = f"{labels.toDDL()}, item_length long, points long, first_word long, n_words long"
     return map_slices(pairs, "words", score, schema, _ALIGNED_WORDS)
 
 

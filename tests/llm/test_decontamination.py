@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.llm import decontamination
 from changeflow.llm.alignment import GAP, MATCH, MISMATCH, align
 from changeflow.llm.arrays import from_lists
 from changeflow.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
@@ -73,6 +75,18 @@ def test_a_page_that_quotes_the_whole_benchmark_twice_gives_every_copy(spark):
     assert found == [(0, copy % 2000, 1.0, 40 * copy, 40) for copy in range(4000)]
 
 
+def test_an_item_with_very_many_ids_is_aligned_once_and_found_in_every_part(spark, monkeypatch):
+    words, aligned, align_pairs = prose(7, 300).split(), [], decontamination._aligned
+    monkeypatch.setattr(decontamination, "_aligned", lambda pairs: aligned.append(pairs) or align_pairs(pairs))
+    items = spark.createDataFrame([(number, " ".join(words) + "?" * (number % 3)) for number in range(5, 105)], ITEMS)
+    excerpts = documents(spark, [" ".join(words[start : start + 15]) for start in range(0, 300, 15)])
+    rows = by_id(flag_contamination(excerpts, items))
+    assert [(row["item_id"], row["n_copies"]) for row in rows] == [(5, 100)] * 20
+    assert aligned[0].count() == 20
+    pairs = find_contamination(excerpts, items).select("doc_id", "item_id").collect()
+    assert sorted(pairs) == list(product(range(20), range(5, 105)))
+
+
 def test_an_item_of_common_words_is_found_and_whole_rows_are_dropped(spark):
     chance, common = random.Random(0), "to be or not that is the question".split()
     item = "to be or not to be that is the question"
