@@ -11,8 +11,9 @@ import pytest
 import sentencepiece
 import tiktoken
 
-from changeflow.llm.fertility import VOCABULARIES, apply_quality_rules, measure_fertility
+from changeflow.llm.fertility import SCRIPT_BANDS, VOCABULARIES, apply_quality_rules, measure_fertility
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, random_texts, vocabulary_path, words_of
+from tests.llm.paragraphs import PARAGRAPHS
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -75,6 +76,12 @@ def test_running_text_is_kept_in_every_script(spark):
     assert [(row["lang"], row["script"], row["rejection"]) for row in rows] == [(*key, None) for key in RUNNING_TEXT]
 
 
+def test_every_script_band_keeps_a_paragraph_of_unknown_language(spark):
+    rows = by_id(apply_quality_rules(documents(spark, [text for _, text in PARAGRAPHS])))
+    assert [(row["script"], row["rejection"]) for row in rows] == [(script, None) for script, _ in PARAGRAPHS]
+    assert {row["script"] for row in rows} == set(SCRIPT_BANDS)
+
+
 def test_each_kind_of_junk_has_its_reason(spark):
     chance = random.Random(0)
 
