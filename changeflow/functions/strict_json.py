@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 MEMBERS = "map<string,variant>"
 
 _STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ANY_SIZE = dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1))
 _END_MARK = secrets.token_hex(8)
 
-# The closing quote is optional: an unfinished string would otherwise be searched again from each quote inside it.
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_OPEN_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u[0-9A-Fa-f]{4})*+'
+_COLON = r"\s*+:\s*+"
+
+# A bracket, a string, or a name together with its value unless that is an object or an array.
+_TOKEN = rf'[\[\]{{}}]|{_OPEN_STRING}"(?:{_COLON}(?:{_OPEN_STRING}"|[-+.\w]*+))?'
 
 
 def parse_framed(text: Column) -> Column:
@@ -54,18 +58,39 @@ def non_text_names(members: Column, names: Sequence[str]) -> Column:
 def first_member_text(text: Column, name: str) -> Column:
     """The first top-level member called `name` in any ASCII case; null or empty unless a string or an integer.
 
-    Names may repeat here, which rules out the variant parser. Parsing to a map of text keeps every member
-    in order but forgets the types, so all strings are first given a leading `s`.
+    Names may repeat here, which rules out the variant parser. So the text is checked to be JSON, and the member is
+    then found among its tokens. Neither step limits the length or the depth of anything.
     """
-    tagged = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    framed = F.concat(F.lit("["), tagged, F.lit(f',{{"{_END_MARK}":""}}]'))
-    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT_OPTIONS)
-
-    def wanted(objects: Column) -> Column:
-        members = F.when(F.map_contains_key(F.get(objects, 1), _END_MARK), F.map_entries(F.get(objects, 0)))
-        named = F.filter(members, lambda member: member["key"].rlike(rf"(?i)\As\Q{name}\E\z"))
-        return F.get(named, 0)["value"]
-
-    # As the only element of an array, the parsed text is computed once however often `wanted` mentions it.
-    value = F.transform(F.array(parsed), wanted)[0]
-    return F.regexp_extract(value, r"(?s)(?<=\As).+|\A-?[0-9]+\z", 0)
+    label = rf'\A"{_spellings(name)}"{_COLON}'
+
+    def state(depth: Column, member: Column) -> Column:
+        return F.struct(depth.alias("depth"), member.alias("member"))
+
+    def advance(so_far: Column, token: Column) -> Column:
+        deeper = F.when(token.isin("[", "{"), 1).when(token.isin("]", "}"), -1).otherwise(0)
+        wanted = F.when((so_far["depth"] == 1) & token.rlike(label), token)
+        return state(so_far["depth"] + deeper, F.coalesce(so_far["member"], wanted))
+
+    def value(found: Column) -> Column:
+        string = F.regexp_extract(found["member"], rf'(?s){label}(".*)', 1)
+        integer = F.regexp_extract(found["member"], rf"{label}(?:-(?=0))?+(-?[0-9]++)\z", 1)
+        unescaped = F.from_json(F.concat(F.lit("["), string, F.lit("]")), "array<string>", _ANY_SIZE)
+        return F.coalesce(F.get(unescaped, 0), integer)
+
+    tokens, start = F.regexp_extract_all(text, F.lit(_TOKEN), 0), state(F.lit(0), F.lit(None).cast("string"))
+    return F.when(_is_object(text), F.aggregate(tokens, start, advance, value))
+
+
+def _is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object, in which names may repeat."""
+    # Strings are emptied because no option lifts the limit on names. One that is broken keeps its first fault, and
+    # the closing quote is optional so that it is not searched again from each quote inside it.
+    emptied = F.regexp_replace(text, f'{_OPEN_STRING}("?)', '"$1')
+    framed = F.concat(F.lit("["), emptied, F.lit(f',{{"end":"{_END_MARK}"}}]'))
+    parsed = F.from_json(framed, "array<struct<end: string>>", _STRICT_OPTIONS | _ANY_SIZE)
+    return F.to_json(parsed, {"ignoreNullFields": "true"}) == f'[{{}},{{"end":"{_END_MARK}"}}]'
+
+
+def _spellings(name: str) -> str:
+    """A pattern for the name inside JSON quotes, with each character in either ASCII case, plain or escaped."""
+    return "".join(rf"(?:(?i:\Q{c}\E)|\\u(?i:{ord(c.lower()):04x}|{ord(c.upper()):04x}))" for c in name)

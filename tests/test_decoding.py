@@ -233,10 +233,45 @@ def test_huge_hostile_bodies_neither_fail_nor_stall(spark):
 
 def test_huge_partition_contexts_neither_fail_nor_stall(spark):
     whole = json.dumps({"note": 'a"' * 100_000, "PartitionId": "3"})
-    contexts = [whole, whole[:-40], "[" * 100_000]
-    rows = [delivery(n, GOOD, partition_id=None, partition_context=context) for n, context in enumerate(contexts)]
-    resolved = with_delivery_metadata(frame(spark, "deliveries", rows))
-    assert column(resolved, "partition_id", "delivery_id") == ["3", None, None]
+    assert partitions_of(spark, [whole, whole[:-40], "[" * 100_000]) == ["3", None, None]
+
+
+def partitions_of(spark, contexts):
+    rows = [delivery(n, None, partition_id=None, partition_context=context) for n, context in enumerate(contexts)]
+    return column(with_delivery_metadata(frame(spark, "deliveries", rows)), "partition_id", "delivery_id")
+
+
+def test_no_size_keeps_a_context_from_naming_its_partition(spark):
+    long_text, long_number = "x" * 20_000_001, "7" * 500_000
+    others = [f'"a":{long_number}', '"a":' + "[" * 5000 + "]" * 5000, f'"{"n" * 60_000}":1', f'"a":"{long_text}"']
+    assert partitions_of(spark, [f'{{{other},"PartitionId":"3"}}' for other in others]) == ["3"] * 4
+    named = partitions_of(spark, [f'{{"PartitionId":{value}}}' for value in (f'"{long_text}"', long_number)])
+    assert list(map(len, named)) == [len(long_text), len(long_number)]
+
+
+def plain_partition(context):
+    try:
+        members = json.loads(context, object_pairs_hook=tuple, parse_constant=int)
+    except ValueError:
+        return None
+    named = [value for name, value in members if name.lower() == "partitionid"] if isinstance(members, tuple) else []
+    return str(named[0]) if named and type(named[0]) in (str, int) and str(named[0]).strip() else None
+
+
+def test_randomly_edited_contexts_agree_with_a_plain_parser(spark):
+    original = r'{"a":{"PartitionId":1},"b":["]",{"c":"\"\\"}],"\u0070artiti\u004FnId":"2\u00e9","PARTITIONID":-30}'
+    random, tokens = Random(4), re.findall(r'"(?:[^"\\]|\\.)*"|-?[0-9]+|.', original)
+    contexts = ['{"PartitionId":-0}']
+    spare = [*tokens, "", " ", "\t", "null", "NaN", "{}", "[]", "\\", '"', "'", "-0", "1.5", "1e2", "01", '"end"']
+    for _ in range(6000):
+        parts = list(tokens if random.random() < 0.6 else original)
+        for _ in range(random.choice([1, 1, 2])):
+            place = random.randrange(len(parts))
+            parts[place] = random.choice(["", "", parts[place]]) + random.choice(spare)
+        contexts.append("".join(parts))
+    found = partitions_of(spark, contexts)
+    assert {None, "2é", "-30", "0"} <= set(found)
+    assert [context for context, partition in zip(contexts, found) if plain_partition(context) != partition] == []
 
 
 def test_filters_do_not_make_a_body_be_parsed_again(spark, odd_tables, capsys):
