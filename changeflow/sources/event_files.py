@@ -6,9 +6,11 @@ choose the names of what they write, and when reading skip empty files and names
 
 from __future__ import annotations
 
+import os
 import sys
 import uuid
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -25,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Folders of plain names, so that no path can lead out of the root, and a file name that file systems accept.
 _FILE_PATH = r"(?:[A-Za-z0-9_]+/)+[A-Za-z0-9._-]{1,240}\.json"
 
+_NAMES_PER_BATCH = 10_000
+
 
 def write_event_files(records: DataFrame, root: str) -> int:
     """Write each `body` at its `audit_path` below `root`, and return how many files are new.
@@ -86,9 +90,20 @@ def _list(batches: Iterator[pa.RecordBatch], root_uri: str, folders: Sequence[st
     files, root = fs.FileSystem.from_uri(root_uri)
     for batch in batches:
         for index in batch["id"].to_pylist():
-            below = fs.FileSelector(f"{root}/{folders[index]}", allow_not_found=True, recursive=True)
-            paths = [entry.path.removeprefix(f"{root}/") for entry in files.get_file_info(below) if entry.is_file]
-            yield from pa.table({"audit_path": pa.array(paths, pa.string())}).to_batches(max_chunksize=10_000)
+            paths = (path.removeprefix(f"{root}/") for path in _walk(files, f"{root}/{folders[index]}"))
+            while chunk := list(islice(paths, _NAMES_PER_BATCH)):
+                yield pa.record_batch({"audit_path": chunk})
+
+
+def _walk(files: fs.FileSystem, folder: str) -> Iterator[str]:
+    """The files in or below a folder. A mounted disk is read entry by entry; Arrow lists other stores at once."""
+    if not isinstance(files, fs.LocalFileSystem):
+        below = fs.FileSelector(folder, allow_not_found=True, recursive=True)
+        yield from (entry.path for entry in files.get_file_info(below) if entry.is_file)
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                yield from [entry.path] if entry.is_file() else _walk(files, entry.path)
 
 
 def _read(batches: Iterator[pa.RecordBatch], root_uri: str) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ from changeflow.queries.audit_store import screen_missing_events
 from changeflow.queries.catalog import with_shared_terms
 from changeflow.queries.fleet import SIGNALS, Fleet
 from changeflow.sources.audit_store import AuditStore
+from changeflow.sources.event_files import read_event_files
 from changeflow.sources.folders import write_filed
 from changeflow.streaming.receiver import Receiver, ReceiverLocations
 from tests.comparison import run_sql, sample_tables
@@ -53,6 +54,15 @@ def test_export_also_reports_files_that_it_did_not_write(spark, tmp_path):
     assert column(store.export_day(audit, SIGNALS, DAY, str(tmp_path)), "is_valid", "event_id") == [True, False]
 
 
+def test_foreign_files_are_all_found_however_many_and_however_deep(spark, tmp_path):
+    (tmp_path / "day/deeper").mkdir(parents=True)
+    paths = sorted(["day/deeper/.hidden", *(f"day/{number}.json" for number in range(10_001))])
+    for path in paths:
+        (tmp_path / path).touch()
+    found = read_event_files(frame(spark, "audit_records", []), str(tmp_path), ["day", "absent"])
+    assert column(found, "audit_path", "audit_path") == paths
+
+
 def test_look_up_in_a_filed_store_skips_other_days(spark, tmp_path, capsys):
     filed = AuditStore(spark, str(tmp_path), SIGNALS)
     filed.adopt(frame(spark, "audit_records", [record(change("a")), record(change("b", time=at(86_400)))]))
