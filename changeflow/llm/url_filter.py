@@ -35,16 +35,18 @@ def filter_urls(
     `allow` blocks. They are broadcast if they measure small, and otherwise joined with hot expressions salted.
 
     The host follows the first `://` and has A to Z lower-cased; a port or user stays part of it. A null URL, or one
-    without `://`, has an empty host and path. Rows equal in key, host and path give one row. Other columns are ignored.
+    without `://`, has an empty host and path. Repeated rows and null keys stay. Other columns are ignored.
     """
     rules = rules.select(
         _lower_ascii(F.col("host")).alias("host"), F.coalesce("path", F.lit("")).alias("path"), "verdict"
     ).where(F.col("host") != "")
     host, path = (F.regexp_extract(F.coalesce(F.col(url), F.lit("")), _HOST_AND_PATH, group) for group in (1, 2))
     located = pages.select(F.col(key).alias("page_id"), computed_once({"host": _lower_ascii(host), "path": path}))
+    # Copies of a row are counted per input partition, so no task has to restore all copies of a hot one.
+    located = located.withColumn("origin", F.spark_partition_id())
 
-    digest = F.col("digest")
-    expanded = located.withColumn("digest", F.explode_outer(F.transform(_expressions(rules), _digest)))
+    digest, digests = F.col("digest"), F.transform(_expressions(rules), _digest)
+    expanded = located.select("*", F.posexplode_outer(digests).alias("place", "digest"))
     hits = lookup(
         expanded.withColumn("prefix", _prefix(digest, prefix_bytes)),
         _rules_by_prefix(rules, prefix_bytes),
@@ -53,7 +55,12 @@ def filter_urls(
         how="left",
     )
     confirmed = F.array_max(F.filter("candidates", lambda rule: rule["digest"] == digest)["precedence"])
-    best = hits.groupBy("page_id", "host", "path").agg(F.max(confirmed).alias("precedence"))
+    copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)
+    best = (
+        hits.groupBy(*located.columns)
+        .agg(F.max(confirmed).alias("precedence"), copies.alias("copies"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    )
 
     length, host_length, blocks = _unpack_precedence(F.col("precedence"))
     rule = F.concat(F.right("host", host_length), F.left("path", length - host_length))

@@ -38,7 +38,16 @@ def test_the_longest_rule_of_the_host_or_a_parent_domain_wins(spark):
     }
     pages = spark.createDataFrame(enumerate(cases), PAGES).withColumns({"host": F.lit(1), "digest": F.lit(2)})
     found = by_id(filter_urls(pages.union(pages), spark.createDataFrame(rules, RULES)), "page_id")
-    assert [(row["rule"], row["verdict"]) for row in found] == list(cases.values())
+    assert [(row["rule"], row["verdict"]) for row in found] == [case for case in cases.values() for _ in range(2)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_every_row_gets_a_verdict_however_often_it_is_repeated(spark, configure, fine_splits, broadcast_bytes):
+    configure(BROADCAST_BYTES.name, broadcast_bytes)
+    rules = [("net", "/", "block"), ("example.net", "/en/", "allow")]
+    rows = [(1, "http://example.net/en/")] * 500 + [(2, "http://a.net/?x"), (2, "http://a.net/?y")] + [(None, None)] * 3
+    found = by_id(filter_urls(spark.createDataFrame(rows, PAGES), spark.createDataFrame(rules, RULES)), "page_id")
+    assert found == [{"page_id": key, **plain_verdict(url, rules)} for key, url in rows]
 
 
 @pytest.mark.parametrize("prefix_bytes, broadcast_bytes", [(4, 1 << 20), (1, 0)])
