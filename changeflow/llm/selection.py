@@ -13,14 +13,11 @@ from changeflow.plans.skew import lookup
 _SPARE_ROWS = 50
 
 
-def with_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
-    """The rows whose `key` is in the only column of `ids`."""
-    return _join_ids(rows, key, ids, "left_semi")
-
-
 def without_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     """The rows whose `key` is null or not in the only column of `ids`."""
-    return _join_ids(rows, key, ids, "left_anti")
+    # The join runs on a copy of the key, so that the columns keep their order.
+    copy = unused_name(rows, "id")
+    return lookup(rows.withColumn(copy, F.col(key)), ids.toDF(copy), [copy], [copy], "left_anti").drop(copy)
 
 
 def sample_by_hash(rows: DataFrame, key: str, size: int, group: Column) -> DataFrame:
@@ -38,9 +35,3 @@ def sample_by_hash(rows: DataFrame, key: str, size: int, group: Column) -> DataF
 def fold(key: str, folds: int) -> Column:
     """A split that is the same on every run and engine: the CRC-32 of the key's text, modulo `folds`."""
     return F.crc32(F.col(key).cast("string")) % folds
-
-
-def _join_ids(rows: DataFrame, key: str, ids: DataFrame, how: str) -> DataFrame:
-    """The join runs on a copy of the key, so that the columns keep their order."""
-    copy = unused_name(rows, "id")
-    return lookup(rows.withColumn(copy, F.col(key)), ids.toDF(copy), [copy], [copy], how).drop(copy)

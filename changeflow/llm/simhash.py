@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from changeflow.llm.arrays import as_lists, offsets_of, owners, ranges
 from changeflow.llm.components import connected_components
 from changeflow.llm.gray_index import PAGE_SIZE, spanning_links
-from changeflow.llm.selection import with_ids, without_ids
+from changeflow.llm.selection import without_ids
 from changeflow.llm.tasks import Columns, annotate, stored, text_or_empty
 from changeflow.llm.words import split_at_spaces
 from changeflow.plans.reuse import materialize
-from changeflow.plans.skew import lookup
+from changeflow.plans.skew import first_per_key, lookup
 
 SEED = 42
 
@@ -75,18 +75,25 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The row with the least key of each group of `near_duplicate_groups`, with all its columns.
 
-    Of several rows with that key, one stays. Rows with a null key cannot be told apart and all stay.
+    Of several rows with that key one stays, which belongs to the group and is the same in any row order. Rows with
+    a null key cannot be told apart and all stay.
     """
+    leading = F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint")))
     fates = materialize(
         near_duplicate_groups(docs, key, text, shingle_words, max_distance)
         .dropna()
         .groupBy("doc_id")
-        .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("leads"), F.count("*").alias("rows"))
-        .where(~F.col("leads") | (F.col("rows") > 1))
+        .agg(leading.alias("leading"), F.count("*").alias("rows"))
+        .where(F.col("leading").isNull() | (F.col("rows") > 1))
     )
     unaffected = without_ids(docs, key, fates.select("doc_id"))
-    repeated = fates.where("leads").select("doc_id")
-    return unaffected if repeated.isEmpty() else unaffected.union(with_ids(docs, key, repeated).dropDuplicates([key]))
+    repeated = fates.dropna().select("doc_id", "leading")
+    if repeated.isEmpty():
+        return unaffected
+    whole = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"), F.struct("*").alias("row"))
+    rivals = with_fingerprint(lookup(whole, repeated, ["doc_id"], ["text"]), "text", shingle_words)
+    leaders = rivals.where(F.col("fingerprint") == F.col("leading")).select("doc_id", "row")
+    return unaffected.union(first_per_key(leaders, ["doc_id"], [F.to_json("row")]).select("row.*"))
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -97,3 +97,11 @@ def test_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs.select("text", F.lit("mine").alias("fingerprint"), "doc_id"))
     assert kept.columns == ["text", "fingerprint", "doc_id"]
     assert [row["doc_id"] for row in by_id(kept)] == [3, 7, 8, None, None]
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_a_repeated_key_keeps_the_row_that_leads_its_group_in_any_row_order(spark, step):
+    first, second = prose(1, 200), prose(2, 200)
+    rows = [(1, first, "a"), (2, first, "b"), (2, second, "c"), (2, second, "d"), (2, first, "e"), (3, second, "f")]
+    docs = spark.createDataFrame(rows[::step], "doc_id long, text string, fingerprint string")
+    assert sorted(drop_near_duplicates(docs).collect()) == [rows[0], rows[2]]
