@@ -65,7 +65,7 @@ def train_quality_model(
     with one label count once. Without examples all weights are 0. The order of rows plays no part.
     """
     marked = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).dropna()
-    chosen = sample_by_hash(marked.where(F.col("label").isin(0, 1)).distinct(), "key", training.max_examples, F.lit(0))
+    chosen = sample_by_hash(marked.where(F.col("label").isin(0, 1)).distinct(), "key", training.max_examples)
     texts = docs.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
     examples = lookup(texts, chosen, ["key"], ["text"]).select("text", "label").distinct()
     examples = stored(examples.withColumn("order", F.xxhash64("text", "label")))

@@ -20,15 +20,21 @@ def without_ids(rows: DataFrame, key: str, ids: DataFrame) -> DataFrame:
     return lookup(rows.withColumn(copy, F.col(key)), ids.toDF(copy), [copy], [copy], "left_anti").drop(copy)
 
 
-def sample_by_hash(rows: DataFrame, key: str, size: int, group: Column) -> DataFrame:
-    """Up to `size` rows of each `group`, and all of a smaller one, drawn by a hash of `key` in any row order.
+def sample_by_hash(rows: DataFrame, key: str, size: int, group: Column | None = None) -> DataFrame:
+    """Up to `size` rows of each `group`, or of the whole table, drawn by a hash of `key` in any row order.
 
     A group is first thinned out to about twice that size, so no task has to rank more, however large the group is.
+    A smaller group is returned whole.
     """
-    drawn = rows.withColumns({"_group": group, "_draw": F.xxhash64(key) / 2.0**64 + 0.5})
+    drawn, draw = rows.withColumn("_draw", F.xxhash64(key) / 2.0**64 + 0.5), F.col("_draw")
+    thinned_size = 2 * size + _SPARE_ROWS
+    if group is None:
+        thinned = drawn.where(draw * rows.count() <= thinned_size)
+        return materialize(thinned.orderBy(draw, *rows.columns).limit(size).select(*rows.columns))
+    drawn = drawn.withColumn("_group", group)
     counts = drawn.groupBy("_group").agg(F.count("*").alias("_rows"))
-    thinned = lookup(drawn, counts, ["_group"], [key]).where(F.col("_draw") * F.col("_rows") <= 2 * size + _SPARE_ROWS)
-    rank = F.row_number().over(Window.partitionBy("_group").orderBy("_draw", *rows.columns))
+    thinned = lookup(drawn, counts, ["_group"], [key]).where(draw * F.col("_rows") <= thinned_size)
+    rank = F.row_number().over(Window.partitionBy("_group").orderBy(draw, *rows.columns))
     return materialize(thinned.withColumn("_rank", rank).where(F.col("_rank") <= size).select(*rows.columns))
 
 

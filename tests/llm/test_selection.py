@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from changeflow.llm.selection import sample_by_hash
+from tests.event_log import recorded
 
 
 def test_a_sample_is_bounded_per_group_and_does_not_depend_on_partitioning(spark):
@@ -14,3 +15,12 @@ def test_a_sample_is_bounded_per_group_and_does_not_depend_on_partitioning(spark
     first, second = (sample_by_hash(rows.repartition(parts), "id", 20, F.col("kind")).collect() for parts in (2, 5))
     assert Counter(row.kind for row in first) == {"common": 20, "rare": 7}
     assert sorted(first) == sorted(second)
+
+
+def test_a_sample_of_a_whole_table_is_that_of_one_group_and_needs_no_join(spark, tmp_path):
+    rows = spark.range(50_000, numPartitions=3)
+    with recorded(spark, tmp_path) as work:
+        whole = sample_by_hash(rows, "id", 20).collect()
+    assert not [step for step in work.steps if "Join" in step or "Cartesian" in step]
+    assert sorted(whole) == sorted(sample_by_hash(rows, "id", 20, F.col("id") >= 0).collect())
+    assert sample_by_hash(rows.where("id < 7"), "id", 20).count() == 7
