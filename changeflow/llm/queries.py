@@ -42,7 +42,7 @@ WITH rules(host, path, verdict) AS (
     VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'), ('example.com', '/de/', 'block'),
            ('org', '/fr/', 'allow')
 ), located AS (
-    SELECT page_id,
+    SELECT row_number() OVER () AS place, page_id,
            translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
                      'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
            regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
@@ -53,7 +53,7 @@ SELECT page_id, located.host, located.path,
        coalesce(arg_max(verdict, length(rules.host || rules.path)), 'allow') AS verdict
 FROM located
 LEFT JOIN rules ON ends_with('.' || located.host, '.' || rules.host) AND starts_with(located.path, rules.path)
-GROUP BY ALL
+GROUP BY place, page_id, located.host, located.path
 """
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import zlib
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from changeflow.llm import queries
 from changeflow.llm.queries import read_table
 from changeflow.llm.tasks import stored
 from tests.comparison import assert_same_rows, run_sql, sample_tables
+from tests.event_log import recorded
 from tests.llm.corpus import by_id, words_of
 from tests.llm.test_simhash import plain_fingerprint, plain_groups
 
@@ -33,6 +36,14 @@ def test_url_verdicts_match_their_sql(spark):
     assert_same_rows(queries.judge_urls(spark, FOLDER), run_sql(queries.URL_VERDICTS_SQL, FOLDER))
 
 
+def test_url_verdicts_of_repeated_pages_match_their_sql(spark, tmp_path):
+    pages, folder = read_table(spark, FOLDER, "pages").toArrow(), str(tmp_path)
+    pq.write_table(pa.concat_tables([pages, pages]), tmp_path / "pages.parquet")
+    expected = run_sql(queries.URL_VERDICTS_SQL, folder)
+    assert expected.num_rows == 2 * pages.num_rows
+    assert_same_rows(queries.judge_urls(spark, folder), expected)
+
+
 def test_languages_of_held_out_documents(spark, docs):
     rows = by_id(queries.predict_languages(spark, FOLDER))
     assert [row["held_out"] for row in rows] == [zlib.crc32(str(key).encode()) % 4 == 2 for key in docs]
@@ -64,7 +75,7 @@ def test_all_bytes_of_all_documents_are_accounted_for(spark, docs, query):
     assert found == [(key, len(doc["text"].encode())) for key, doc in docs.items()]
 
 
-def test_the_pipeline_encodes_what_every_stage_keeps(spark, docs, leaks):
+def test_the_pipeline_encodes_what_every_stage_keeps(spark, docs, leaks, tmp_path):
     by_rules = {row.doc_id for row in queries.check_fertility(spark, FOLDER).where("kept").collect()}
     by_score = {row.doc_id for row in queries.predict_quality(spark, FOLDER).where("predicted = 1").collect()}
     sound = sorted(by_rules & by_score)
@@ -73,8 +84,11 @@ def test_the_pipeline_encodes_what_every_stage_keeps(spark, docs, leaks):
     assert len(docs) > len(by_rules) > len(sound) > len(unique) > len(unique - leaks) > len(docs) / 2
 
     encoded = [row for row in by_id(queries.encode_documents(spark, FOLDER)) if row["doc_id"] in unique - leaks]
-    assert by_id(corpus_pipeline.run(spark, FOLDER)) == encoded
+    with recorded(spark, tmp_path) as work:
+        assert by_id(corpus_pipeline.run(spark, FOLDER)) == encoded
     assert all(row["round_trip"] for row in encoded)
+    assert "Scan parquet" in work.steps
+    assert not work.steps & {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES[:-1])
