@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from changeflow.llm.arrays import offsets_of, owners, ranges
+from changeflow.llm.arrays import as_lists, as_strings, from_lists, mix, offsets_of, owners, ranges
 
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -42,3 +44,37 @@ def align(
     ends = np.minimum.reduceat(np.where(best == peaks[pair], column, unit), by_pair[:-1])
     back = np.argsort(order)
     return *np.divmod(peaks[back], unit), ends[back]
+
+
+def align_shared(
+    passages: np.ndarray, by_passage: np.ndarray, items: np.ndarray, by_item: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Exactly what `align` gives, but items that differ only in words which their passage lacks are aligned as one."""
+    sides = [(passages, by_passage), _matching_stretches(passages, by_passage, items, by_item)]
+    keys = _row_numbers(*sides[0]) << 32 | _row_numbers(*sides[1])
+    _, firsts, back = np.unique(keys, return_index=True, return_inverse=True)
+    distinct_passages, distinct_stretches = (from_lists(as_lists(*side).take(firsts)) for side in sides)
+    scores, starts, ends = align(*distinct_passages, *distinct_stretches)
+    return scores[back], starts[back], ends[back]
+
+
+def _matching_stretches(
+    passages: np.ndarray, by_passage: np.ndarray, items: np.ndarray, by_item: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each item from the first to the last word that its passage has, with one blank word for any that it lacks.
+
+    A best alignment starts and ends on a match, and all mismatches cost the same, so this changes no result.
+    """
+    pair = owners(by_item)
+    present = pa.array(mix(owners(by_passage)).view(np.int64) ^ passages)
+    held = pc.is_in(mix(pair).view(np.int64) ^ items, present).to_numpy(zero_copy_only=False)
+    before = offsets_of(held)
+    inside = (before[1:] > before[by_item[:-1]][pair]) & (before[:-1] < before[by_item[1:]][pair])
+    blank = passages.min(initial=0) - 1
+    return np.where(held, items, blank)[inside], offsets_of(inside)[by_item]
+
+
+def _row_numbers(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A number for each row, which only equal rows share."""
+    rows = as_strings(values.view(np.uint8), offsets * values.itemsize).view(pa.binary())
+    return rows.dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -1,13 +1,14 @@
 """Find benchmark items in training documents, also where they were edited: seed with rare n-grams, then align.
 
 1. One pass counts how often the benchmark's words occur in the whole corpus.
-2. An item's seeds are its n-grams that are unlikely by chance under those counts and that few items share. Rarity
-   is not taken from counts of the n-grams themselves, since an item that leaked very often would then look common.
+2. An item's seeds are its n-grams that are unlikely by chance under those counts, however many items share them.
+   Counts of the n-grams themselves would not do, since an item that leaked very often would then look common.
 3. A second pass cuts out the passages around seeds. Only those are joined to the items, on the seeds' hashes.
 4. Smith-Waterman alignment of the words scores an item against each stretch of a passage that has two of its seeds.
 
 Documents are never shuffled. Both passes screen hashes with a table of bounded size, however large the benchmark is.
 Items with the same words are merged first, so they are seeded and aligned as one, under however many ids they appear.
+A stretch that different items share is located once for all of them, and `align_shared` spares repeated alignments.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.alignment import MATCH, align
+from changeflow.llm.alignment import MATCH, align_shared
 from changeflow.llm.arrays import as_lists, from_lists, ngram_hashes, offsets_of, ranges
 from changeflow.llm.selection import without_ids
 from changeflow.llm.tasks import Columns, annotate, map_slices, stored, text_or_empty
@@ -30,7 +31,7 @@ from changeflow.plans.skew import lookup
 # An item is aligned where this many of its seeds lie close together.
 _MIN_HITS = 2
 
-# Every item keeps this many of its rarest n-grams as seeds, however common they are.
+# Every item keeps this many of its rarest n-grams as seeds, and of its least shared ones, however common they are.
 _MIN_SEEDS = 8
 
 # Word counts are taken as shares of at least this many words, so that not everything is common in a tiny corpus.
@@ -49,15 +50,14 @@ _DETAILS = ("item_id", "score", "first_word", "n_words")
 class Sensitivity:
     """What counts as a seed and as a copy.
 
-    A seed has `seed_words` words, a chance of `max_chance` at most, and lies in `max_items` items at most. Seeds up
-    to `reach` words apart make one passage, which extends as far beyond them. A match scores 2 and any edit -1.
+    A seed has `seed_words` words and a chance of `max_chance` at most. Seeds up to `reach` words apart make one
+    passage, which extends as far beyond them. A match scores 2 and any edit -1.
     A copy reaches `min_share` of its item's perfect score, but at least the score of `min_words` matching words
     (all of a shorter item), and that of `sure_words` is always enough.
     """
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_items: int = 16
     reach: int = 32
     min_share: float = 0.5
     min_words: int = 8
@@ -177,13 +177,15 @@ def _rare_seeds(items: DataFrame, shares: DataFrame, sensitivity: Sensitivity) -
     ngram_words = members.groupBy("seed", "words").count().select("seed", "count", F.explode("words").alias("word"))
     rarity = (
         lookup(ngram_words, shares, ["word"], ["seed"], "left")
-        .groupBy("seed", (F.col("count") > sensitivity.max_items).alias("widespread"))
+        .groupBy("seed", "count")
         .agg(F.product(F.coalesce("share", F.lit(0.0))).alias("chance"))
     )
     # An n-gram with a word that the corpus lacks can never be hit, so it must not take the place of another.
     possible = lookup(members.drop("words"), rarity.where(F.col("chance") > 0), ["seed"], ["item"])
-    rank = F.row_number().over(Window.partitionBy("item").orderBy("widespread", "chance", "seed"))
-    rare = ~F.col("widespread") & (F.col("chance") <= sensitivity.max_chance)
+    # By the second order, a question of common words keeps seeds of its own beside a rare passage that many share.
+    orders = [("chance", "seed"), ("count", "chance", "seed")]
+    rank = F.least(*(F.row_number().over(Window.partitionBy("item").orderBy(*order)) for order in orders))
+    rare = F.col("chance") <= sensitivity.max_chance
     return stored(possible.withColumn("rank", rank).where(rare | (F.col("rank") <= _MIN_SEEDS)).select("seed", "item"))
 
 
@@ -221,21 +223,37 @@ def _seeded_passages(texts: DataFrame, seeds: DataFrame, sensitivity: Sensitivit
 def _windows(passages: DataFrame, seeds: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """The `start` and `end` of each stretch of a `passage` in which the seeds of one `item` lie close together.
 
-    So a page that quotes a whole benchmark costs the sum of its items, not their number times its length.
+    So a page that quotes a whole benchmark costs the sum of its items, not their number times its length. Seeds that
+    belong to the same items are merged into spans first, so a shared stretch costs each item one row, not one a seed.
     """
-    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "place"))
-    place, reach, in_order = F.col("place"), sensitivity.reach, Window.partitionBy("passage", "item").orderBy("place")
+    # Item numbers are hashes, so their exclusive or is a hash of the set.
+    families = stored(seeds.groupBy("seed").agg(F.bit_xor("item").alias("family")))
+    members = lookup(seeds, families, ["seed"], ["item"]).select("family", "item").distinct()
+    hits = passages.select("passage", F.inline(F.arrays_zip("seeds", "places")).alias("seed", "first"))
+    hits, reach = hits.withColumns({"last": F.col("first"), "hits": F.lit(1)}), sensitivity.reach
+    spans = _merged_spans(lookup(hits, families, ["seed"], ["passage"]), "family", reach)
     return (
-        lookup(hits, seeds, ["seed"], ["passage"])
-        .withColumn("gap", place - F.lag(place).over(in_order))
-        .withColumn("stretch", F.count_if(F.col("gap") > reach).over(in_order))
-        .groupBy("passage", "item", "stretch")
-        .agg(
-            F.count("*").alias("hits"),
-            F.greatest(F.min(place) - reach, F.lit(0)).alias("start"),
-            (F.max(place) + sensitivity.seed_words + reach).alias("end"),
-        )
+        _merged_spans(lookup(spans, members, ["family"], ["passage"]), "item", reach)
         .where(F.col("hits") >= _MIN_HITS)
+        .select(
+            "passage",
+            "item",
+            F.greatest(F.col("first") - reach, F.lit(0)).alias("start"),
+            (F.col("last") + sensitivity.seed_words + reach).alias("end"),
+        )
+    )
+
+
+def _merged_spans(spans: DataFrame, owner: str, reach: int) -> DataFrame:
+    """Merge an `owner`'s spans from `first` to `last` that lie up to `reach` apart in a `passage`, adding up `hits`."""
+    in_order = Window.partitionBy("passage", owner).orderBy("first")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("gap", F.col("first") - reached)
+        .withColumn("stretch", F.count_if(F.col("gap") > reach).over(in_order))
+        .groupBy("passage", owner, "stretch")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("hits").alias("hits"))
+        .drop("stretch")
     )
 
 
@@ -244,7 +262,7 @@ def _aligned(pairs: DataFrame) -> DataFrame:
 
     def score(batch: pa.RecordBatch) -> Columns:
         item_words, by_item = from_lists(batch["item_words"])
-        points, starts, ends = align(*from_lists(batch["words"]), item_words, by_item)
+        points, starts, ends = align_shared(*from_lists(batch["words"]), item_words, by_item)
         return {
             **{name: batch[name] for name in labels.names},
             "item_length": np.diff(by_item),

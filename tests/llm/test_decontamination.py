@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from changeflow.llm import decontamination
-from changeflow.llm.alignment import GAP, MATCH, MISMATCH, align
+from changeflow.llm import alignment, decontamination
+from changeflow.llm.alignment import GAP, MATCH, MISMATCH, align, align_shared
 from changeflow.llm.arrays import from_lists
 from changeflow.llm.decontamination import drop_contaminated, find_contamination, flag_contamination
 from changeflow.plans.settings import BROADCAST_BYTES
@@ -40,6 +40,23 @@ def test_scores_equal_the_textbook_recurrence():
     assert scores.tolist() == list(map(plain_score, reported, items))
 
 
+def test_sharing_alignments_changes_no_score_or_place():
+    chance = random.Random(0)
+    passages = chance.choices([chance.choices(range(-2, 3), k=chance.randint(1, 30)) for _ in range(20)], k=3000)
+    items = [chance.choices(range(-4, 5), k=chance.randint(1, 12)) for _ in passages]
+    pairs = (*from_lists(pa.array(passages)), *from_lists(pa.array(items)))
+    assert [found.tolist() for found in align_shared(*pairs)] == [found.tolist() for found in align(*pairs)]
+
+
+def test_a_stretch_that_many_items_share_is_aligned_once(monkeypatch):
+    sizes, stretch = [], list(range(20))
+    monkeypatch.setattr(alignment, "align", lambda *pairs: sizes.append(len(pairs[1]) - 1) or align(*pairs))
+    items = [[own] * (own % 3) + stretch[:10] + [own] + stretch[10:] + [own] * (own % 5) for own in range(100, 200)]
+    found = align_shared(*from_lists(pa.array([[50, *stretch, 51]] * 100)), *from_lists(pa.array(items)))
+    assert list(zip(*found)) == [(20 * MATCH + GAP, 1, 21)] * 100
+    assert sizes == [1]
+
+
 @pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
 def test_edited_copies_are_found_and_other_documents_left_alone(spark, configure, broadcast_bytes):
     configure(BROADCAST_BYTES.name, broadcast_bytes)
@@ -87,6 +104,33 @@ def test_an_item_with_very_many_ids_is_aligned_once_and_found_in_every_part(spar
     assert sorted(pairs) == list(product(range(20), range(5, 105)))
 
 
+@pytest.mark.parametrize(("n_items", "broadcast_bytes"), [(17, 1 << 20), (300, 0)])
+def test_a_passage_that_many_items_share_is_found_without_their_questions(spark, configure, n_items, broadcast_bytes):
+    configure(BROADCAST_BYTES.name, broadcast_bytes)
+    passage = prose(1, 60).split()
+    questions = [prose(1000 + number, 14).split() for number in range(n_items)]
+    wordings = [asked[: number % 15] + passage + asked[number % 15 :] for number, asked in enumerate(questions)]
+    edited = ["other" if place % 5 == 4 else word for place, word in enumerate(passage)]
+    copies = [passage, edited, passage[20:33], wordings[7], passage[:6]]
+    texts = [f"{prose(2, 20, 'bb')} {' '.join(words)} {prose(3, 20, 'bb')}" for words in copies]
+    docs, items = documents(spark, texts), spark.createDataFrame(enumerate(map(" ".join, wordings)), ITEMS)
+
+    found = find_contamination(docs, items).select("doc_id", "item_id", "score").collect()
+    assert sorted(found) == [
+        (doc, item, plain_score(texts[doc].split(), words) / (MATCH * len(words)))
+        for doc, (item, words) in product(range(4), enumerate(wordings))
+    ]
+    assert [row["doc_id"] for row in by_id(drop_contaminated(docs, items))] == [4]
+
+
+def test_a_question_of_common_words_is_found_without_its_shared_passage(spark):
+    question = "to be or not to be that is the question or is that not the question"
+    wordings = [f"{prose(1, 60)} so then {asked}" for asked in [question, *(prose(seed, 9) for seed in range(2, 22))]]
+    docs = documents(spark, [question, prose(1, 60), " ".join(sorted(question.split() * 3000))])
+    rows = by_id(flag_contamination(docs, spark.createDataFrame(enumerate(wordings), ITEMS)))
+    assert [row["n_copies"] for row in rows] == [1, 21, 0]
+
+
 def test_an_item_of_common_words_is_found_and_whole_rows_are_dropped(spark):
     chance, common = random.Random(0), "to be or not that is the question".split()
     item = "to be or not to be that is the question"
