@@ -52,6 +52,7 @@ class Band(NamedTuple):
     min_token_entropy: float
 
 
+# The scripts `none` and `unassigned` hold no running text. They have no band, so they are always rejected.
 SCRIPT_BANDS = {
     "latin": Band(1.2, 7.0, 0.2, 6.0),
     "cyrillic": Band(1.2, 6.0, 0.2, 5.5),
@@ -107,7 +108,8 @@ def apply_quality_rules(
     `base_failed` marks texts of fewer than `MIN_WORDS` words, null and empty ones among them, and texts with
     over `MAX_REPEAT_PERCENT` percent of their words in repeated windows. The others are held to the band of their
     (language, script). If `language` names no column, is null or has no band, the script's band applies, and a
-    script without a band is rejected. A measure that lies exactly on a limit passes.
+    script without a band is rejected. A language with bands keeps its byte-fallback limit (the widest, if it has
+    several) in every other script too. A measure that lies exactly on a limit passes.
 
     Short texts get wider bands: a mean over n words strays by about 1 / sqrt(n), and few tokens cannot show
     the entropy of many.
@@ -121,6 +123,11 @@ def apply_quality_rules(
         limits = [F.when(fits, float(getattr(band, name))) for fits, band in choices]
         return F.coalesce(*limits, F.lit(None).cast("double"))
 
+    most_fallback = limit("max_byte_fallback_share")
+    for known in dict.fromkeys(name for name, _ in language_bands):
+        widest = max(band.max_byte_fallback_share for (name, _), band in language_bands.items() if name == known)
+        most_fallback = F.least(most_fallback, F.when(spoken == known, float(widest)))
+
     too_short = F.col("n_words") < MIN_WORDS
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     slack = F.try_divide(F.lit(1), F.sqrt("n_words"))
@@ -130,7 +137,7 @@ def apply_quality_rules(
         F.when(too_short, "too_short")
         .when(repetitive, "repetitive")
         .when(limit("min_chars_per_token").isNull(), "no_band")
-        .when(F.col("byte_fallback_share") > limit("max_byte_fallback_share") + slack, "byte_fallback")
+        .when(F.col("byte_fallback_share") > most_fallback + slack, "byte_fallback")
         .when(F.col("chars_per_token") < limit("min_chars_per_token") * (1 - slack), "short_tokens")
         .when(F.col("chars_per_token") > limit("max_chars_per_token") * (1 + slack), "long_tokens")
         .when(F.col("token_entropy") < least_entropy, "low_entropy")

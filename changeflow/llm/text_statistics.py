@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,10 @@ SCRIPT_RANGES = {
     "hangul": [(0x1100, 0x11FF), (0xAC00, 0xD7AF)],
 }
 
+# The script of private-use and unassigned code points, in whatever range they lie. Broken fonts leave such text.
+UNASSIGNED = "unassigned"
+_UNASSIGNED_CATEGORIES = ("Co", "Cn")
+
 
 class Words(NamedTuple):
     """The words of several texts as `ids` into their `distinct` spellings, grouped by text with `offsets`."""
@@ -84,14 +89,23 @@ def _words_in_repeated_windows(words: Words) -> np.ndarray:
 
 
 def _main_scripts(words: Words, points: np.ndarray, spellings: np.ndarray) -> pa.Array:
-    """The script whose words hold most characters; `none` only for a text without letters."""
-    names = list(SCRIPT_RANGES)
+    """The script whose words hold most characters; `none` only for a text without letters.
+
+    `UNASSIGNED` characters count one by one, so that a stray one does not claim a long run of text without spaces.
+    """
+    names = [*SCRIPT_RANGES, UNASSIGNED]
     script_of = np.full(int(points.max(initial=0)) + 1, names.index("other"), np.uint8)
     for number, blocks in enumerate(SCRIPT_RANGES.values()):
         for first, last in blocks:
             script_of[first : last + 1] = number
+    seen = pc.unique(points).to_pylist()
+    unassigned = [point for point in seen if unicodedata.category(chr(point)) in _UNASSIGNED_CATEGORIES]
+    script_of[unassigned] = names.index("none")
+    n_unassigned = row_sums(np.isin(points, unassigned), spellings)
     scripts = np.maximum.reduceat(script_of.take(points), spellings[:-1])
-    characters = np.diff(spellings) * (scripts != names.index("none"))
+    characters = (np.diff(spellings) - n_unassigned) * (scripts != names.index("none"))
     cells = owners(words.offsets) * len(names) + scripts.take(words.ids)
     totals = np.bincount(cells, characters.take(words.ids), (len(words.offsets) - 1) * len(names))
-    return pa.array(names).take(totals.reshape(-1, len(names)).argmax(axis=1))
+    totals = totals.reshape(-1, len(names))
+    totals[:, names.index(UNASSIGNED)] = words.total(n_unassigned)
+    return pa.array(names).take(totals.argmax(axis=1))

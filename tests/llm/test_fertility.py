@@ -109,3 +109,25 @@ def test_each_kind_of_junk_has_its_reason(spark):
     assert [row["rejection"] for row in rows] == reasons
     assert [row["kept"] for row in rows] == [reason is None for reason in reasons]
     assert [row["base_failed"] for row in rows] == [reason in ("too_short", "repetitive") for reason in reasons]
+
+
+def glyph_noise(first: int, last: int) -> str:
+    """Deliberately broken text of the given code points, made up for these tests."""
+    chance = random.Random(0)
+    return " ".join("".join(chr(chance.randint(first, last)) for _ in range(5)) for _ in range(400))
+
+
+def test_private_use_and_unassigned_characters_are_rejected_unless_they_are_strays(spark):
+    blocks = [(0xE000, 0xF8FF), (0xF0000, 0xFFFFD), (0x40000, 0x4FFFF), (0x0DF5, 0x0DFF)]
+    junk = [glyph_noise(*block) for block in blocks]
+    # Sound paragraphs with one broken glyph each, made up for this test.
+    strays = [f"{text[:3]}\ue000{text[3:]}" for _, text in PARAGRAPHS]
+    rows = by_id(apply_quality_rules(documents(spark, junk + strays)))
+    expected = [("unassigned", False)] * len(junk) + [(script, True) for script, _ in PARAGRAPHS]
+    assert [(row["script"], row["kept"]) for row in rows] == expected
+
+
+def test_a_known_language_keeps_its_byte_fallback_limit_in_any_script(spark):
+    docs = documents(spark, [glyph_noise(0xA000, 0xA48C)] * 3, lang=["en", "ii", None])
+    rows = by_id(apply_quality_rules(docs, language="lang"))
+    assert [row["rejection"] for row in rows] == ["byte_fallback", None, None]
