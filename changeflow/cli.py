@@ -16,7 +16,7 @@ from changeflow.jobs.chain import run_chain
 from changeflow.jobs.evidence import Deployment, RunRefused, Verifier
 from changeflow.jobs.sending import replay_requested, replay_supplied, send_probe
 from changeflow.jobs.setup import SetupRefused, prepare_source
-from changeflow.jobs.tables import drive_table, history_feed
+from changeflow.jobs.tables import drive_requests
 from changeflow.operators.proofs import PASSED
 from changeflow.queries.catalog import all_queries
 from changeflow.queries.fleet import PROBE_VALUES, SIGNALS
@@ -65,10 +65,12 @@ def _setup(spark: SparkSession, options: Namespace) -> None:
 
 
 def _drive(spark: SparkSession, options: Namespace) -> None:
-    """Apply insert and update requests to the source table in order, keeping their changes and receipts."""
-    receipts = drive_table(options.table, spark.read.parquet(options.requests), options.contract, options.history)
+    """Apply insert and update requests in order, and write the new table, changes and receipts to a new folder."""
+    table = spark.table(options.table) if options.table else spark.read.parquet(options.rows)
+    requests = spark.read.parquet(options.requests)
+    receipts = drive_requests(table, requests, options.contract, options.first_version, options.output)
     _show_counts(receipts, "outcome")
-    print(f"change feed: {history_feed(options.history).path}")
+    print(f"change feed: {options.output}/changes")
 
 
 def _probe(spark: SparkSession, options: Namespace) -> None:
@@ -182,7 +184,12 @@ def _parser() -> ArgumentParser:
     setup.add_argument("--format", default="parquet")
     setup.add_argument("--in-use", dest="empty", action="store_false", help="accept existing rows and progress")
 
-    command(_drive, "table", "requests", "history")
+    drive = command(_drive, "requests", "output")
+    drive.add_argument("--first-version", required=True, type=int, help="the version of the first new commit")
+    start = drive.add_mutually_exclusive_group(required=True)
+    start.add_argument("--table", help="start from this catalog table, which is only read")
+    start.add_argument("--rows", help="start from this Parquet folder, such as the `table` of an earlier output")
+
     command(_probe, "sink").add_argument("--values", type=json.loads, default=PROBE_VALUES, help="its columns, as JSON")
 
     publish = command(_publish, "source", "sink", "checkpoint")

@@ -5,14 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from changeflow.contract import Commit, Contract
-from changeflow.jobs.setup import format_of
 from changeflow.operators.extracts import Load, key_profile, load_extract
-from changeflow.operators.feed import latest_commit
 from changeflow.operators.mutations import Mutation, apply_in_order
 from changeflow.operators.replicas import apply_corrections, corrective_changes, merge_feed
 from changeflow.plans.reuse import materialize
-from changeflow.sources.endpoints import Endpoint, read_changes
-from changeflow.sources.folders import Folder, FolderSeries, write_table, write_together
+from changeflow.sources.folders import write_table, write_together
 
 
 def write_mutation(mutation: Mutation, output: str) -> Mutation:
@@ -28,35 +25,6 @@ def drive_requests(
     return write_together(mutation._asdict() | {"receipts": receipts}, output)["receipts"]
 
 
-def drive_table(table: str, requests: DataFrame, contract: Contract, history: str) -> DataFrame:
-    """Apply requests to a Parquet table of the catalog, whose format has no change feed of its own.
-
-    Each call adds one folder to `history`, carries on from its last version, and then points the table at the
-    new rows. A publisher follows `history_feed`. Of two concurrent calls, one fails and changes nothing.
-    Any other format, and a partitioned table, is refused, because it could not read the new rows.
-    """
-    spark = requests.sparkSession
-    laid_out = any(column.isPartition or column.isBucket for column in spark.catalog.listColumns(table))
-    if laid_out or format_of(spark, table) != "parquet":
-        raise ValueError(f"{table} is not a plain Parquet table")
-    writes = FolderSeries(Folder(spark, history), "write")
-    number = writes.next_number()
-    rows, newest = spark.table(table), None
-    if number:
-        # The history decides, in case the last call stopped before it had moved the table on.
-        rows = spark.read.schema(rows.schema).parquet((writes[number - 1] / "table").path)
-        newest = latest_commit(read_changes(spark, history_feed(history), contract), contract).first()
-    first_version = newest.commit_version + 1 if newest else 1
-    receipts = drive_requests(rows, requests, contract, first_version, writes[number].path)
-    spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, (writes[number] / "table").qualified])
-    return receipts
-
-
-def history_feed(history: str) -> Endpoint:
-    """The change feed of all writes that `drive_table` has made or will make to a history."""
-    return Endpoint(f"{history}/write=*/changes")
-
-
 def load_table(extract: DataFrame, contract: Contract, line_id: str, output: str) -> Load:
     """Write an extract as a `table` and a `quarantine`, and make sure that the written keys are unique."""
     written = Load(**write_together(load_extract(extract, contract, line_id)._asdict(), output))

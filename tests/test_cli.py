@@ -48,10 +48,13 @@ def test_insert_update_restart_and_replay_are_proven(spark, run, tmp_path):
 
     table = f"carts_{uuid.uuid4().hex}"
     run(f"setup --table {table} --checkpoint @publisher")
-    for requests in ("inserts", "updates", "inserts"):
-        run(f"drive --table {table} --requests @{requests} --history @history")
+    start = f"--table {table}"
+    for version, requests in enumerate(("inserts", "updates", "inserts"), 1):
+        run(f"drive {start} --requests @{requests} --first-version {version} --output @history/write={version}")
+        start = f"--rows @history/write={version}/table"
         run("publish --source @history/write=*/changes --sink @live --checkpoint @publisher --trigger available-now")
-    assert collect(spark.table(table)) == [{"cart": "c-1", "status": "open", "value": 60.0, "touched_at": at(1)}]
+    driven = spark.read.parquet(f"{tmp_path}/history/write=3/table")
+    assert collect(driven) == [{"cart": "c-1", "status": "open", "value": 60.0, "touched_at": at(1)}]
     run(f"{receive} --source @live --checkpoint @live-receiver")
     with pytest.raises(SystemExit, match="some proofs failed"):
         run(f"{verify} --output @too-early")
@@ -66,13 +69,25 @@ def test_insert_update_restart_and_replay_are_proven(spark, run, tmp_path):
     assert checked == {"insert": 1, "update_postimage": 1, "restart": 0, "replay": 1, "secrets": 3, "overall": 6}
 
     land(tmp_path / "uncaptured", REQUESTS, [request | {"request_id": 3, "cart": "c-2"}])
-    run(f"drive --table {table} --requests @uncaptured --history @history")
+    run(f"drive {start} --requests @uncaptured --first-version 3 --output @history/write=4")
     with pytest.raises(SystemExit, match="some proofs failed"):
         run(f"{verify} --output @evidence")
     with pytest.raises(SystemExit, match="nothing_to_resume"):
         run(f"{verify} --output @evidence --resume")
 
 
+def test_drive_starts_at_the_given_version_and_only_reads_a_table_of_any_format(spark, run, tmp_path):
+    table = f"carts_{uuid.uuid4().hex}"
+    run(f"setup --table {table} --checkpoint @publisher --format orc")
+    request = {"request_id": 1, "requested_at": at(1), "change_mode": "insert", "cart": "c-1", "status": "open"}
+    land(tmp_path / "inserts", REQUESTS, [request])
+    run(f"drive --table {table} --requests @inserts --first-version 42 --output @driven")
+    for name, version in (("changes", "_commit_version"), ("receipts", "commit_version")):
+        assert spark.read.parquet(f"{tmp_path}/driven/{name}").select("cart", version).collect() == [("c-1", 42)]
+    assert spark.read.parquet(f"{tmp_path}/driven/table").select("cart", "status").collect() == [("c-1", "open")]
+    assert spark.table(table).collect() == []
+
+
 def test_refused_setup_ends_the_process(run, tmp_path):
     setup = f"setup --table carts_{uuid.uuid4().hex} --checkpoint @checkpoint"
     assert run(setup) == 0
