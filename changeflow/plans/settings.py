@@ -30,6 +30,9 @@ BLOCK_BITS = Setting("spark.changeflow.blockBits", 13)
 # A stream works off a backlog of files in batches of about this size, so that a failure repeats little.
 BATCH_BYTES = Setting("spark.changeflow.batchBytes", 16 << 30)
 
+# A staged batch is written in row groups of about this size, which are the smallest parts that a task can read.
+ROW_GROUP_BYTES = Setting("spark.changeflow.rowGroupBytes", 8 << 20)
+
 
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts hot rows are split: enough for every shuffle partition to get a few."""

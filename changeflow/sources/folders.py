@@ -16,6 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from changeflow.plans.settings import ROW_GROUP_BYTES
 from changeflow.session import run_together, shared_folder
 
 _WRITTEN_ON = "written_on"
@@ -177,6 +178,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute bulky rows now, and keep them as Parquet in the session's shared folder for the length of a block.
+
+    A cache keeps the partitions of its source, however far decoding inflates them, and every pass fetches them
+    whole. Staged rows are split anew by `spark.sql.files.maxPartitionBytes`, and a pass reads only its own columns.
+    """
+    spark = rows.sparkSession
+    with drafting(Folder(spark, shared_folder(spark))) as draft:
+        path = f"{draft.path}/rows"
+        rows.write.option("parquet.block.size", ROW_GROUP_BYTES.value(spark)).parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a new Parquet table, whole or not at all, and return it as read back. An existing path is an error."""
     with _new_folder(rows.sparkSession, path) as draft:

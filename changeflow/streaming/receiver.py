@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 
@@ -21,7 +22,7 @@ from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.endpoints import Endpoint, read_deliveries
-from changeflow.sources.folders import append_once, read_appended
+from changeflow.sources.folders import append_once, read_appended, staged
 from changeflow.streaming.runner import DEFAULT_TRIGGER, Consumer
 
 logger = logging.getLogger(__name__)
@@ -67,8 +68,10 @@ class Receiver(Consumer):
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
         header = F.col("envelope").dropFields("payload")
-        with cached(screen_deliveries(batch, self._contract).withColumn("envelope", header)) as screened:
+        screened = screen_deliveries(batch, self._contract).withColumn("envelope", header)
+        with ExitStack() as stack:
             try:
+                screened = stack.enter_context(staged(screened))
                 outcomes = capture_audit(screened, self.store, write_id)
             except Exception as error:
                 self._report_storage_error(screened, write_id, error)

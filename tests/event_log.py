@@ -14,10 +14,14 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Work:
-    """The names of the steps in all executed plans, and the rows that tasks read from Parquet files."""
+    """The names of the steps in all executed plans, and the rows that tasks read from Parquet files.
+
+    `largest_read` is the most bytes that one task took from files and caches.
+    """
 
     steps: set[str] = field(default_factory=set)
     scanned_rows: int = 0
+    largest_read: int = 0
 
 
 @contextmanager
@@ -49,6 +53,8 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
             if event["Event"] == "SparkListenerTaskEnd":
                 counters = event["Task Info"]["Accumulables"]
                 work.scanned_rows += sum(int(each["Update"]) for each in counters if each["ID"] in scans)
+                if "Task Metrics" in event:
+                    work.largest_read = max(work.largest_read, event["Task Metrics"]["Input Metrics"]["Bytes Read"])
 
 
 def _steps(plan: dict) -> Iterator[dict]:
