@@ -19,10 +19,10 @@ from changeflow.operators.deliveries import (
 )
 from changeflow.operators.routing import with_matching_rule
 from changeflow.plans.ordered import POSITION, total, with_position, with_preceding
-from changeflow.plans.reuse import cached, materialize
+from changeflow.plans.reuse import materialize
 from changeflow.sources import schemas
 from changeflow.sources.endpoints import Endpoint, read_deliveries
-from changeflow.sources.folders import append_filed_once, append_once, read_appended
+from changeflow.sources.folders import append_filed_once, append_once, read_appended, staged
 from changeflow.sources.upsert_table import UpsertTable
 from changeflow.streaming.dedupe import EventLedger
 from changeflow.streaming.runner import DEFAULT_TRIGGER, Consumer
@@ -65,7 +65,7 @@ class QueueBridge(Consumer):
         return self.start(read_deliveries(self._spark, source, streaming=True), checkpoint, trigger)
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        with cached(screen_deliveries(batch, self._contract)) as screened:
+        with staged(screen_deliveries(batch, self._contract).drop("audit_path")) as screened:
             append_once(quarantine(screened), self._dead_letters, write_id)
             accepted = screened.where(F.col("reason").isNull() & (F.col("event_id") != self._contract.probe_id))
             firsts = materialize(first_arrivals(accepted, "event_id", "envelope.commit_version"))
@@ -73,7 +73,9 @@ class QueueBridge(Consumer):
             new = only_deliveries(accepted, admitted)
             numbered = materialize(self._number(self._route(new)))
             bodies = new.select("delivery_id", "event_id", F.col("body").cast("string").alias("message_value"))
-            messages = numbered.join(bodies, "delivery_id").withColumn("queue", folder_name(F.col("subscriber")))
+            # Compressed bodies can look small enough to broadcast when they are not.
+            joined = numbered.join(bodies.hint("merge"), "delivery_id")
+            messages = joined.withColumn("queue", folder_name(F.col("subscriber")))
             append_filed_once(messages, self._queues, write_id, by="queue")
         # The lengths go last: a repeated batch must number the queues that it has not reached as before.
         self._lengths.upsert(numbered.groupBy(*_SESSION).agg(F.max("session_position").alias("length")), write_id)

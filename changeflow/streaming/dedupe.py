@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 from changeflow.contract import Contract
 from changeflow.functions.times import elapsed_ms, period_number
 from changeflow.operators.deliveries import accepted_deliveries, as_message, first_arrivals, only_deliveries
-from changeflow.plans.reuse import cached, materialize
+from changeflow.plans.reuse import materialize
 from changeflow.sources.endpoints import Endpoint, publish_once, read_deliveries
 from changeflow.sources.first_write_table import WRITE_ID, FirstWriteTable
+from changeflow.sources.folders import staged
 from changeflow.streaming.runner import DEFAULT_TRIGGER, Consumer
 
 HORIZON = timedelta(hours=24)
@@ -40,11 +41,11 @@ class Deduplicator(Consumer):
         self._passed = FirstWriteTable(spark, memory, StructType.fromDDL(_PASSED), ["event_id", "period"], "period")
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        messages = accepted_deliveries(batch, self._contract).select(
+        accepted = accepted_deliveries(batch, self._contract).select(
             "event_id", "envelope.commit_version", "enqueued_time", "sequence_number", "delivery_id", *as_message()
         )
         period = period_number("enqueued_time", self._seconds)
-        with cached(messages):
+        with staged(accepted) as messages:
             firsts = materialize(first_arrivals(messages, "event_id", "commit_version"))
             nearby = self._passed.near(firsts.withColumn("period", F.explode(F.sequence(period - 1, period + 1))))
             earlier = nearby.where(F.col(WRITE_ID) != write_id).withColumnRenamed("event_id", "passed_id")

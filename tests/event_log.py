@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -16,12 +17,14 @@ from pyspark.sql import SparkSession
 class Work:
     """The names of the steps in all executed plans, and the rows that tasks read from Parquet files.
 
-    `largest_read` is the most bytes that one task took from files and caches.
+    `largest_read` is the most bytes that one task took from files and caches. `broadcast_columns` are those that
+    were scanned to build a broadcast.
     """
 
     steps: set[str] = field(default_factory=set)
     scanned_rows: int = 0
     largest_read: int = 0
+    broadcast_columns: set[str] = field(default_factory=set)
 
 
 @contextmanager
@@ -50,6 +53,9 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 if step["nodeName"].startswith("Scan parquet"):
                     metrics = {metric["name"]: metric["accumulatorId"] for metric in step["metrics"]}
                     scans.add(metrics["number of output rows"])
+                if step["nodeName"] == "BroadcastExchange":
+                    below = (each["simpleString"] for each in _steps(step) if "Scan" in each["nodeName"])
+                    work.broadcast_columns.update(re.findall(r"(\w+)#", " ".join(below)))
             if event["Event"] == "SparkListenerTaskEnd":
                 counters = event["Task Info"]["Accumulables"]
                 work.scanned_rows += sum(int(each["Update"]) for each in counters if each["ID"] in scans)

@@ -10,7 +10,7 @@ from changeflow.queries.catalog import all_queries, sql_statements
 from changeflow.sources.folders import staged
 from tests.comparison import assert_same_rows, run_sql
 from tests.event_log import recorded
-from tests.rows import body, change, delivery, write_tables
+from tests.rows import body, change, column, delivery, event_id, write_tables
 
 CHANGES = [change(f"s-{n}", n, vehicle_id=f"VAN-{n % 50}") for n in range(4000)]
 DELIVERIES = [delivery(number, body(row)) for number, row in enumerate(CHANGES)]
@@ -28,7 +28,8 @@ def small_splits(configure):
 
 @pytest.fixture
 def backlog(spark, tmp_path):
-    return write_tables(tmp_path, {"signal_changes": CHANGES, "deliveries": DELIVERIES})
+    rules = [{"rule_id": number, "subscriber": f"desk-{number}"} for number in range(2)]
+    return write_tables(tmp_path, {"signal_changes": CHANGES, "deliveries": DELIVERIES, "subscription_rules": rules})
 
 
 @pytest.mark.parametrize("count", [10_000, 40_000])
@@ -43,6 +44,7 @@ def test_staged_rows_are_read_in_parts_of_a_fixed_size(spark, tmp_path, count):
 @pytest.mark.parametrize(
     "name",
     [
+        "bridge_to_queues_stream",
         "capture_changes_end_to_end",
     ],
 )
@@ -51,3 +53,11 @@ def test_no_task_reads_most_of_a_batch(spark, backlog, tmp_path, name):
         result = all_queries()[name](spark, backlog)
     assert_same_rows(result, run_sql(sql_statements()[name], backlog))
     assert 0 < work.largest_read < BODY_BYTES / 3
+    assert "body" not in work.broadcast_columns
+
+
+def test_the_deduplicator_reads_a_batch_in_parts(spark, backlog, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        passed = all_queries()["dedupe_event_stream"](spark, backlog)
+    assert sorted(column(passed, "event_id")) == sorted(map(event_id, CHANGES))
+    assert 0 < work.largest_read < BODY_BYTES / 3
