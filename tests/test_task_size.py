@@ -61,3 +61,10 @@ def test_the_deduplicator_reads_a_batch_in_parts(spark, backlog, tmp_path):
         passed = all_queries()["dedupe_event_stream"](spark, backlog)
     assert sorted(column(passed, "event_id")) == sorted(map(event_id, CHANGES))
     assert 0 < work.largest_read < BODY_BYTES / 3
+
+
+def test_overlapping_receivers_each_read_their_own_batch_in_parts(spark, backlog, tmp_path):
+    with recorded(spark, tmp_path) as work:
+        stored = all_queries()["capture_concurrent_receivers"](spark, backlog)
+    assert stored.select("created_count", "duplicate_count").collect() == [(1, 1)] * len(DELIVERIES)
+    assert 0 < work.largest_read < BODY_BYTES / 3
