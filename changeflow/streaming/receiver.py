@@ -17,7 +17,6 @@ from changeflow.contract import Contract
 from changeflow.operators.audit import table_records
 from changeflow.operators.deliveries import flag_duplicates, quarantine, screen_deliveries
 from changeflow.operators.telemetry import build_telemetry, delivery_outcomes
-from changeflow.plans.reuse import cached
 from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
@@ -134,7 +133,7 @@ class DeadLetterSplitter(Consumer):
         self._accepted = accepted
 
     def apply(self, batch: DataFrame, write_id: str) -> None:
-        with cached(screen_deliveries(batch, self._contract).select(*batch.columns, "reason")) as screened:
+        with staged(screen_deliveries(batch, self._contract).select(*batch.columns, "reason")) as screened:
             append_once(quarantine(screened), self._dead_letters, write_id)
             append_once(screened.where(F.col("reason").isNull()).drop("reason"), self._accepted, write_id)
 

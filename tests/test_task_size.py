@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 from pyspark.sql import functions as F
 
+from changeflow.operators.telemetry import FAILED
 from changeflow.plans.settings import ROW_GROUP_BYTES
 from changeflow.queries.catalog import all_queries, sql_statements
+from changeflow.queries.fleet import SIGNALS
 from changeflow.sources.folders import staged
+from changeflow.streaming.receiver import Receiver, ReceiverLocations
 from tests.comparison import assert_same_rows, run_sql
 from tests.event_log import recorded
-from tests.rows import body, change, column, delivery, event_id, write_tables
+from tests.rows import body, change, column, delivery, event_id, frame, write_tables
 
 CHANGES = [change(f"s-{n}", n, vehicle_id=f"VAN-{n % 50}") for n in range(4000)]
 DELIVERIES = [delivery(number, body(row)) for number, row in enumerate(CHANGES)]
@@ -46,6 +51,8 @@ def test_staged_rows_are_read_in_parts_of_a_fixed_size(spark, tmp_path, count):
     [
         "bridge_to_queues_stream",
         "capture_changes_end_to_end",
+        "quarantine_rejects_stream",
+        "receive_delivery_stream",
     ],
 )
 def test_no_task_reads_most_of_a_batch(spark, backlog, tmp_path, name):
@@ -68,3 +75,12 @@ def test_overlapping_receivers_each_read_their_own_batch_in_parts(spark, backlog
         stored = all_queries()["capture_concurrent_receivers"](spark, backlog)
     assert stored.select("created_count", "duplicate_count").collect() == [(1, 1)] * len(DELIVERIES)
     assert 0 < work.largest_read < BODY_BYTES / 3
+
+
+def test_a_batch_that_cannot_be_staged_is_reported_as_a_storage_failure(spark, tmp_path):
+    receiver = Receiver(spark, SIGNALS, ReceiverLocations.under(str(tmp_path)))
+    # The outage is made up for the test.
+    with patch("changeflow.sources.folders.shared_folder", side_effect=OSError), pytest.raises(OSError):
+        receiver.apply(frame(spark, "deliveries", DELIVERIES[:2]), "write")
+    assert column(receiver.telemetry(), "event_name") == [FAILED, FAILED]
+    assert receiver.store.read().isEmpty()
