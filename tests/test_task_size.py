@@ -5,16 +5,19 @@ from __future__ import annotations
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeflow.operators.telemetry import FAILED
 from changeflow.plans.settings import ROW_GROUP_BYTES
 from changeflow.queries.catalog import all_queries, sql_statements
-from changeflow.queries.fleet import SIGNALS
-from changeflow.sources.folders import staged
+from changeflow.queries.fleet import SIGNALS, Fleet
+from changeflow.session import shared_folder
+from changeflow.sources.folders import Folder, staged
 from changeflow.streaming.receiver import Receiver, ReceiverLocations
 from tests.comparison import assert_same_rows, run_sql
 from tests.event_log import recorded
+from tests.faults import failing_write
 from tests.rows import body, change, column, delivery, event_id, frame, write_tables
 
 CHANGES = [change(f"s-{n}", n, vehicle_id=f"VAN-{n % 50}") for n in range(4000)]
@@ -84,3 +87,16 @@ def test_a_batch_that_cannot_be_staged_is_reported_as_a_storage_failure(spark, t
         receiver.apply(frame(spark, "deliveries", DELIVERIES[:2]), "write")
     assert column(receiver.telemetry(), "event_name") == [FAILED, FAILED]
     assert receiver.store.read().isEmpty()
+
+
+def test_a_repeated_batch_is_read_in_parts_and_no_attempt_leaves_staged_files(spark, backlog, tmp_path):
+    receiver = Receiver(spark, SIGNALS, ReceiverLocations.under(str(tmp_path)))
+    stream, shared = Fleet(spark, backlog).stream("deliveries"), Folder(spark, shared_folder(spark))
+    drafts = shared.names("_draft-*")
+    with recorded(spark, tmp_path) as work:
+        with failing_write(f"{tmp_path}/telemetry"), pytest.raises(StreamingQueryException, match="unavailable"):
+            receiver.catch_up(stream, f"{tmp_path}/checkpoint")
+        receiver.catch_up(stream, f"{tmp_path}/checkpoint")
+    assert column(receiver.outcomes(), "outcome") == ["created"] * len(DELIVERIES)
+    assert shared.names("_draft-*") == drafts
+    assert 0 < work.largest_read < BODY_BYTES / 3
