@@ -33,6 +33,9 @@ BATCH_BYTES = Setting("spark.changeflow.batchBytes", 16 << 30)
 # A staged batch is written in row groups of about this size, which are the smallest parts that a task can read.
 ROW_GROUP_BYTES = Setting("spark.changeflow.rowGroupBytes", 8 << 20)
 
+# Staged or stored rows are shuffled into at least one partition for this many bytes of their files.
+PARTITION_BYTES = Setting("spark.changeflow.partitionBytes", 32 << 20)
+
 
 def salt_count(spark: SparkSession) -> int:
     """Into how many parts hot rows are split: enough for every shuffle partition to get a few."""

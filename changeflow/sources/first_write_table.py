@@ -96,7 +96,7 @@ class FirstWriteTable:
             while not draft.publish(self._claims[batch]):
                 lost, batch = batch, self._next_batch()
                 meanwhile = self._within(ranges).where(F.col("batch") >= lost)
-                drafted = self._spark.read.schema(absent.schema).parquet(draft.path)
+                drafted = rows.sparkSession.read.schema(absent.schema).parquet(draft.path)
                 if not drafted.join(meanwhile, self._keys, "left_semi").isEmpty():
                     return False
         self._move_into_place(batch)

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from changeflow.plans.settings import ROW_GROUP_BYTES
+from changeflow.plans.sizing import sized_shuffles
 from changeflow.session import run_together, shared_folder
 
 _WRITTEN_ON = "written_on"
@@ -184,12 +185,14 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
     A cache keeps the partitions of its source, however far decoding inflates them, and every pass fetches them
     whole. Staged rows are split anew by `spark.sql.files.maxPartitionBytes`, and a pass reads only its own columns.
+    Joins and aggregations that run in the block get partitions in proportion to the staged bytes.
     """
     spark = rows.sparkSession
     with drafting(Folder(spark, shared_folder(spark))) as draft:
         path = f"{draft.path}/rows"
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES.value(spark)).parquet(path)
-        yield spark.read.schema(rows.schema).parquet(path)
+        with sized_shuffles(spark, draft.size()):
+            yield spark.read.schema(rows.schema).parquet(path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

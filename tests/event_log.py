@@ -17,13 +17,14 @@ from pyspark.sql import SparkSession
 class Work:
     """The names of the steps in all executed plans, and the rows that tasks read from Parquet files.
 
-    `largest_read` is the most bytes that one task took from files and caches. `broadcast_columns` are those that
-    were scanned to build a broadcast.
+    `largest_read` is the most bytes that one task took from files and caches, and `largest_fetch` the most from
+    shuffles. `broadcast_columns` are those that were scanned to build a broadcast.
     """
 
     steps: set[str] = field(default_factory=set)
     scanned_rows: int = 0
     largest_read: int = 0
+    largest_fetch: int = 0
     broadcast_columns: set[str] = field(default_factory=set)
 
 
@@ -61,6 +62,9 @@ def recorded(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 work.scanned_rows += sum(int(each["Update"]) for each in counters if each["ID"] in scans)
                 if "Task Metrics" in event:
                     work.largest_read = max(work.largest_read, event["Task Metrics"]["Input Metrics"]["Bytes Read"])
+                    shuffle = event["Task Metrics"]["Shuffle Read Metrics"]
+                    fetched = shuffle["Local Bytes Read"] + shuffle["Remote Bytes Read"]
+                    work.largest_fetch = max(work.largest_fetch, fetched)
 
 
 def _steps(plan: dict) -> Iterator[dict]:

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from changeflow.operators.telemetry import FAILED
-from changeflow.plans.settings import ROW_GROUP_BYTES
+from changeflow.plans.settings import BROADCAST_BYTES, PARTITION_BYTES, ROW_GROUP_BYTES
 from changeflow.queries.catalog import all_queries, sql_statements
 from changeflow.queries.fleet import SIGNALS, Fleet
 from changeflow.session import shared_folder
@@ -24,6 +24,7 @@ CHANGES = [change(f"s-{n}", n, vehicle_id=f"VAN-{n % 50}") for n in range(4000)]
 DELIVERIES = [delivery(number, body(row)) for number, row in enumerate(CHANGES)]
 BODY_BYTES = sum(len(row["body"]) for row in DELIVERIES)
 SPLIT_BYTES = 128 << 10
+FETCH_BYTES = 32 << 10
 
 
 @pytest.fixture(autouse=True)
@@ -40,6 +41,17 @@ def backlog(spark, tmp_path):
     return write_tables(tmp_path, {"signal_changes": CHANGES, "deliveries": DELIVERIES, "subscription_rules": rules})
 
 
+@pytest.fixture
+def outgrown_session(configure):
+    """A session with too few shuffle partitions for the data, and no table small enough to broadcast."""
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", FETCH_BYTES)
+    configure("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    configure(BROADCAST_BYTES.name, 0)
+    configure(PARTITION_BYTES.name, FETCH_BYTES)
+
+
 @pytest.mark.parametrize("count", [10_000, 40_000])
 def test_staged_rows_are_read_in_parts_of_a_fixed_size(spark, tmp_path, count):
     rows = spark.range(count, numPartitions=1).select(F.sha2(F.col("id").cast("string"), 256))
@@ -80,6 +92,25 @@ def test_overlapping_receivers_each_read_their_own_batch_in_parts(spark, backlog
     assert 0 < work.largest_read < BODY_BYTES / 3
 
 
+def test_overlapping_receivers_shuffle_a_large_batch_in_small_parts(spark, backlog, tmp_path, outgrown_session):
+    with recorded(spark, tmp_path) as work:
+        stored = all_queries()["capture_concurrent_receivers"](spark, backlog)
+    assert stored.select("created_count", "duplicate_count").collect() == [(1, 1)] * len(DELIVERIES)
+    assert 0 < work.largest_fetch < 3 * FETCH_BYTES
+
+
+@pytest.mark.parametrize("chosen", [None, "3"])
+def test_staging_leaves_the_settings_of_the_session_as_they_were(spark, configure, outgrown_session, chosen):
+    name = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    if chosen:
+        configure(name, chosen)
+    with pytest.raises(OSError), staged(spark.range(100_000)):
+        within = spark.conf.get(name)
+        raise OSError("made up for the test")
+    assert (within == chosen) if chosen else (int(within) > 3)
+    assert spark.conf.get(name, None) == chosen
+
+
 def test_a_batch_that_cannot_be_staged_is_reported_as_a_storage_failure(spark, tmp_path):
     receiver = Receiver(spark, SIGNALS, ReceiverLocations.under(str(tmp_path)))
     # The outage is made up for the test.
