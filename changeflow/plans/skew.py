@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +27,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.groupBy(*keys).agg(first.alias("_row")).select(*keys, "_row.*")
 
 
+def counts_per_key(
+    rows: DataFrame, key: str, conditions: Mapping[str, Column], spread_by: str, partitions: int | None = None
+) -> DataFrame:
+    """How many of each key's rows meet each named condition, in the session's or a given number of `partitions`.
+
+    Spark does not aggregate ahead of an explicit shuffle, so a key is then first counted in shares, by `spread_by`.
+    """
+    counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
+    if partitions is None:
+        return rows.groupBy(key).agg(*counts)
+    return (
+        rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(partitions)))
+        .repartition(partitions, key, "_salt")
+        .groupBy(key, "_salt")
+        .agg(*counts)
+        .repartition(partitions, key)
+        .groupBy(key)
+        .agg(*(F.sum(name).alias(name) for name in conditions))
+    )
+
+
 def falling(number: Column | str) -> Column:
     """An integer that rises as `number` falls. Unlike negation it cannot overflow."""
     return F.bitwise_not(number)

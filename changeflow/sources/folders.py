@@ -273,6 +273,12 @@ def read_appended(
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else no_rows(spark, schema)
 
 
+def filed_size(spark: SparkSession, path: str) -> int:
+    """The bytes in a table's `column=value` folders. Drafts, which other writers may rename meanwhile, do not count."""
+    table = Folder(spark, path)
+    return sum((table / name).size() for name in table.names("*=*"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from py4j.protocol import Py4JJavaError
@@ -17,11 +17,13 @@ from changeflow.contract import Contract
 from changeflow.operators.audit import table_records
 from changeflow.operators.deliveries import flag_duplicates, quarantine, screen_deliveries
 from changeflow.operators.telemetry import build_telemetry, delivery_outcomes
+from changeflow.plans.sizing import partitions_for
+from changeflow.plans.skew import counts_per_key
 from changeflow.session import run_together
 from changeflow.sources import schemas
 from changeflow.sources.audit_store import AuditStore
 from changeflow.sources.endpoints import Endpoint, read_deliveries
-from changeflow.sources.folders import append_once, read_appended, staged
+from changeflow.sources.folders import append_once, filed_size, read_appended, staged
 from changeflow.streaming.runner import DEFAULT_TRIGGER, Consumer
 
 logger = logging.getLogger(__name__)
@@ -98,17 +100,21 @@ class Receiver(Consumer):
         return delivery_outcomes(self.telemetry(), self.dead_letters())
 
     def reported_records(self) -> DataFrame:
-        """Each stored record with how often it was reported as created, which must be once, and as duplicate."""
-        outcome = F.col("outcome")
-        reports = self.outcomes().groupBy("audit_path").agg(
-            F.count_if(outcome == "created").alias("created_count"),
-            F.count_if(outcome == "duplicate").alias("duplicate_count"),
-        )
+        """Each stored record with how often it was reported as created, which must be once, and as duplicate.
+
+        The join moves every stored body, so its partitions grow in number with the tables.
+        """
+        size = sum(filed_size(self._spark, path) for path in astuple(self._locations))
+        partitions = partitions_for(self._spark, size)
+        counted = {f"{outcome}_count": F.col("outcome") == outcome for outcome in ("created", "duplicate")}
+        reports = counts_per_key(self.outcomes(), "audit_path", counted, "delivery_id", partitions)
         records = table_records(self.store.read(), self._contract)
+        if partitions:
+            records = records.repartition(partitions, "audit_path")
         return (
             records.select("audit_path", "event_id", "delivery_id", "body")
             .join(reports, "audit_path", "left")
-            .fillna(0, ["created_count", "duplicate_count"])
+            .fillna(0, list(counted))
         )
 
     def _report_storage_error(self, screened: DataFrame, write_id: str, error: Exception) -> None:

@@ -131,3 +131,16 @@ def test_a_repeated_batch_is_read_in_parts_and_no_attempt_leaves_staged_files(sp
     assert column(receiver.outcomes(), "outcome") == ["created"] * len(DELIVERIES)
     assert shared.names("_draft-*") == drafts
     assert 0 < work.largest_read < BODY_BYTES / 3
+
+
+def test_a_large_store_is_read_back_in_small_parts(spark, tmp_path, outgrown_session):
+    receiver = Receiver(spark, SIGNALS, ReceiverLocations.under(str(tmp_path)))
+    copies = [delivery(len(DELIVERIES) + number, body(CHANGES[0])) for number in range(2000)]
+    batch = Fleet(spark, write_tables(tmp_path, {"deliveries": DELIVERIES + copies})).read("deliveries")
+    for write_id in ("first", "second"):
+        receiver.apply(batch, write_id)
+    with recorded(spark, tmp_path) as work:
+        found = receiver.reported_records().select("delivery_id", "body", "created_count", "duplicate_count").collect()
+    first, *others = [(row["delivery_id"], row["body"].decode(), 1) for row in DELIVERIES]
+    assert sorted(found) == [(*first, 2 * len(copies) + 1), *((*row, 1) for row in others)]
+    assert 0 < work.largest_fetch < 3 * FETCH_BYTES
